@@ -1,0 +1,41 @@
+"""Model inputs derived from a trip's own columns."""
+
+from collections.abc import Iterable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The models tell this many vehicle types apart. Rarer ones share the baseline with unknown ones.
+VEHICLE_TYPES = 16
+
+NIGHT_START_HOUR = 22
+NIGHT_END_HOUR = 6
+
+
+def is_night() -> Column:
+    """Whether the pickup is at night."""
+    hour = F.hour("pickup_datetime")
+    return (hour >= NIGHT_START_HOUR) | (hour < NIGHT_END_HOUR)
+
+
+def is_weekend() -> Column:
+    """Whether the pickup is on a Saturday or Sunday."""
+    return F.weekday("event_date") >= 5
+
+
+def common_vehicles(trips: DataFrame) -> list[str]:
+    """The most frequent values of column ``vehicle``, at most ``VEHICLE_TYPES`` of them."""
+    counts = trips.groupBy("vehicle").count().dropna()
+    return [row.vehicle for row in counts.orderBy(F.desc("count"), "vehicle").take(VEHICLE_TYPES)]
+
+
+def indicators(column: str, values: Iterable) -> list[Column]:
+    """One condition per value, none of which holds for other values or for null."""
+    return [F.equal_null(column, F.lit(value)) for value in values]
+
+
+def feature_vector(features: Iterable[Column]) -> Column:
+    """Numbers and conditions as the ``features`` column of an MLlib model."""
+    values = F.array(*(feature.cast("double") for feature in features))
+    return array_to_vector(values).alias("features")
