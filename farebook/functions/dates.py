@@ -4,7 +4,7 @@ Timestamps are wall-clock times without a zone, so nothing here depends on the s
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +32,19 @@ def after_day_cut(moment: Column | str) -> Column:
     return F.hour(moment) * 60 + F.minute(moment) >= DAY_CUT_MINUTE
 
 
+def wall_clock(moment: date) -> Column:
+    """A time, or the start of a day, as a timestamp without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The present time in UTC, in which clocks are never put back."""
+    return wall_clock(datetime.now(timezone.utc).replace(tzinfo=None))
+
+
 def before(moment: str, cutoff: date) -> Column:
-    """Whether a date or timestamp column is earlier than a wall-clock time or a day's start."""
-    return F.col(moment) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    """Whether a date or timestamp column is earlier than a time or the start of a day."""
+    return F.col(moment) < wall_clock(cutoff)
 
 
 def periods(moment: str, cutoffs: Sequence[date]) -> list[Column]:
@@ -47,5 +57,16 @@ def periods(moment: str, cutoffs: Sequence[date]) -> list[Column]:
 def on_days(column: str, days: Iterable[date | None]) -> Column:
     """Whether a date column holds one of ``days``, among which ``None`` stands for null."""
     wanted = set(days)
-    listed = F.col(column).isin(sorted(wanted - {None}))
-    return listed | F.col(column).isNull() if None in wanted else listed
+    literals = _date_literals(wanted - {None})
+    listed = F.expr(f"`{column}` IN ({literals})" if literals else "false")
+    return listed | F.isnull(column) if None in wanted else listed
+
+
+def day_array(days: Iterable[date]) -> Column:
+    """Dates as one constant array, oldest first."""
+    return F.expr(f"array({_date_literals(days)})").cast("array<date>")
+
+
+def _date_literals(days: Iterable[date]) -> str:
+    """SQL text, which reaches Spark in one call where each ``lit`` would take several."""
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

@@ -13,6 +13,7 @@ from farebook.jobs.dimensions.audits import (
     unit_version_counts,
     vanished_units,
 )
+from farebook.jobs.dimensions.links import dangling_dimension_links, hierarchy_loops
 from farebook.jobs.dimensions.maintenance import (
     employee_history_build,
     gold_unit_history_build,
@@ -50,6 +51,7 @@ from farebook.jobs.facts.builds import (
     gold_fact_trips_build,
     trips_with_stored_versions,
 )
+from farebook.jobs.facts.corrections import live_fact_corrections, orphan_trip_recovery
 from farebook.jobs.landing.ingestion import (
     bronze_trips_ingest,
     bronze_units_load,
@@ -85,6 +87,7 @@ from farebook.jobs.quality.deliveries import (
     arrival_completeness,
     arrival_drift,
     missing_file_days,
+    resent_file_overlap,
     trip_file_manifest,
 )
 from farebook.jobs.silver.trips import (
@@ -126,6 +129,7 @@ __all__ = [
     "cost_center_mismatch",
     "cost_center_tree_spend",
     "current_vs_historic_attribution",
+    "dangling_dimension_links",
     "duplicate_spend_inflation",
     "duplicate_trip_keys",
     "employee_history_build",
@@ -138,6 +142,7 @@ __all__ = [
     "gold_fact_trips_build",
     "gold_unit_history_build",
     "gold_unit_history_catch_up",
+    "hierarchy_loops",
     "ignored_trip_corrections",
     "key_uniqueness_check",
     "landing_to_fact_run",
@@ -145,6 +150,7 @@ __all__ = [
     "layer_tables_setup",
     "ledger_coverage_audit",
     "ledger_reset_rebuild",
+    "live_fact_corrections",
     "malformed_trip_lines",
     "manager_chain_spend",
     "missing_day_volume_estimate",
@@ -152,9 +158,11 @@ __all__ = [
     "month_close_cutoff_gap",
     "monthly_spend_rollup",
     "orphan_trip_reasons",
+    "orphan_trip_recovery",
     "pending_snapshots",
     "reissued_trip_clusters",
     "rerun_diff_check",
+    "resent_file_overlap",
     "scheduled_incremental_runs",
     "silver_trips_merge",
     "silver_units_clean",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
 from farebook.model import COST_CENTERS, STAFF, UNITS, Dimension
-from farebook.operators.history import build_history, clean_snapshots
+from farebook.operators.history import build_history, clean_snapshots, latest_snapshots
 from farebook.operators.trips import first_copies
 from farebook.sources.inputs import read_input
 
@@ -34,6 +34,11 @@ def read_history(spark: SparkSession, data_dir: str, dimension: Dimension = UNIT
     return build_history(read_snapshots(spark, data_dir, dimension), dimension)
 
 
+def read_latest(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The last clean snapshot of each key of a dimension."""
+    return latest_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)
+
+
 def spend_by(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of ``trips`` and their ``fare`` per group.
 

@@ -86,8 +86,10 @@ def unit_usage_segments(
     if units.isEmpty():
         return units.withColumn("segment", F.lit(0))
     points = units.select("*", feature_vector(_standardised(units, list(habits))))
-    starts = (KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in SEEDS)
-    models = side_by_side(spark, *(partial(start.fit, points) for start in starts))
+    # Unlike the block solver, the row solver copes with fewer different points than segments.
+    k_means = KMeans(k=segments, tol=1e-2, solver="row", predictionCol="segment")
+    fits = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in SEEDS)
+    models = side_by_side(spark, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebook.functions.dates import before
 from farebook.jobs.common import read_history, read_trips
 from farebook.model import COST_CENTERS, OPEN_PERIOD_START, STAFF, TRIP_KEY, UNITS
+from farebook.operators.days import rows_per_day
 from farebook.operators.merge import insert_unseen
 from farebook.operators.temporal import Lookup, point_in_time_join
 from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_unit_version
@@ -51,7 +52,7 @@ def fact_incremental_refresh(
 
     _update_fact_inputs(warehouse, records.filter(~earlier), snapshots)
     refreshed = refresh_fact(warehouse.silver_trips.read(), warehouse.dim_unit.read(), fact)
-    stored = dict(fact.read().groupBy("event_date").count().collect())
+    stored = rows_per_day(fact.read(), "event_date")
     return small_frame(
         spark,
         [

@@ -10,7 +10,7 @@ from farebook.functions.dates import periods
 from farebook.model import TRIP_FIELDS, UNIT_FIELDS
 from farebook.plans.pipeline import ingest_trips, load_units, merge_trips
 from farebook.plans.warehouse import Warehouse
-from farebook.sources.csv_files import LINE_ORDER, stored_columns
+from farebook.sources.csv_files import stored_columns
 from farebook.sources.inputs import read_input
 from farebook.sources.landing import Landing, with_file_arrival
 
@@ -59,7 +59,7 @@ def trip_schema_evolution(
     added_in_run = {}
     for run_no in _deliveries(archive, warehouse.trip_landing, cutoffs):
         ingest_trips(warehouse)
-        merge_trips(warehouse, LINE_ORDER)
+        merge_trips(warehouse)
         for column in stored_columns(warehouse.silver_trips.edition().schema):
             if column.header not in TRIP_FIELDS:
                 added_in_run.setdefault(column, run_no)

@@ -48,4 +48,8 @@ def malformed_trip_lines(
 
 
 def _trip_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """The files in a warehouse's landing folder, or else those in the archive of lines."""
+    landing = Warehouse(spark, data_dir).trip_landing
+    if landing.exists():
+        return landing.read_files()
     return CsvFiles.from_archive(read_input(spark, data_dir, "trip_file_lines"))

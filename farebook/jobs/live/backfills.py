@@ -1,25 +1,23 @@
-"""Fill the live tables by streaming finished bronze tables through their sinks, load by load."""
+"""Fill the live tables by streaming finished bronze tables through their sinks, in load order."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farebook.model import UNITS
+from farebook.plans.live import LiveTables
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
-from farebook.streaming.history_sink import HistorySink
 from farebook.streaming.runner import replay_loads
-from farebook.streaming.trip_sinks import DailySpendSink, LiveFactSink, LoadMonitorSink
 
 
 def stream_fact_append(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The live fact: each trip attributed by the unit snapshots known when it was loaded."""
-    sink = LiveFactSink(
-        Warehouse(spark, warehouse_dir).table("gold.live_fact_trips", partition_by="event_date"),
-        read_deliveries=partial(read_input, spark, data_dir, "unit_snapshots"),
-    )
+    deliveries = partial(read_input, spark, data_dir, "unit_snapshots")
+    sink = replace(LiveTables(Warehouse(spark, warehouse_dir)).fact, read_deliveries=deliveries)
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
     return sink.fact.read()
 
@@ -28,11 +26,7 @@ def stream_daily_unit_spend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Running spend per day and unit, counting each trip once however late or repeated."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    sink = DailySpendSink(
-        counted=warehouse.table("control.counted_trips"),
-        totals=warehouse.table("gold.daily_unit_spend", partition_by="event_date"),
-    )
+    sink = LiveTables(Warehouse(spark, warehouse_dir)).daily_spend
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
     return sink.totals.read()
 
@@ -41,25 +35,17 @@ def stream_unit_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The unit dimension, kept right as snapshot rows come late, out of order or corrected."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    sink = HistorySink(
-        UNITS,
-        accepted=warehouse.table("control.accepted_unit_rows"),
-        versions=warehouse.table("gold.live_dim_unit"),
-    )
+    sink = LiveTables(Warehouse(spark, warehouse_dir)).unit_history
     replay_loads(read_input(spark, data_dir, "unit_snapshots"), sink)
     return sink.versions.read().select(
         *UNITS.keys, "valid_from", "valid_to", "is_current", *UNITS.attributes, "last_confirmed"
     )
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Per load, how many rows were new, repeated, without an id or filed late."""
-    warehouse = Warehouse(spark)
-    sink = LoadMonitorSink(
-        first_loads=warehouse.table("control.first_loads"),
-        file_counts=warehouse.table("control.load_file_counts"),
-        metrics=warehouse.table("control.load_metrics"),
-    )
+    sink = LiveTables(Warehouse(spark, warehouse_dir)).load_monitor
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
     return sink.metrics.read()

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import month_start
 from farebook.functions.money import MONEY, as_money
 from farebook.functions.rows import listed_where
-from farebook.functions.text import bare_code
 from farebook.jobs.common import read_trips, union_all
 from farebook.model import RECORD_ORDER, TRIP_DETAILS, TRIP_FIELDS, TRIP_KEY, UNITS
-from farebook.operators.audits import key_uniqueness, repeated_rows
+from farebook.operators.audits import key_uniqueness, repeated_rows, with_code_repairs
 from farebook.operators.clusters import proximity_clusters
-from farebook.operators.joins import splittable_join
 from farebook.operators.profiling import profile_columns
 from farebook.sources.inputs import read_input
 
@@ -87,10 +85,6 @@ def stripped_unit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     A code is recovered if it only lost its leading zeros or gained spaces.
     """
     known = read_input(spark, data_dir, "unit_snapshots").select("unit_code").dropna().distinct()
-    bare = bare_code("unit_code").alias("bare")
-    lookalikes = known.groupBy(bare).agg(
-        F.count("*").alias("candidates"), F.min("unit_code").alias("candidate")
-    )
     unknown = (
         read_trips(spark, data_dir)
         .filter("unit_code IS NOT NULL")
@@ -98,9 +92,4 @@ def stripped_unit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("trips"))
         .join(known, "unit_code", "left_anti")
     )
-    return splittable_join(unknown.select("*", bare), lookalikes, ["bare"]).selectExpr(
-        "unit_code",
-        "trips",
-        "coalesce(candidates, 0) AS candidates",
-        "if(candidates = 1, candidate, NULL) AS repaired_code",
-    )
+    return with_code_repairs(unknown, known, "unit_code")

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import file_date
 from farebook.functions.text import folded
 from farebook.jobs.common import read_trips, union_all
-from farebook.model import FIRST_FILE_DAY, LAST_FILE_DAY
-from farebook.operators.audits import check_expectations, duplicate_keys, misfiled_rows, missing_days
+from farebook.model import FIRST_FILE_DAY, LAST_FILE_DAY, RECORD_ORDER, TRIP_DETAILS, TRIP_KEY
+from farebook.operators.audits import (
+    check_expectations,
+    duplicate_keys,
+    misfiled_rows,
+    missing_days,
+    repeated_rows,
+)
+from farebook.operators.dedup import keep_first
+from farebook.operators.joins import splittable_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
@@ -76,6 +84,36 @@ def trip_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file that repeats trips, the files that first brought them and how many.
+
+    ``share_of_original`` is the part of the original file's trips that came again, so a value near
+    1 exposes a whole file sent twice, whatever it was called. ``corrected_trips`` came again with
+    other details, which insert-only silver ignores.
+    """
+    bronze = read_input(spark, data_dir, "daily_trips")
+    copies = repeated_rows(bronze, TRIP_KEY).select(
+        *TRIP_KEY, *RECORD_ORDER, "source_file", F.struct(*TRIP_DETAILS).alias("details")
+    )
+    originals = keep_first(copies, TRIP_KEY, RECORD_ORDER).selectExpr(
+        *TRIP_KEY, "source_file AS original_file", "details AS original_details"
+    )
+    overlaps = (
+        splittable_join(copies, originals, TRIP_KEY, "inner")
+        .filter("source_file != original_file")
+        .groupBy("source_file", "original_file", *TRIP_KEY)
+        .agg(F.bool_or(F.col("details") != F.col("original_details")).alias("corrected"))
+        .groupBy("source_file", "original_file")
+        .agg(F.count("*").alias("repeated_trips"), F.count_if("corrected").alias("corrected_trips"))
+    )
+    sizes = first_copies(bronze).groupBy(F.col("source_file").alias("original_file")).count()
+    return (
+        splittable_join(overlaps, sizes, ["original_file"])
+        .withColumn("share_of_original", F.col("repeated_trips") / F.col("count"))
+        .drop("count")
+    )
+
+
 def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long its trips took to arrive, to decide when a period is safe to close."""
     lag = F.datediff(F.to_date("ingested_at"), "event_date").alias("lag")

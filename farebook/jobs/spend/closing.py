@@ -1,9 +1,11 @@
 """Why a month's total differs depending on how and when it is added up."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import file_date, month_start
+from farebook.functions.dates import file_date, month_start, wall_clock
 from farebook.functions.money import MONEY, money_total
 from farebook.jobs.common import read_trips, spend_by, union_all
 from farebook.model import UNITS
@@ -11,8 +13,6 @@ from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.sources.inputs import read_input
 
-_END_OF_TIME = "9999-12-31 23:59:59.999999"
-
 
 def month_close_cutoff_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between each month closed by file date and by event date, and the trips behind it."""
@@ -72,7 +72,7 @@ def closed_month_restatement(spark: SparkSession, data_dir: str, grace_days: int
         .withColumn("in_time", F.col("ingested_at") <= last_moment)
     )
     closed = F.col("closed")
-    known_at = F.when(closed, last_moment).otherwise(F.lit(_END_OF_TIME).cast("timestamp_ntz"))
+    known_at = F.when(closed, last_moment).otherwise(wall_clock(datetime.max))
     views = (
         spend_by(trips, ["unit_code", "event_date", "in_time"])
         .withColumn("closed", F.explode(F.lit([True, False])))

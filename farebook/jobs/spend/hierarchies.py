@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebook.functions.dates import day_array
 from farebook.functions.money import MONEY, money_total
-from farebook.jobs.common import read_history, read_trips, spend_by
-from farebook.model import COST_CENTERS, RECORD_ORDER, STAFF
+from farebook.jobs.common import read_history, read_latest, read_trips, spend_by
+from farebook.model import COST_CENTERS, STAFF
 from farebook.operators.days import distinct_days
-from farebook.operators.dedup import keep_latest
 from farebook.operators.hierarchy import subtree_totals
 from farebook.operators.temporal import versions_on
 from farebook.operators.trips import with_unit_version
-from farebook.operators.validation import split_required
 from farebook.sources.inputs import read_input
 
 
@@ -29,7 +28,7 @@ def cost_center_tree_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     links = trees.filter("parent_cost_center IS NOT NULL").select(node, parent)
 
     daily = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date"])
-    begun = F.filter(F.lit(tree_dates).cast("array<date>"), lambda day: day <= F.col("event_date"))
+    begun = F.filter(day_array(tree_dates), lambda day: day <= F.col("event_date"))
     amounts = (
         with_unit_version(daily, read_history(spark, data_dir), ["cost_center"])
         .filter("cost_center IS NOT NULL")
@@ -50,10 +49,12 @@ def cost_center_tree_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_chain_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager, the size, depth and ride spend of the whole team below them today."""
+    staff = read_latest(spark, data_dir, STAFF)
+    links = staff.selectExpr("employee_id AS node", "manager_id AS parent")
     riders = read_trips(spark, data_dir).filter("employee_id IS NOT NULL")
     amounts = spend_by(riders, ["employee_id"]).withColumnRenamed("employee_id", "node")
     return (
-        subtree_totals(reporting_lines(spark, data_dir), amounts)
+        subtree_totals(links, amounts)
         .filter("total.nodes > 1")
         .selectExpr(
             "node AS manager_id",
@@ -63,10 +64,3 @@ def manager_chain_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             f"CAST(total.fare - own.fare AS {MONEY}) AS fare_total",
         )
     )
-
-
-def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee as ``node``, with the manager in their latest snapshot row as ``parent``."""
-    valid = split_required(read_input(spark, data_dir, "employee_snapshots"), STAFF.required).valid
-    latest = keep_latest(valid, STAFF.keys, ["snapshot_date", *RECORD_ORDER])
-    return latest.selectExpr("employee_id AS node", "manager_id AS parent")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import after_day_cut, file_date
 from farebook.functions.rows import any_null
+from farebook.functions.text import bare_code
 from farebook.operators.days import calendar
 from farebook.operators.joins import splittable_join
 
@@ -99,3 +100,19 @@ def check_expectations(findings: DataFrame, expected: DataFrame, keys: Sequence[
     return found.join(reported, list(keys), "full").select(
         *keys, outcome.alias("outcome"), F.coalesce("reports", F.lit(0)).alias("reports")
     )
+
+
+def with_code_repairs(strays: DataFrame, known: DataFrame, code: str) -> DataFrame:
+    """Find the ``known`` codes that equal a stray one but for leading zeros and outer spaces.
+
+    Adds their number as ``candidates``, and ``repaired_code`` if there is exactly one.
+    """
+    bare = bare_code(code).alias("_bare")
+    lookalikes = known.groupBy(bare).agg(
+        F.count_distinct(code).alias("candidates"), F.min(code).alias("repaired_code")
+    )
+    return splittable_join(strays.select("*", bare), lookalikes, ["_bare"]).selectExpr(
+        *strays.columns,
+        "coalesce(candidates, 0) AS candidates",
+        "if(candidates = 1, repaired_code, NULL) AS repaired_code",
+    )

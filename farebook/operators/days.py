@@ -1,5 +1,6 @@
 """Calendars. Their size depends on the length of a period, never on the number of rows in it."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
     return sorted(days, key=lambda day: (day is None, day))
 
 
+def rows_per_day(rows: DataFrame, column: str) -> Counter[date | None]:
+    """The number of rows for each value of a date column."""
+    return Counter(dict(rows.groupBy(column).count().collect()))
+
+
 def day_chain(rows: DataFrame, column: str) -> DataFrame:
     """One row per different non-null value of a date column, with the one after as ``next_day``."""
     days = [day for day in distinct_days(rows, column) if day]

@@ -14,8 +14,10 @@ from farebook.operators.joins import splittable_join
 from farebook.operators.ordering import BLOCK_ROWS
 from farebook.sources.scratch import materialize
 
+_RESULT = ("node", "depth", "own", "total", "loop")
 
-def subtree_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
+
+def subtree_totals(links: DataFrame, amounts: DataFrame | None = None) -> DataFrame:
     """Add up, for each node, the amounts of all nodes from which the parents lead to it.
 
     ``links`` has a non-null ``node`` and its ``parent``, one row per node. ``amounts`` has a
@@ -23,8 +25,11 @@ def subtree_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
 
     Returns one row per node with ``depth``, the most steps that any node needs to first reach it,
     and the structs ``own`` and ``total``. Their fields are the amounts and ``nodes``, a count.
-    The total includes the node itself, and counts every node once even in a loop.
+    The total includes the node itself, and counts every node once even in a loop. For the members
+    of a loop, ``loop`` is the lowest of them; for all other nodes it is null.
     """
+    if amounts is None:
+        amounts = links.select("node").limit(0)
     measures = [name for name in amounts.columns if name != "node"]
     fields = ["nodes", *measures]
     state = materialize(_initial_state(links, amounts, measures))
@@ -35,9 +40,8 @@ def subtree_totals(links: DataFrame, amounts: DataFrame) -> DataFrame:
         looped = _looped_nodes_if_settled(state, reach)
         if looped is not None:
             break
-    if looped:
-        state = _with_loops_resolved(state, fields)
-    return state.select("node", "depth", "own", "total")
+    state = state.withColumn("loop", F.lit(None).cast(state.schema["node"].dataType))
+    return _with_loops_resolved(state, fields) if looped else state.select(*_RESULT)
 
 
 def _initial_state(links: DataFrame, amounts: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -146,10 +150,7 @@ def _with_loops_resolved(state: DataFrame, fields: Sequence[str]) -> DataFrame:
     farthest_ahead = F.greatest("ahead", F.max("farthest").over(ahead_in_block))
     depth = F.greatest("farthest_of_all", farthest_ahead + F.col("length")) - F.col("place")
     resolved = splittable_join(members.drop("total"), blocks, ["loop", "block"])
-    columns = ["node", "depth", "own", "total"]
-    return off_loop.select(*columns).unionByName(
-        resolved.withColumn("depth", depth).select(*columns)
-    )
+    return resolved.withColumn("depth", depth).select(*_RESULT).union(off_loop.select(*_RESULT))
 
 
 def _gathered(state: DataFrame, pointer: str, steps: int, fields: Sequence[str]) -> DataFrame:

@@ -18,14 +18,19 @@ from farebook.operators.joins import splittable_join
 from farebook.operators.validation import Split, split_required
 
 
-def clean_snapshots(
-    deliveries: DataFrame, dimension: Dimension, order: Sequence[str] = RECORD_ORDER
-) -> DataFrame:
+def clean_snapshots(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
     """The latest valid delivery for each key and snapshot date.
 
     Validation comes first, so that a newer broken row never displaces an older sound one.
     """
-    return keep_latest(split_required(deliveries, dimension.required).valid, dimension.grain, order)
+    valid = split_required(deliveries, dimension.required).valid
+    return keep_latest(valid, dimension.grain, RECORD_ORDER)
+
+
+def latest_snapshots(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
+    """The last clean snapshot of each key."""
+    valid = split_required(deliveries, dimension.required).valid
+    return keep_latest(valid, dimension.keys, ["snapshot_date", *RECORD_ORDER])
 
 
 def collapse_runs(states: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -80,9 +85,7 @@ def confirmed_history(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def history_with_closures(
-    deliveries: DataFrame, dimension: Dimension, order: Sequence[str] = RECORD_ORDER
-) -> DataFrame:
+def history_with_closures(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
     """Versions that also end when a snapshot omits their key, and start anew when it returns.
 
     An invalid row gives no attributes but does prove that the key was listed. ``end_reason`` is
@@ -93,7 +96,7 @@ def history_with_closures(
     )
     extracts = day_chain(listed.filter("_valid"), "snapshot_date")
     sightings = splittable_join(
-        keep_latest(listed, dimension.grain, ["_valid", *order]),
+        keep_latest(listed, dimension.grain, ["_valid", *RECORD_ORDER]),
         extracts,
         ["snapshot_date"],
         "inner",

@@ -1,15 +1,13 @@
 """Audits of versioned dimensions and of the snapshots that feed them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.rows import content_hash, labels_where
 from farebook.functions.text import canonical
-from farebook.model import RECORD_ORDER, Dimension
+from farebook.model import Dimension
 from farebook.operators.days import day_chain
-from farebook.operators.dedup import keep_latest
+from farebook.operators.history import latest_snapshots
 from farebook.operators.joins import splittable_join
 from farebook.operators.ordering import with_neighbours
 from farebook.operators.temporal import count_covering
@@ -160,15 +158,13 @@ def churn(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def vanished_keys(
-    deliveries: DataFrame, dimension: Dimension, order: Sequence[str] = RECORD_ORDER
-) -> DataFrame:
+def vanished_keys(deliveries: DataFrame, dimension: Dimension) -> DataFrame:
     """The last clean snapshot of each key that the newest snapshot lacks.
 
     ``missing_since`` is the first snapshot date, of any key, after that one.
     """
     valid = split_required(deliveries, dimension.required).valid
-    last_seen = keep_latest(valid, dimension.keys, ["snapshot_date", *order])
+    last_seen = latest_snapshots(deliveries, dimension)
     superseded = day_chain(valid, "snapshot_date").dropna()
     vanished = splittable_join(last_seen, superseded, ["snapshot_date"], "inner")
     return vanished.withColumnRenamed("next_day", "missing_since")

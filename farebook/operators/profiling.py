@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from farebook.functions.text import is_blank
 
-# Values tracked by a frequent-items sketch. Its counts are off by under 0.1% of the rows.
-SKETCH_ITEMS = 4_000
+# A frequent-items sketch tracks this many values for each that can reach the wanted share. Its
+# counts are then off by less than a seventh of that share.
+_TRACKED_PER_PLACE = 20
+
+# The sketches of all tasks are merged in this many groups first, so no task receives them all.
+_MERGE_BRANCHES = 256
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -57,14 +61,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     are shuffled: each task passes on one sketch of fixed size per column.
     """
     places = ceil(1 / min_share)
+    tracked = _TRACKED_PER_PLACE * places
     values = rows.select(*(F.col(name).cast("string") for name in columns)).unpivot(
         [], list(columns), "column_name", "key_value"
     )
-    top = F.expr(f"approx_top_k(key_value, {places}, {max(SKETCH_ITEMS, 10 * places)})")
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})")
     return (
         values.dropna()
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("column_name", "branch")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("total_rows"), top.alias("top"))
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select("column_name", "total_rows", F.inline("top").alias("key_value", "approx_rows"))
         .filter(F.col("approx_rows") >= F.col("total_rows") * min_share)
         .select("column_name", "key_value", "total_rows", "approx_rows")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebook.functions.dates import day_array
 from farebook.model import Dimension
 from farebook.operators.dedup import keep_latest
 from farebook.operators.history import collapse_runs
@@ -113,8 +114,7 @@ def count_covering(
 
 def versions_on(versions: DataFrame, days: Iterable[date], name: str) -> DataFrame:
     """One row per version and each of ``days`` on which it is valid, that day in ``name``."""
-    candidates = F.lit(sorted(days)).cast("array<date>")
-    return versions.withColumn(name, F.explode(F.filter(candidates, lambda day: covers(day))))
+    return versions.withColumn(name, F.explode(F.filter(day_array(days), lambda day: covers(day))))
 
 
 def overlay_histories(owners: DataFrame, keys: Sequence[str], lookup: Lookup) -> DataFrame:

@@ -29,14 +29,16 @@ def with_event_date(records: DataFrame) -> DataFrame:
     return records.withColumn("event_date", F.to_date("pickup_datetime"))
 
 
-def first_copies(bronze: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+def first_copies(bronze: DataFrame) -> DataFrame:
     """One dated row per trip id: the copy that was delivered first."""
-    return with_event_date(keep_first(bronze.filter("trip_uuid IS NOT NULL"), TRIP_KEY, order))
+    keyed = bronze.filter("trip_uuid IS NOT NULL")
+    return with_event_date(keep_first(keyed, TRIP_KEY, RECORD_ORDER))
 
 
-def latest_copies(bronze: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+def latest_copies(bronze: DataFrame) -> DataFrame:
     """One dated row per trip id: the copy that was delivered last."""
-    return with_event_date(keep_latest(bronze.filter("trip_uuid IS NOT NULL"), TRIP_KEY, order))
+    keyed = bronze.filter("trip_uuid IS NOT NULL")
+    return with_event_date(keep_latest(keyed, TRIP_KEY, RECORD_ORDER))
 
 
 def with_unit_version(rows: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
+from farebook.functions.rows import checksum
 from farebook.model import UNITS
+from farebook.operators.days import rows_per_day
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
+from farebook.session import side_by_side
 from farebook.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The fact notes under this name which dimension all of its days were attributed with.
+_BASIS = "dimension_digest"
+
 
 class ReconciliationError(RuntimeError):
     """The fact does not have exactly one row for each silver trip."""
@@ -45,6 +51,7 @@ class StaleDay(NamedTuple):
 def build_fact(trips: DataFrame, versions: DataFrame, fact: Table) -> None:
     """Replace the fact in full."""
     fact.replace(trip_facts(trips, versions))
+    fact.edition().leave_note({_BASIS: _digest(versions)})
 
 
 def refresh_fact(
@@ -52,15 +59,24 @@ def refresh_fact(
 ) -> list[StaleDay]:
     """Rewrite only the days that new trips or changed versions affect, and return those days.
 
-    This needs no record of earlier runs, so it also completes a refresh that stopped midway. It
-    relies on trips being insert-only; name the days on which any were ``corrected`` in place.
+    New trips show in the row counts per day, for which no column has to be read. That relies on
+    trips being insert-only, so name the days on which any were ``corrected`` in place. Attributions
+    are checked from the first day on which the dimension differs from the one last used.
     """
     fact.declare(trip_facts(trips, versions).schema)
-    stale = _stale_days(trips, versions, fact.read(), set(corrected))
+    edition = fact.edition()
+    basis, digest = edition.note().get(_BASIS), _digest(versions)
+    doubted_from = _first_difference(basis, digest)
+    stale = _stale_days(trips, versions, edition.read(), doubted_from, set(corrected))
     if stale:
+        if doubted_from:
+            # If the rewrite stops midway, the next refresh must not trust any day.
+            edition.leave_note({})
         affected = trips.filter(on_days("event_date", (day.event_date for day in stale)))
         emptied = [day.event_date for day in stale if not day.trips]
         fact.replace_days(trip_facts(affected, versions), emptied)
+    if doubted_from:
+        edition.leave_note({_BASIS: digest})
     return stale
 
 
@@ -76,29 +92,55 @@ def reconcile(trips: DataFrame, facts: DataFrame) -> FactCounts:
     return counts
 
 
+def _digest(versions: DataFrame) -> dict[str, str]:
+    """For each day on which the dimension changes, a checksum of the versions that start or end."""
+    identity = [*UNITS.keys, *FACT_UNIT_COLUMNS]
+    changes = versions.selectExpr(
+        *identity, "stack(2, valid_from, true, valid_to + 1, false) AS (day, starts)"
+    )
+    days = changes.filter(F.col("day") <= date.max).groupBy("day")
+    checksums = days.agg(checksum([*identity, "starts"])).collect()
+    return {day.isoformat(): str(value) for day, value in checksums}
+
+
+def _first_difference(basis: dict[str, str] | None, digest: dict[str, str]) -> date | None:
+    """The first day on which two digests differ, if any. Without a basis, all days may."""
+    if basis is None:
+        return date.min
+    return min((date.fromisoformat(day) for day, _ in basis.items() ^ digest.items()), default=None)
+
+
 def _stale_days(
-    trips: DataFrame, versions: DataFrame, facts: DataFrame, corrected: set[date | None]
+    trips: DataFrame,
+    versions: DataFrame,
+    facts: DataFrame,
+    doubted_from: date | None,
+    corrected: set[date | None],
 ) -> list[StaleDay]:
-    """Compare counts per day and attributions per day and unit; trip ids are never read."""
-    attributes = F.struct(*UNITS.attributes)
-    attributions = facts.groupBy(
-        "event_date", "unit_code", F.col("sk_unit").alias("old_key"), attributes.alias("old")
-    ).count()
-    restated = attributes != F.col("old")
-    outdated = restated | ~F.equal_null("sk_unit", "old_key")
-    stored = with_unit_version(attributions, versions, FACT_UNIT_COLUMNS).select(
-        "event_date",
-        F.col("count").alias("facts"),
-        F.when(restated, F.col("count")).alias("restated_rows"),
-        F.when(outdated, F.col("count")).alias("outdated_rows"),
+    """Compare counts per day, and attributions per day and unit; trip ids are never read."""
+    wanted, stored, misattributed = side_by_side(
+        trips.sparkSession,
+        lambda: rows_per_day(trips, "event_date"),
+        lambda: rows_per_day(facts, "event_date"),
+        lambda: _misattributed(facts, versions, doubted_from) if doubted_from else {},
     )
-    wanted = trips.groupBy("event_date").agg(F.count("*").alias("trips"))
-    both = stored.unionByName(wanted, allowMissingColumns=True)
+    return [
+        StaleDay(day, wanted[day], wanted[day] - stored[day], *misattributed.get(day, (0, 0)))
+        for day in wanted | stored
+        if wanted[day] != stored[day] or day in misattributed or day in corrected
+    ]
+
+
+def _misattributed(facts: DataFrame, versions: DataFrame, first: date) -> dict[date, list[int]]:
+    """The restated and outdated rows of each day from ``first`` on that has any."""
+    attributes = F.struct(*UNITS.attributes)
+    old = [F.col("sk_unit").alias("old_key"), attributes.alias("old_attributes")]
+    doubted = facts.filter(f"event_date >= DATE '{first}'").groupBy("event_date", "unit_code", *old)
+    restated = attributes != F.col("old_attributes")
     days = (
-        both.groupBy("event_date")
-        .agg(*(F.sum(name).alias(name) for name in both.columns if name != "event_date"))
-        .fillna(0)
-        .withColumn("inserted_rows", F.col("trips") - F.col("facts"))
-        .filter(F.expr("inserted_rows != 0 OR outdated_rows > 0") | on_days("event_date", corrected))
+        with_unit_version(doubted.count(), versions, FACT_UNIT_COLUMNS)
+        .filter(restated | ~F.equal_null("sk_unit", "old_key"))
+        .groupBy("event_date")
+        .agg(F.sum(F.when(restated, F.col("count")).otherwise(0)), F.sum("count"))
     )
-    return [StaleDay(*row) for row in days.select(*StaleDay._fields).collect()]
+    return {day: counts for day, *counts in days.collect()}

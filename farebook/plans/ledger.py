@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebook.functions.dates import utc_now
 from farebook.model import LEDGER_FIELDS, ddl
 from farebook.operators.days import distinct_days
 from farebook.sources.inputs import small_frame
@@ -64,7 +65,7 @@ class Ledger:
         if dates:
             rows = [(day, source) for day in dates]
             added = small_frame(self.table.spark, rows, "snapshot_date date, source_table string")
-            self.table.append(added.withColumn("processed_at", F.localtimestamp()).coalesce(1))
+            self.table.append(added.withColumn("processed_at", utc_now()).coalesce(1))
 
     def forget(self, source: str) -> None:
         """Remove the entries of one source and keep all others exactly as they are."""

@@ -11,19 +11,20 @@ changes nothing, so the way to recover from any failure is to start the pipeline
 """
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.model import RECORD_ORDER, TRIP_FIELDS, UNIT_FIELDS, UNITS
+from farebook.functions.dates import utc_now
+from farebook.model import TRIP_FIELDS, UNIT_FIELDS, UNITS
 from farebook.operators.history import clean_snapshots
-from farebook.operators.merge import insert_unseen
+from farebook.operators.merge import unseen_rows
+from farebook.operators.ordering import number_rows
+from farebook.operators.trips import with_event_date
 from farebook.operators.validation import SplitCounts, count_required
 from farebook.plans.fact import FactCounts, reconcile, refresh_fact
 from farebook.plans.warehouse import FIXED_TABLES, Warehouse
 from farebook.session import side_by_side
-from farebook.sources.csv_files import LINE_ORDER
 from farebook.sources.landing import POSITION_ORDER
 from farebook.streaming.ingest import ingest_csv
 from farebook.streaming.runner import drain
@@ -34,23 +35,13 @@ logger = logging.getLogger(__name__)
 
 def run_pipeline(warehouse: Warehouse) -> FactCounts:
     """Set the warehouse up and take whatever lies in its landing folders through to the fact."""
-
-    def trips() -> None:
-        ingest_trips(warehouse)
-        merge_trips(warehouse, LINE_ORDER)
-
-    def units() -> None:
-        load_units(warehouse)
-        clean_units(warehouse, warehouse.bronze_units.read(), POSITION_ORDER)
-        update_unit_history(warehouse)
-
     warehouse.setup()
-    side_by_side(warehouse.spark, trips, units)
-    return update_fact(warehouse)
+    side_by_side(warehouse.spark, lambda: ingest_trips(warehouse), lambda: load_units(warehouse))
+    return refine_bronze(warehouse)
 
 
 def refine_bronze(warehouse: Warehouse) -> FactCounts:
-    """Run silver and gold on bronze tables that another loader fills and numbers."""
+    """Run the silver and gold stages, whichever loader has filled bronze."""
 
     def units() -> None:
         clean_units(warehouse, warehouse.bronze_units.read())
@@ -68,25 +59,25 @@ def ingest_trips(warehouse: Warehouse) -> None:
 
 def load_units(warehouse: Warehouse, **stamps: Column) -> None:
     """Append the landed unit rows whose unit and date bronze lacks, with any extra ``stamps``."""
-    landed = warehouse.unit_landing.read_by_position(UNIT_FIELDS)
-    stamped = landed.withColumns({"ingested_at": F.localtimestamp(), **stamps})
-    insert_unseen(stamped, warehouse.bronze_units, UNITS.grain)
+    bronze = warehouse.bronze_units
+    unseen = unseen_rows(warehouse.unit_landing.read_by_position(UNIT_FIELDS), bronze, UNITS.grain)
+    last_id = bronze.read().agg(F.max("record_id")).first()[0] if bronze.exists() else None
+    numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
+    bronze.append(numbered.drop("file_position").withColumns({"ingested_at": utc_now(), **stamps}))
 
 
-def merge_trips(warehouse: Warehouse, order: Sequence[str] = RECORD_ORDER) -> None:
-    """Insert the unseen trips among the new bronze rows into silver, first copy by ``order``."""
-    sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips, order)
-    drain(warehouse.bronze_trips.read_stream(), warehouse.progress("silver_trips"), sink)
-    if not warehouse.silver_trips.exists():
-        # The stream had nothing new: bronze is still empty, or silver was dropped since.
-        sink(warehouse.bronze_trips.read(), 0)
+def merge_trips(warehouse: Warehouse) -> None:
+    """Insert the first copy of each unseen trip among the new bronze rows into silver."""
+    records = warehouse.bronze_trips.read_stream()
+    sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
+    drain(records, warehouse.progress("silver_trips"), sink)
+    # While bronze has no files, there is no first batch that could create silver.
+    warehouse.silver_trips.declare(with_event_date(records).schema)
 
 
-def clean_units(
-    warehouse: Warehouse, bronze: DataFrame, order: Sequence[str] = RECORD_ORDER
-) -> SplitCounts:
+def clean_units(warehouse: Warehouse, bronze: DataFrame) -> SplitCounts:
     """Replace silver units with the latest valid bronze row for each unit and date."""
-    clean = clean_snapshots(bronze, UNITS, order)
+    clean = clean_snapshots(bronze, UNITS)
     warehouse.silver_units.replace(clean.select(*FIXED_TABLES["silver.dim_unit"]))
     counts = count_required(bronze, UNITS.required)
     level = logging.WARNING if counts.rejected else logging.INFO

@@ -12,8 +12,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A year or two of date partitions is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-    # Load times are stamped without a zone, so all runs have to agree on one.
+    # The arrival times of dropped files are kept without a zone, so all runs should agree on one.
     "spark.sql.session.timeZone": "UTC",
+    # The stages run many short queries of the same shapes, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

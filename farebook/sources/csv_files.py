@@ -9,21 +9,19 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from farebook.functions.parsing import parse, split_fields
 from farebook.functions.text import is_blank
-from farebook.model import ddl
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
 
-_LINEAGE = {"arrived_at": "timestamp_ntz", "source_file": "string", "line_no": "bigint"}
-_HEADER_TAG = "header"
+# Identifies a line, and puts lines in the order in which they were delivered.
+LINE_ORDER = ("arrived_at", "source_file", "line_no")
 
-# Puts the lines of landed files in the order in which they were delivered.
-LINE_ORDER = tuple(_LINEAGE)
+_HEADER_TAG = "header"
 
 
 @dataclass(frozen=True)
@@ -46,12 +44,12 @@ class CsvColumn:
         return cls(header, name, kind)
 
 
-def bound_schema(columns: Sequence[CsvColumn]) -> StructType:
-    """The schema of the rows that ``CsvFiles.bind`` gives for these columns."""
-    schema = StructType.fromDDL(ddl({column.name: column.kind for column in columns} | _LINEAGE))
-    for column in columns:
-        schema[column.name].metadata = {_HEADER_TAG: column.header}
-    return schema
+def bound_fields(columns: Sequence[CsvColumn]) -> list[StructField]:
+    """The fields that ``CsvFiles.bind`` gives for these columns, each tagged with its header."""
+    return [
+        StructField(column.name, DataType.fromDDL(column.kind), True, {_HEADER_TAG: column.header})
+        for column in columns
+    ]
 
 
 def stored_columns(schema: StructType) -> list[CsvColumn]:
@@ -70,8 +68,9 @@ class CsvFiles:
     Attributes:
         lines: ``stretch``, ``position`` and ``line_text``.
         stretches: One row per ``stretch``, a run of lines from one file: ``source_file``,
-            ``arrived_at``, the file's ``header`` as an array, its ``header_line_no``, and the
-            ``line_shift`` that turns a position into a line number.
+            ``arrived_at``, the file's ``header`` as an array, its ``header_line_no``, the
+            ``line_shift`` that turns a position into a line number, and the stretch's
+            ``first_line`` and ``last_line`` numbers.
     """
 
     lines: DataFrame
@@ -86,6 +85,8 @@ class CsvFiles:
         filled_line = F.when(~is_blank("line_text"), F.col("line_no"))
         files = archive.groupBy("source_file").agg(
             F.min("arrived_at").alias("arrived_at"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
             F.min(filled_line).alias("header_line_no"),
             F.min_by("line_text", filled_line).alias("header"),
         )
@@ -120,24 +121,39 @@ class CsvFiles:
             .withColumn("line_no", F.col("position") + F.col("line_shift"))
             .filter(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields(F.col("line_text")))
-            .select(*LINE_ORDER, "line_text", "header", "fields", "slots")
         )
 
-    def bind(self, columns: Sequence[CsvColumn]) -> DataFrame:
-        """One typed row per data line, with its lineage.
+    def line_count(self) -> int:
+        """The number of lines, headers and blank ones included."""
+        (lines,) = self.stretches.agg(F.sum(_stretch_length())).first()
+        return lines or 0
+
+    def bind(self, columns: Sequence[CsvColumn], first_record_id: int = 1) -> DataFrame:
+        """One typed row per data line, with its ``record_id`` and the columns of ``LINE_ORDER``.
 
         Fields bind by exact header name, the first of equal names. Absent, empty and unreadable
-        fields are null, and surplus fields are ignored.
+        fields are null, and surplus fields are ignored. The ids rise in ``LINE_ORDER`` and use up
+        ``line_count`` numbers. Only the stretches are sorted for that, not the lines.
         """
+        delivery = Window.orderBy("arrived_at", "source_file", "first_line", "stretch")
+        lines_so_far = F.sum(_stretch_length()).over(delivery)
+        id_shift = first_record_id - 1 + lines_so_far - F.col("last_line")
+        numbered = CsvFiles(self.lines, self.stretches.withColumn("id_shift", id_shift))
         values = [
             parse(wanted_field(index), column.kind).alias(
                 column.name, metadata={_HEADER_TAG: column.header}
             )
             for index, column in enumerate(columns)
         ]
-        return self.records([column.header for column in columns]).select(*values, *LINE_ORDER)
+        return numbered.records([column.header for column in columns]).select(
+            F.expr("line_no + id_shift").alias("record_id"), *values, *LINE_ORDER
+        )
 
 
 def wanted_field(index: int) -> Column:
     """The text under one of the names given to ``CsvFiles.records``; null if the line lacks it."""
     return F.expr(f"get(fields, slots[{index}])")
+
+
+def _stretch_length() -> Column:
+    return F.col("last_line") - F.col("first_line") + 1

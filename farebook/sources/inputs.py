@@ -1,4 +1,8 @@
-"""The tables that the jobs start from, one ``<name>.parquet`` each in a data folder."""
+"""The tables that the jobs start from.
+
+A data folder holds one ``<name>.parquet`` for each. The root of a warehouse is a data folder too,
+for the tables that the pipeline keeps there.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farebook.model import LEDGER_FIELDS, TRIP_FIELDS, UNIT_FIELDS, UNIT_VERSION_FIELDS, ddl
+from farebook.sources.table import Table
 
 _LINEAGE = "ingested_at timestamp_ntz, source_file string"
 _FILE_LINES = "source_file string, line_no bigint, line_text string, arrived_at timestamp_ntz"
@@ -29,10 +34,22 @@ INPUT_SCHEMAS = {
     "reported_anomalies": "anomaly_date date, kind string, remark string",
 }
 
+_IN_WAREHOUSE = {
+    "daily_trips": "bronze/daily_trips",
+    "unit_snapshots": "bronze/dim_unit_snapshots",
+    "unit_versions": "gold/dim_unit",
+    "processed_snapshots": "control/processed_snapshots",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    if name in _IN_WAREHOUSE:
+        stored = Table(spark, f"{data_dir}/{_IN_WAREHOUSE[name]}")
+        if stored.exists():
+            return stored.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Landing folders: where CSV files are dropped, and where archived files are replayed into."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ class Landing:
         self.path = path
         self._manifest = Table(spark, f"{path}/_manifest")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return Folder(self.spark, self.path).exists()
+
     def create(self) -> None:
         """Make the folder, unless it is there."""
         Folder(self.spark, self.path).create()
@@ -45,8 +50,8 @@ class Landing:
         to write a whole file.
         """
         chunk = F.expr(f"line_no div {lines_per_piece}")
-        identity = F.concat_ws("/", "source_file", F.col("arrived_at").cast("string"), chunk)
-        lines = archive.withColumn("piece", F.md5(identity))
+        identity = [F.lit(uuid4().hex), "source_file", F.col("arrived_at").cast("string"), chunk]
+        lines = archive.withColumn("piece", F.md5(F.concat_ws("/", *identity)))
         pieces = materialize(_pieces(lines))
         self._manifest.append(pieces.select("piece", "source_file", "arrived_at", "first_line_no"))
         repeated_headers = pieces.dropna(subset="repeated_header").selectExpr(
@@ -121,6 +126,8 @@ class Landing:
                 "source_file",
                 "arrived_at",
                 "line_shift",
+                F.expr("first_position + line_shift").alias("first_line"),
+                F.expr("first_position + line_shift + line_count - 1").alias("last_line"),
                 F.min("filled_line_no").over(file).alias("header_line_no"),
                 split_fields(F.col("header")).alias("header"),
             )
@@ -136,7 +143,7 @@ class Landing:
         )
         if self._manifest.exists():
             archived = F.struct("source_file", "arrived_at", "first_line_no").alias("archived")
-            manifest = self._manifest.read().dropDuplicates(["piece"]).select("piece", archived)
+            manifest = self._manifest.read().select("piece", archived)
             folder = F.substring_index(F.substring_index("file_path", "/piece=", -1), "/", 1)
             rows = splittable_join(rows.withColumn("piece", folder), manifest, ["piece"])
             origin = F.coalesce("archived", origin)

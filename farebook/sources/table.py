@@ -31,6 +31,18 @@ class Edition:
         rows = self.spark.read.schema(self.schema).parquet(self.location)
         return rows.select(*self.schema.names)
 
+    def note(self) -> dict:
+        """What the table's writer last noted about these files; empty if it never did."""
+        folder = Folder(self.spark, self.location)
+        names = folder.names("_note-*.json")
+        return json.loads(folder.read_text(names[-1])) if names else {}
+
+    def leave_note(self, note: dict) -> None:
+        """Save a few facts for the next run. They stay with this edition and lapse with it."""
+        folder = Folder(self.spark, self.location)
+        number = len(folder.names("_note-*.json")) + 1
+        folder.write_text(f"_note-{number:08}.json", json.dumps(note))
+
 
 class Table:
     """A Parquet table under ``path``, optionally partitioned by a date column.

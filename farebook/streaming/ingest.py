@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType
 
+from farebook.functions.dates import utc_now
+from farebook.model import ddl
 from farebook.operators.csv_audits import infer_types
-from farebook.operators.joins import narrow_to_keys, splittable_join
-from farebook.sources.csv_files import LINE_ORDER, CsvColumn, CsvFiles, bound_schema, stored_columns
+from farebook.operators.merge import unseen_rows
+from farebook.sources.csv_files import LINE_ORDER, CsvColumn, CsvFiles, bound_fields, stored_columns
 from farebook.sources.landing import Landing
 from farebook.sources.table import Table
 from farebook.streaming.runner import drain
@@ -16,8 +18,16 @@ from farebook.streaming.runner import drain
 # More new names than this in one batch mean that files have lost their header lines.
 MAX_NEW_COLUMNS = 2_000
 
+_LINEAGE = {
+    "arrived_at": "timestamp_ntz",
+    "source_file": "string",
+    "line_no": "bigint",
+    "ingested_at": "timestamp_ntz",
+    "record_id": "bigint",
+}
+
 # Columns that bronze and silver add themselves, and that a header therefore cannot claim.
-_RESERVED = (*LINE_ORDER, "ingested_at", "event_date")
+_RESERVED = (*_LINEAGE, "event_date", "missing_columns")
 
 
 def ingest_csv(
@@ -35,17 +45,15 @@ def ingest_csv(
     """
     known = [CsvColumn.for_header(header, kind, _RESERVED) for header, kind in declared.items()]
     landing.create()
-    bronze.declare(bound_schema(known).add("ingested_at", TimestampNTZType()))
+    bronze.declare(StructType([*bound_fields(known), *StructType.fromDDL(ddl(_LINEAGE))]))
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         files = landing.files_of(batch)
-        stored = bronze.read()
-        columns = stored_columns(stored.schema)
+        columns = stored_columns(bronze.edition().schema)
         kinds = _new_columns(files, [column.header for column in columns], infer_new_columns)
         for header, kind in sorted(kinds.items()):
             columns.append(CsvColumn.for_header(header, declared.get(header, kind), _RESERVED))
-        rows = _not_yet_stored(files.bind(columns), files, stored)
-        bronze.append(rows.withColumn("ingested_at", F.localtimestamp()))
+        _append_once(files, columns, bronze, batch_id)
 
     drain(landing.stream_lines(), progress, load)
 
@@ -63,14 +71,18 @@ def _new_columns(files: CsvFiles, stored: list[str], infer: bool) -> dict[str, s
     return kinds
 
 
-def _not_yet_stored(rows: DataFrame, files: CsvFiles, stored: DataFrame) -> DataFrame:
-    """Leave out the lines that an earlier, interrupted attempt at the same files has appended.
+def _append_once(files: CsvFiles, columns: list[CsvColumn], bronze: Table, batch_id: int) -> None:
+    """Append a batch of files, leaving out the lines that an earlier attempt has stored.
 
-    Normally there was none. Finding that out reads only the file names in the table.
+    Each attempt is noted before it writes. So bronze only has to be read when a batch number comes
+    up again, which takes a failure or the loss of the stream's progress.
     """
-    file = ["source_file", "arrived_at"]
-    candidates = narrow_to_keys(stored, files.stretches, file, files.stretches.count())
-    earlier = splittable_join(candidates, files.stretches.select(*file), file, "left_semi")
-    if earlier.isEmpty():
-        return rows
-    return splittable_join(rows, earlier.select(*LINE_ORDER), LINE_ORDER, "left_anti")
+    edition = bronze.edition()
+    note = edition.note()
+    first_id = note.get("next_record_id", 1)
+    rows = files.bind(columns, first_id).withColumn("ingested_at", utc_now())
+    if batch_id <= note.get("last_batch_begun", -1):
+        rows = unseen_rows(rows, bronze, LINE_ORDER)
+    next_id = first_id + files.line_count()
+    edition.leave_note({"last_batch_begun": batch_id, "next_record_id": next_id})
+    bronze.append(rows)

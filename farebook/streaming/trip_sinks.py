@@ -1,7 +1,7 @@
 """Sinks for the stream of bronze trip records, which must come in the order of their loads."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import file_date, on_days
 from farebook.functions.money import as_money, money_total
 from farebook.model import RECORD_ORDER, TRIP_KEY, UNITS
+from farebook.operators.days import rows_per_day
 from farebook.operators.merge import insert_unseen, unseen_rows
 from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
@@ -26,14 +27,13 @@ class SilverTripSink:
 
     silver: Table
     rejects: Table
-    order: Sequence[str] = RECORD_ORDER
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = count_required(batch, TRIP_KEY)
-        insert_unseen(first_copies(batch, self.order), self.silver, TRIP_KEY, counts.valid)
+        insert_unseen(first_copies(batch), self.silver, TRIP_KEY, counts.valid)
         if counts.rejected or not self.rejects.exists():
             keyless = split_required(batch, TRIP_KEY).rejected
-            insert_unseen(keyless, self.rejects, self.order, counts.rejected)
+            insert_unseen(keyless, self.rejects, ["record_id"], counts.rejected)
         logger.info("batch %d: %d trip records merged, %d without an id", batch_id, *counts)
 
 
@@ -73,12 +73,12 @@ class DailySpendSink:
     totals: Table
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
-        rows_per_day = dict(with_event_date(batch).groupBy("event_date").count().collect())
+        days = rows_per_day(with_event_date(batch), "event_date")
         trips = first_copies(batch).select(
             "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
         )
-        insert_unseen(trips, self.counted, TRIP_KEY, sum(rows_per_day.values()))
-        touched = self.counted.read().filter(on_days("event_date", rows_per_day))
+        insert_unseen(trips, self.counted, TRIP_KEY, days.total())
+        touched = self.counted.read().filter(on_days("event_date", days))
         self.totals.replace_days(
             touched.groupBy("event_date", "unit_code").agg(
                 F.count("*").alias("trips"),
