@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.model import UNITS
 from farebook.plans.live import LiveTables
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
@@ -37,9 +36,7 @@ def stream_unit_history(
     """The unit dimension, kept right as snapshot rows come late, out of order or corrected."""
     sink = LiveTables(Warehouse(spark, warehouse_dir)).unit_history
     replay_loads(read_input(spark, data_dir, "unit_snapshots"), sink)
-    return sink.versions.read().select(
-        *UNITS.keys, "valid_from", "valid_to", "is_current", *UNITS.attributes, "last_confirmed"
-    )
+    return sink.versions.read()
 
 
 def stream_load_monitor(

@@ -78,10 +78,13 @@ def confirmed_history(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
         }
     )
     last_confirmed = F.coalesce(F.lead("_seen_before").over(timeline), "_seen_last")
-    return (
-        collapse_runs(states, dimension.keys, dimension.attributes)
-        .withColumn("last_confirmed", last_confirmed)
-        .drop("_seen_before", "_seen_last")
+    return collapse_runs(states, dimension.keys, dimension.attributes).select(
+        *dimension.keys,
+        "valid_from",
+        "valid_to",
+        "is_current",
+        *dimension.attributes,
+        last_confirmed.alias("last_confirmed"),
     )
 
 

@@ -59,11 +59,14 @@ def ingest_trips(warehouse: Warehouse) -> None:
 
 def load_units(warehouse: Warehouse, **stamps: Column) -> None:
     """Append the landed unit rows whose unit and date bronze lacks, with any extra ``stamps``."""
+    # Stamped first, so that trips loaded in the same run count these rows as known.
+    stamps = {"ingested_at": utc_now(), **stamps}
     bronze = warehouse.bronze_units
     unseen = unseen_rows(warehouse.unit_landing.read_by_position(UNIT_FIELDS), bronze, UNITS.grain)
     last_id = bronze.read().agg(F.max("record_id")).first()[0] if bronze.exists() else None
     numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
-    bronze.append(numbered.drop("file_position").withColumns({"ingested_at": utc_now(), **stamps}))
+    if not (bronze.exists() and numbered.isEmpty()):
+        bronze.append(numbered.drop("file_position").withColumns(stamps))
 
 
 def merge_trips(warehouse: Warehouse) -> None:

@@ -3,8 +3,10 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from farebook.jobs.statements import OPEN_COLUMNS, job_statements, with_views
 from farebook.sources.inputs import INPUT_SCHEMAS
+from farebook.sources.landing import Landing
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -98,3 +101,21 @@ def executed_plan(rows: DataFrame) -> str:
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def drop_file(landing: Landing, name: str, *lines: str) -> None:
+    """Put a text file into a local landing folder."""
+    path = Path(landing.path.removeprefix("file:"), name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def fail_after(owner: object, method: str) -> AbstractContextManager:
+    """Within the context, a method does its work and then fails, as if the process had died."""
+    original = getattr(owner, method)
+
+    def failing(*arguments, **options):
+        original(*arguments, **options)
+        raise OSError("stopped for the test")
+
+    return mock.patch.object(owner, method, failing)
