@@ -9,17 +9,18 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farebook.functions.parsing import parse
-
 # Rides from this minute of the day on can miss the day's export and land in the next file.
 DAY_CUT_MINUTE = 23 * 60 + 45
 
+# Some earlier dates shift when Spark hands them to Parquet as a filter, and then match nothing.
+_GREGORIAN_START = date(1582, 10, 15)
+
 
 def file_date(path: Column | str) -> Column:
     """The valid ``YYYY_MM_DD`` just before the closing ``.csv`` of a path, else null."""
     ending = F.right(path, F.lit(len("YYYY_MM_DD.csv")))
-    digits = F.regexp_extract(ending, r"\A([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv\z", 1)
-    return parse(F.translate(digits, "_", "-"), "date")
+    digits = F.regexp_extract(ending, r"\A((?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2})\.csv\z", 1)
+    return F.replace(digits, F.lit("_"), F.lit("-")).try_cast("date")
 
 
 def month_start(day: Column | str) -> Column:
@@ -57,8 +58,13 @@ def periods(moment: str, cutoffs: Sequence[date]) -> list[Column]:
 def on_days(column: str, days: Iterable[date | None]) -> Column:
     """Whether a date column holds one of ``days``, among which ``None`` stands for null."""
     wanted = set(days)
-    literals = _date_literals(wanted - {None})
-    listed = F.expr(f"`{column}` IN ({literals})" if literals else "false")
+    dates = wanted - {None}
+    if not dates:
+        listed = F.lit(False)
+    elif min(dates) < _GREGORIAN_START:
+        listed = F.array_contains(day_array(dates), F.col(column))
+    else:
+        listed = F.expr(f"`{column}` IN ({_date_literals(dates)})")
     return listed | F.isnull(column) if None in wanted else listed
 
 

@@ -54,9 +54,18 @@ def is_regular(text: Column, kind: str) -> Column:
     return _has_form(text, REGULAR_FORMS[kind]) & text.try_cast(kind).isNotNull()
 
 
+def narrowest_type(text: Column) -> Column:
+    """The name of the first type in ``REGULAR_FORMS`` that text is a value of, else 'string'."""
+    # Every regular form starts with a minus or a digit, which rules most text out cheaply.
+    found = F.when(~F.ascii(text).between(ord("-"), ord("9")), "string")
+    for kind in REGULAR_FORMS:
+        found = found.when(is_regular(text, kind), kind)
+    return found.otherwise("string")
+
+
 def is_zero_padded(text: Column) -> Column:
     """Whether text consists of digits and would lose leading zeros as a number."""
-    return _has_form(text, "0[0-9]+")
+    return text.startswith("0") & _has_form(text, "0[0-9]+")
 
 
 def _has_form(text: Column, form: str) -> Column:

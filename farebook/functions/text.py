@@ -1,6 +1,5 @@
 """Loose text comparisons. Everywhere else in the library, text compares exactly."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +15,13 @@ def folded(text: Column | str) -> Column:
 
 
 def canonical(text: Column | str) -> Column:
-    """Folded text in Unicode form NFC, for which Spark has no function of its own."""
+    """Folded text in Unicode form NFC.
 
-    @F.pandas_udf("string")
-    def compose(values: pd.Series) -> pd.Series:
-        return values.astype("string").str.normalize("NFC")
-
-    return compose(folded(text))
+    Spark has no function for that, but ships the ICU library for its collations.
+    """
+    normalizer, compatibility_forms = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
+    composed = F.java_method(normalizer, F.lit("compose"), folded(text), compatibility_forms)
+    return F.when(F.isnotnull(text), composed)
 
 
 def bare_code(code: Column | str) -> Column:

@@ -75,7 +75,7 @@ def expected_fare_model(
         past.select(features, F.log("fare_value").alias("label"))
     )
     # Absurd distances or durations must not push the estimate to zero or infinity.
-    expected = F.least(F.greatest(F.exp("prediction"), F.lit(lowest)), F.lit(highest))
+    expected = F.least(F.greatest(F.round(F.exp("prediction"), 2), F.lit(lowest)), F.lit(highest))
     scored = materialize(
         model.transform(trips.filter(~before("event_date", cutoff)).select("*", features))
         .select("trip_uuid", "event_date", "fare_value", expected.alias("expected_fare"))
@@ -85,7 +85,7 @@ def expected_fare_model(
         F.percentile_approx(F.abs(F.col("fare_value") - guess), 0.5)
         for guess in (F.col("expected_fare"), F.lit(median))
     ]
-    logger.info("median fare error: %s, against %s for the past median", *scored.agg(*errors).first())
+    logger.info("median fare error: %s; with the past median: %s", *scored.agg(*errors).first())
     return scored
 
 

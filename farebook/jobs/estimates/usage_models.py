@@ -1,5 +1,6 @@
 """Models of normal use: how many trips a day brings, and which units ride alike."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -103,7 +104,9 @@ def _median(ascending: str) -> Column:
 def _standardised(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """The columns scaled to mean 0 and variance 1; a constant column becomes 0."""
     moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    return [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(columns, moments)
-    ]
+    scaled = []
+    for name, (mean, deviation) in zip(columns, moments):
+        # Averages of equal values can differ in their last digits, which is no real variation.
+        varies = abs(mean) * 1e-12 < deviation < math.inf
+        scaled.append((F.col(name) - mean) / deviation if varies else F.lit(0.0))
+    return scaled

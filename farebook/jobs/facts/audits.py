@@ -1,15 +1,18 @@
 """Evidence that the fact loses nothing, multiplies nothing and uses the right versions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.functions.money import as_money, money_total
-from farebook.jobs.common import read_history, read_trips, spend_by, union_all
+from farebook.functions.money import money_total
+from farebook.jobs.common import read_history, read_trips, spend_by
 from farebook.model import UNITS
+from farebook.operators.history import version_key
 from farebook.operators.joins import splittable_join
 from farebook.operators.temporal import count_covering
-from farebook.operators.trips import first_copies, with_unit_version
+from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_unit_version
 from farebook.operators.validation import split_required
+from farebook.plans.fact import balance
+from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
 
@@ -31,38 +34,17 @@ def attribution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that follows rows and money from bronze through silver to the fact."""
-    bronze = read_input(spark, data_dir, "daily_trips")
-    fare = as_money(F.col("fare_value")).alias("fare")
-    silver = materialize(first_copies(bronze).select("unit_code", "event_date", fare))
-    fact = with_unit_version(silver, read_history(spark, data_dir), ["valid_from"])
-    layers = [
-        bronze.selectExpr("count(*) AS bronze_rows", "count_if(trip_uuid IS NULL) AS keyless_rows"),
-        silver.selectExpr("count(*) AS silver_trips", "sum(fare) AS silver_fare"),
-        fact.selectExpr(
-            "count(*) AS fact_rows",
-            "sum(fare) AS fact_fare",
-            "count_if(valid_from IS NULL) AS orphan_facts",
-            "sum(fare) FILTER (WHERE valid_from IS NULL) AS orphan_fare",
-        ),
-    ]
-
-    def figure(name: str) -> Column:
-        return (money_total(name) if name.endswith("_fare") else F.sum(name)).alias(name)
+    """One row that follows rows and money from bronze through silver to the fact.
 
-    figures = union_all(layers)
-    return figures.agg(*map(figure, figures.columns)).selectExpr(
-        "bronze_rows",
-        "keyless_rows",
-        "bronze_rows - keyless_rows - silver_trips AS dropped_copies",
-        "silver_trips",
-        "fact_rows",
-        "orphan_facts",
-        "silver_fare",
-        "fact_fare",
-        "orphan_fare",
-        "silver_trips = fact_rows AND silver_fare = fact_fare AND orphan_facts = 0 AS passed",
-    )
+    A warehouse is judged by its stored tables. For a plain data folder, they are built first.
+    """
+    bronze = read_input(spark, data_dir, "daily_trips")
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.fact_trips.exists():
+        return balance(bronze, warehouse.silver_trips.read(), warehouse.fact_trips.read())
+    silver = materialize(first_copies(bronze).select("unit_code", "event_date", "fare_value"))
+    versions = read_history(spark, data_dir).withColumn("sk_unit", F.xxhash64(version_key(UNITS)))
+    return balance(bronze, silver, with_unit_version(silver, versions, FACT_UNIT_COLUMNS))
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from farebook.jobs.common import read_history, read_trips
 from farebook.model import COST_CENTERS, OPEN_PERIOD_START, STAFF, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
 from farebook.operators.merge import insert_unseen
-from farebook.operators.temporal import Lookup, point_in_time_join
-from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_unit_version
+from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
+from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies
 from farebook.plans.fact import build_fact, reconcile, refresh_fact
 from farebook.plans.pipeline import clean_units, update_unit_history
 from farebook.plans.warehouse import Warehouse
@@ -85,8 +85,9 @@ def fact_multi_dimension(
 
 def trips_with_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with every stored version that covers its day; overlaps repeat the trip."""
-    stored = read_input(spark, data_dir, "unit_versions")
-    return with_unit_version(read_trips(spark, data_dir), stored, FACT_UNIT_COLUMNS).select(
+    trips = read_trips(spark, data_dir).drop("cost_center")
+    stored = Lookup(read_input(spark, data_dir, "unit_versions"), UNITS.keys, FACT_UNIT_COLUMNS)
+    return stored_versions_join(trips, "event_date", stored).select(
         "trip_uuid",
         "sk_unit",
         "event_date",

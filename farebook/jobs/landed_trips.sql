@@ -22,7 +22,8 @@ FROM (
     SELECT
         *,
         CASE WHEN text SIMILAR TO '[-+]?\d+' THEN TRY_CAST(text AS INTEGER) END AS whole_number,
-        CASE WHEN text SIMILAR TO '[-+]?(\d+\.?\d*|\.\d+)' THEN TRY_CAST(text AS DOUBLE) END AS number
+        CASE WHEN text SIMILAR TO '[-+]?(\d+\.?\d*|\.\d+)' THEN TRY_CAST(text AS DOUBLE) END
+            AS number
     FROM trip_cells
 )
 GROUP BY source_file, line_no, arrived_at

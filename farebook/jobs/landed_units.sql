@@ -5,7 +5,8 @@ SELECT
     nullif(fields[3], '') AS region,
     nullif(fields[4], '') AS cost_center,
     CASE
-        WHEN fields[5] SIMILAR TO '\d{4}-\d\d-\d\d' AND fields[5] >= '0001' THEN TRY_CAST(fields[5] AS DATE)
+        WHEN fields[5] SIMILAR TO '\d{4}-\d\d-\d\d' AND fields[5] >= '0001'
+            THEN TRY_CAST(fields[5] AS DATE)
     END AS snapshot_date,
     source_file,
     line_no,

@@ -16,7 +16,7 @@ def trip_schema_inference(
     warehouse_dir: str | None = None,
     text_columns: tuple[str, ...] = ("unit_code",),
 ) -> DataFrame:
-    """Infer the type of every column in the trip files, and save it in ``control.trip_schema``.
+    """Infer the type of every column in the trip files, and save it for later ingestion runs.
 
     ``text_columns`` are codes that stay text whatever they look like. ``zero_padded`` shows which
     other columns deserve that, as a numeric type would strip their leading zeros.
@@ -26,7 +26,7 @@ def trip_schema_inference(
     )
     is_code = F.col("column_name").isin(list(text_columns))
     final_type = F.when(is_code, "string").otherwise(F.col("inferred_type")).alias("final_type")
-    schema = Warehouse(spark, warehouse_dir).table("control.trip_schema")
+    schema = Warehouse(spark, warehouse_dir).trip_schema
     schema.replace(
         inferred.select("column_name", "value_count", "inferred_type", final_type, "zero_padded")
     )

@@ -1,23 +1,27 @@
 """Fill the live tables by streaming finished bronze tables through their sinks, in load order."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farebook.plans.live import LiveTables
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
-from farebook.streaming.runner import replay_loads
+from farebook.sources.table import Table
+from farebook.streaming.backfill import replay_loads
 
 
 def stream_fact_append(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The live fact: each trip attributed by the unit snapshots known when it was loaded."""
-    deliveries = partial(read_input, spark, data_dir, "unit_snapshots")
-    sink = replace(LiveTables(Warehouse(spark, warehouse_dir)).fact, read_deliveries=deliveries)
-    replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
+    arrived = Table.scratch(spark, "snapshots")
+    sink = replace(LiveTables(Warehouse(spark, warehouse_dir)).fact, snapshots=arrived)
+    replay_loads(
+        read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS),
+        sink,
+        alongside=[(read_input(spark, data_dir, "unit_snapshots"), arrived)],
+    )
     return sink.fact.read()
 
 

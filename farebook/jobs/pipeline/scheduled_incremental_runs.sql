@@ -1,5 +1,6 @@
 WITH runs (run_no, cutoff) AS (
-    VALUES (1, DATE '2024-01-01'), (2, DATE '2024-02-01'), (3, DATE 'infinity'), (4, DATE 'infinity')
+    VALUES
+        (1, DATE '2024-01-01'), (2, DATE '2024-02-01'), (3, DATE 'infinity'), (4, DATE 'infinity')
 ),
 seen_units AS (
     SELECT *

@@ -92,19 +92,26 @@ def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     other details, which insert-only silver ignores.
     """
     bronze = read_input(spark, data_dir, "daily_trips")
-    copies = repeated_rows(bronze, TRIP_KEY).select(
-        *TRIP_KEY, *RECORD_ORDER, "source_file", F.struct(*TRIP_DETAILS).alias("details")
+    details = F.struct(*TRIP_DETAILS)
+    # A file's copies of a trip all equal the original only if their two extremes do.
+    per_file = materialize(
+        repeated_rows(bronze, TRIP_KEY)
+        .groupBy(*TRIP_KEY, "source_file")
+        .agg(
+            F.min(F.struct(*RECORD_ORDER, details.alias("details"))).alias("first"),
+            F.min(details).alias("lowest"),
+            F.max(details).alias("highest"),
+        )
     )
-    originals = keep_first(copies, TRIP_KEY, RECORD_ORDER).selectExpr(
-        *TRIP_KEY, "source_file AS original_file", "details AS original_details"
+    originals = keep_first(per_file, TRIP_KEY, ["first"]).selectExpr(
+        *TRIP_KEY, "source_file AS original_file", "first.details AS original"
     )
+    corrected = F.expr("lowest != original OR highest != original")
     overlaps = (
-        splittable_join(copies, originals, TRIP_KEY, "inner")
+        splittable_join(per_file, originals, TRIP_KEY, "inner")
         .filter("source_file != original_file")
-        .groupBy("source_file", "original_file", *TRIP_KEY)
-        .agg(F.bool_or(F.col("details") != F.col("original_details")).alias("corrected"))
         .groupBy("source_file", "original_file")
-        .agg(F.count("*").alias("repeated_trips"), F.count_if("corrected").alias("corrected_trips"))
+        .agg(F.count("*").alias("repeated_trips"), F.count_if(corrected).alias("corrected_trips"))
     )
     sizes = first_copies(bronze).groupBy(F.col("source_file").alias("original_file")).count()
     return (

@@ -12,7 +12,7 @@ from farebook.operators.trips import first_copies, latest_copies, trip_violation
 from farebook.operators.validation import split_by_rules
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
-from farebook.streaming.runner import replay_loads
+from farebook.streaming.backfill import replay_loads
 from farebook.streaming.trip_sinks import SilverTripSink
 
 

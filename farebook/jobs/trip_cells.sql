@@ -3,7 +3,9 @@ SELECT
     *,
     CASE WHEN text SIMILAR TO '-?\d{1,9}' THEN TRY_CAST(text AS INTEGER) END AS as_int,
     CASE WHEN text SIMILAR TO '-?\d+(\.\d+)?' THEN TRY_CAST(text AS DOUBLE) END AS as_double,
-    CASE WHEN text SIMILAR TO '\d{4}-\d\d-\d\d' AND text >= '0001' THEN TRY_CAST(text AS DATE) END AS as_date,
+    CASE
+        WHEN text SIMILAR TO '\d{4}-\d\d-\d\d' AND text >= '0001' THEN TRY_CAST(text AS DATE)
+    END AS as_date,
     CASE
         WHEN text SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND text >= '0001'
             THEN try_strptime(text, '%Y-%m-%d %H:%M:%S')

@@ -11,12 +11,12 @@ from farebook.functions.rows import any_null
 from farebook.functions.text import bare_code
 from farebook.operators.days import calendar
 from farebook.operators.joins import splittable_join
+from farebook.sources.scratch import materialize
 
 
 def missing_days(rows: DataFrame, column: str, first: date, last: date) -> DataFrame:
     """The days from ``first`` to ``last``, both included, that a date column never holds."""
-    days = calendar(rows.sparkSession, first, last, column)
-    return days.join(rows.select(column).distinct(), column, "left_anti")
+    return calendar(rows.sparkSession, first, last, column).subtract(rows.select(column).distinct())
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,8 +26,12 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole rows of the keys that ``duplicate_keys`` finds."""
-    return splittable_join(rows, duplicate_keys(rows, keys), keys, "left_semi")
+    """The whole rows of the keys that ``duplicate_keys`` finds.
+
+    Those keys are stored first, so that the rows are not shuffled if the keys turn out to be few.
+    """
+    repeated = materialize(duplicate_keys(rows, keys).select(*keys))
+    return splittable_join(rows, repeated, keys, "left_semi")
 
 
 def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.parsing import REGULAR_FORMS, is_regular, is_zero_padded
+from farebook.functions.parsing import REGULAR_FORMS, is_regular, is_zero_padded, narrowest_type
 from farebook.functions.rows import listed_where
 from farebook.sources.csv_files import CsvFiles, wanted_field
 
@@ -64,18 +64,23 @@ def infer_types(files: CsvFiles) -> DataFrame:
     )
     named = CsvFiles(files.lines, files.stretches.withColumn("header", first_names))
     pairs = F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
-    value = F.col("value")
+    value, kinds = F.col("value"), F.sort_array(F.collect_set("kind"))
+    common_type = (
+        F.when(F.size(kinds) == 1, kinds[0])
+        .when(kinds == F.lit(["double", "int"]), "double")
+        .otherwise("string")
+    )
     evidence = (
         named.records()
         .select(F.inline(pairs).alias("column_name", "value"))
         .filter(value != "")
+        .groupBy("column_name", narrowest_type(value).alias("kind"))
+        .agg(F.count("*").alias("values"), F.count_if(is_zero_padded(value)).alias("padded"))
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("value_count"),
-            F.count_if(is_zero_padded(value)).alias("zero_padded"),
-            F.coalesce(
-                *(F.when(F.bool_and(is_regular(value, kind)), kind) for kind in REGULAR_FORMS)
-            ).alias("inferred_type"),
+            F.sum("values").alias("value_count"),
+            F.sum("padded").alias("zero_padded"),
+            common_type.alias("inferred_type"),
         )
     )
     return (

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
 from farebook.operators.days import distinct_days
-from farebook.operators.joins import narrow_to_keys, splittable_join
+from farebook.operators.joins import BROADCAST_KEY_LIMIT, narrow_to_keys, splittable_join
+from farebook.sources.key_index import KeyIndex
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
+# An index of a table's keys pays off once the table is this many times the size of a batch.
+INDEX_FROM_BATCHES = 4
+
 
 def unseen_rows(
     batch: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None = None
@@ -18,12 +22,18 @@ def unseen_rows(
     """The rows of ``batch`` whose key the table lacks; all of them if there is no table yet.
 
     Null equals null, or rows with a null key would be new at every load. Repeats within the batch
-    stay. Only the table's key columns are read, and if ``batch_rows`` shows the batch to be small
-    they are not shuffled either.
+    stay. Only the table's key columns are read. Given ``batch_rows``, a counted bound on the batch,
+    a long history is not shuffled either: the keys of a small batch are broadcast to it, and those
+    of a large one are looked up in a ``KeyIndex``.
     """
     if not table.exists():
         return batch
-    stored = narrow_to_keys(table.read().select(*keys), batch, keys, batch_rows)
+    stored = table.read().select(*keys)
+    too_many_to_broadcast = batch_rows is not None and batch_rows > BROADCAST_KEY_LIMIT
+    if too_many_to_broadcast and stored.count() > INDEX_FROM_BATCHES * batch_rows:
+        stored = KeyIndex(table, keys).matches(batch, batch_rows)
+    else:
+        stored = narrow_to_keys(stored, batch, keys, batch_rows)
     return splittable_join(batch, stored.distinct(), keys, "left_anti", null_safe=True)
 
 

@@ -1,7 +1,7 @@
 """Point-in-time joins: look a row up in a dimension as it stood on the row's own date."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import day_array
 from farebook.model import Dimension
+from farebook.operators.days import distinct_days
 from farebook.operators.dedup import keep_latest
 from farebook.operators.history import collapse_runs
 from farebook.operators.joins import splittable_join
 from farebook.operators.validation import split_required
+from farebook.sources.scratch import materialize
+
+# From this many versions on, trying all of a key's versions on each of its facts is too slow.
+CROWDED_FROM = 200
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,33 @@ def point_in_time_join(facts: DataFrame, at: str, *lookups: Lookup) -> DataFrame
     return facts
 
 
+def stored_versions_join(
+    facts: DataFrame, at: str, lookup: Lookup, crowded_from: int = CROWDED_FROM
+) -> DataFrame:
+    """``point_in_time_join`` for a stored dimension, where a key may have any number of versions.
+
+    That join tries every version of a key on each of its facts. Here the versions of keys with at
+    least ``crowded_from`` of them are listed under each fact date they cover and matched on it,
+    so the work follows the size of the result.
+    """
+    keys = list(lookup.keys)
+    sizes = lookup.versions.groupBy(*keys).agg(F.count("*").alias("_crowd"))
+    crowded = materialize(sizes.filter(F.col("_crowd") >= crowded_from).dropna())
+    if crowded.isEmpty():
+        return point_in_time_join(facts, at, lookup)
+
+    is_crowded, any_day = F.isnotnull("_crowd"), F.lit(date.max)
+    covered = _covered_days(day for day in distinct_days(facts, at) if day)
+    versions = splittable_join(lookup.versions, crowded, keys).withColumn(
+        "_day", F.explode(F.when(is_crowded, covered).otherwise(F.array(any_day)))
+    )
+    dated = splittable_join(facts, crowded, keys).withColumn(
+        "_day", F.when(is_crowded, F.col(at)).otherwise(any_day)
+    )
+    by_day = replace(lookup, versions=versions, keys=[*keys, "_day"])
+    return point_in_time_join(dated, at, by_day).drop("_crowd", "_day")
+
+
 def as_known_join(
     facts: DataFrame, deliveries: DataFrame, dimension: Dimension, at: str, known_at: str
 ) -> DataFrame:
@@ -114,7 +146,7 @@ def count_covering(
 
 def versions_on(versions: DataFrame, days: Iterable[date], name: str) -> DataFrame:
     """One row per version and each of ``days`` on which it is valid, that day in ``name``."""
-    return versions.withColumn(name, F.explode(F.filter(day_array(days), lambda day: covers(day))))
+    return versions.withColumn(name, F.explode(_covered_days(days)))
 
 
 def overlay_histories(owners: DataFrame, keys: Sequence[str], lookup: Lookup) -> DataFrame:
@@ -145,3 +177,7 @@ def overlay_histories(owners: DataFrame, keys: Sequence[str], lookup: Lookup) ->
     )
     found = {lookup.prefix + name: F.col("_found")[name] for name in lookup.columns}
     return collapse_runs(states.withColumns(found).drop("_found"), keys, [*lookup.keys, *found])
+
+
+def _covered_days(days: Iterable[date]) -> Column:
+    return F.filter(day_array(days), lambda day: covers(day))

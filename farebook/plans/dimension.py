@@ -81,8 +81,9 @@ class StoredDimension:
             compare_histories(stored, wanted, self.dimension), "_fresh_key", start=last_key + 1
         )
         if count := changes.count():
+            kept_or_fresh = F.coalesce(key, "_fresh_key").alias(key)
             written = changes.dropna(subset="new").select(
-                F.coalesce(key, "_fresh_key").alias(key), *self.dimension.keys, "valid_from", "new.*"
+                kept_or_fresh, *self.dimension.keys, "valid_from", "new.*"
             )
             untouched = stored.join(changes.select(key).dropna(), key, "left_anti")
             self._store(untouched.unionByName(written), last_key + count)

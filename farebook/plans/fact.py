@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
+from farebook.functions.money import as_money, money_total
 from farebook.functions.rows import checksum
 from farebook.model import UNITS
 from farebook.operators.days import rows_per_day
@@ -92,6 +93,38 @@ def reconcile(trips: DataFrame, facts: DataFrame) -> FactCounts:
     return counts
 
 
+def balance(bronze: DataFrame, trips: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row with the rows and money of each layer; it has ``passed`` if nothing went astray."""
+    fare, orphan = as_money(F.col("fare_value")), F.isnull("sk_unit")
+    layers = {
+        "bronze": bronze.agg(F.count("*").alias("rows"), F.count("trip_uuid").alias("keyed")),
+        "silver": trips.agg(F.count("*").alias("rows"), money_total(fare).alias("fare")),
+        "fact": facts.agg(
+            F.count("*").alias("rows"),
+            money_total(fare).alias("fare"),
+            F.count_if(orphan).alias("orphans"),
+            money_total(F.when(orphan, fare)).alias("orphan_fare"),
+        ),
+    }
+    figures = {name: totals.select(F.struct("*")).scalar() for name, totals in layers.items()}
+    return (
+        bronze.sparkSession.range(1, numPartitions=1)
+        .withColumns(figures)
+        .selectExpr(
+            "bronze.rows AS bronze_rows",
+            "bronze.rows - bronze.keyed AS keyless_rows",
+            "bronze.keyed - silver.rows AS dropped_copies",
+            "silver.rows AS silver_trips",
+            "fact.rows AS fact_rows",
+            "fact.orphans AS orphan_facts",
+            "silver.fare AS silver_fare",
+            "fact.fare AS fact_fare",
+            "fact.orphan_fare",
+            "silver.rows = fact.rows AND silver.fare = fact.fare AND fact.orphans = 0 AS passed",
+        )
+    )
+
+
 def _digest(versions: DataFrame) -> dict[str, str]:
     """For each day on which the dimension changes, a checksum of the versions that start or end."""
     identity = [*UNITS.keys, *FACT_UNIT_COLUMNS]

@@ -18,7 +18,7 @@ class LiveTables:
         self.warehouse = warehouse
         self.fact = LiveFactSink(
             fact=table("gold.live_fact_trips", partition_by="event_date"),
-            read_deliveries=warehouse.bronze_units.read,
+            snapshots=warehouse.bronze_units,
         )
         self.daily_spend = DailySpendSink(
             counted=table("control.counted_trips"),
@@ -30,7 +30,9 @@ class LiveTables:
             metrics=table("control.load_metrics"),
         )
         self.unit_history = HistorySink(
-            UNITS, accepted=table("control.accepted_unit_rows"), versions=table("gold.live_dim_unit")
+            dimension=UNITS,
+            accepted=table("control.accepted_unit_rows"),
+            versions=table("gold.live_dim_unit"),
         )
 
     def update(self) -> None:

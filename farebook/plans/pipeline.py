@@ -52,9 +52,17 @@ def refine_bronze(warehouse: Warehouse) -> FactCounts:
 
 
 def ingest_trips(warehouse: Warehouse) -> None:
-    """Append the trip files that were not loaded before to bronze."""
+    """Append the trip files that were not loaded before to bronze.
+
+    A column beyond the usual ones is text, unless a saved schema has a harmless type for it.
+    """
+    declared = dict(TRIP_FIELDS)
+    if warehouse.trip_schema.exists():
+        harmless = warehouse.trip_schema.read().filter("zero_padded = 0 AND final_type != 'string'")
+        for name, kind in sorted(harmless.select("column_name", "final_type").collect()):
+            declared.setdefault(name, "timestamp_ntz" if kind == "timestamp" else kind)
     progress = warehouse.progress("bronze_trips")
-    ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, TRIP_FIELDS)
+    ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared)
 
 
 def load_units(warehouse: Warehouse, **stamps: Column) -> None:

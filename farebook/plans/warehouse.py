@@ -46,6 +46,7 @@ class Warehouse:
         self.silver_units = self.table("silver.dim_unit")
         self.dim_unit = self.table("gold.dim_unit")
         self.fact_trips = self.table("gold.fact_trips", partition_by="event_date")
+        self.trip_schema = self.table("control.trip_schema")
         self.ledger = Ledger(self.table("control.processed_snapshots"))
         self.unit_history = StoredDimension(UNITS, self.dim_unit, self.ledger)
 

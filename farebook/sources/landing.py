@@ -70,7 +70,9 @@ class Landing:
 
     def stream_lines(self) -> DataFrame:
         """A stream of the lines of unseen files. ``files_of`` makes sense of each batch."""
-        return _located_lines(self.spark.readStream.options(**_TEXT_OPTIONS).text(self.path))
+        # By default Spark skips a new file that was last modified a week before the newest one.
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+        return _located_lines(reader.text(self.path))
 
     def files_of(self, batch: DataFrame) -> CsvFiles:
         """The files in one batch of ``stream_lines``.

@@ -3,11 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from farebook.functions.dates import periods
-from farebook.sources.scratch import scratch_path
-from farebook.sources.table import Table
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -16,20 +11,3 @@ def drain(stream: DataFrame, progress: str, sink: BatchSink) -> None:
     """Pass all rows since the last run to ``sink``, save the position in ``progress`` and stop."""
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress)
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay_loads(bronze: DataFrame, sink: BatchSink, runs: int = 2) -> None:
-    """Backfill a sink from a finished bronze table, in the order of ``ingested_at``.
-
-    The time between the first and the last load is cut into ``runs`` equal parts. Each part is
-    appended to a scratch table and drained by a run that resumes where the one before stopped.
-    """
-    spark = bronze.sparkSession
-    feed = Table.scratch(spark, "feed")
-    progress = scratch_path(spark, "progress")
-    loaded = F.col("ingested_at")
-    first, last = bronze.agg(F.min(loaded), F.max(loaded)).first()
-    cutoffs = [first + (last - first) / runs * run for run in range(1, runs)] if first else []
-    for period in periods("ingested_at", cutoffs):
-        feed.append(bronze.filter(period))
-        drain(feed.read_stream(), progress, sink)

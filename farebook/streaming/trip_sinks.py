@@ -1,14 +1,13 @@
 """Sinks for the stream of bronze trip records, which must come in the order of their loads."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import file_date, on_days
+from farebook.functions.dates import before, file_date, on_days
 from farebook.functions.money import as_money, money_total
 from farebook.model import RECORD_ORDER, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
@@ -41,19 +40,19 @@ class SilverTripSink:
 class LiveFactSink:
     """Appends each new trip to ``fact``, attributed by the snapshots known when it was loaded.
 
-    ``read_deliveries`` is called for every batch, so snapshots that arrive meanwhile are used.
+    The bronze table of ``snapshots`` is read for every batch, so rows that arrive meanwhile count.
     """
 
     COLUMNS: ClassVar = ("trip_uuid", "pickup_datetime", "unit_code", "fare_value", *RECORD_ORDER)
 
     fact: Table
-    read_deliveries: Callable[[], DataFrame]
+    snapshots: Table
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
         trips = unseen_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count()).select(
             "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
         )
-        facts = as_known_join(trips, self.read_deliveries(), UNITS, "event_date", "ingested_at")
+        facts = as_known_join(trips, self.snapshots.read(), UNITS, "event_date", "ingested_at")
         self.fact.append(
             facts.select(*trips.columns, "snapshot_date", "cost_center", "unit_name", "region")
         )
@@ -105,16 +104,16 @@ class LoadMonitorSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._count_files(batch, batch_id)
         files = self.file_counts.read()
-        batch_rows, first_day = (
+        batch_rows, first_load = (
             files.filter(F.col("batch_id") == batch_id)
-            .agg(F.sum("row_count"), F.to_date(F.min("ingested_at")))
+            .agg(F.sum("row_count"), F.min("ingested_at"))
             .first()
         )
         keyed = batch.filter("trip_uuid IS NOT NULL")
         firsts = keyed.groupBy("trip_uuid").agg(F.min("ingested_at").alias("ingested_at"))
         insert_unseen(firsts, self.first_loads, TRIP_KEY, batch_rows)
 
-        touched = F.col("ingested_at") >= first_day if first_day else F.lit(False)
+        touched = ~before("ingested_at", first_load) if first_load else F.lit(False)
         metrics = _load_metrics(files.filter(touched), self.first_loads.read().filter(touched))
         if self.metrics.exists():
             metrics = metrics.unionByName(self.metrics.read().filter(~touched))

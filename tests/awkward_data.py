@@ -32,6 +32,7 @@ DAYS = [
     date(2024, 2, 29),
     date(2024, 3, 10),
 ]
+SENTINEL_DAYS = [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]
 LOADS = [
     datetime(2023, 12, 2, 5),
     datetime(2023, 12, 31, 23, 59, 59, 999999),
@@ -63,8 +64,9 @@ TRIP_HEADERS = [
     ["trip_uuid", "source_file", "event_date", "a.b `c`, d", "_route", "line_no", "fare_value"],
     ["trip_uuid", "missing_columns", "fields", "header", "record_id", "count", "select", "x1"],
 ]
-BAD_TEXTS = ["n/a", " 1", "1e3", "19,73", "NaN", "2024-02-30", "2024-1-1", "2024-01-01T00:00:00", ""]
-BAD_TEXTS += ["0000-00-00", "2024-01-01 25:00:00", "99999999999", "1234567890", "+5", "5.", "\\"]
+ODD_NUMBERS = ["n/a", " 1", "1e3", "19,73", "NaN", "99999999999", "1234567890", "+5", "5."]
+ODD_TIMES = ["2024-02-30", "2024-1-1", "2024-01-01T00:00:00", "0000-00-00", "2024-01-01 25:00:00"]
+BAD_TEXTS = [*ODD_NUMBERS, *ODD_TIMES, "\\", ""]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -83,7 +85,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             "unit_name": pick(UNIT_NAMES),
             "region": pick(REGIONS),
             "cost_center": pick(COST_CENTERS),
-            "snapshot_date": pick([*DAYS[1:], None]),
+            "snapshot_date": pick([*DAYS[1:], *DAYS[1:], pick(SENTINEL_DAYS), None]),
             "source_file": pick(FILE_NAMES),
         }
 
@@ -143,7 +145,7 @@ def _trip(random: Random) -> dict:
     pick = random.choice
 
     def time() -> datetime | None:
-        midnight = datetime.combine(pick(DAYS), datetime.min.time())
+        midnight = datetime.combine(pick(5 * DAYS + SENTINEL_DAYS), datetime.min.time())
         return pick(9 * [midnight + timedelta(seconds=pick(SECONDS_OF_DAY))] + [None])
 
     return {
@@ -178,7 +180,8 @@ def _files(random: Random, headers: list[list[str]], make_row) -> list[dict]:
             values = [row.get(column, pick(["007", "1.50", None])) for column in header]
             line = _csv_line([pick(15 * [value] + [pick(BAD_TEXTS)]) for value in values])
             cut = line[: random.randrange(len(line) + 1)]
-            lines.append(pick(12 * [line] + [cut, line + ",", "", " ", lines[-1], _csv_line(header)]))
+            mishaps = [cut, line + ",", "", " ", lines[-1], _csv_line(header)]
+            lines.append(pick(12 * [line] + mishaps))
         arrival = pick(LOADS)
         archive += [
             {

@@ -71,7 +71,8 @@ def test_fare_quantiles_are_fares_near_the_right_rank(spark, data_dirs, data):
         """,
     )
     fares_of = {(month, region): fares for month, region, fares in groups}
-    for month, region, trips, *found in jobs.approx_fare_quantiles(spark, data_dirs[data]).collect():
+    estimates = jobs.approx_fare_quantiles(spark, data_dirs[data]).collect()
+    for month, region, trips, *found in estimates:
         fares = fares_of.pop((month, region))
         slack = 0.005 * trips + 1
         assert trips == len(fares) and found == sorted(found)
@@ -137,7 +138,8 @@ def test_fare_model_beats_the_median_without_seeing_later_fares(spark, data_dirs
     assert "median fare error" in caplog.text
 
     repriced = with_later_trips_changed(data_dirs["small"], tmp_path, fare_value=999.0)
-    again = {r.trip_uuid: r.expected_fare for r in jobs.expected_fare_model(spark, repriced).collect()}
+    rescored = jobs.expected_fare_model(spark, repriced).collect()
+    again = {row.trip_uuid: row.expected_fare for row in rescored}
     assert all(again[row.trip_uuid] == pytest.approx(row.expected_fare) for row in scored)
 
 

@@ -95,6 +95,6 @@ def test_a_chain_may_alternate_between_the_time_columns(frame):
 
 
 def test_many_rows_at_one_instant_are_never_paired(spark):
-    rows = spark.range(200_000).selectExpr("id", "'rider' AS rider", "TIMESTAMP_NTZ '2024' AS start")
+    rows = spark.range(200_000).selectExpr("id", "'E1' AS rider", "TIMESTAMP_NTZ '2024' AS start")
     found = proximity_clusters(rows, "id", "rider", ["start"], 120)
     assert_same_rows(found.groupBy("cluster_id", "cluster_size").count(), [(0, 200_000, 200_000)])

@@ -1,6 +1,7 @@
 """Loading dropped and replayed CSV files. Their contents are made up for the tests."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -43,10 +44,23 @@ def test_each_run_reads_only_unseen_files_and_binds_by_name(landing, bronze, ing
 
     drop_file(landing, "resend/one.csv", "", "tip,fare,code", "1,6,02", "", "2,7")
     rows = ingest().orderBy("record_id").select("code", "fare", "tip", "line_no").collect()
-    assert rows == [("01", "5", None, 2), ("01", "5", None, 3), ("02", "6", "1", 3), (None, "7", "2", 5)]
+    assert rows == [
+        ("01", "5", None, 2),
+        ("01", "5", None, 3),
+        ("02", "6", "1", 3),
+        (None, "7", "2", 5),
+    ]
     assert first_files <= data_files(bronze.path)
 
 
+def test_a_file_is_loaded_however_long_ago_it_was_written(landing, ingest):
+    drop_file(landing, "new.csv", "code", "01")
+    ingest()
+    drop_file(landing, "old.csv", "code", "02")
+    os.utime(Path(landing.path, "old.csv"), (86400, 86400))
+    assert ingest().count() == 2
+
+
 def test_inference_spares_declared_columns_and_leading_zeros(landing, ingest):
     drop_file(landing, "one.csv", "code,zip,km,seats,day", "1001,0420,1.5,4,2024-01-01")
     ingest(infer_new_columns=True)
@@ -118,8 +132,8 @@ def test_a_long_archived_file_is_replayed_in_pieces_without_a_trace(landing, fra
     landing.replay(frame(INPUT_SCHEMAS["trip_file_lines"], *archive), lines_per_piece=10)
 
     assert len(list(Path(landing.path).glob("piece=*"))) == 3
-    records = landing.read_files().records()
-    assert_same_rows(records.select("source_file", "line_no", "line_text", "arrived_at"), archive[1:])
+    columns = ["source_file", "line_no", "line_text", "arrived_at"]
+    assert_same_rows(landing.read_files().records().select(*columns), archive[1:])
     by_position = landing.read_by_position({"code": "string"}).orderBy(*POSITION_ORDER)
     assert [row.code for row in by_position.collect()] == texts[1:]
 

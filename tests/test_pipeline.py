@@ -114,6 +114,18 @@ def test_jobs_can_report_on_a_warehouse(spark, warehouse):
     assert jobs.unit_history_audit(spark, warehouse.root).isEmpty()
     assert jobs.trip_header_drift(spark, warehouse.root).count() == 3
 
+    warehouse.fact_trips.replace(warehouse.fact_trips.read().filter("trip_uuid != 'stray'"))
+    totals = jobs.fact_reconciliation(spark, warehouse.root).first()
+    assert (totals.silver_fare, totals.fact_fare, totals.passed) == (105, 100, False)
+
+
+def test_ingestion_takes_harmless_types_from_a_saved_schema(spark, warehouse):
+    drop_file(warehouse.trip_landing, "wider.csv", "trip_uuid,tip,project", "tipped,1.50,007")
+    jobs.trip_schema_inference(spark, warehouse.root, warehouse.root)
+    pipeline.ingest_trips(warehouse)
+    added = warehouse.bronze_trips.read().select("tip", "project").dropna()
+    assert_same_rows(added, [(1.5, "007")])
+
 
 def test_the_pipeline_recovers_from_a_stop_after_every_stage(warehouse):
     stages = ["ingest_trips", "load_units", "clean_units", "merge_trips", "update_unit_history"]
@@ -184,8 +196,8 @@ def test_the_command_line_compacts_and_rebuilds(warehouse, capsys):
     warehouse.dim_unit.replace(warehouse.dim_unit.read().limit(0))
     main(["rebuild", warehouse.root])
     assert_same_rows(facts_of(warehouse).filter("trip_uuid != 'straggler'"), FACTS)
-    versions = warehouse.dim_unit.read()
-    assert_same_rows(warehouse.fact_trips.read(), trip_facts(warehouse.silver_trips.read(), versions))
+    rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.dim_unit.read())
+    assert_same_rows(warehouse.fact_trips.read(), rebuilt)
 
 
 def test_the_command_line_runs_a_job_with_options(spark, data_dirs, tmp_path):

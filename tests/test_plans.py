@@ -6,12 +6,13 @@ import pytest
 
 from farebook import jobs
 from farebook.model import UNITS
+from farebook.operators import merge
 from farebook.operators.dedup import keep_first
 from farebook.operators.history import build_history
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
-from farebook.operators.merge import unseen_rows
+from farebook.operators.merge import insert_unseen, unseen_rows
 from farebook.operators.trips import with_unit_version
-from tests.support import data_files, executed_plan
+from tests.support import assert_same_rows, data_files, executed_plan
 
 # Makes a few megabytes behave like data that is too large to broadcast or to give to one task.
 AS_IF_LARGE = {
@@ -32,6 +33,7 @@ REPORTS = [
     "spend_by_cost_center",
     "top_riders_by_cost_center",
     "trips_with_stored_versions",
+    "unit_attribute_changes",
     "unit_history_audit",
     "unit_snapshot_timeline",
 ]
@@ -91,6 +93,25 @@ def test_batch_keys_are_broadcast_only_under_the_limit(configure, new_table, ske
     assert "ReadSchema: struct<trip_uuid:string>" in plan(None)
 
 
+def test_a_long_history_is_not_shuffled_for_a_large_batch(spark, configure, new_table, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(merge, "BROADCAST_KEY_LIMIT", 10)
+    table = new_table(partition_by="day")
+
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("nullif(id, 990) AS id", "DATE '2024' AS day")
+
+    table.append(rows(0, 1000))
+    insert_unseen(rows(950, 1050), table, ["id"], 100)
+    table.append(rows(1050, 1060))
+    unseen = unseen_rows(rows(980, 1080), table, ["id"], 100)
+
+    assert_same_rows(table.read().union(unseen), rows(0, 1080))
+    lookup = executed_plan(unseen).split("ShuffledHashJoin")[1]
+    above_the_index_scan, scan = lookup.split("FileScan")
+    assert "Bucketed: true" in scan and not re.search("Exchange|Sort", above_the_index_scan)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_nested_loop_or_single_task(spark, configure, data_dirs, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

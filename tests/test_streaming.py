@@ -1,6 +1,5 @@
 """Sinks give the same tables however the stream is cut, stopped or replayed."""
 
-from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -48,11 +47,13 @@ def test_silver_keeps_first_copies_and_each_keyless_row(warehouse, awkward, data
     bronze = awkward("daily_trips")
     feed_roughly(bronze, sink)
     assert_matches_statement("silver_trips_merge", sink.silver.read(), data_dirs["awkward"])
-    assert_same_rows(sink.rejects.read().drop("missing_columns"), bronze.filter("trip_uuid IS NULL"))
+    rejected = sink.rejects.read().drop("missing_columns")
+    assert_same_rows(rejected, bronze.filter("trip_uuid IS NULL"))
 
 
 def test_the_live_fact_neither_loses_nor_repeats_a_trip(warehouse, awkward, data_dirs):
-    sink = replace(LiveTables(warehouse).fact, read_deliveries=partial(awkward, "unit_snapshots"))
+    sink = LiveTables(warehouse).fact
+    sink.snapshots.append(awkward("unit_snapshots"))
     feed_roughly(awkward("daily_trips"), sink)
     assert_matches_statement("stream_fact_append", sink.fact.read(), data_dirs["awkward"])
 

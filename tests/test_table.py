@@ -93,7 +93,8 @@ def test_sql_follows_a_registered_table(spark, frame, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -4,9 +4,17 @@ from datetime import date, datetime
 
 import pytest
 
+from farebook.jobs.common import read_trips
 from farebook.model import Dimension
 from farebook.operators.joins import splittable_join
-from farebook.operators.temporal import Lookup, as_known_join, count_covering, point_in_time_join
+from farebook.operators.temporal import (
+    Lookup,
+    as_known_join,
+    count_covering,
+    point_in_time_join,
+    stored_versions_join,
+)
+from farebook.sources.inputs import read_input
 from tests.support import assert_same_rows
 
 VERSION = "code string, owner string, valid_from date, valid_to date"
@@ -41,7 +49,7 @@ def test_a_lookup_can_use_what_the_one_before_found(frame):
         Lookup(sites, ["code"], ["owner"]),
         Lookup(owners, ["owner"], ["code"], prefix="owner_"),
     )
-    assert joined.first().asDict() == {"code": "A", "day": jan(2), "owner": "x", "owner_code": "new"}
+    assert_same_rows(joined.select("code", "owner", "owner_code"), [("A", "x", "new")])
 
 
 def test_covering_counts_foretell_how_often_the_join_repeats_a_fact(frame):
@@ -55,6 +63,16 @@ def test_covering_counts_foretell_how_often_the_join_repeats_a_fact(frame):
     )
 
 
+def test_matching_crowded_keys_by_day_changes_no_row(spark, data_dirs):
+    trips = read_trips(spark, data_dirs["awkward"]).select("trip_uuid", "unit_code", "event_date")
+    versions = read_input(spark, data_dirs["awkward"], "unit_versions")
+    lookup = Lookup(versions, ["unit_code"], ["sk_unit"])
+    assert_same_rows(
+        stored_versions_join(trips, "event_date", lookup, crowded_from=4),
+        point_in_time_join(trips, "event_date", lookup),
+    )
+
+
 def test_a_fact_sees_only_the_deliveries_known_at_its_time(frame):
     def loaded(number):
         return datetime(2024, 2, number)
@@ -73,7 +91,8 @@ def test_a_fact_sees_only_the_deliveries_known_at_its_time(frame):
     )
     sites = Dimension("silver.sites", ("code",), ("owner",), "sk")
     joined = as_known_join(facts, deliveries, sites, "day", "known").orderBy("known").collect()
-    assert [row.owner for row in joined] == [None] + 2 * ["first"] + 2 * ["late"] + 2 * ["corrected"]
+    owners = [row.owner for row in joined]
+    assert owners == [None, "first", "first", "late", "late", "corrected", "corrected"]
 
 
 def test_a_code_that_became_a_number_is_refused_rather_than_unmatched(frame):
