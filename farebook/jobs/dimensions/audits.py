@@ -22,7 +22,11 @@ from farebook.sources.inputs import read_input
 
 
 def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dimension, the snapshot dates still to be applied, flagging those that come too late."""
+    """Per dimension, the snapshot dates still to be applied, flagging those that come too late.
+
+    A date that is ``out_of_order`` lies before one already applied, so catching up would partly
+    ignore it and the history should be restated instead.
+    """
     offered = union_all(
         split_required(read_input(spark, data_dir, table), dimension.required).valid.select(
             F.lit(dimension.source).alias("source_table"), "snapshot_date"
@@ -33,7 +37,11 @@ def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the newest snapshot: each unit as new, changed or unchanged against the dimension."""
+    """Preview the newest snapshot: each unit as new, changed or unchanged against the dimension.
+
+    Nothing is written. The verdict goes by content hashes, and ``attributes_differ`` shows where a
+    stale or ambiguous hash misleads.
+    """
     valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
     newest = on_days("snapshot_date", distinct_days(valid, "snapshot_date")[-1:])
     stored = read_input(spark, data_dir, "unit_versions")
@@ -41,24 +49,38 @@ def unit_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlaps, gaps, inverted intervals, wrong flags and stale hashes in the dimension."""
+    """The overlaps, gaps, inverted intervals, wrong flags and stale hashes in the dimension.
+
+    None of these raises an error in a join: an overlap just repeats trips and a gap orphans them.
+    One row per version and problem.
+    """
     return audit_history(read_input(spark, data_dir, "unit_versions"), UNITS)
 
 
 def unit_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored versions and states of each unit, to spot history that grew too much."""
+    """The number of stored versions and states of each unit, to spot history that grew too much.
+
+    Many versions of few different states are the mark of snapshots that were applied twice.
+    """
     return version_counts(read_input(spark, data_dir, "unit_versions"), UNITS)
 
 
 def ledger_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows that the ledger calls applied but that the dimension does not reflect."""
+    """Snapshot rows that the ledger calls applied but that the dimension does not reflect.
+
+    The ledger knows nothing of the dimension's content. If versions are lost, catching up still
+    finds nothing pending, and only this comparison reveals it.
+    """
     applied = applied_dates(read_input(spark, data_dir, "processed_snapshots"), UNITS.source)
     checked = read_snapshots(spark, data_dir).filter(on_days("snapshot_date", applied))
     return unreflected_snapshots(checked, read_input(spark, data_dir, "unit_versions"), UNITS)
 
 
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit extract against the one before, to catch truncated extracts and mass changes."""
+    """Each unit extract against the one before, to catch truncated extracts and mass changes.
+
+    One row per extract date, counting added, changed, unchanged and removed units.
+    """
     counts = {kind: f"{kind}_units" for kind in ("added", "changed", "unchanged", "removed")}
     return churn(read_snapshots(spark, data_dir), UNITS).withColumnsRenamed(
         {"listed": "units", **counts}
@@ -66,7 +88,11 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vanished_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units that have dropped out of the extracts, and the spend charged to them since."""
+    """Units that have dropped out of the extracts, and the spend charged to them since.
+
+    Their last version stays current, so their trips keep landing on a cost centre that may no
+    longer be responsible.
+    """
     vanished = vanished_keys(read_input(spark, data_dir, "unit_snapshots"), UNITS).selectExpr(
         "unit_code", "snapshot_date AS last_seen", "missing_since", "cost_center"
     )

@@ -161,7 +161,11 @@ def unit_history_repair(
 def employee_history_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the versioned staff dimension, whose hash keys are the same after every rebuild."""
+    """Replace the versioned staff dimension, whose hash keys are the same after every rebuild.
+
+    Staff attributes may be null, and null is a value like any other: gaining or losing a manager
+    starts a new version.
+    """
     versions = read_history(spark, data_dir, STAFF).drop("content_hash")
     table = Warehouse(spark, warehouse_dir).table("gold.dim_employee")
     table.replace(versions.select(version_key(STAFF).alias("version_key"), "*"))

@@ -15,12 +15,20 @@ from farebook.sources.inputs import read_input
 
 
 def unit_history_with_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit history in which a version also ends when a full snapshot no longer lists the unit."""
+    """Unit history in which a version also ends when a full snapshot no longer lists the unit.
+
+    The ordinary dimension keeps a closed unit current for ever. Here ``end_reason`` tells a change
+    from a removal, and a unit that returns starts a new version.
+    """
     return history_with_closures(read_input(spark, data_dir, "unit_snapshots"), UNITS)
 
 
 def employee_unit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each employee, the periods spent in one home unit under one cost centre."""
+    """For each employee, the periods spent in one home unit under one cost centre.
+
+    A period ends when the employee moves or when their unit is transferred, which neither dimension
+    shows on its own.
+    """
     units = read_history(spark, data_dir).withColumnRenamed("unit_code", "home_unit_code")
     timeline = overlay_histories(
         read_history(spark, data_dir, STAFF),
@@ -30,19 +38,33 @@ def employee_unit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.select("employee_id", "valid_from", "valid_to", "home_unit_code", "cost_center")
 
 
-def unit_snapshot_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unit's cost centre snapshot by snapshot, numbered in one overall order."""
+def unit_snapshot_timeline(
+    spark: SparkSession, data_dir: str, unit_code: str | None = None
+) -> DataFrame:
+    """Every unit's cost centre snapshot by snapshot, numbered in one overall order.
+
+    It shows the evidence behind the dimension's versions, for all units or one ``unit_code``.
+    """
     snapshots = read_snapshots(spark, data_dir).select(*UNITS.grain, "cost_center")
+    if unit_code is not None:
+        snapshots = snapshots.filter(F.col("unit_code") == unit_code)
     return number_rows(snapshots, "sort_position", order=UNITS.grain)
 
 
 def unit_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transfer, rename and reclassification of a unit, marking reversals and cosmetics."""
+    """Every transfer, rename and reclassification of a unit, marking reversals and cosmetics.
+
+    Each change opens a version. Those that only undo an earlier one, or only touch case, spaces or
+    Unicode form, usually point at a fault in the extract rather than a decision.
+    """
     return attribute_changes(read_snapshots(spark, data_dir), UNITS)
 
 
 def units_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole unit dimension as it stood on the last day of each month that has a snapshot."""
+    """The whole unit dimension as it stood on the last day of each month that has a snapshot.
+
+    Monthly statements can join this by unit and month, without dealing with validity intervals.
+    """
     valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
     month_ends = distinct_days(valid.select(F.last_day("snapshot_date").alias("day")), "day")
     standing = versions_on(read_history(spark, data_dir), month_ends, "as_of_date")

@@ -56,7 +56,11 @@ def approx_distinct_trips_and_riders(
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of fares per month and historical region."""
+    """Estimate the median, 90th and 99th percentile of fares per month and historical region.
+
+    Unlike averages, they are not moved by a few inflated fares. Each is a fare that occurs in its
+    group.
+    """
     trips = read_trips(spark, data_dir).filter(F.isnotnull("event_date") & is_finite("fare_value"))
     fares = F.percentile_approx("fare_value", list(_PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (

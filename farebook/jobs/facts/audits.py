@@ -18,7 +18,11 @@ from farebook.sources.scratch import materialize
 
 
 def attribution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per unit version, how many trips resolve to it and between which days they happened."""
+    """Per unit version, how many trips resolve to it and between which days they happened.
+
+    A unit whose trips fall into several ranges without overlap shows that they took the attributes
+    of their own day rather than today's.
+    """
     daily = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date"])
     version = ["valid_from", *UNITS.attributes]
     return (
@@ -48,7 +52,10 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per unit, the fact rows and money that overlapping stored versions would count again."""
+    """Per unit, the fact rows and money that overlapping stored versions would count again.
+
+    It sizes the damage without producing the repeated rows, to decide what to repair first.
+    """
     daily = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date"])
     stored = read_input(spark, data_dir, "unit_versions")
     surplus = F.col("versions") - 1
@@ -67,7 +74,11 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_trip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that get no unit version, each with the first reason that applies."""
+    """The trips that get no unit version, each with the first reason that applies.
+
+    Their spend belongs to no cost centre. The reason says whether the fault is in the trip feed or
+    in the unit extracts.
+    """
     valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
     starts = valid.groupBy("unit_code").agg(F.min("snapshot_date").alias("first_valid_from"))
     reason = (

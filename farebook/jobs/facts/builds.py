@@ -21,7 +21,11 @@ from farebook.sources.inputs import read_input, small_frame
 def gold_fact_trips_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the fact: each trip with the cost centre, unit name and region of its day."""
+    """Replace the fact: each trip with the cost centre, unit name and region of its day.
+
+    Silver and the dimension are brought up to date first. The job fails unless there is exactly one
+    fact per trip, and logs how many facts have no version.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     _update_fact_inputs(
         warehouse,
@@ -84,7 +88,11 @@ def fact_multi_dimension(
 
 
 def trips_with_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip with every stored version that covers its day; overlaps repeat the trip."""
+    """Each trip with every stored version that covers its day; overlaps repeat the trip.
+
+    The stored intervals are trusted as they are, so this shows the fact that they would give. A
+    trip that no version covers appears once, with nulls.
+    """
     trips = read_trips(spark, data_dir).drop("cost_center")
     stored = Lookup(read_input(spark, data_dir, "unit_versions"), UNITS.keys, FACT_UNIT_COLUMNS)
     return stored_versions_join(trips, "event_date", stored).select(

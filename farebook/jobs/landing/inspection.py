@@ -34,14 +34,22 @@ def trip_schema_inference(
 
 
 def trip_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the header of every trip file with the usual one, and count its data lines."""
+    """Compare the header of every trip file with the usual one, and count its data lines.
+
+    A reader that binds fields by position would swap the values of a reordered file without any
+    error. Added and missing names are listed so that they can be taken up with the source.
+    """
     return header_drift(_trip_files(spark, data_dir), list(TRIP_FIELDS))
 
 
 def malformed_trip_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the trip lines that do not fit their header or types, with text and reason."""
+    """Quarantine the trip lines that do not fit their header or types, with text and reason.
+
+    Ingestion turns such fields into nulls and carries on. The table ``bronze.malformed_trip_lines``
+    keeps the evidence needed to get them sent again.
+    """
     quarantine = Warehouse(spark, warehouse_dir).table("bronze.malformed_trip_lines")
     quarantine.replace(malformed_lines(_trip_files(spark, data_dir), TRIP_FIELDS))
     return quarantine.read()

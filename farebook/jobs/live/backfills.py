@@ -14,7 +14,11 @@ from farebook.streaming.backfill import replay_loads
 def stream_fact_append(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The live fact: each trip attributed by the unit snapshots known when it was loaded."""
+    """The live fact: each trip attributed by the unit snapshots known when it was loaded.
+
+    Snapshots that come later never alter a written row; ``live_fact_corrections`` gives the
+    transfers that they call for.
+    """
     arrived = Table.scratch(spark, "snapshots")
     sink = replace(LiveTables(Warehouse(spark, warehouse_dir)).fact, snapshots=arrived)
     replay_loads(
@@ -28,7 +32,10 @@ def stream_fact_append(
 def stream_daily_unit_spend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Running spend per day and unit, counting each trip once however late or repeated."""
+    """Running spend per day and unit, counting each trip once however late or repeated.
+
+    A late trip updates the total of its own day, and later copies of a trip change nothing.
+    """
     sink = LiveTables(Warehouse(spark, warehouse_dir)).daily_spend
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
     return sink.totals.read()
@@ -37,16 +44,22 @@ def stream_daily_unit_spend(
 def stream_unit_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The unit dimension, kept right as snapshot rows come late, out of order or corrected."""
+    """The unit dimension, kept right as snapshot rows come late, out of order or corrected.
+
+    After every batch each unit has one gapless chain of versions. ``last_confirmed`` is the last
+    snapshot that agreed with a version.
+    """
     sink = LiveTables(Warehouse(spark, warehouse_dir)).unit_history
     replay_loads(read_input(spark, data_dir, "unit_snapshots"), sink)
     return sink.versions.read()
 
 
-def stream_load_monitor(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Per load, how many rows were new, repeated, without an id or filed late."""
-    sink = LiveTables(Warehouse(spark, warehouse_dir)).load_monitor
+def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, how many rows were new, repeated, without an id or filed late.
+
+    A load is all rows with one ``ingested_at``. Its figures show a resent or broken file on
+    arrival, before anyone reads a report.
+    """
+    sink = LiveTables(Warehouse(spark)).load_monitor
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
     return sink.metrics.read()

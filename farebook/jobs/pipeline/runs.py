@@ -40,7 +40,10 @@ def layer_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_to_fact_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all archived trip and unit files, run every stage, and return the fact."""
+    """Replay all archived trip and unit files, run every stage, and return the fact.
+
+    This is what ``farebook run`` does, in a new warehouse that is fed from the archive of lines.
+    """
     warehouse = Warehouse(spark)
     side_by_side(
         spark,
@@ -83,7 +86,11 @@ def scheduled_incremental_runs(
 
 
 def rerun_diff_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver all of bronze twice, and compare every stored table row by row after each time."""
+    """Deliver all of bronze twice, and compare every stored table row by row after each time.
+
+    Equal counts could hide reissued keys or moved end dates, so whole rows are compared. The
+    pipeline is idempotent if ``only_first`` and ``only_second`` are 0 throughout.
+    """
     records = read_input(spark, data_dir, "daily_trips")
     snapshots = read_input(spark, data_dir, "unit_snapshots")
     warehouse = Warehouse(spark)

@@ -22,7 +22,11 @@ BUSINESS_KEYS = {
 
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored table, its row count against its exact number of different business keys."""
+    """Per stored table, its row count against its exact number of different business keys.
+
+    Parquet enforces no keys, so this is the check on each table's grain. Rows with a null in the
+    key are counted apart from surplus ones.
+    """
     return union_all(
         key_uniqueness(read_input(spark, data_dir, name), keys).select(
             F.lit(name).alias("table_name"), "*"
@@ -32,7 +36,11 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip ids that occur more than once; over one ``variants`` means the copies conflict."""
+    """The trip ids that occur more than once; over one ``variants`` means the copies conflict.
+
+    Copies that agree are harmless once deduplicated. Conflicting ones mean that the choice of copy
+    changes the figures.
+    """
     copies = repeated_rows(read_input(spark, data_dir, "daily_trips"), TRIP_KEY)
     return copies.groupBy(*TRIP_KEY).agg(
         F.count("*").alias("copies"),
@@ -46,14 +54,22 @@ def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissued_trip_clusters(
     spark: SparkSession, data_dir: str, max_gap_seconds: int = 120
 ) -> DataFrame:
-    """Trips of one rider that start or end so close together that they look like one ride."""
+    """Trips of one rider that start or end so close together that they look like one ride.
+
+    A ride that is issued again under a new id passes deduplication and is paid twice. Trips are
+    clustered through chains of such near misses, however long.
+    """
     times = ["pickup_datetime", "dropoff_datetime"]
     trips = read_trips(spark, data_dir)
     return proximity_clusters(trips, "trip_uuid", "employee_id", times, max_gap_seconds)
 
 
 def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose last copy differs from the first, which is the one that silver keeps."""
+    """The trips whose last copy differs from the first, which is the one that silver keeps.
+
+    It lists the changed columns and the difference in fare: the price of keeping silver
+    insert-only.
+    """
     copies = repeated_rows(read_input(spark, data_dir, "daily_trips"), TRIP_KEY)
     copy = F.struct(*RECORD_ORDER, *TRIP_DETAILS)
     changed = {name: F.expr(f"NOT kept.{name} <=> latest.{name}") for name in TRIP_DETAILS}
@@ -73,7 +89,11 @@ def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load month and source column, the nulls, blanks, different values and longest text."""
+    """Per load month and source column, the nulls, blanks, different values and longest text.
+
+    The feed has no fixed schema, so a jump from one month to the next is often the only sign that
+    the source has changed.
+    """
     bronze = read_input(spark, data_dir, "daily_trips")
     by_month = bronze.withColumn("month_start", month_start(F.to_date("ingested_at")))
     return profile_columns(by_month, list(TRIP_FIELDS), by=["month_start"])

@@ -43,7 +43,10 @@ def missing_file_days(
 
 
 def arrival_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records filed under another day than their own, singling out the midnight cut-off."""
+    """The records filed under another day than their own, singling out the midnight cut-off.
+
+    They are why totals by file disagree with totals by day. Exact repeats count once.
+    """
     bronze = read_input(spark, data_dir, "daily_trips")
     return (
         misfiled_rows(bronze, "source_file", "pickup_datetime")
@@ -53,7 +56,10 @@ def arrival_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per loaded file, how many rows it brought, how many became trips and how many did not."""
+    """Per loaded file, how many rows it brought, how many became trips and how many did not.
+
+    Every bronze row is accounted for as a kept trip, a dropped copy or a row without an id.
+    """
     bronze = read_input(spark, data_dir, "daily_trips")
     loaded = (
         with_event_date(bronze)
@@ -122,7 +128,10 @@ def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how long its trips took to arrive, to decide when a period is safe to close."""
+    """Per day, how long its trips took to arrive, to decide when a period is safe to close.
+
+    A trip's lag is the number of days from its pickup to the load of its first copy.
+    """
     lag = F.datediff(F.to_date("ingested_at"), "event_date").alias("lag")
     dated = read_trips(spark, data_dir).filter("event_date IS NOT NULL")
     day = Window.partitionBy("event_date")

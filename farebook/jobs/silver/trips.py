@@ -19,7 +19,11 @@ from farebook.streaming.trip_sinks import SilverTripSink
 def silver_trips_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream bronze into insert-only silver: the first copy of each trip, dated by its pickup."""
+    """Stream bronze into insert-only silver: the first copy of each trip, dated by its pickup.
+
+    Later copies never change a stored trip, so figures that were reported stay put. Records without
+    an id go to ``silver.keyless_trips``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
     replay_loads(read_input(spark, data_dir, "daily_trips"), sink)
@@ -29,7 +33,11 @@ def silver_trips_merge(
 def trips_latest_copy(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Recompute ``silver.latest_trips`` from all of bronze, keeping each trip's last copy."""
+    """Recompute ``silver.latest_trips`` from all of bronze, keeping each trip's last copy.
+
+    This is the view for readers who trust corrections over first deliveries. A row always comes
+    whole from one copy.
+    """
     table = Warehouse(spark, warehouse_dir).table("silver.latest_trips", partition_by="event_date")
     table.replace(latest_copies(read_input(spark, data_dir, "daily_trips")))
     return table.read().select(
@@ -77,7 +85,11 @@ def trip_corrections_upsert(
 def trip_rule_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Sort bronze records into a passed and a quarantine table, and list every broken rule."""
+    """Sort bronze records into a passed and a quarantine table, and list every broken rule.
+
+    A record fails if it cannot be identified, attributed, dated or summed. Exact repeats count
+    once, while other copies of a trip are checked on their own.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     sound, faulty = split_by_rules(read_input(spark, data_dir, "daily_trips"), trip_violations())
     quarantine = warehouse.table("silver.quarantined_trips")

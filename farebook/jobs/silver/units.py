@@ -18,7 +18,11 @@ logger = logging.getLogger(__name__)
 def silver_units_clean(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace silver units with the latest valid row for each unit and snapshot date."""
+    """Replace silver units with the latest valid row for each unit and snapshot date.
+
+    Rows that lack a required field are counted in the log and do not fail the job, so one bad line
+    cannot hold up the dimension.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     clean_units(warehouse, read_input(spark, data_dir, "unit_snapshots"))
     return warehouse.silver_units.read()

@@ -15,7 +15,11 @@ from farebook.sources.inputs import read_input
 
 
 def month_close_cutoff_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between each month closed by file date and by event date, and the trips behind it."""
+    """The gap between each month closed by file date and by event date, and the trips behind it.
+
+    Trips filed in another month than their own move money across the boundary, so the gaps of all
+    months add up to zero.
+    """
     by_file = spend_by(read_trips(spark, data_dir), ["event_date", "source_file"])
     flows = by_file.withColumns(
         {"happened": month_start("event_date"), "filed": month_start(file_date("source_file"))}
@@ -38,7 +42,10 @@ def month_close_cutoff_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_spend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, by how much summing bronze without deduplication would overstate spend."""
+    """Per day, by how much summing bronze without deduplication would overstate spend.
+
+    Each bronze row counts on its own pickup date, and each trip on that of its first copy.
+    """
     bronze = read_input(spark, data_dir, "daily_trips").filter("trip_uuid IS NOT NULL")
     views = [
         spend_by(with_event_date(bronze), ["event_date"]).withColumn("raw", F.lit(True)),

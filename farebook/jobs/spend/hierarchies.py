@@ -48,7 +48,11 @@ def cost_center_tree_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manager_chain_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per manager, the size, depth and ride spend of the whole team below them today."""
+    """Per manager, the size, depth and ride spend of the whole team below them today.
+
+    A team is everyone whose reporting line leads to the manager. Where lines loop, everyone counts
+    once and nobody is in their own team.
+    """
     staff = read_latest(spark, data_dir, STAFF)
     links = staff.selectExpr("employee_id AS node", "manager_id AS parent")
     riders = read_trips(spark, data_dir).filter("employee_id IS NOT NULL")

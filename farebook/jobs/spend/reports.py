@@ -16,7 +16,11 @@ _UNIT_DAY = ("unit_code", "event_date")
 
 
 def spend_by_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total spend per cost centre as it stood on the day of each trip."""
+    """Total spend per cost centre as it stood on the day of each trip.
+
+    Every trip counts once, whatever its payment status. Trips without a unit version form the row
+    with a null cost centre.
+    """
     daily = spend_by(read_trips(spark, data_dir), _UNIT_DAY)
     return (
         with_unit_version(daily, read_history(spark, data_dir), ["cost_center"])
@@ -49,7 +53,10 @@ def monthly_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cost centre's monthly spend, split into approved, pending, cancelled and other."""
+    """Each cost centre's monthly spend, split into approved, pending, cancelled and other.
+
+    The fact holds trips of every status, so this shows how much of a total is not settled.
+    """
     daily = spend_by(read_trips(spark, data_dir), [*_UNIT_DAY, "payment_status"])
     status = folded("payment_status")
     bucket = F.when(status.isin(*PAYMENT_STATUSES), status).otherwise("other")
@@ -66,7 +73,11 @@ def spend_by_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_vs_historic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend that would move if trips took their unit's current cost centre instead."""
+    """The spend that would move if trips took their unit's current cost centre instead.
+
+    One row per pair of historic and current cost centre. The ``misattributed`` rows are the error
+    that a join without dates would make.
+    """
     versions = read_history(spark, data_dir)
     current = versions.filter("is_current").selectExpr(
         "unit_code", "cost_center AS current_cost_center"
@@ -119,7 +130,10 @@ def cost_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_riders_by_cost_center(spark: SparkSession, data_dir: str, riders: int = 5) -> DataFrame:
-    """The employees who spent the most in each cost centre and month."""
+    """The employees who spent the most in each cost centre and month.
+
+    These are the expenses worth a look first. Equal totals are ranked by employee id.
+    """
     group = ["month_start", "cost_center"]
     trips = _monthly_trips(spark, data_dir, ["cost_center"]).filter(
         "cost_center IS NOT NULL AND employee_id IS NOT NULL"

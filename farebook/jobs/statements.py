@@ -1,7 +1,7 @@
 """The DuckDB SQL that states, in the plainest way, what each job must return.
 
 A job's statement is the ``<job>.sql`` file beside its code. The views that several statements
-share are the ``.sql`` files in this folder.
+share are in the ``views`` folder.
 """
 
 import re
@@ -17,12 +17,14 @@ OPEN_COLUMNS = {
     "unit_history_apply_snapshot": ("sk_unit",),
 }
 
-_FOLDER = Path(__file__).parent
+_JOBS = Path(__file__).parent
+_VIEWS = _JOBS / "views"
 
 
 def job_statements() -> dict[str, str]:
     """The statement of every job that has one, by job name."""
-    return {path.stem: with_views(_text(path)) for path in sorted(_FOLDER.glob("*/*.sql"))}
+    files = sorted(path for path in _JOBS.glob("*/*.sql") if path.parent != _VIEWS)
+    return {path.stem: with_views(_text(path)) for path in files}
 
 
 def result_statements() -> dict[str, str]:
@@ -32,7 +34,7 @@ def result_statements() -> dict[str, str]:
 
 def with_views(query: str) -> str:
     """Put the shared views that a query uses, directly or not, in front of it."""
-    views = {path.stem: _text(path) for path in _FOLDER.glob("*.sql")}
+    views = {path.stem: _text(path) for path in _VIEWS.glob("*.sql")}
     used = {}
 
     def gather(sql: str) -> None:

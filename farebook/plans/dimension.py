@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import on_days
+from farebook.functions.dates import before, on_days
 from farebook.model import Dimension
+from farebook.operators.days import distinct_days
 from farebook.operators.history import (
     build_history,
     compare_histories,
@@ -37,19 +38,16 @@ class StoredDimension:
     def catch_up(self, snapshots: DataFrame, max_dates: int | None = None) -> list[date]:
         """Extend the history by the pending snapshots, oldest first, and return their dates.
 
-        Stored history is never rewritten, so this suits a dimension that is older than the
-        snapshots at hand. Nothing is written if nothing is pending.
+        Only those snapshots are compared, and only with current versions, so one that is older
+        than a key's current version has no effect on it. Nothing is written if nothing is pending.
         """
-        dates = self.pending(snapshots)[:max_dates]
+        source = self.dimension.source
+        dates = self.ledger.pending(source, distinct_days(snapshots, "snapshot_date"))[:max_dates]
         if dates:
             self.extend(snapshots.filter(on_days("snapshot_date", dates)))
-            self.ledger.record(self.dimension.source, dates)
+            self.ledger.record(source, dates)
         return dates
 
-    def pending(self, snapshots: DataFrame) -> list[date]:
-        """The snapshot dates that the ledger does not hold, oldest first."""
-        return self.ledger.pending(snapshots, self.dimension.source)
-
     def extend(self, snapshots: DataFrame) -> int:
         """Store the versions that the snapshots open and end, leaving the ledger alone.
 
@@ -70,13 +68,20 @@ class StoredDimension:
     def restate(self, snapshots: DataFrame) -> DataFrame:
         """Make the history that of all ``snapshots``, however late or corrected some of them are.
 
-        Versions whose key and start date survive keep their surrogate key. Returns the differences
-        as ``compare_histories`` gives them. No version is written if there are none.
+        Versions from before the oldest snapshot are taken as given, so a damaged dimension has to
+        be repaired first. Versions whose key and start date survive keep their surrogate key.
+        Returns the differences as ``compare_histories`` gives them, and writes no version if there
+        are none.
         """
-        key = self.dimension.surrogate_key
+        key, source = self.dimension.surrogate_key, self.dimension.source
         stored = self._stored(snapshots)
         last_key = self._last_key(stored)
-        wanted = build_history(snapshots, self.dimension)
+        dates = distinct_days(snapshots, "snapshot_date")
+        inherited = stored.filter(before("valid_from", min(dates, default=date.max)))
+        states = snapshots.select(*self.dimension.grain, *self.dimension.attributes).union(
+            inherited.select(*self.dimension.keys, "valid_from", *self.dimension.attributes)
+        )
+        wanted = build_history(states, self.dimension)
         changes = number_rows(
             compare_histories(stored, wanted, self.dimension), "_fresh_key", start=last_key + 1
         )
@@ -87,7 +92,7 @@ class StoredDimension:
             )
             untouched = stored.join(changes.select(key).dropna(), key, "left_anti")
             self._store(untouched.unionByName(written), last_key + count)
-        self.ledger.record(self.dimension.source, self.pending(snapshots))
+        self.ledger.record(source, self.ledger.pending(source, dates))
         return changes.drop("_fresh_key")
 
     def rebuild(self, snapshots: DataFrame) -> None:

@@ -55,10 +55,9 @@ class Ledger:
         self.table.declare(ddl(LEDGER_FIELDS))
         return self.table.read()
 
-    def pending(self, snapshots: DataFrame, source: str) -> list[date]:
-        """The dates of clean snapshots that are not recorded for a source, oldest first."""
-        applied = applied_dates(self.entries(), source)
-        return [day for day in distinct_days(snapshots, "snapshot_date") if day not in applied]
+    def pending(self, source: str, dates: Sequence[date]) -> list[date]:
+        """Those of the dates that are not recorded for a source, oldest first."""
+        return sorted(set(dates) - applied_dates(self.entries(), source))
 
     def record(self, source: str, dates: Sequence[date]) -> None:
         """Mark dates as applied. They go into one file, and so appear together."""

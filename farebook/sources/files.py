@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark is configured for."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,14 @@ class Folder:
         """Make the folder and its parents, unless they are there."""
         self._file_system.mkdirs(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern relative to the folder."""
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the entries that match a glob pattern relative to the folder."""
         matches = self._file_system.globStatus(self._as_path(self._path, pattern)) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return (status.getPath().getName() for status in reversed(matches))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name that matches a glob pattern, if any does."""
+        return next(self.names_descending(pattern), None)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

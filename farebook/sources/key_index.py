@@ -48,7 +48,7 @@ class KeyIndex:
     def _bucket_count(self, batch_rows: int) -> int:
         """The number that the index was created with, which leaves room for larger batches."""
         folder = Folder(self.table.spark, self._path)
-        if not folder.names("buckets"):
+        if not folder.last_name("buckets"):
             buckets = max(
                 ceil(2 * batch_rows / BATCH_KEYS_PER_BUCKET),
                 ceil(self.table.read().count() / _STORED_KEYS_PER_BUCKET),

@@ -20,6 +20,7 @@ LINES_PER_PIECE = 1_000_000
 # Puts the rows of ``Landing.read_by_position`` in the order in which they were delivered.
 POSITION_ORDER = ("arrived_at", "source_file", "file_position")
 
+_PIECES_PER_TASK = 4
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -57,10 +58,12 @@ class Landing:
         repeated_headers = pieces.dropna(subset="repeated_header").selectExpr(
             "piece", "first_line_no AS line_no", "repeated_header AS line_text"
         )
+        # A fixed number, or Spark would leave many short files to a single task.
+        tasks = max(self.spark.sparkContext.defaultParallelism, pieces.count() // _PIECES_PER_TASK)
         (
             lines.select("piece", "line_no", "line_text")
             .unionByName(repeated_headers)
-            .repartition("piece")
+            .repartition(tasks, "piece")
             .sortWithinPartitions("piece", "line_no")
             .drop("line_no")
             .write.partitionBy("piece")

@@ -34,14 +34,13 @@ class Edition:
     def note(self) -> dict:
         """What the table's writer last noted about these files; empty if it never did."""
         folder = Folder(self.spark, self.location)
-        names = folder.names("_note-*.json")
-        return json.loads(folder.read_text(names[-1])) if names else {}
+        name = folder.last_name("_note-*.json")
+        return json.loads(folder.read_text(name)) if name else {}
 
     def leave_note(self, note: dict) -> None:
         """Save a few facts for the next run. They stay with this edition and lapse with it."""
         folder = Folder(self.spark, self.location)
-        number = len(folder.names("_note-*.json")) + 1
-        folder.write_text(f"_note-{number:08}.json", json.dumps(note))
+        folder.write_text(_next_name(folder, "_note-*.json"), json.dumps(note))
 
 
 class Table:
@@ -164,16 +163,15 @@ class Table:
 
     def _newest_edition(self) -> Edition | None:
         folder = Folder(self.spark, self.path)
-        for name in reversed(folder.names("edition-*")):
-            if schema_files := folder.names(f"{name}/_schema-*.json"):
-                saved = json.loads(folder.read_text(f"{name}/{schema_files[-1]}"))
+        for name in folder.names_descending("edition-*"):
+            if schema_file := folder.last_name(f"{name}/_schema-*.json"):
+                saved = json.loads(folder.read_text(f"{name}/{schema_file}"))
                 return Edition(self.spark, f"{self.path}/{name}", StructType.fromJson(saved))
         return None
 
     def _next_edition(self, schema: StructType) -> Edition:
-        names = Folder(self.spark, self.path).names("edition-*")
-        number = int(names[-1].removeprefix("edition-")) + 1 if names else 1
-        return Edition(self.spark, f"{self.path}/edition-{number:08}", schema.toNullable())
+        name = _next_name(Folder(self.spark, self.path), "edition-*")
+        return Edition(self.spark, f"{self.path}/{name}", schema.toNullable())
 
     def _in_catalog(self) -> bool:
         return bool(self.catalog_name) and self.spark.catalog.tableExists(self.catalog_name)
@@ -187,6 +185,14 @@ class Table:
             self.spark.catalog.refreshTable(self.catalog_name)
 
 
+def _next_name(folder: Folder, pattern: str) -> str:
+    """The pattern with the next unused serial number in place of its asterisk."""
+    prefix, suffix = pattern.split("*")
+    last = folder.last_name(pattern)
+    number = int(last.removeprefix(prefix).removesuffix(suffix)) + 1 if last else 1
+    return f"{prefix}{number:08}{suffix}"
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored schema followed by the columns that only ``incoming`` has."""
     added = []

@@ -78,11 +78,13 @@ def _append_once(files: CsvFiles, columns: list[CsvColumn], bronze: Table, batch
     up again, which takes a failure or the loss of the stream's progress.
     """
     edition = bronze.edition()
-    note = edition.note()
-    first_id = note.get("next_record_id", 1)
-    rows = files.bind(columns, first_id).withColumn("ingested_at", utc_now())
-    if batch_id <= note.get("last_batch_begun", -1):
+    if note := edition.note():
+        last_id, maybe_stored = note["last_record_id"], batch_id <= note["batch_begun"]
+    else:
+        (last_id,) = edition.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).first()
+        maybe_stored = last_id > 0
+    rows = files.bind(columns, last_id + 1).withColumn("ingested_at", utc_now())
+    if maybe_stored:
         rows = unseen_rows(rows, bronze, LINE_ORDER)
-    next_id = first_id + files.line_count()
-    edition.leave_note({"last_batch_begun": batch_id, "next_record_id": next_id})
+    edition.leave_note({"batch_begun": batch_id, "last_record_id": last_id + files.line_count()})
     bronze.append(rows)

@@ -28,7 +28,8 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Failed tasks are tried once more, as they would be on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny queries finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": (

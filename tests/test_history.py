@@ -149,6 +149,16 @@ def test_catching_up_ignores_a_late_snapshot_and_restating_absorbs_it(stored, sn
     assert audit_history(stored.table.read(), SITES).isEmpty()
 
 
+def test_restating_keeps_history_that_is_older_than_the_snapshots(stored, snapshots):
+    stored.catch_up(snapshots({1: "x", 5: "y"}))
+    assert stored.restate(snapshots({})).isEmpty()
+    stored.restate(snapshots({10: "y", 20: "z"}))
+    assert_same_rows(
+        stored.table.read().select("owner", "valid_from", "valid_to"),
+        [("x", jan(1), jan(4)), ("y", jan(5), jan(19)), ("z", jan(20), None)],
+    )
+
+
 def test_the_key_of_a_version_that_was_restated_away_is_not_issued_again(stored, snapshots):
     stored.catch_up(snapshots({1: "x"}))
     stored.catch_up(snapshots({1: "x", 2: "typo"}))

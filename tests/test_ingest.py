@@ -116,9 +116,12 @@ def test_a_half_finished_append_is_completed(landing, ingest, monkeypatch):
     assert_same_rows(ingest().select("code"), [("01",), ("01",), ("02",)])
 
 
-def test_losing_the_progress_repeats_no_line(landing, ingest):
+@pytest.mark.parametrize("rewritten", [False, True])
+def test_losing_the_progress_repeats_no_line(landing, bronze, ingest, rewritten):
     drop_file(landing, "one.csv", "code", "01")
     ingest()
+    if rewritten:
+        bronze.replace(bronze.read())
     drop_file(landing, "two.csv", "code", "02")
     rows = ingest(progress="afresh")
     assert_same_rows(rows.select("code"), [("01",), ("02",)])

@@ -111,6 +111,8 @@ def test_jobs_can_report_on_a_warehouse(spark, warehouse):
     assert_same_rows(jobs.stripped_unit_codes(spark, warehouse.root), [("110", 1, 1, "00110")])
     gaps = jobs.missing_file_days(spark, warehouse.root, day("2024-04-30"), day("2024-05-02"))
     assert_same_rows(gaps, [(day("2024-05-02"), 0)])
+    timeline = jobs.unit_snapshot_timeline(spark, warehouse.root, "00110").orderBy("sort_position")
+    assert [row.cost_center for row in timeline.collect()] == ["SALES", "IT", "IT"]
     assert jobs.unit_history_audit(spark, warehouse.root).isEmpty()
     assert jobs.trip_header_drift(spark, warehouse.root).count() == 3
 

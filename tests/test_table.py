@@ -3,9 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from farebook.operators.ordering import number_rows
 from farebook.sources.scratch import materialize, scratch_path
 from farebook.sources.table import SchemaConflict, Table
 from tests.support import assert_same_rows, data_files, day
@@ -101,3 +103,17 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_tasks_that_fail_midway_neither_lose_nor_repeat_rows(spark, new_table):
+    @F.udf("bigint")
+    def failing_once(value):
+        if value % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped for the test")
+        return value
+
+    rows = spark.range(0, 1000, numPartitions=2).select(failing_once("id").alias("id"))
+    table = new_table()
+    table.append(rows)
+    assert_same_rows(table.read(), spark.range(1000))
+    assert_same_rows(number_rows(rows, "n", start=0), [(value, value) for value in range(1000)])
