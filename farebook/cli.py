@@ -42,10 +42,13 @@ def _rebuild(root: str) -> None:
 
 
 def _compact(root: str) -> None:
-    """Merge the files of silver trips and of the fact, clustering each day by unit."""
+    """Merge the files of the tables that are partitioned by day, clustering each day by unit."""
     warehouse = Warehouse(build_session(), root)
-    for table in (warehouse.silver_trips, warehouse.fact_trips):
-        days = compact(table, cluster_by=["unit_code", "trip_uuid"])
+    live = LiveTables(warehouse)
+    in_use = [table for table in (live.fact.fact, live.daily_spend.totals) if table.exists()]
+    for table in (warehouse.silver_trips, warehouse.fact_trips, *in_use):
+        columns = table.edition().schema.names
+        days = compact(table, [name for name in ("unit_code", "trip_uuid") if name in columns])
         before, after = sum(day.before for day in days), sum(day.after for day in days)
         print(f"{table.path}: {before} files became {after}")
 

@@ -29,4 +29,4 @@ def bare_code(code: Column | str) -> Column:
 
     Null if nothing is left.
     """
-    return F.nullif(F.ltrim(F.trim(code), F.lit("0")), F.lit(""))
+    return F.nullif(F.regexp_replace(F.trim(code), "^0+", ""), F.lit(""))

@@ -10,6 +10,7 @@ from farebook.functions.money import as_money, money_total
 from farebook.model import COST_CENTERS, STAFF, UNITS, Dimension
 from farebook.operators.history import build_history, clean_snapshots, latest_snapshots
 from farebook.operators.trips import first_copies
+from farebook.operators.validation import split_required
 from farebook.sources.inputs import read_input
 
 SNAPSHOT_INPUTS = {
@@ -24,6 +25,12 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_copies(read_input(spark, data_dir, "daily_trips"))
 
 
+def read_valid(spark: SparkSession, data_dir: str, dimension: Dimension = UNITS) -> DataFrame:
+    """All deliveries of a dimension's snapshot rows that lack no required field."""
+    deliveries = read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension])
+    return split_required(deliveries, dimension.required).valid
+
+
 def read_snapshots(spark: SparkSession, data_dir: str, dimension: Dimension = UNITS) -> DataFrame:
     """The clean snapshots of a dimension."""
     return clean_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
 from farebook.functions.money import money_total
-from farebook.jobs.common import SNAPSHOT_INPUTS, read_snapshots, read_trips, spend_by, union_all
-from farebook.model import UNITS
+from farebook.jobs.common import read_snapshots, read_trips, read_valid, spend_by, union_all
+from farebook.model import COST_CENTERS, STAFF, UNITS
 from farebook.operators.days import distinct_days
 from farebook.operators.history import classify_changes, clean_snapshots
 from farebook.operators.history_audits import (
@@ -16,7 +16,6 @@ from farebook.operators.history_audits import (
     vanished_keys,
     version_counts,
 )
-from farebook.operators.validation import split_required
 from farebook.plans.ledger import applied_dates, backlog
 from farebook.sources.inputs import read_input
 
@@ -28,10 +27,10 @@ def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     ignore it and the history should be restated instead.
     """
     offered = union_all(
-        split_required(read_input(spark, data_dir, table), dimension.required).valid.select(
+        read_valid(spark, data_dir, dimension).select(
             F.lit(dimension.source).alias("source_table"), "snapshot_date"
         )
-        for dimension, table in SNAPSHOT_INPUTS.items()
+        for dimension in (UNITS, STAFF, COST_CENTERS)
     )
     return backlog(offered, read_input(spark, data_dir, "processed_snapshots"))
 
@@ -42,7 +41,7 @@ def unit_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is written. The verdict goes by content hashes, and ``attributes_differ`` shows where a
     stale or ambiguous hash misleads.
     """
-    valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
+    valid = read_valid(spark, data_dir)
     newest = on_days("snapshot_date", distinct_days(valid, "snapshot_date")[-1:])
     stored = read_input(spark, data_dir, "unit_versions")
     return classify_changes(clean_snapshots(valid.filter(newest), UNITS), stored, UNITS)

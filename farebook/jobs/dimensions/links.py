@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.jobs.common import read_latest, union_all
+from farebook.jobs.common import read_latest, read_valid, union_all
 from farebook.model import COST_CENTERS, STAFF, UNITS, Dimension
 from farebook.operators.hierarchy import subtree_totals
 
@@ -24,13 +24,13 @@ def dangling_dimension_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def dangling(owner: Dimension, attribute: str, target: Dimension) -> DataFrame:
-        listed = read_latest(spark, data_dir, target).select(*target.keys).toDF("missing_key")
+        listed = read_valid(spark, data_dir, target).select(*target.keys).toDF("missing_key")
         return (
             read_latest(spark, data_dir, owner)
             .filter(F.isnotnull(attribute))
             .groupBy(F.col(attribute).alias("missing_key"))
             .agg(F.count("*").alias("pointing_keys"), F.min(*owner.keys).alias("example_key"))
-            .join(listed, "missing_key", "left_anti")
+            .join(listed.distinct(), "missing_key", "left_anti")
             .select(F.lit(owner.source).alias("source_table"), F.lit(attribute).alias("link"), "*")
         )
 

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.jobs.common import read_history, read_snapshots
+from farebook.jobs.common import read_history, read_snapshots, read_valid
 from farebook.model import STAFF, UNITS
 from farebook.operators.days import distinct_days
 from farebook.operators.history import history_with_closures
 from farebook.operators.history_audits import attribute_changes
 from farebook.operators.ordering import number_rows
 from farebook.operators.temporal import Lookup, overlay_histories, versions_on
-from farebook.operators.validation import split_required
 from farebook.sources.inputs import read_input
 
 
@@ -65,7 +64,7 @@ def units_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Monthly statements can join this by unit and month, without dealing with validity intervals.
     """
-    valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
+    valid = read_valid(spark, data_dir)
     month_ends = distinct_days(valid.select(F.last_day("snapshot_date").alias("day")), "day")
     standing = versions_on(read_history(spark, data_dir), month_ends, "as_of_date")
     return standing.select("as_of_date", *UNITS.keys, *UNITS.attributes, "valid_from")

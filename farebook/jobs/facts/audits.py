@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.money import money_total
-from farebook.jobs.common import read_history, read_trips, spend_by
+from farebook.jobs.common import read_history, read_trips, read_valid, spend_by
 from farebook.model import UNITS
 from farebook.operators.history import version_key
 from farebook.operators.joins import splittable_join
 from farebook.operators.temporal import count_covering
 from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_unit_version
-from farebook.operators.validation import split_required
-from farebook.plans.fact import balance
+from farebook.plans.reconciliation import balance
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
@@ -79,7 +78,7 @@ def orphan_trip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     Their spend belongs to no cost centre. The reason says whether the fault is in the trip feed or
     in the unit extracts.
     """
-    valid = split_required(read_input(spark, data_dir, "unit_snapshots"), UNITS.required).valid
+    valid = read_valid(spark, data_dir)
     starts = valid.groupBy("unit_code").agg(F.min("snapshot_date").alias("first_valid_from"))
     reason = (
         F.when(F.isnull("unit_code"), "no_unit_code")

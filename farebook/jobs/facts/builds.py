@@ -11,8 +11,9 @@ from farebook.operators.days import rows_per_day
 from farebook.operators.merge import insert_unseen
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
 from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies
-from farebook.plans.fact import build_fact, reconcile, refresh_fact
+from farebook.plans.fact import build_fact, refresh_fact
 from farebook.plans.pipeline import clean_units, update_unit_history
+from farebook.plans.reconciliation import reconcile
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input, small_frame

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
+from farebook.functions.rows import row_hash
 from farebook.operators.days import distinct_days
 from farebook.operators.joins import BROADCAST_KEY_LIMIT, narrow_to_keys, splittable_join
 from farebook.sources.key_index import KeyIndex
@@ -49,13 +50,14 @@ def upsert(
 ) -> DataFrame:
     """Insert new keys into a partitioned table, and replace rows that differ in ``compared``.
 
-    Both sides have one row per key, and no null keys. Only the days that gain or lose a row are
-    rewritten. Returns the keys that changed, with ``merge_action`` ('inserted' or 'updated') and
-    the ``previous_day`` on which an updated row was stored.
+    Both sides have one row per key, and no null keys. Stored rows are compared by a 64-bit hash, so
+    that they need not be shuffled whole, and only the days that gain or lose a row are rewritten.
+    Returns the keys that changed, with ``merge_action`` ('inserted' or 'updated') and the
+    ``previous_day`` on which an updated row was stored.
     """
     day = table.partition_by
     stored = table.read()
-    content = F.struct(*compared)
+    content = row_hash(compared)
     previous = stored.select(*keys, content.alias("_stored"), F.col(day).alias("previous_day"))
     changes = materialize(
         batch.join(previous, list(keys), "left")
@@ -63,14 +65,9 @@ def upsert(
         .withColumn("merge_action", F.when(F.isnull("_stored"), "inserted").otherwise("updated"))
         .drop("_stored")
     )
-    gaining = set(distinct_days(changes, day))
-    if gaining:
-        updates = changes.filter("merge_action = 'updated'")
-        only_losing = set(distinct_days(updates, "previous_day")) - gaining
-        staying = stored.filter(on_days(day, gaining | only_losing)).join(
-            updates.select(*keys), list(keys), "left_anti"
-        )
-        still_filled = distinct_days(staying.filter(on_days(day, only_losing)), day)
-        rows = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
-        table.replace_days(rows, emptied=only_losing.difference(still_filled))
+    updates = changes.filter("merge_action = 'updated'")
+    days = distinct_days(changes.select(day).union(updates.select("previous_day")), day)
+    staying = stored.filter(on_days(day, days)).join(updates.select(*keys), list(keys), "left_anti")
+    rows = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
+    table.replace_days(rows, days)
     return changes.select(*keys, "merge_action", "previous_day")

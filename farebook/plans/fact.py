@@ -1,15 +1,17 @@
-"""The stored trip fact: build it, refresh the days that changed, and reconcile it with silver."""
+"""The stored trip fact: build it in full, or refresh the days that have changed.
 
-import logging
-from collections.abc import Iterable
+After each complete update the fact notes what it was built from: a digest of the dimension and the
+time of the last load of trips. Without that note a refresh is just as right, but does more work.
+"""
+
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
-from farebook.functions.money import as_money, money_total
 from farebook.functions.rows import checksum
 from farebook.model import UNITS
 from farebook.operators.days import rows_per_day
@@ -17,23 +19,6 @@ from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_ve
 from farebook.session import side_by_side
 from farebook.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
-# The fact notes under this name which dimension all of its days were attributed with.
-_BASIS = "dimension_digest"
-
-
-class ReconciliationError(RuntimeError):
-    """The fact does not have exactly one row for each silver trip."""
-
-
-class FactCounts(NamedTuple):
-    """The outcome of reconciling the fact. Orphans are facts without a unit version."""
-
-    silver_trips: int
-    facts: int
-    orphan_facts: int
-
 
 class StaleDay(NamedTuple):
     """How one partition of the fact differs from what silver and the dimension now imply.
@@ -43,86 +28,93 @@ class StaleDay(NamedTuple):
     """
 
     event_date: date | None
-    trips: int
     inserted_rows: int
     restated_rows: int
     outdated_rows: int
 
 
+class _Basis(NamedTuple):
+    digest: dict[str, str] | None = None
+    last_load: str | None = None
+
+
+class _SilverDay(NamedTuple):
+    trips: int = 0
+    recent_trips: int = 0
+    last_load: str | None = None
+
+
 def build_fact(trips: DataFrame, versions: DataFrame, fact: Table) -> None:
     """Replace the fact in full."""
-    fact.replace(trip_facts(trips, versions))
-    fact.edition().leave_note({_BASIS: _digest(versions)})
+    _, digest, (last_load,) = side_by_side(
+        trips.sparkSession,
+        lambda: fact.replace(trip_facts(trips, versions)),
+        lambda: _digest(versions),
+        trips.agg(_last_load()).first,
+    )
+    fact.edition().leave_note(_Basis(digest, last_load)._asdict())
 
 
 def refresh_fact(
-    trips: DataFrame, versions: DataFrame, fact: Table, corrected: Iterable[date | None] = ()
+    trips: DataFrame, versions: DataFrame, fact: Table, corrected: Collection[date | None] = ()
 ) -> list[StaleDay]:
-    """Rewrite only the days that new trips or changed versions affect, and return those days.
+    """Update only the days that new trips or changed versions affect, and return those days.
 
-    New trips show in the row counts per day, for which no column has to be read. That relies on
-    trips being insert-only, so name the days on which any were ``corrected`` in place. Attributions
-    are checked from the first day on which the dimension differs from the one last used.
+    New trips show in the row counts per day. That relies on trips being insert-only, so name the
+    days on which any were ``corrected`` in place. Attributions are checked from the first day on
+    which the dimension has changed. Neither check reads a trip id.
+
+    A day that only lacks recently loaded trips gets those appended, so a few late trips never
+    cause a large day to be written again. All other stale days are rewritten.
     """
     fact.declare(trip_facts(trips, versions).schema)
     edition = fact.edition()
-    basis, digest = edition.note().get(_BASIS), _digest(versions)
-    doubted_from = _first_difference(basis, digest)
-    stale = _stale_days(trips, versions, edition.read(), doubted_from, set(corrected))
+    basis, digest, facts = _Basis(**edition.note()), _digest(versions), edition.read()
+    doubted_from = _first_difference(basis.digest, digest)
+    is_recent = _loaded_after(basis.last_load)
+    silver, stored, misattributed = side_by_side(
+        trips.sparkSession,
+        lambda: _silver_days(trips, is_recent),
+        lambda: rows_per_day(facts, "event_date"),
+        lambda: _misattributed(facts, versions, doubted_from) if doubted_from else {},
+    )
+
+    stale, extended, rewritten = [], [], []
+    for day in silver.keys() | stored.keys():
+        wanted = silver.get(day, _SilverDay())
+        lacking = wanted.trips - stored[day]
+        rows_hold = day not in misattributed and day not in corrected
+        if lacking or not rows_hold:
+            stale.append(StaleDay(day, lacking, *misattributed.get(day, (0, 0))))
+            (extended if rows_hold and lacking == wanted.recent_trips else rewritten).append(day)
+
+    def facts_on(days: list[date | None], candidates: DataFrame) -> DataFrame:
+        return trip_facts(candidates.filter(on_days("event_date", days)), versions)
+
     if stale:
-        if doubted_from:
-            # If the rewrite stops midway, the next refresh must not trust any day.
-            edition.leave_note({})
-        affected = trips.filter(on_days("event_date", (day.event_date for day in stale)))
-        emptied = [day.event_date for day in stale if not day.trips]
-        fact.replace_days(trip_facts(affected, versions), emptied)
-    if doubted_from:
-        edition.leave_note({_BASIS: digest})
+        # If the update stops midway, the next refresh must take nothing for granted.
+        edition.leave_note({})
+    if rewritten:
+        fact.replace_days(facts_on(rewritten, trips), rewritten)
+    if extended:
+        fact.append(facts_on(extended, trips.filter(is_recent)))
+    if stale or doubted_from:
+        last_load = max((day.last_load for day in silver.values()), default=None)
+        edition.leave_note(_Basis(digest, last_load)._asdict())
     return stale
 
 
-def reconcile(trips: DataFrame, facts: DataFrame) -> FactCounts:
-    """Count facts and orphans, and fail if trips were lost or multiplied on the way."""
-    counts = FactCounts(
-        trips.count(), *facts.agg(F.count("*"), F.count_if(F.isnull("sk_unit"))).first()
-    )
-    if counts.facts != counts.silver_trips:
-        raise ReconciliationError(f"{counts.silver_trips} trips gave {counts.facts} facts")
-    level = logging.WARNING if counts.orphan_facts else logging.INFO
-    logger.log(level, "%d facts, %d without a unit version", counts.facts, counts.orphan_facts)
-    return counts
-
-
-def balance(bronze: DataFrame, trips: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row with the rows and money of each layer; it has ``passed`` if nothing went astray."""
-    fare, orphan = as_money(F.col("fare_value")), F.isnull("sk_unit")
-    layers = {
-        "bronze": bronze.agg(F.count("*").alias("rows"), F.count("trip_uuid").alias("keyed")),
-        "silver": trips.agg(F.count("*").alias("rows"), money_total(fare).alias("fare")),
-        "fact": facts.agg(
-            F.count("*").alias("rows"),
-            money_total(fare).alias("fare"),
-            F.count_if(orphan).alias("orphans"),
-            money_total(F.when(orphan, fare)).alias("orphan_fare"),
-        ),
-    }
-    figures = {name: totals.select(F.struct("*")).scalar() for name, totals in layers.items()}
-    return (
-        bronze.sparkSession.range(1, numPartitions=1)
-        .withColumns(figures)
-        .selectExpr(
-            "bronze.rows AS bronze_rows",
-            "bronze.rows - bronze.keyed AS keyless_rows",
-            "bronze.keyed - silver.rows AS dropped_copies",
-            "silver.rows AS silver_trips",
-            "fact.rows AS fact_rows",
-            "fact.orphans AS orphan_facts",
-            "silver.fare AS silver_fare",
-            "fact.fare AS fact_fare",
-            "fact.orphan_fare",
-            "silver.rows = fact.rows AND silver.fare = fact.fare AND fact.orphans = 0 AS passed",
-        )
-    )
+def _last_load() -> Column:
+    return F.max("ingested_at").cast("string")
+
+
+def _loaded_after(moment: str | None) -> Column:
+    return F.col("ingested_at") > F.lit(moment).cast("timestamp_ntz") if moment else F.lit(True)
+
+
+def _silver_days(trips: DataFrame, is_recent: Column) -> dict[date | None, _SilverDay]:
+    days = trips.groupBy("event_date").agg(F.count("*"), F.count_if(is_recent), _last_load())
+    return {day: _SilverDay(*figures) for day, *figures in days.collect()}
 
 
 def _digest(versions: DataFrame) -> dict[str, str]:
@@ -143,27 +135,6 @@ def _first_difference(basis: dict[str, str] | None, digest: dict[str, str]) -> d
     return min((date.fromisoformat(day) for day, _ in basis.items() ^ digest.items()), default=None)
 
 
-def _stale_days(
-    trips: DataFrame,
-    versions: DataFrame,
-    facts: DataFrame,
-    doubted_from: date | None,
-    corrected: set[date | None],
-) -> list[StaleDay]:
-    """Compare counts per day, and attributions per day and unit; trip ids are never read."""
-    wanted, stored, misattributed = side_by_side(
-        trips.sparkSession,
-        lambda: rows_per_day(trips, "event_date"),
-        lambda: rows_per_day(facts, "event_date"),
-        lambda: _misattributed(facts, versions, doubted_from) if doubted_from else {},
-    )
-    return [
-        StaleDay(day, wanted[day], wanted[day] - stored[day], *misattributed.get(day, (0, 0)))
-        for day in wanted | stored
-        if wanted[day] != stored[day] or day in misattributed or day in corrected
-    ]
-
-
 def _misattributed(facts: DataFrame, versions: DataFrame, first: date) -> dict[date, list[int]]:
     """The restated and outdated rows of each day from ``first`` on that has any."""
     attributes = F.struct(*UNITS.attributes)

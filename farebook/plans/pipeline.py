@@ -22,7 +22,8 @@ from farebook.operators.merge import unseen_rows
 from farebook.operators.ordering import number_rows
 from farebook.operators.trips import with_event_date
 from farebook.operators.validation import SplitCounts, count_required
-from farebook.plans.fact import FactCounts, reconcile, refresh_fact
+from farebook.plans.fact import refresh_fact
+from farebook.plans.reconciliation import FactCounts, reconcile
 from farebook.plans.warehouse import FIXED_TABLES, Warehouse
 from farebook.session import side_by_side
 from farebook.sources.landing import POSITION_ORDER
@@ -102,7 +103,7 @@ def update_unit_history(warehouse: Warehouse) -> None:
 
 
 def update_fact(warehouse: Warehouse) -> FactCounts:
-    """Rewrite the days of the fact that are out of date, and reconcile it with silver."""
+    """Refresh the days of the fact that are out of date, and reconcile it with silver."""
     trips = warehouse.silver_trips.read()
     refresh_fact(trips, warehouse.dim_unit.read(), warehouse.fact_trips)
     return reconcile(trips, warehouse.fact_trips.read())

@@ -186,7 +186,7 @@ def _location() -> list[Column]:
 
 
 def _located_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.rtrim("value", F.lit("\r")).alias("line_text"), *_location())
+    return text.select(F.expr(r"trim(TRAILING '\r' FROM value)").alias("line_text"), *_location())
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Parquet tables that can be appended to, widened and safely replaced."""
+"""Parquet tables that can be appended to, widened and replaced without removing any file."""
 
 import json
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from farebook.sources.files import Folder
 from farebook.sources.scratch import scratch_path
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class SchemaConflict(ValueError):
     """Rows have a column that the table stores with another type."""
@@ -20,28 +20,72 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class Edition:
-    """One folder of Parquet files that holds a whole table."""
+    """One folder of Parquet files that holds a whole table.
+
+    If the table is partitioned, its days lie in ``_revision`` folder 0, and days that were written
+    again in higher ones. Readers skip a day's earlier folders by partition pruning.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
+    partition_by: str | None
+
+    def read(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+        """The rows of the table."""
+        reader = reader or self.spark.read
+        if not self.partition_by:
+            return reader.schema(self.schema).parquet(self.location)
+        finished, first_by_day = self._revisions()
+        firsts = F.from_json(F.lit(json.dumps(first_by_day)), "map<string, int>")
+        day = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(str(None)))
+        revision = F.col("_revision")
+        return (
+            reader.schema(StructType(list(self.schema)).add("_revision", "integer"))
+            .parquet(self.location)
+            .filter(revision.isin(finished) & (revision >= F.coalesce(firsts[day], F.lit(0))))
+            .select(*self.schema.names)
+        )
+
+    def write(self, rows: DataFrame) -> None:
+        """Add rows, arranged as they are."""
+        if self.partition_by:
+            finished, _ = self._revisions()
+            self._write_revision(rows, finished[-1])
+        else:
+            rows.write.mode("append").parquet(self.location)
 
-    def read(self) -> DataFrame:
-        """The rows in the folder."""
-        rows = self.spark.read.schema(self.schema).parquet(self.location)
-        return rows.select(*self.schema.names)
+    def rewrite(self, rows: DataFrame, days: Collection[date | None]) -> None:
+        """Write days to a new revision, and then make readers take them from there."""
+        folder = Folder(self.spark, self.location)
+        finished, first_by_day = self._revisions()
+        revision = max(finished[-1], _last_number(folder, "_revision=*")) + 1
+        self._write_revision(rows, revision)
+        state = [[*finished, revision], first_by_day | {str(day): revision for day in days}]
+        folder.write_text(_next_name(folder, "_revisions-*.json"), json.dumps(state))
 
     def note(self) -> dict:
         """What the table's writer last noted about these files; empty if it never did."""
-        folder = Folder(self.spark, self.location)
-        name = folder.last_name("_note-*.json")
-        return json.loads(folder.read_text(name)) if name else {}
+        return self._last_saved("_note-*.json") or {}
 
     def leave_note(self, note: dict) -> None:
         """Save a few facts for the next run. They stay with this edition and lapse with it."""
         folder = Folder(self.spark, self.location)
         folder.write_text(_next_name(folder, "_note-*.json"), json.dumps(note))
 
+    def _revisions(self) -> tuple[list[int], dict[str, int]]:
+        """The revisions that were written in full, and the last one to rewrite each day."""
+        return self._last_saved("_revisions-*.json") or ([0], {})
+
+    def _write_revision(self, rows: DataFrame, revision: int) -> None:
+        writer = rows.write.partitionBy(self.partition_by).mode("append")
+        writer.parquet(f"{self.location}/_revision={revision:08}")
+
+    def _last_saved(self, pattern: str):
+        folder = Folder(self.spark, self.location)
+        name = folder.last_name(pattern)
+        return json.loads(folder.read_text(name)) if name else None
+
 
 class Table:
     """A Parquet table under ``path``, optionally partitioned by a date column.
@@ -88,8 +132,7 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows appended to the table, as a stream."""
-        edition = self.edition()
-        return self.spark.readStream.schema(edition.schema).parquet(edition.location)
+        return self.edition().read(self.spark.readStream)
 
     def declare(self, columns: StructType | str) -> None:
         """Create the table, empty and with these columns, unless it exists."""
@@ -109,8 +152,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
-        edition = self._edition_that_fits(rows.schema)
-        self._writer(self._balanced(rows)).mode("append").parquet(edition.location)
+        self._edition_that_fits(rows.schema).write(self._balanced(rows))
         self._refresh_catalog()
 
     def replace(self, rows: DataFrame) -> None:
@@ -120,43 +162,38 @@ class Table:
     def stage(self, rows: DataFrame) -> Edition:
         """Write rows, arranged as they are, to an edition that readers do not see yet."""
         edition = self._next_edition(rows.schema)
-        self._writer(rows).parquet(edition.location)
+        edition.write(rows)
         return edition
 
     def publish(self, edition: Edition) -> None:
         """Make a staged edition, or a wider schema for the present one, visible to readers."""
         schema_file = f"_schema-{len(edition.schema):05}.json"
-        Folder(self.spark, edition.location).write_text(schema_file, edition.schema.json())
+        saved = {"schema": edition.schema.jsonValue(), "partition_by": edition.partition_by}
+        Folder(self.spark, edition.location).write_text(schema_file, json.dumps(saved))
         if self._in_catalog():
             self._point_catalog_at(edition)
 
-    def replace_days(self, rows: DataFrame, emptied: Iterable[date | None] = ()) -> None:
-        """Overwrite the partitions that occur in ``rows``, and empty those in ``emptied``.
+    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
+        """Make ``rows``, which all lie on ``days``, the whole content of those partitions.
 
-        All other partitions keep their files. ``rows`` may read the partitions it replaces.
+        All other partitions keep their files. Unlike with Spark's dynamic overwrite, the days
+        change together, a stop midway loses none of them, and a day without rows is emptied.
         """
         edition = self._edition_that_fits(rows.schema)
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(edition.location)
-        for day in emptied:
-            partition = f"{self.partition_by}={day.isoformat() if day else _NULL_PARTITION}"
-            nothing = rows.drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{edition.location}/{partition}")
+        if days:
+            edition.rewrite(self._balanced(rows), days)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files, while adaptive execution splits the large days."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-
     def _edition_that_fits(self, schema: StructType) -> Edition:
         """The present edition, after creating or widening it to take rows of this schema."""
         stored = self._newest_edition()
         if stored is None:
             edition = self._next_edition(schema)
         else:
-            edition = Edition(self.spark, stored.location, _widened(stored.schema, schema))
+            edition = replace(stored, schema=_widened(stored.schema, schema))
         if edition != stored:
             self.publish(edition)
         return edition
@@ -166,12 +203,13 @@ class Table:
         for name in folder.names_descending("edition-*"):
             if schema_file := folder.last_name(f"{name}/_schema-*.json"):
                 saved = json.loads(folder.read_text(f"{name}/{schema_file}"))
-                return Edition(self.spark, f"{self.path}/{name}", StructType.fromJson(saved))
+                schema = StructType.fromJson(saved["schema"])
+                return Edition(self.spark, f"{self.path}/{name}", schema, saved["partition_by"])
         return None
 
     def _next_edition(self, schema: StructType) -> Edition:
         name = _next_name(Folder(self.spark, self.path), "edition-*")
-        return Edition(self.spark, f"{self.path}/{name}", schema.toNullable())
+        return Edition(self.spark, f"{self.path}/{name}", schema.toNullable(), self.partition_by)
 
     def _in_catalog(self) -> bool:
         return bool(self.catalog_name) and self.spark.catalog.tableExists(self.catalog_name)
@@ -185,12 +223,15 @@ class Table:
             self.spark.catalog.refreshTable(self.catalog_name)
 
 
-def _next_name(folder: Folder, pattern: str) -> str:
-    """The pattern with the next unused serial number in place of its asterisk."""
+def _last_number(folder: Folder, pattern: str) -> int:
+    """The highest serial number that a name has in place of the pattern's asterisk, or 0."""
     prefix, suffix = pattern.split("*")
     last = folder.last_name(pattern)
-    number = int(last.removeprefix(prefix).removesuffix(suffix)) + 1 if last else 1
-    return f"{prefix}{number:08}{suffix}"
+    return int(last.removeprefix(prefix).removesuffix(suffix)) if last else 0
+
+
+def _next_name(folder: Folder, pattern: str) -> str:
+    return pattern.replace("*", f"{_last_number(folder, pattern) + 1:08}")
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -78,13 +78,12 @@ class DailySpendSink:
         )
         insert_unseen(trips, self.counted, TRIP_KEY, days.total())
         touched = self.counted.read().filter(on_days("event_date", days))
-        self.totals.replace_days(
-            touched.groupBy("event_date", "unit_code").agg(
-                F.count("*").alias("trips"),
-                money_total(as_money(F.col("fare_value"))).alias("fare_total"),
-                F.max("ingested_at").alias("last_ingested_at"),
-            )
+        totals = touched.groupBy("event_date", "unit_code").agg(
+            F.count("*").alias("trips"),
+            money_total(as_money(F.col("fare_value"))).alias("fare_total"),
+            F.max("ingested_at").alias("last_ingested_at"),
         )
+        self.totals.replace_days(totals, days)
 
 
 @dataclass(frozen=True)

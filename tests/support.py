@@ -68,17 +68,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def query(data_dir: str, sql: str) -> list[tuple]:
     """Run SQL that may use the input tables and the shared views."""
-    return connect(data_dir).execute(with_views(sql)).fetchall()
+    with connect(data_dir) as connection:
+        return connection.execute(with_views(sql)).fetchall()
 
 
 def assert_matches_statement(name: str, result: DataFrame, data_dir: str) -> None:
     """Check a job's column names, types and rows against its SQL statement."""
     stated = result.drop(*OPEN_COLUMNS.get(name, ()))
-    cursor = connect(data_dir).execute(job_statements()[name])
-    kinds = [(column[0], str(column[1]).lower()) for column in cursor.description]
+    with connect(data_dir) as connection:
+        cursor = connection.execute(job_statements()[name])
+        kinds = [(column[0], str(column[1]).lower()) for column in cursor.description]
+        expected = cursor.fetchall()
     expected_types = [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in kinds]
     assert stated.dtypes == expected_types, f"{stated.dtypes} != {expected_types}"
-    assert_same_rows(stated, cursor.fetchall())
+    assert_same_rows(stated, expected)
 
 
 def write_inputs(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:

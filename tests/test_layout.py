@@ -41,7 +41,8 @@ def test_compaction_fits_the_number_of_files_to_each_day(spark, new_table):
     assert counts[None][1:] == (5, 1)
     assert 4 <= counts[day("2024-01-01")].after <= 15
     assert counts[day("2024-01-02")].after <= 2
-    files = sorted(data_files(f"{table.edition().location}/day=2024-01-01"))
+    compacted = data_files(table.edition().location)
+    files = sorted(file for file in compacted if file.parent.name == "day=2024-01-01")
     units = [pq.ParquetFile(file).read()["unit"].to_pylist() for file in files]
     in_file_order = [unit for file in units for unit in file]
     assert in_file_order == sorted(in_file_order)

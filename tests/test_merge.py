@@ -35,7 +35,7 @@ def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     table = new_table(partition_by="day")
     untouched = [("same", 1, FRIDAY), ("stays", 1, MONDAY)]
     table.replace(frame(ROW, *untouched, ("moves", 1, MONDAY), ("undated", 1, None)))
-    friday_files = data_files(f"{table.edition().location}/day={FRIDAY}")
+    earlier_files = data_files(table.path)
     changed = [("moves", None, TUESDAY), ("undated", 1, TUESDAY), ("new", 2, TUESDAY)]
     batch = frame(ROW, untouched[0], *changed)
 
@@ -45,7 +45,8 @@ def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     )
     assert_same_rows(table.read(), untouched + changed)
     files = data_files(table.path)
-    assert friday_files and friday_files <= files
+    written = {file.parent.name for file in files ^ earlier_files}
+    assert written == {f"day={MONDAY}", f"day={TUESDAY}"}
 
     assert upsert(batch, table, ["id"], ["fare", "day"]).isEmpty()
     assert data_files(table.path) == files

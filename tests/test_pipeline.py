@@ -2,17 +2,21 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from farebook import jobs
 from farebook.cli import main
+from farebook.functions.dates import periods
 from farebook.operators.merge import upsert
 from farebook.operators.trips import trip_facts
 from farebook.plans import pipeline
-from farebook.plans.fact import ReconciliationError, reconcile, refresh_fact
+from farebook.plans.fact import refresh_fact
 from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import run_pipeline, update_fact
+from farebook.plans.reconciliation import ReconciliationError, reconcile
 from farebook.plans.warehouse import Warehouse
+from farebook.sources.inputs import read_input
 from farebook.sources.table import Table
 from tests.support import assert_same_rows, data_files, day, drop_file, fail_after
 
@@ -152,6 +156,21 @@ def test_a_late_extract_rewrites_only_the_days_it_affects(warehouse):
     assert {file.parent.name for file in rewritten} == {"event_date=2024-04-30"}
 
 
+def test_late_trips_are_appended_to_their_day_unless_their_load_is_old(warehouse):
+    run_pipeline(warehouse)
+    silver, versions, fact = warehouse.silver_trips, warehouse.dim_unit.read(), warehouse.fact_trips
+    files = data_files(fact.path)
+    drop_trips(warehouse, "2024-06-02", "straggler,2024-04-30 10:00:00,00110,1.00")
+    run_pipeline(warehouse)
+    [added] = data_files(fact.path) - files
+    assert pq.read_metadata(added).num_rows == 1
+
+    silver.append(silver.read().filter("trip_uuid = 'may'").replace("may", "backfilled"))
+    assert refresh_fact(silver.read(), versions, fact) == [(day("2024-05-01"), 1, 0, 0)]
+    assert_same_rows(fact.read(), trip_facts(silver.read(), versions))
+    assert refresh_fact(silver.read(), versions, fact) == []
+
+
 def test_a_refresh_undoes_a_stopped_one_and_takes_corrected_days(warehouse):
     run_pipeline(warehouse)
     silver, versions, fact = warehouse.silver_trips, warehouse.dim_unit.read(), warehouse.fact_trips
@@ -168,6 +187,17 @@ def test_a_refresh_undoes_a_stopped_one_and_takes_corrected_days(warehouse):
         reconcile(silver.read(), trip_facts(silver.read(), versions.union(versions)))
 
 
+def test_a_fact_refreshed_load_by_load_equals_one_built_at_once(spark, data_dirs):
+    warehouse = Warehouse(spark)
+    bronze = {"daily_trips": warehouse.bronze_trips, "unit_snapshots": warehouse.bronze_units}
+    for period in periods("ingested_at", [day("2024-01-02"), day("2024-03-01")]):
+        for name, table in bronze.items():
+            table.append(read_input(spark, data_dirs["awkward"], name).filter(period))
+        pipeline.refine_bronze(warehouse)
+        rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.dim_unit.read())
+        assert_same_rows(warehouse.fact_trips.read(), rebuilt)
+
+
 def test_the_live_fact_picks_up_later_extracts_for_later_trips_only(warehouse):
     main(["run", warehouse.root, "--live"])
     drop_extract(warehouse, "2024-04-15", {"00110": "Harbour Office,Coast,LEGAL"})

@@ -11,6 +11,7 @@ from farebook.operators.dedup import keep_first
 from farebook.operators.history import build_history
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
 from farebook.operators.merge import insert_unseen, unseen_rows
+from farebook.operators.ordering import number_rows
 from farebook.operators.trips import with_unit_version
 from tests.support import assert_same_rows, data_files, executed_plan
 
@@ -119,6 +120,18 @@ def test_reports_need_no_broadcast_nested_loop_or_single_task(spark, configure,
     assert not re.findall("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
+def test_row_number_offsets_are_not_parsed_again_for_every_row(spark):
+    assert "from_json" not in executed_plan(number_rows(spark.range(100), "number"))
+
+
+def test_a_date_filter_prunes_the_partitions_of_a_stored_table(configure, new_table, skewed_trips):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    table = new_table(partition_by="event_date")
+    table.replace(skewed_trips.limit(100))
+    plan = executed_plan(table.read().filter("event_date = DATE '2024-01-03'"))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2024-01-03", plan)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, configure, data_dirs):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = executed_plan(jobs.spend_by_cost_center(spark, data_dirs["small"]))

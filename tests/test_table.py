@@ -5,14 +5,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebook.operators.ordering import number_rows
 from farebook.sources.scratch import materialize, scratch_path
 from farebook.sources.table import SchemaConflict, Table
-from tests.support import assert_same_rows, data_files, day
+from tests.support import assert_same_rows, data_files, day, fail_after
 
 MONDAY, TUESDAY = day("2024-01-01"), day("2024-01-02")
+DATED = "id int, day date"
 
 
 def test_reading_an_absent_table_fails_clearly(new_table):
@@ -62,13 +64,37 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(new_table, frame):
     assert_same_rows(table.read(), [(3,)])
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(new_table, frame):
+def test_days_can_be_replaced_emptied_and_appended_to_in_turn(new_table, frame):
     table = new_table(partition_by="day")
-    table.replace(frame("id int, day date", (1, MONDAY), (2, TUESDAY), (3, None)))
-    monday_files = data_files(f"{table.edition().location}/day={MONDAY}")
-    table.replace_days(table.read().filter("id = 2").withColumn("id", F.lit(4)), emptied=[None])
+    table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)))
+    files = data_files(table.path)
+    table.replace_days(table.read().filter("id = 2").withColumn("id", F.lit(4)), [TUESDAY, None])
     assert_same_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
-    assert monday_files and monday_files <= data_files(table.path)
+    assert [file.parent.name for file in data_files(table.path) ^ files] == [f"day={TUESDAY}"]
+
+    table.append(frame(DATED, (5, MONDAY), (6, TUESDAY), (7, None)))
+    table.replace_days(frame(DATED, (8, TUESDAY)), [TUESDAY])
+    assert_same_rows(table.read(), [(1, MONDAY), (5, MONDAY), (7, None), (8, TUESDAY)])
+
+
+def test_a_replacement_of_days_that_stops_midway_is_never_seen(new_table, frame):
+    table = new_table(partition_by="day")
+    table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY)))
+    with fail_after(DataFrameWriter, "parquet"), pytest.raises(OSError):
+        table.replace_days(frame(DATED, (3, MONDAY)), [MONDAY])
+    assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
+    table.replace_days(frame(DATED, (4, TUESDAY)), [TUESDAY])
+    assert_same_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
+
+
+def test_the_files_of_replaced_days_are_not_opened(new_table, frame):
+    table = new_table(partition_by="day")
+    table.replace(frame(DATED, (1, MONDAY)))
+    [superseded] = data_files(table.path)
+    table.replace_days(frame(DATED, (2, MONDAY)), [MONDAY])
+    # Made-up damage, which any attempt to read the file would trip over.
+    superseded.write_text("not a Parquet file")
+    assert_same_rows(Table(table.spark, table.path).read(), [(2, MONDAY)])
 
 
 def test_the_last_note_counts_and_lapses_with_its_edition(new_table, frame):
