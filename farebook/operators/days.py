@@ -1,4 +1,4 @@
-"""Calendars. Their size depends on the length of a period, never on the number of rows in it."""
+"""Calendars and figures per day. They grow with the length of a period, not with its rows."""
 
 from collections import Counter
 from datetime import date
@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebook.functions.rows import checksum
 from farebook.sources.inputs import small_frame
 
+Digest = dict[str, str]
+
 
 def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row per day from ``first`` to ``last``, both included, in column ``name``."""
@@ -31,3 +34,17 @@ def day_chain(rows: DataFrame, column: str) -> DataFrame:
     days = [day for day in distinct_days(rows, column) if day]
     links = list(zip(days, [*days[1:], None]))
     return small_frame(rows.sparkSession, links, f"{column} date, next_day date")
+
+
+def day_checksums(rows: DataFrame, column: str) -> Digest:
+    """A checksum of the rows of each non-null day, in a form that can be saved as JSON."""
+    days = rows.filter(F.col(column) <= date.max).groupBy(column).agg(checksum(rows.columns))
+    return {day.isoformat(): str(value) for day, value in days.collect()}
+
+
+def first_difference(earlier: Digest | None, digest: Digest) -> date | None:
+    """The first day on which two ``day_checksums`` differ, if any. With no earlier one, all may."""
+    if earlier is None:
+        return date.min
+    differing = earlier.items() ^ digest.items()
+    return min((date.fromisoformat(day) for day, _ in differing), default=None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import before, on_days
 from farebook.model import Dimension
-from farebook.operators.days import distinct_days
+from farebook.operators.days import day_checksums, distinct_days, first_difference
 from farebook.operators.history import (
     build_history,
     compare_histories,
@@ -68,41 +68,55 @@ class StoredDimension:
     def restate(self, snapshots: DataFrame) -> DataFrame:
         """Make the history that of all ``snapshots``, however late or corrected some of them are.
 
-        Versions from before the oldest snapshot are taken as given, so a damaged dimension has to
-        be repaired first. Versions whose key and start date survive keep their surrogate key.
-        Returns the differences as ``compare_histories`` gives them, and writes no version if there
-        are none.
+        Checksums per date show which is the oldest snapshot that is new or has changed since the
+        last time, and the history is derived again from there. Older versions are taken as given,
+        so a damaged dimension has to be repaired first. Versions whose key and start date survive
+        keep their surrogate key. Returns the differences as ``compare_histories`` gives them.
         """
-        key, source = self.dimension.surrogate_key, self.dimension.source
+        dimension = self.dimension
         stored = self._stored(snapshots)
-        last_key = self._last_key(stored)
-        dates = distinct_days(snapshots, "snapshot_date")
-        inherited = stored.filter(before("valid_from", min(dates, default=date.max)))
-        states = snapshots.select(*self.dimension.grain, *self.dimension.attributes).union(
-            inherited.select(*self.dimension.keys, "valid_from", *self.dimension.attributes)
+        states = snapshots.select(*dimension.grain, *dimension.attributes)
+        digest = day_checksums(states, "snapshot_date")
+        dates = sorted(map(date.fromisoformat, digest))
+        changed_from = first_difference(self.table.edition().note().get("digest"), digest)
+        if changed_from and dates:
+            changes = self._restate_from(max(changed_from, dates[0]), stored, states)
+            self.table.edition().leave_note({"digest": digest})
+        else:
+            changes = compare_histories(stored, stored, dimension).limit(0)
+        self.ledger.record(dimension.source, self.ledger.pending(dimension.source, dates))
+        return changes
+
+    def rebuild(self, snapshots: DataFrame) -> None:
+        """Forget this dimension's progress and build it again from all ``snapshots``.
+
+        This is the remedy for an emptied table, which the ledger would otherwise keep empty.
+        """
+        self.ledger.forget(self.dimension.source)
+        if self.table.exists():
+            self.table.edition().leave_note({})
+        self.restate(snapshots)
+
+    def _restate_from(self, first: date, stored: DataFrame, states: DataFrame) -> DataFrame:
+        """Derive the history from ``first`` on, and store it if it differs."""
+        dimension, key = self.dimension, self.dimension.surrogate_key
+        inherited = stored.filter(before("valid_from", first)).select(
+            *dimension.keys, F.col("valid_from").alias("snapshot_date"), *dimension.attributes
         )
-        wanted = build_history(states, self.dimension)
+        recent = states.filter(~before("snapshot_date", first))
+        wanted = build_history(inherited.unionByName(recent), dimension)
+        last_key = self._last_key(stored)
         changes = number_rows(
-            compare_histories(stored, wanted, self.dimension), "_fresh_key", start=last_key + 1
+            compare_histories(stored, wanted, dimension), "_fresh_key", start=last_key + 1
         )
         if count := changes.count():
-            kept_or_fresh = F.coalesce(key, "_fresh_key").alias(key)
             written = changes.dropna(subset="new").select(
-                kept_or_fresh, *self.dimension.keys, "valid_from", "new.*"
+                F.coalesce(key, "_fresh_key").alias(key), *dimension.keys, "valid_from", "new.*"
             )
             untouched = stored.join(changes.select(key).dropna(), key, "left_anti")
             self._store(untouched.unionByName(written), last_key + count)
-        self.ledger.record(source, self.ledger.pending(source, dates))
         return changes.drop("_fresh_key")
 
-    def rebuild(self, snapshots: DataFrame) -> None:
-        """Forget this dimension's progress and build it again from all ``snapshots``.
-
-        This is the remedy for an emptied table, which the ledger would otherwise keep empty.
-        """
-        self.ledger.forget(self.dimension.source)
-        self.restate(snapshots)
-
     def _stored(self, snapshots: DataFrame) -> DataFrame:
         """The stored versions, after declaring the table if it is not there."""
         if not self.table.exists():

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
-from farebook.functions.rows import checksum
 from farebook.model import UNITS
-from farebook.operators.days import rows_per_day
+from farebook.operators.days import Digest, day_checksums, first_difference, rows_per_day
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
 from farebook.session import side_by_side
 from farebook.sources.table import Table
@@ -34,7 +33,7 @@ class StaleDay(NamedTuple):
 
 
 class _Basis(NamedTuple):
-    digest: dict[str, str] | None = None
+    digest: Digest | None = None
     last_load: str | None = None
 
 
@@ -70,7 +69,7 @@ def refresh_fact(
     fact.declare(trip_facts(trips, versions).schema)
     edition = fact.edition()
     basis, digest, facts = _Basis(**edition.note()), _digest(versions), edition.read()
-    doubted_from = _first_difference(basis.digest, digest)
+    doubted_from = first_difference(basis.digest, digest)
     is_recent = _loaded_after(basis.last_load)
     silver, stored, misattributed = side_by_side(
         trips.sparkSession,
@@ -117,22 +116,10 @@ def _silver_days(trips: DataFrame, is_recent: Column) -> dict[date | None, _Silv
     return {day: _SilverDay(*figures) for day, *figures in days.collect()}
 
 
-def _digest(versions: DataFrame) -> dict[str, str]:
+def _digest(versions: DataFrame) -> Digest:
     """For each day on which the dimension changes, a checksum of the versions that start or end."""
-    identity = [*UNITS.keys, *FACT_UNIT_COLUMNS]
-    changes = versions.selectExpr(
-        *identity, "stack(2, valid_from, true, valid_to + 1, false) AS (day, starts)"
-    )
-    days = changes.filter(F.col("day") <= date.max).groupBy("day")
-    checksums = days.agg(checksum([*identity, "starts"])).collect()
-    return {day.isoformat(): str(value) for day, value in checksums}
-
-
-def _first_difference(basis: dict[str, str] | None, digest: dict[str, str]) -> date | None:
-    """The first day on which two digests differ, if any. Without a basis, all days may."""
-    if basis is None:
-        return date.min
-    return min((date.fromisoformat(day) for day, _ in basis.items() ^ digest.items()), default=None)
+    ends = "stack(2, valid_from, true, valid_to + 1, false) AS (day, starts)"
+    return day_checksums(versions.selectExpr(*UNITS.keys, *FACT_UNIT_COLUMNS, ends), "day")
 
 
 def _misattributed(facts: DataFrame, versions: DataFrame, first: date) -> dict[date, list[int]]:

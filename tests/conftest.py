@@ -24,6 +24,16 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--also-compare-on",
+        action="append",
+        default=[],
+        metavar="FOLDER",
+        help="a further data folder on which to compare the jobs with their SQL",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -37,6 +47,7 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.artifact.isolation.enabled": "false",
             # The clocks of this zone skip an hour on one of the days in the awkward data.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -79,7 +90,7 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
+def data_dirs(pytestconfig, tmp_path_factory):
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(supplied / "sf0.001"),
@@ -87,4 +98,5 @@ def data_dirs(tmp_path_factory):
         "large": str(supplied / "sf0.1"),
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
+        **{folder: folder for folder in pytestconfig.getoption("also_compare_on")},
     }

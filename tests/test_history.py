@@ -149,6 +149,20 @@ def test_catching_up_ignores_a_late_snapshot_and_restating_absorbs_it(stored, sn
     assert audit_history(stored.table.read(), SITES).isEmpty()
 
 
+def test_restating_step_by_step_equals_building_afresh(stored, frame):
+    pick = Random(4).choice
+    rows = {}
+    for taken in (10, 20, 15, 25, 20, 5):
+        rows |= {(f"site {n}", jan(taken)): pick("xxy") for n in range(30) if pick([True, False])}
+        snapshots = frame(SNAPSHOT, *((code, owner, on) for (code, on), owner in rows.items()))
+        stored.restate(snapshots)
+        assert_same_rows(stored.table.read().drop("sk"), build_history(snapshots, SITES))
+
+    withdrawn = snapshots.filter(snapshots.snapshot_date != jan(15))
+    stored.restate(withdrawn)
+    assert_same_rows(stored.table.read().drop("sk"), build_history(withdrawn, SITES))
+
+
 def test_restating_keeps_history_that_is_older_than_the_snapshots(stored, snapshots):
     stored.catch_up(snapshots({1: "x", 5: "y"}))
     assert stored.restate(snapshots({})).isEmpty()

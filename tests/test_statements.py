@@ -11,6 +11,12 @@ from tests.support import assert_matches_statement, query
 STATED_JOBS = sorted(job_statements())
 
 
+def pytest_generate_tests(metafunc):
+    if metafunc.function is test_job_matches_its_statement:
+        further = metafunc.config.getoption("also_compare_on")
+        metafunc.parametrize("data", ["sample", "awkward", "empty", *further])
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
     """The results of the selected cases, computed a few at a time ahead of their tests."""
@@ -32,7 +38,6 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_job_matches_its_statement(results, data_dirs, name, data):
     assert_matches_statement(name, results[name, data].result(), data_dirs[data])
 
