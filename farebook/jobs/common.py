@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farebook.functions.money import as_money, money_total
 from farebook.model import COST_CENTERS, STAFF, UNITS, Dimension
 from farebook.operators.history import build_history, clean_snapshots, latest_snapshots
-from farebook.operators.trips import first_copies
+from farebook.operators.trips import first_copies, with_unit_version
 from farebook.operators.validation import split_required
 from farebook.sources.inputs import read_input
 
@@ -47,16 +47,21 @@ def read_latest(spark: SparkSession, data_dir: str, dimension: Dimension) -> Dat
 
 
 def spend_by(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of ``trips`` and their ``fare`` per group.
-
-    Reports reduce trips to days and units like this before they join the dimension, which leaves
-    the busiest unit with no more rows than any other.
-    """
+    """The number of ``trips`` and their ``fare`` per group."""
     return trips.groupBy(*columns).agg(
         F.count("*").alias("trips"), money_total(as_money(F.col("fare_value"))).alias("fare")
     )
 
 
+def daily_spend(trips: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``spend_by`` unit and day, with ``columns`` of the unit's version on that day.
+
+    Summing before the join leaves the busiest unit with no more rows in it than any other.
+    """
+    daily = spend_by(trips, ["unit_code", "event_date"])
+    return with_unit_version(daily, versions, columns, hot_keys=False)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.money import money_total
-from farebook.jobs.common import read_history, read_trips, read_valid, spend_by
+from farebook.jobs.common import daily_spend, read_history, read_trips, read_valid, spend_by
 from farebook.model import UNITS
 from farebook.operators.history import version_key
 from farebook.operators.joins import splittable_join
@@ -22,10 +22,9 @@ def attribution_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     A unit whose trips fall into several ranges without overlap shows that they took the attributes
     of their own day rather than today's.
     """
-    daily = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date"])
     version = ["valid_from", *UNITS.attributes]
     return (
-        with_unit_version(daily, read_history(spark, data_dir), version)
+        daily_spend(read_trips(spark, data_dir), read_history(spark, data_dir), version)
         .filter("valid_from IS NOT NULL")
         .groupBy("unit_code", *version)
         .agg(

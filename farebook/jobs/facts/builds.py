@@ -8,7 +8,7 @@ from farebook.functions.dates import before
 from farebook.jobs.common import read_history, read_trips
 from farebook.model import COST_CENTERS, OPEN_PERIOD_START, STAFF, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
-from farebook.operators.merge import insert_unseen
+from farebook.operators.merge import insert_new
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
 from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies
 from farebook.plans.fact import build_fact, refresh_fact
@@ -112,7 +112,7 @@ def _update_fact_inputs(warehouse: Warehouse, new_records: DataFrame, snapshots:
     """Merge trip records into silver, and bring the dimension in line with all snapshot rows."""
 
     def trips() -> None:
-        insert_unseen(first_copies(new_records), warehouse.silver_trips, TRIP_KEY)
+        insert_new(first_copies(new_records), warehouse.silver_trips, TRIP_KEY, new_records.count())
 
     def units() -> None:
         clean_units(warehouse, snapshots)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import day_array
 from farebook.functions.money import MONEY, money_total
-from farebook.jobs.common import read_history, read_latest, read_trips, spend_by
+from farebook.jobs.common import daily_spend, read_history, read_latest, read_trips, spend_by
 from farebook.model import COST_CENTERS, STAFF
 from farebook.operators.days import distinct_days
 from farebook.operators.hierarchy import subtree_totals
 from farebook.operators.temporal import versions_on
-from farebook.operators.trips import with_unit_version
 from farebook.sources.inputs import read_input
 
 
@@ -27,10 +26,9 @@ def cost_center_tree_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     parent = F.struct("tree", F.col("parent_cost_center").alias("cost_center")).alias("parent")
     links = trees.filter("parent_cost_center IS NOT NULL").select(node, parent)
 
-    daily = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date"])
     begun = F.filter(day_array(tree_dates), lambda day: day <= F.col("event_date"))
     amounts = (
-        with_unit_version(daily, read_history(spark, data_dir), ["cost_center"])
+        daily_spend(read_trips(spark, data_dir), read_history(spark, data_dir), ["cost_center"])
         .filter("cost_center IS NOT NULL")
         .withColumn("tree", F.array_max(begun))
         .select(node, "trips", "fare")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import month_start
 from farebook.functions.money import money_total
 from farebook.functions.text import folded
-from farebook.jobs.common import read_history, read_trips, spend_by
+from farebook.jobs.common import daily_spend, read_history, read_trips, spend_by
 from farebook.operators.dedup import top_rows
 from farebook.operators.trips import with_unit_version
 
@@ -21,9 +21,8 @@ def spend_by_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
     Every trip counts once, whatever its payment status. Trips without a unit version form the row
     with a null cost centre.
     """
-    daily = spend_by(read_trips(spark, data_dir), _UNIT_DAY)
     return (
-        with_unit_version(daily, read_history(spark, data_dir), ["cost_center"])
+        daily_spend(read_trips(spark, data_dir), read_history(spark, data_dir), ["cost_center"])
         .groupBy("cost_center")
         .agg(
             F.sum("trips").alias("trips"),
@@ -82,10 +81,9 @@ def current_vs_historic_attribution(spark: SparkSession, data_dir: str) -> DataF
     current = versions.filter("is_current").selectExpr(
         "unit_code", "cost_center AS current_cost_center"
     )
-    daily = spend_by(read_trips(spark, data_dir), _UNIT_DAY)
     pair = ("historic_cost_center", "current_cost_center")
     return (
-        with_unit_version(daily, versions, ["cost_center"])
+        daily_spend(read_trips(spark, data_dir), versions, ["cost_center"])
         .withColumnRenamed("cost_center", "historic_cost_center")
         .join(current, "unit_code", "left")
         .groupBy(*pair)

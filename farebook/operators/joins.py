@@ -9,6 +9,28 @@ from pyspark.sql import functions as F
 BROADCAST_KEY_LIMIT = 4_000_000
 
 
+def keyed_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join on equal ``keys`` and a further ``condition``, keeping the order of the columns.
+
+    The keys appear once in the result. All other column names must differ between the sides, and
+    the condition may use them. With ``null_safe``, null keys match each other.
+    """
+    lookup_names = {name: f"_lookup_{name}" for name in keys}
+    equal = F.equal_null if null_safe else lambda left, right: F.col(left) == F.col(right)
+    terms = [equal(name, lookup_name) for name, lookup_name in lookup_names.items()]
+    if condition is not None:
+        terms.append(condition)
+    joined = rows.join(lookup.withColumnsRenamed(lookup_names), terms, how)
+    return joined.drop(*lookup_names.values())
+
+
 def splittable_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -17,28 +39,19 @@ def splittable_join(
     condition: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join on equal ``keys`` in a shape that lets Spark split the hot keys of ``rows``.
+    """A ``keyed_join`` in a shape that lets Spark split the hot keys of ``rows``.
 
     Spark broadcasts ``lookup`` if it is small. Otherwise adaptive execution cuts oversized
     partitions into several tasks, but only if the join has both shuffles to itself. A window or
     aggregate on the same key, before or after the join, would share one and silently switch the
-    splitting off. Joining on a hash of the keys as well rules that sharing out.
-
-    The keys appear once in the result. All other column names must differ between the sides, and
-    ``condition`` may use them. With ``null_safe``, null keys match each other.
+    splitting off. Joining on a hash of the keys as well rules that sharing out. Unlike salting,
+    this needs no pass over ``rows`` to find the hot keys first.
     """
     for key in keys:
         if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
             raise TypeError(f"key {key} has different types on the two sides of the join")
-    route = F.xxhash64(*keys)
-    lookup_names = {name: f"_lookup_{name}" for name in (*keys, "_route")}
-    equal = F.equal_null if null_safe else lambda left, right: F.col(left) == F.col(right)
-    terms = [equal(name, lookup_name) for name, lookup_name in lookup_names.items()]
-    if condition is not None:
-        terms.append(condition)
-    routed_lookup = lookup.withColumn("_route", route).withColumnsRenamed(lookup_names)
-    joined = rows.withColumn("_route", route).join(routed_lookup, terms, how)
-    return joined.drop("_route", *lookup_names.values())
+    routed = [side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, lookup)]
+    return keyed_join(*routed, [*keys, "_route"], how, condition, null_safe).drop("_route")
 
 
 def narrow_to_keys(

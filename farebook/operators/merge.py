@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import on_days
 from farebook.functions.rows import row_hash
 from farebook.operators.days import distinct_days
-from farebook.operators.joins import BROADCAST_KEY_LIMIT, narrow_to_keys, splittable_join
+from farebook.operators.joins import (
+    BROADCAST_KEY_LIMIT,
+    keyed_join,
+    narrow_to_keys,
+    splittable_join,
+)
 from farebook.sources.key_index import KeyIndex
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
@@ -17,15 +22,27 @@ from farebook.sources.table import Table
 INDEX_FROM_BATCHES = 4
 
 
-def unseen_rows(
+def unseen_rows(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key the table lacks, where keys may repeat or be null.
+
+    Null equals null, or rows with a null key would be new at every load. Repeats within the batch
+    stay, and so does everything if there is no table yet.
+    """
+    if not table.exists():
+        return batch
+    stored = table.read().select(*keys).distinct()
+    return splittable_join(batch, stored, keys, "left_anti", null_safe=True)
+
+
+def new_rows(
     batch: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None = None
 ) -> DataFrame:
-    """The rows of ``batch`` whose key the table lacks; all of them if there is no table yet.
+    """The rows of ``batch`` whose key the table lacks, where both have unique, non-null keys.
 
-    Null equals null, or rows with a null key would be new at every load. Repeats within the batch
-    stay. Only the table's key columns are read. Given ``batch_rows``, a counted bound on the batch,
-    a long history is not shuffled either: the keys of a small batch are broadcast to it, and those
-    of a large one are looked up in a ``KeyIndex``.
+    No key can be hot, so the join shares the shuffle that deduplicated the batch. Only the table's
+    key columns are read. Given ``batch_rows``, a counted bound on the batch, a long history is not
+    shuffled at all: the keys of a small batch are broadcast to it, and those of a large one are
+    looked up in a ``KeyIndex``.
     """
     if not table.exists():
         return batch
@@ -35,14 +52,14 @@ def unseen_rows(
         stored = KeyIndex(table, keys).matches(batch, batch_rows)
     else:
         stored = narrow_to_keys(stored, batch, keys, batch_rows)
-    return splittable_join(batch, stored.distinct(), keys, "left_anti", null_safe=True)
+    return keyed_join(batch, stored, keys, "left_anti")
 
 
-def insert_unseen(
+def insert_new(
     batch: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None = None
 ) -> None:
-    """Append the rows whose key the table lacks. Stored rows are never updated or deleted."""
-    table.append(unseen_rows(batch, table, keys, batch_rows))
+    """The insert-only merge: append the ``new_rows``, and leave stored rows as they are."""
+    table.append(new_rows(batch, table, keys, batch_rows))
 
 
 def upsert(

@@ -12,7 +12,7 @@ from farebook.model import Dimension
 from farebook.operators.days import distinct_days
 from farebook.operators.dedup import keep_latest
 from farebook.operators.history import collapse_runs
-from farebook.operators.joins import splittable_join
+from farebook.operators.joins import keyed_join, splittable_join
 from farebook.operators.validation import split_required
 from farebook.sources.scratch import materialize
 
@@ -35,12 +35,18 @@ def covers(day: Column, start: str = "valid_from", end: str = "valid_to") -> Col
     return day.between(F.col(start), F.coalesce(end, F.lit(date.max)))
 
 
-def point_in_time_join(facts: DataFrame, at: str, *lookups: Lookup) -> DataFrame:
+def point_in_time_join(
+    facts: DataFrame, at: str, *lookups: Lookup, hot_keys: bool = True
+) -> DataFrame:
     """Add, for each lookup in turn, the columns of the version valid on the date in column ``at``.
 
     A later lookup may be keyed by a column that an earlier one added. Facts without a version keep
     nulls. Overlapping versions repeat a fact; ``count_covering`` measures that beforehand.
+
+    Facts that are already summed per key and day have no ``hot_keys``, and saying so lets the join
+    share its shuffles with the steps before and after it.
     """
+    join = splittable_join if hot_keys else keyed_join
     for lookup in lookups:
         versions = lookup.versions.select(
             *lookup.keys,
@@ -49,8 +55,7 @@ def point_in_time_join(facts: DataFrame, at: str, *lookups: Lookup) -> DataFrame
             F.col("valid_to").alias("_end"),
         )
         valid = covers(F.col(at), "_start", "_end")
-        joined = splittable_join(facts, versions, lookup.keys, condition=valid)
-        facts = joined.drop("_start", "_end")
+        facts = join(facts, versions, lookup.keys, condition=valid).drop("_start", "_end")
     return facts
 
 

@@ -41,13 +41,15 @@ def latest_copies(bronze: DataFrame) -> DataFrame:
     return with_event_date(keep_latest(keyed, TRIP_KEY, RECORD_ORDER))
 
 
-def with_unit_version(rows: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_unit_version(
+    rows: DataFrame, versions: DataFrame, columns: Sequence[str], hot_keys: bool = True
+) -> DataFrame:
     """Add ``columns`` of the unit's version on ``event_date``, in place of any of the same name.
 
     In particular the dimension's cost centre displaces the one that the rider typed.
     """
     lookup = Lookup(versions, UNITS.keys, columns)
-    return point_in_time_join(rows.drop(*columns), "event_date", lookup)
+    return point_in_time_join(rows.drop(*columns), "event_date", lookup, hot_keys=hot_keys)
 
 
 def trip_facts(trips: DataFrame, versions: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ BATCH_KEYS_PER_BUCKET = 2_000_000
 # The stored keys that a bucket starts out with, at most.
 _STORED_KEYS_PER_BUCKET = 20_000_000
 
+# Spark's default limit.
+_MOST_BUCKETS = 100_000
+
 
 class KeyIndex:
     """The ``keys`` of a table from which no key is ever removed.
@@ -54,7 +57,7 @@ class KeyIndex:
                 ceil(self.table.read().count() / _STORED_KEYS_PER_BUCKET),
                 int(self.table.spark.conf.get("spark.sql.shuffle.partitions")),
             )
-            folder.write_text("buckets", str(buckets))
+            folder.write_text("buckets", str(min(buckets, _MOST_BUCKETS)))
         return int(folder.read_text("buckets"))
 
     def _catch_up(self, buckets: int) -> None:

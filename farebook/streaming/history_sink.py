@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from farebook.model import RECORD_ORDER, Dimension
 from farebook.operators.history import clean_snapshots, confirmed_history
-from farebook.operators.joins import splittable_join
+from farebook.operators.joins import keyed_join, splittable_join
 from farebook.sources.table import Table
 
 
@@ -32,6 +32,6 @@ class HistorySink:
         evidence = splittable_join(self.accepted.read(), mentioned, keys, "left_semi")
         versions = confirmed_history(clean_snapshots(evidence, dimension), dimension)
         if self.versions.exists():
-            others = splittable_join(self.versions.read(), mentioned, keys, "left_anti")
+            others = keyed_join(self.versions.read(), mentioned, keys, "left_anti")
             versions = versions.unionByName(others).hint("rebalance")
         self.versions.replace(versions)

@@ -11,7 +11,7 @@ from farebook.functions.dates import before, file_date, on_days
 from farebook.functions.money import as_money, money_total
 from farebook.model import RECORD_ORDER, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
-from farebook.operators.merge import insert_unseen, unseen_rows
+from farebook.operators.merge import insert_new, new_rows, unseen_rows
 from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.operators.validation import count_required, split_required
@@ -29,10 +29,10 @@ class SilverTripSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = count_required(batch, TRIP_KEY)
-        insert_unseen(first_copies(batch), self.silver, TRIP_KEY, counts.valid)
+        insert_new(first_copies(batch), self.silver, TRIP_KEY, counts.valid)
         if counts.rejected or not self.rejects.exists():
             keyless = split_required(batch, TRIP_KEY).rejected
-            insert_unseen(keyless, self.rejects, ["record_id"], counts.rejected)
+            self.rejects.append(unseen_rows(keyless, self.rejects, ["record_id"]))
         logger.info("batch %d: %d trip records merged, %d without an id", batch_id, *counts)
 
 
@@ -49,7 +49,7 @@ class LiveFactSink:
     snapshots: Table
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
-        trips = unseen_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count()).select(
+        trips = new_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count()).select(
             "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
         )
         facts = as_known_join(trips, self.snapshots.read(), UNITS, "event_date", "ingested_at")
@@ -76,7 +76,7 @@ class DailySpendSink:
         trips = first_copies(batch).select(
             "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
         )
-        insert_unseen(trips, self.counted, TRIP_KEY, days.total())
+        insert_new(trips, self.counted, TRIP_KEY, days.total())
         touched = self.counted.read().filter(on_days("event_date", days))
         totals = touched.groupBy("event_date", "unit_code").agg(
             F.count("*").alias("trips"),
@@ -110,7 +110,7 @@ class LoadMonitorSink:
         )
         keyed = batch.filter("trip_uuid IS NOT NULL")
         firsts = keyed.groupBy("trip_uuid").agg(F.min("ingested_at").alias("ingested_at"))
-        insert_unseen(firsts, self.first_loads, TRIP_KEY, batch_rows)
+        insert_new(firsts, self.first_loads, TRIP_KEY, batch_rows)
 
         touched = ~before("ingested_at", first_load) if first_load else F.lit(False)
         metrics = _load_metrics(files.filter(touched), self.first_loads.read().filter(touched))

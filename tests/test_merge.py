@@ -5,7 +5,7 @@ import pytest
 from farebook.functions.rows import row_hash
 from farebook.operators.dedup import keep_latest
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
-from farebook.operators.merge import insert_unseen, upsert
+from farebook.operators.merge import insert_new, unseen_rows, upsert
 from tests.support import assert_same_rows, data_files, day
 
 MONDAY, TUESDAY, FRIDAY = day("2024-01-01"), day("2024-01-02"), day("2024-01-05")
@@ -21,16 +21,24 @@ def test_a_row_hash_breaks_ties_the_same_way_in_any_order(frame):
     assert len(winners) == 1
 
 
-@pytest.mark.parametrize("batch_rows", [None, 4, BROADCAST_KEY_LIMIT + 1])
-def test_only_unseen_keys_are_inserted_and_null_is_a_key(new_table, frame, batch_rows):
+def test_unseen_rows_keep_their_repeats_and_null_is_a_key(new_table, frame):
     table = new_table()
     first = [("a", 1, MONDAY), (None, 2, MONDAY)]
     second = [("a", 3, MONDAY), (None, 4, MONDAY), ("b", 5, MONDAY), ("b", 6, MONDAY)]
     for batch in (first, second, second):
-        insert_unseen(frame(ROW, *batch), table, ["id"], batch_rows)
+        table.append(unseen_rows(frame(ROW, *batch), table, ["id"]))
     assert_same_rows(table.read(), first + second[2:])
 
 
+@pytest.mark.parametrize("batch_rows", [None, 2, BROADCAST_KEY_LIMIT + 1])
+def test_the_insert_only_merge_never_updates(new_table, frame, batch_rows):
+    table = new_table(partition_by="day")
+    first, second = [("a", 1, MONDAY)], [("a", 2, TUESDAY), ("b", 3, None)]
+    for batch in (first, second, second):
+        insert_new(frame(ROW, *batch), table, ["id"], batch_rows)
+    assert_same_rows(table.read(), first + second[1:])
+
+
 def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     table = new_table(partition_by="day")
     untouched = [("same", 1, FRIDAY), ("stays", 1, MONDAY)]

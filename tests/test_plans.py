@@ -10,7 +10,7 @@ from farebook.operators import merge
 from farebook.operators.dedup import keep_first
 from farebook.operators.history import build_history
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
-from farebook.operators.merge import insert_unseen, unseen_rows
+from farebook.operators.merge import insert_new, new_rows
 from farebook.operators.ordering import number_rows
 from farebook.operators.trips import with_unit_version
 from tests.support import assert_same_rows, data_files, executed_plan
@@ -80,6 +80,18 @@ def test_copies_are_dropped_before_the_shuffle(skewed_trips):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_merge_shuffles_the_batch_once_and_after_dropping_copies(
+    configure, new_table, skewed_trips
+):
+    configure(AS_IF_LARGE)
+    table = new_table()
+    batch = keep_first(skewed_trips, ["unit_code"], ["trip_uuid"])
+    table.replace(batch.filter("unit_code < '5'"))
+    plan = executed_plan(new_rows(batch, table, ["unit_code"]))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_batch_keys_are_broadcast_only_under_the_limit(configure, new_table, skewed_trips):
     configure(AS_IF_LARGE)
     table = new_table()
@@ -87,7 +99,7 @@ def test_batch_keys_are_broadcast_only_under_the_limit(configure, new_table, ske
     batch = skewed_trips.filter("unit_code = '1'")
 
     def plan(batch_rows):
-        return executed_plan(unseen_rows(batch, table, ["trip_uuid"], batch_rows))
+        return executed_plan(new_rows(batch, table, ["trip_uuid"], batch_rows))
 
     assert "BroadcastExchange" in plan(BROADCAST_KEY_LIMIT)
     assert "BroadcastExchange" not in plan(BROADCAST_KEY_LIMIT + 1)
@@ -100,12 +112,12 @@ def test_a_long_history_is_not_shuffled_for_a_large_batch(spark, configure, new_
     table = new_table(partition_by="day")
 
     def rows(start, end):
-        return spark.range(start, end).selectExpr("nullif(id, 990) AS id", "DATE '2024' AS day")
+        return spark.range(start, end).selectExpr("id", "DATE '2024' AS day")
 
     table.append(rows(0, 1000))
-    insert_unseen(rows(950, 1050), table, ["id"], 100)
+    insert_new(rows(950, 1050), table, ["id"], 100)
     table.append(rows(1050, 1060))
-    unseen = unseen_rows(rows(980, 1080), table, ["id"], 100)
+    unseen = new_rows(rows(980, 1080), table, ["id"], 100)
 
     assert_same_rows(table.read().union(unseen), rows(0, 1080))
     lookup = executed_plan(unseen).split("ShuffledHashJoin")[1]

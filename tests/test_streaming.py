@@ -7,16 +7,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farebook.model import RECORD_ORDER
+from farebook.operators import merge
 from farebook.operators.history_audits import audit_history
 from farebook.operators.ordering import number_rows
+from farebook.operators.trips import first_copies
 from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import merge_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.table import Table
+from farebook.streaming.backfill import replay_loads
 from farebook.streaming.runner import drain
 from farebook.streaming.trip_sinks import SilverTripSink
-from tests.support import assert_matches_statement, assert_same_rows, fail_after
+from tests.support import assert_matches_statement, assert_same_rows, data_files, fail_after
 
 
 @pytest.fixture
@@ -105,6 +108,15 @@ def test_a_run_gets_only_the_rows_appended_since_the_last(new_table, frame, tmp_
     assert batches == [[(1,)], [(2,)]]
 
 
+def test_silver_is_the_same_when_its_batches_need_the_key_index(warehouse, awkward, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr(merge, "INDEX_FROM_BATCHES", 0)
+    sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
+    replay_loads(awkward("daily_trips"), sink, runs=3)
+    assert_same_rows(sink.silver.read(), first_copies(awkward("daily_trips")))
+    assert any("_index" in str(file) for file in data_files(sink.silver.path))
+
+
 def test_silver_resumes_after_a_failed_batch(warehouse, awkward, data_dirs):
     warehouse.bronze_trips.append(awkward("daily_trips"))
     with fail_after(SilverTripSink, "__call__"), pytest.raises(StreamingQueryException):
