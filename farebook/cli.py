@@ -12,6 +12,7 @@ from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import run_pipeline, update_fact
 from farebook.plans.warehouse import Warehouse
 from farebook.session import build_session
+from farebook.sources.scratch import materialize
 
 # How to read a job option from text, by the type of the job's parameter.
 _OPTION_READERS = {date: date.fromisoformat, int: int, float: float, str | None: str}
@@ -53,12 +54,16 @@ def _compact(root: str) -> None:
         print(f"{table.path}: {before} files became {after}")
 
 
-def _job(job: Callable, output: str | None, **arguments) -> None:
+def _job(job: Callable, output: str | None, fail_if: str | None, **arguments) -> None:
     result = job(build_session(), **arguments)
+    if fail_if:
+        result = materialize(result)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
+    if fail_if and (offending := result.filter(fail_if).count()):
+        raise SystemExit(f"{job.__name__}: {offending} rows where {fail_if}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -85,6 +90,9 @@ def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
     options.set_defaults(command=_job, job=job)
     options.add_argument("data_dir", metavar="DATA", help="a data folder or a warehouse")
     options.add_argument("--output", help="write the whole result to this new Parquet folder")
+    options.add_argument(
+        "--fail-if", metavar="CONDITION", help="exit with an error if this SQL holds for any row"
+    )
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation in _OPTION_READERS:
             options.add_argument(

@@ -1,19 +1,15 @@
 """Silver units, and the quarantine of the rows that do not get there."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.model import UNITS
 from farebook.operators.joins import splittable_join
-from farebook.operators.validation import count_required, split_required
-from farebook.plans.pipeline import clean_units
+from farebook.operators.validation import split_required
+from farebook.plans.pipeline import clean_units, report_unit_rejects
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 
-logger = logging.getLogger(__name__)
-
 
 def silver_units_clean(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -42,7 +38,7 @@ def unit_snapshot_rejects(
     quarantine.replace(
         splittable_join(rejected, covered, UNITS.grain).fillna({"has_valid_copy": False})
     )
-    logger.info("%d unit rows are valid, %d rejected", *count_required(bronze, UNITS.required))
+    report_unit_rejects(bronze)
     return quarantine.read().select(
         "record_id", *UNITS.grain, "source_file", "missing_columns", "has_valid_copy"
     )

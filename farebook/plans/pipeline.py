@@ -91,6 +91,11 @@ def clean_units(warehouse: Warehouse, bronze: DataFrame) -> SplitCounts:
     """Replace silver units with the latest valid bronze row for each unit and date."""
     clean = clean_snapshots(bronze, UNITS)
     warehouse.silver_units.replace(clean.select(*FIXED_TABLES["silver.dim_unit"]))
+    return report_unit_rejects(bronze)
+
+
+def report_unit_rejects(bronze: DataFrame) -> SplitCounts:
+    """Count and log the bronze unit rows that are valid and those that are not."""
     counts = count_required(bronze, UNITS.required)
     level = logging.WARNING if counts.rejected else logging.INFO
     logger.log(level, "%d unit rows are valid, %d lack a required field", *counts)

@@ -237,3 +237,10 @@ def test_the_command_line_runs_a_job_with_options(spark, data_dirs, tmp_path):
     main(["job", "top_riders_by_cost_center", data_dirs["small"], "--riders=1", "--output", output])
     expected = jobs.top_riders_by_cost_center(spark, data_dirs["small"]).filter("rider_rank = 1")
     assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_the_command_line_turns_an_audit_into_a_gate(spark, data_dirs):
+    gate = ["--fail-if", "NOT is_unique"]
+    main(["job", "key_uniqueness_check", data_dirs["empty"], *gate])
+    with pytest.raises(SystemExit, match="4 rows where NOT is_unique"):
+        main(["job", "key_uniqueness_check", data_dirs["awkward"], *gate])

@@ -85,6 +85,15 @@ def test_facts_share_a_key_exactly_when_they_share_a_version(results, data_dirs,
     assert None not in dict(pairs) and set(keys.values()) == {None}
 
 
+@pytest.mark.parametrize("name", ["landing_to_fact_run"])
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_each_key_in_a_fact_from_files_stands_for_one_state_of_one_unit(results, name, data):
+    facts = results[name, data].result().collect()
+    assert all((row.sk_unit is None) == (row.unit_name is None) for row in facts)
+    states = {(row.sk_unit, (row.unit_code, *row[-3:])) for row in facts if row.sk_unit}
+    assert states and len(states) == len(dict(states))
+
+
 @pytest.mark.parametrize("name", ["trip_table_compaction"])
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_compaction_turns_a_file_per_load_into_one(results, data_dirs, name, data):
