@@ -17,8 +17,8 @@ from farebook.sources.inputs import read_input, small_frame
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
-# About 256 MB of trips in Parquet.
-ROWS_PER_FILE = 5_000_000
+# About 128 MB of trips in Parquet.
+ROWS_PER_FILE = 2_500_000
 
 # Below this many files, layouts could not differ in what they skip.
 MIN_FILES = 16

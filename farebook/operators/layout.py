@@ -15,7 +15,7 @@ from farebook.operators.joins import splittable_join
 from farebook.operators.ordering import number_rows
 from farebook.sources.table import Table
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # A large day is merged only if that leaves at most one file for this many.
 _WORTHWHILE_RATIO = 4

@@ -25,15 +25,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     types = dict(rows.dtypes)
     kinds = dict.fromkeys(["string", *(types[name] for name in columns)])
     slots = {kind: f"value_{index}" for index, kind in enumerate(kinds)}
+    empty = {slot: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
 
-    def cell(name: str) -> str:
-        values = (
-            f"{f'`{name}`' if kind == types[name] else f'CAST(NULL AS {kind})'} AS {slot}"
-            for kind, slot in slots.items()
-        )
-        return f"struct('{name}' AS column_name, `{name}` IS NULL AS is_null, {', '.join(values)})"
+    def cell(name: str) -> Column:
+        """The value in the slot for its type, which spares turning numbers and times into text."""
+        slot = slots[types[name]]
+        values = (empty | {slot: F.col(name).alias(slot)}).values()
+        return F.struct(F.lit(name).alias("column_name"), F.isnull(name).alias("is_null"), *values)
 
-    cells = rows.selectExpr(*by, f"inline(array({', '.join(map(cell, columns))}))")
+    cells = rows.select(*by, F.inline(F.array(*map(cell, columns))))
     text = slots["string"]
     is_text = F.col("column_name").isin([name for name in columns if types[name] == "string"])
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from farebook import jobs
-from farebook.jobs.statements import job_statements
+from farebook.jobs.statements import OPEN_COLUMNS, job_statements
 from tests.support import assert_matches_statement, query
 
 STATED_JOBS = sorted(job_statements())
@@ -34,7 +34,7 @@ def results(request, spark, data_dirs):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert set(STATED_JOBS) <= set(jobs.__all__)
+    assert set(OPEN_COLUMNS) <= set(STATED_JOBS) <= set(jobs.__all__)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
