@@ -2,11 +2,14 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from farebook.model import UNITS
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
+from farebook.sources.table import Table
 from farebook.streaming.history_sink import HistorySink
-from farebook.streaming.runner import drain
+from farebook.streaming.runner import BatchSink, drain
 from farebook.streaming.trip_sinks import DailySpendSink, LiveFactSink, LoadMonitorSink
 
 
@@ -39,14 +42,18 @@ class LiveTables:
         """Pass the bronze rows that are new to each sink through it."""
         warehouse = self.warehouse
         records = warehouse.bronze_trips.read_stream()
-        feeds = {
-            "live_fact": (records.select(*self.fact.COLUMNS), self.fact),
-            "daily_spend": (records.select(*self.daily_spend.COLUMNS), self.daily_spend),
-            "load_monitor": (records.select(*self.load_monitor.COLUMNS), self.load_monitor),
-            "live_unit_history": (warehouse.bronze_units.read_stream(), self.unit_history),
-        }
-        runs = [
-            partial(drain, stream, warehouse.progress(name), sink)
-            for name, (stream, sink) in feeds.items()
-        ]
-        side_by_side(warehouse.spark, *runs)
+        snapshots = warehouse.bronze_units.read_stream()
+
+        def run(name: str, stream: DataFrame, sink: BatchSink, *targets: Table) -> partial:
+            return partial(drain, stream, warehouse.progress(name, *targets), sink)
+
+        fact, spend = self.fact, self.daily_spend
+        loads, units = self.load_monitor, self.unit_history
+        load_tables = (loads.first_loads, loads.file_counts, loads.metrics)
+        side_by_side(
+            warehouse.spark,
+            run("live_fact", records.select(*fact.COLUMNS), fact, fact.fact),
+            run("daily_spend", records.select(*spend.COLUMNS), spend, spend.counted, spend.totals),
+            run("load_monitor", records.select(*loads.COLUMNS), loads, *load_tables),
+            run("live_unit_history", snapshots, units, units.accepted, units.versions),
+        )

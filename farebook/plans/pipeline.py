@@ -62,7 +62,7 @@ def ingest_trips(warehouse: Warehouse) -> None:
         harmless = warehouse.trip_schema.read().filter("zero_padded = 0 AND final_type != 'string'")
         for name, kind in sorted(harmless.select("column_name", "final_type").collect()):
             declared.setdefault(name, "timestamp_ntz" if kind == "timestamp" else kind)
-    progress = warehouse.progress("bronze_trips")
+    progress = warehouse.progress("bronze_trips", warehouse.bronze_trips)
     ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared)
 
 
@@ -82,7 +82,7 @@ def merge_trips(warehouse: Warehouse) -> None:
     """Insert the first copy of each unseen trip among the new bronze rows into silver."""
     records = warehouse.bronze_trips.read_stream()
     sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
-    drain(records, warehouse.progress("silver_trips"), sink)
+    drain(records, warehouse.progress("silver_trips", sink.silver, sink.rejects), sink)
     # While bronze has no files, there is no first batch that could create silver.
     warehouse.silver_trips.declare(with_event_date(records).schema)
 

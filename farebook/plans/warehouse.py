@@ -56,9 +56,14 @@ class Warehouse:
         catalog_name = f"{self.name}_{name}" if name in FIXED_TABLES else None
         return Table(self.spark, path, partition_by, catalog_name)
 
-    def progress(self, stream: str) -> str:
-        """The folder in which a stream saves how far it has read."""
-        return f"{self.root}/control/progress/{stream}"
+    def progress(self, stream: str, *targets: Table) -> str:
+        """The folder in which a stream that fills ``targets`` saves how far it has read.
+
+        If one of them is dropped, the stream gets a new folder and starts over. It would otherwise
+        consider itself up to date and leave the table empty.
+        """
+        name = "-".join([stream, *(target.identity() for target in targets)])
+        return f"{self.root}/control/progress/{name}"
 
     def setup(self) -> None:
         """Create the layers, folders and fixed tables that are absent, and change nothing else."""

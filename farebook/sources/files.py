@@ -1,9 +1,9 @@
-"""Small metadata operations on any file system that Spark is configured for."""
+"""Folders on any file system that Spark is configured for."""
 
 from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -55,3 +55,14 @@ class Folder:
             stream.close()
         if not self._file_system.rename(draft, self._as_path(self._path, name)):
             raise OSError(f"could not write {name} in {self._path.toString()}")
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows`` to a folder, and nothing else.
+
+    By default all writes to a folder stage their files in the same place. The next commit then
+    adopts whatever a killed application left there, and so repeats its rows.
+    """
+    own_staging_folder = 1 + uuid4().int % (2**31 - 1)
+    writer = rows.write.option("mapreduce.job.application.attempt.id", own_staging_folder)
+    return writer.mode("append")

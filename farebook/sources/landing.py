@@ -11,7 +11,7 @@ from farebook.functions.text import is_blank
 from farebook.model import ddl
 from farebook.operators.joins import splittable_join
 from farebook.sources.csv_files import CsvFiles
-from farebook.sources.files import Folder
+from farebook.sources.files import Folder, appender
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
@@ -60,16 +60,14 @@ class Landing:
         )
         # A fixed number, or Spark would leave many short files to a single task.
         tasks = max(self.spark.sparkContext.defaultParallelism, pieces.count() // _PIECES_PER_TASK)
-        (
+        text = (
             lines.select("piece", "line_no", "line_text")
             .unionByName(repeated_headers)
             .repartition(tasks, "piece")
             .sortWithinPartitions("piece", "line_no")
             .drop("line_no")
-            .write.partitionBy("piece")
-            .mode("append")
-            .text(self.path)
         )
+        appender(text).partitionBy("piece").text(self.path)
 
     def stream_lines(self) -> DataFrame:
         """A stream of the lines of unseen files. ``files_of`` makes sense of each batch."""

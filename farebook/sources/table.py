@@ -4,13 +4,14 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from farebook.sources.files import Folder
+from farebook.sources.files import Folder, appender
 from farebook.sources.scratch import scratch_path
 
 
@@ -53,7 +54,7 @@ class Edition:
             finished, _ = self._revisions()
             self._write_revision(rows, finished[-1])
         else:
-            rows.write.mode("append").parquet(self.location)
+            appender(rows).parquet(self.location)
 
     def rewrite(self, rows: DataFrame, days: Collection[date | None]) -> None:
         """Write days to a new revision, and then make readers take them from there."""
@@ -78,7 +79,7 @@ class Edition:
         return self._last_saved("_revisions-*.json") or ([0], {})
 
     def _write_revision(self, rows: DataFrame, revision: int) -> None:
-        writer = rows.write.partitionBy(self.partition_by).mode("append")
+        writer = appender(rows).partitionBy(self.partition_by)
         writer.parquet(f"{self.location}/_revision={revision:08}")
 
     def _last_saved(self, pattern: str):
@@ -119,6 +120,13 @@ class Table:
         """Whether the table was declared or written."""
         return self._newest_edition() is not None
 
+    def identity(self) -> str:
+        """A token that stays the same through all editions, until the table's folder is dropped."""
+        folder = Folder(self.spark, self.path)
+        if not folder.last_name("_identity"):
+            folder.write_text("_identity", uuid4().hex[:12])
+        return folder.read_text("_identity")
+
     def edition(self) -> Edition:
         """The folder and schema that readers see now."""
         edition = self._newest_edition()

@@ -1,5 +1,6 @@
 """The whole pipeline on files dropped into a warehouse. All of them are made up for the tests."""
 
+import shutil
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -144,6 +145,16 @@ def test_the_pipeline_recovers_from_a_stop_after_every_stage(warehouse):
     assert [table.read().count() for table in stored] == [7, 15, 3]
 
 
+def test_dropped_tables_are_filled_again_although_their_streams_had_caught_up(warehouse):
+    run_pipeline(warehouse)
+    for table in (warehouse.silver_trips, warehouse.bronze_trips):
+        rows = table.read().count()
+        shutil.rmtree(table.path.removeprefix("file:"))
+        run_pipeline(warehouse)
+        assert table.read().count() == rows
+    assert_same_rows(facts_of(warehouse), FACTS)
+
+
 def test_a_late_extract_rewrites_only_the_days_it_affects(warehouse):
     run_pipeline(warehouse)
     before = data_files(warehouse.fact_trips.path)

@@ -1,7 +1,9 @@
 """Stored tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -64,6 +66,17 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(new_table, frame):
     assert_same_rows(table.read(), [(3,)])
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(new_table, frame):
+    table = new_table()
+    table.declare("id int")
+    # Made up: what a finished task leaves behind when its application is killed before the commit.
+    leftovers = Path(table.edition().location, "_temporary/0/task_202401010000_0001_m_000000")
+    leftovers.mkdir(parents=True)
+    pq.write_table(frame("id int", (1,)).toArrow(), leftovers / "part-00000.parquet")
+    table.append(frame("id int", (1,)))
+    assert_same_rows(table.read(), [(1,)])
+
+
 def test_days_can_be_replaced_emptied_and_appended_to_in_turn(new_table, frame):
     table = new_table(partition_by="day")
     table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)))
