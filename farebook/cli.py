@@ -1,4 +1,4 @@
-"""The command line: run the pipeline, maintain a warehouse, or run one job."""
+"""The command line: run the pipeline, maintain or query a warehouse, or run one job."""
 
 import argparse
 import inspect
@@ -6,8 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from farebook import jobs
-from farebook.operators.layout import compact
+from farebook.operators.layout import compact, compact_fragmented_days
 from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import run_pipeline, update_fact
 from farebook.plans.warehouse import Warehouse
@@ -36,26 +38,37 @@ def _run(root: str, live: bool) -> None:
 
 
 def _rebuild(root: str) -> None:
-    """Reset the ledger for the unit dimension, rebuild it from silver and update the fact."""
+    """Reset the ledger for each dimension, rebuild it from silver and update the fact."""
     warehouse = Warehouse(build_session(), root)
-    warehouse.unit_history.rebuild(warehouse.silver_units.read())
+    for feed in warehouse.feeds.values():
+        if feed.silver.exists():
+            feed.history.rebuild(feed.silver.read())
     update_fact(warehouse)
 
 
-def _compact(root: str) -> None:
-    """Merge the files of the tables that are partitioned by day, clustering each day by unit."""
+def _compact(root: str, whole: bool) -> None:
+    """Merge the files of fragmented days in the tables partitioned by day, clustering by unit."""
     warehouse = Warehouse(build_session(), root)
     live = LiveTables(warehouse)
     in_use = [table for table in (live.fact.fact, live.daily_spend.totals) if table.exists()]
+    rewrite = compact if whole else compact_fragmented_days
     for table in (warehouse.silver_trips, warehouse.fact_trips, *in_use):
         columns = table.edition().schema.names
-        days = compact(table, [name for name in ("unit_code", "trip_uuid") if name in columns])
+        days = rewrite(table, [name for name in ("unit_code", "trip_uuid") if name in columns])
         before, after = sum(day.before for day in days), sum(day.after for day in days)
         print(f"{table.path}: {before} files became {after}")
 
 
+def _sql(root: str, statement: str, output: str | None, fail_if: str | None) -> None:
+    """Query the warehouse with Spark SQL, naming its tables like {gold.fact_trips}."""
+    _deliver(Warehouse(build_session(), root).sql(statement), "query", output, fail_if)
+
+
 def _job(job: Callable, output: str | None, fail_if: str | None, **arguments) -> None:
-    result = job(build_session(), **arguments)
+    _deliver(job(build_session(), **arguments), job.__name__, output, fail_if)
+
+
+def _deliver(result: DataFrame, label: str, output: str | None, fail_if: str | None) -> None:
     if fail_if:
         result = materialize(result)
     if output:
@@ -63,18 +76,27 @@ def _job(job: Callable, output: str | None, fail_if: str | None, **arguments) ->
     else:
         result.show(truncate=40)
     if fail_if and (offending := result.filter(fail_if).count()):
-        raise SystemExit(f"{job.__name__}: {offending} rows where {fail_if}")
+        raise SystemExit(f"{label}: {offending} rows where {fail_if}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {"run": _run, "rebuild": _rebuild, "compact": _compact}.items():
+
+    def on_warehouse(name: str, command: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("root", metavar="ROOT", help="the folder of the warehouse")
-        if command is _run:
-            options.add_argument("--live", action="store_true", help="update the live tables too")
+        return options
+
+    run = on_warehouse("run", _run)
+    run.add_argument("--live", action="store_true", help="update the live tables too")
+    on_warehouse("rebuild", _rebuild)
+    compaction = on_warehouse("compact", _compact)
+    compaction.add_argument("--whole", action="store_true", help="copy all days to a new edition")
+    sql = on_warehouse("sql", _sql)
+    sql.add_argument("statement", metavar="STATEMENT")
+    _add_result_options(sql)
 
     job_parser = commands.add_parser("job", help="Run one job on a data folder or a warehouse.")
     choices = job_parser.add_subparsers(required=True, metavar="JOB")
@@ -86,13 +108,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
-    options.set_defaults(command=_job, job=job)
-    options.add_argument("data_dir", metavar="DATA", help="a data folder or a warehouse")
+def _add_result_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", help="write the whole result to this new Parquet folder")
     options.add_argument(
         "--fail-if", metavar="CONDITION", help="exit with an error if this SQL holds for any row"
     )
+
+
+def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
+    options.set_defaults(command=_job, job=job)
+    options.add_argument("data_dir", metavar="DATA", help="a data folder or a warehouse")
+    _add_result_options(options)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation in _OPTION_READERS:
             options.add_argument(

@@ -78,8 +78,10 @@ from farebook.jobs.quality.contents import (
     duplicate_trip_keys,
     ignored_trip_corrections,
     key_uniqueness_check,
+    lookalike_trip_ids,
     reissued_trip_clusters,
     stripped_unit_codes,
+    suspect_trip_dates,
     trip_column_profile,
 )
 from farebook.jobs.quality.deliveries import (
@@ -151,6 +153,7 @@ __all__ = [
     "ledger_coverage_audit",
     "ledger_reset_rebuild",
     "live_fact_corrections",
+    "lookalike_trip_ids",
     "malformed_trip_lines",
     "manager_chain_spend",
     "missing_day_volume_estimate",
@@ -174,6 +177,7 @@ __all__ = [
     "stream_load_monitor",
     "stream_unit_history",
     "stripped_unit_codes",
+    "suspect_trip_dates",
     "top_riders_by_cost_center",
     "trip_column_profile",
     "trip_corrections_upsert",

@@ -1,4 +1,9 @@
-"""Views of the input tables that many jobs share."""
+"""Views of the input tables that many jobs share.
+
+A warehouse that the pipeline has refined already holds trips, clean snapshots and versions, and
+they are read from there. So a report neither deduplicates bronze nor derives history again, and
+it agrees with the fact. For any other data folder they are computed from the bronze tables.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
-from farebook.model import COST_CENTERS, STAFF, UNITS, Dimension
-from farebook.operators.history import build_history, clean_snapshots, latest_snapshots
+from farebook.model import COST_CENTERS, STAFF, TRIP_FIELDS, UNITS, Dimension
+from farebook.operators.history import (
+    build_history,
+    clean_snapshots,
+    latest_snapshots,
+    version_columns,
+)
 from farebook.operators.trips import first_copies, with_unit_version
 from farebook.operators.validation import split_required
+from farebook.plans.feed import SnapshotFeed
+from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 
 SNAPSHOT_INPUTS = {
@@ -22,6 +34,10 @@ SNAPSHOT_INPUTS = {
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip, its first delivered copy, with ``event_date``."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.is_refined():
+        columns = ["record_id", *TRIP_FIELDS, "ingested_at", "source_file", "event_date"]
+        return warehouse.silver_trips.read().select(*columns)
     return first_copies(read_input(spark, data_dir, "daily_trips"))
 
 
@@ -32,12 +48,18 @@ def read_valid(spark: SparkSession, data_dir: str, dimension: Dimension = UNITS)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, dimension: Dimension = UNITS) -> DataFrame:
-    """The clean snapshots of a dimension."""
-    return clean_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)
+    """The keys, attributes and dates of a dimension's clean snapshots."""
+    if feed := _refined_feed(spark, data_dir, dimension):
+        clean = feed.silver.read()
+    else:
+        clean = clean_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)
+    return clean.select(*dimension.keys, *dimension.attributes, "snapshot_date")
 
 
 def read_history(spark: SparkSession, data_dir: str, dimension: Dimension = UNITS) -> DataFrame:
     """The versions that all snapshots of a dimension imply."""
+    if feed := _refined_feed(spark, data_dir, dimension):
+        return feed.gold.read().select(*version_columns(dimension))
     return build_history(read_snapshots(spark, data_dir, dimension), dimension)
 
 
@@ -65,3 +87,9 @@ def daily_spend(trips: DataFrame, versions: DataFrame, columns: Sequence[str]) -
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def _refined_feed(spark: SparkSession, data_dir: str, dimension: Dimension) -> SnapshotFeed | None:
+    warehouse = Warehouse(spark, data_dir)
+    feed = warehouse.feeds[dimension]
+    return feed if warehouse.is_refined() and feed.gold.exists() else None

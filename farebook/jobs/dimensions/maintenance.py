@@ -23,8 +23,8 @@ def gold_unit_history_build(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.declare_tables()
-    warehouse.unit_history.catch_up(_stored_snapshots(spark, data_dir))
-    return warehouse.dim_unit.read()
+    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir))
+    return warehouse.units.gold.read()
 
 
 def gold_unit_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def gold_unit_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     ``stored_sk`` repeats the key of the versions that were there before, and is null for new ones.
     """
     warehouse = _copy_of_stored_state(spark, data_dir)
-    warehouse.unit_history.catch_up(_stored_snapshots(spark, data_dir))
-    versions = _with_stored_state(warehouse.dim_unit.read(), data_dir)
+    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir))
+    versions = _with_stored_state(warehouse.units.gold.read(), data_dir)
     return versions.select("sk_unit", "stored_sk", *version_columns(UNITS))
 
 
@@ -44,9 +44,9 @@ def unit_history_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     Returns the versions that this touched, with ``merge_action`` 'expire' or 'open'.
     """
     warehouse = _copy_of_stored_state(spark, data_dir)
-    warehouse.unit_history.catch_up(_stored_snapshots(spark, data_dir), max_dates=1)
+    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir), max_dates=1)
     return (
-        _with_stored_state(warehouse.dim_unit.read(), data_dir)
+        _with_stored_state(warehouse.units.gold.read(), data_dir)
         .filter("stored_sk IS NULL OR (was_current AND NOT is_current)")
         .selectExpr(
             "unit_code",
@@ -74,7 +74,7 @@ def unit_history_crash_resume(
     """
     warehouse = Warehouse(spark)
     warehouse.declare_tables()
-    history = warehouse.unit_history
+    history = warehouse.units.history
     snapshots = _stored_snapshots(spark, data_dir)
     history.catch_up(snapshots.filter(before("snapshot_date", first_cutoff)))
     history.extend(snapshots.filter(before("snapshot_date", crash_cutoff)))
@@ -82,7 +82,7 @@ def unit_history_crash_resume(
     warehouse.ledger.forget(UNITS.source)
     history.catch_up(snapshots)
 
-    versions = warehouse.dim_unit.read()
+    versions = warehouse.units.gold.read()
     events = [
         versions.selectExpr("valid_from AS snapshot_date", "1 AS opened"),
         versions.selectExpr("valid_to + 1 AS snapshot_date", "1 AS closed").dropna(),
@@ -107,8 +107,8 @@ def ledger_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark)
     warehouse.ledger.table.replace(read_input(spark, data_dir, "processed_snapshots"))
-    warehouse.unit_history.rebuild(_stored_snapshots(spark, data_dir))
-    opened = warehouse.dim_unit.read().groupBy(F.col("valid_from").alias("snapshot_date")).count()
+    warehouse.units.history.rebuild(_stored_snapshots(spark, data_dir))
+    opened = warehouse.units.gold.read().groupBy(F.col("valid_from").alias("snapshot_date")).count()
     is_new = F.col("source_table").eqNullSafe(UNITS.source)
     return (
         warehouse.ledger.entries()
@@ -130,7 +130,7 @@ def late_snapshot_restatement(spark: SparkSession, data_dir: str, grace_days: in
     """
     bronze = read_input(spark, data_dir, "unit_snapshots")
     on_time = F.datediff(F.to_date("ingested_at"), "snapshot_date") <= grace_days
-    history = Warehouse(spark).unit_history
+    history = Warehouse(spark).units.history
     history.restate(clean_snapshots(bronze.filter(on_time), UNITS))
     return history.restate(clean_snapshots(bronze, UNITS)).selectExpr(
         "unit_code",
@@ -164,22 +164,22 @@ def employee_history_build(
     """Replace the versioned staff dimension, whose hash keys are the same after every rebuild.
 
     Staff attributes may be null, and null is a value like any other: gaining or losing a manager
-    starts a new version.
+    starts a new version. The table is ``gold.dim_employee_hashed``.
     """
     versions = read_history(spark, data_dir, STAFF).drop("content_hash")
-    table = Warehouse(spark, warehouse_dir).table("gold.dim_employee")
+    table = Warehouse(spark, warehouse_dir).table("gold.dim_employee_hashed")
     table.replace(versions.select(version_key(STAFF).alias("version_key"), "*"))
     return table.read()
 
 
 def _stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean unit snapshots, computed once for the steps that read them."""
-    return materialize(read_snapshots(spark, data_dir).select(*UNITS.required))
+    return materialize(read_snapshots(spark, data_dir))
 
 
 def _copy_of_stored_state(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark)
-    warehouse.dim_unit.replace(read_input(spark, data_dir, "unit_versions"))
+    warehouse.units.gold.replace(read_input(spark, data_dir, "unit_versions"))
     warehouse.ledger.table.replace(read_input(spark, data_dir, "processed_snapshots"))
     return warehouse
 

@@ -42,7 +42,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze = read_input(spark, data_dir, "daily_trips")
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.fact_trips.exists():
+    if warehouse.is_refined():
         return balance(bronze, warehouse.silver_trips.read(), warehouse.fact_trips.read())
     silver = materialize(first_copies(bronze).select("unit_code", "event_date", "fare_value"))
     versions = read_history(spark, data_dir).withColumn("sk_unit", F.xxhash64(version_key(UNITS)))

@@ -12,7 +12,6 @@ from farebook.operators.merge import insert_new
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
 from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies
 from farebook.plans.fact import build_fact, refresh_fact
-from farebook.plans.pipeline import clean_units, update_unit_history
 from farebook.plans.reconciliation import reconcile
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
@@ -34,7 +33,7 @@ def gold_fact_trips_build(
         read_input(spark, data_dir, "unit_snapshots"),
     )
     trips = warehouse.silver_trips.read()
-    build_fact(trips, warehouse.dim_unit.read(), warehouse.fact_trips)
+    build_fact(trips, warehouse.units.gold.read(), warehouse.fact_trips)
     facts = warehouse.fact_trips.read()
     reconcile(trips, facts)
     return facts
@@ -53,10 +52,10 @@ def fact_incremental_refresh(
     warehouse = Warehouse(spark)
     fact = warehouse.fact_trips
     _update_fact_inputs(warehouse, records.filter(earlier), snapshots.filter(earlier))
-    build_fact(warehouse.silver_trips.read(), warehouse.dim_unit.read(), fact)
+    build_fact(warehouse.silver_trips.read(), warehouse.units.gold.read(), fact)
 
     _update_fact_inputs(warehouse, records.filter(~earlier), snapshots)
-    refreshed = refresh_fact(warehouse.silver_trips.read(), warehouse.dim_unit.read(), fact)
+    refreshed = refresh_fact(warehouse.silver_trips.read(), warehouse.units.gold.read(), fact)
     stored = rows_per_day(fact.read(), "event_date")
     return small_frame(
         spark,
@@ -112,10 +111,11 @@ def _update_fact_inputs(warehouse: Warehouse, new_records: DataFrame, snapshots:
     """Merge trip records into silver, and bring the dimension in line with all snapshot rows."""
 
     def trips() -> None:
-        insert_new(first_copies(new_records), warehouse.silver_trips, TRIP_KEY, new_records.count())
+        firsts = first_copies(new_records)
+        insert_new(firsts, warehouse.silver_trips, TRIP_KEY, new_records.count(), raw=new_records)
 
     def units() -> None:
-        clean_units(warehouse, snapshots)
-        update_unit_history(warehouse)
+        warehouse.units.clean(snapshots)
+        warehouse.units.update_history()
 
     side_by_side(warehouse.spark, trips, units)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import periods
 from farebook.model import TRIP_FIELDS, UNIT_FIELDS
-from farebook.plans.pipeline import ingest_trips, load_units, merge_trips
+from farebook.plans.pipeline import ingest_trips, merge_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.csv_files import stored_columns
 from farebook.sources.inputs import read_input
@@ -39,10 +39,10 @@ def bronze_units_load(
     """
     warehouse = Warehouse(spark)
     archive = read_input(spark, data_dir, "unit_file_lines")
-    for load_no in _deliveries(archive, warehouse.unit_landing, cutoffs):
-        load_units(warehouse, load_no=F.lit(load_no))
-    load_units(warehouse, load_no=F.lit(len(cutoffs) + 2))
-    return warehouse.bronze_units.read().select(*UNIT_FIELDS, "source_file", "load_no")
+    for load_no in _deliveries(archive, warehouse.units.landing, cutoffs):
+        warehouse.units.load(load_no=F.lit(load_no))
+    warehouse.units.load(load_no=F.lit(len(cutoffs) + 2))
+    return warehouse.units.bronze.read().select(*UNIT_FIELDS, "source_file", "load_no")
 
 
 def trip_schema_evolution(

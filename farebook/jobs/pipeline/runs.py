@@ -24,7 +24,7 @@ def layer_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark)
     warehouse.setup()
-    warehouse.dim_unit.append(read_input(spark, data_dir, "unit_versions"))
+    warehouse.units.gold.append(read_input(spark, data_dir, "unit_versions"))
     warehouse.ledger.table.append(read_input(spark, data_dir, "processed_snapshots"))
     warehouse.setup()
 
@@ -48,7 +48,7 @@ def landing_to_fact_run(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         partial(warehouse.trip_landing.replay, read_input(spark, data_dir, "trip_file_lines")),
-        partial(warehouse.unit_landing.replay, read_input(spark, data_dir, "unit_file_lines")),
+        partial(warehouse.units.landing.replay, read_input(spark, data_dir, "unit_file_lines")),
     )
     run_pipeline(warehouse)
     return warehouse.fact_trips.read()
@@ -69,7 +69,7 @@ def scheduled_incremental_runs(
 
     def run() -> tuple[int, ...]:
         trips, facts, orphans = refine_bronze(warehouse)
-        units, versions = warehouse.silver_units.read(), warehouse.dim_unit.read()
+        units, versions = warehouse.units.silver.read(), warehouse.units.gold.read()
         return trips, units.count(), versions.count(), facts, orphans
 
     counts = []
@@ -96,8 +96,8 @@ def rerun_diff_check(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     tables = {
         "silver.daily_trips": warehouse.silver_trips,
-        "silver.dim_unit": warehouse.silver_units,
-        "gold.dim_unit": warehouse.dim_unit,
+        "silver.dim_unit": warehouse.units.silver,
+        "gold.dim_unit": warehouse.units.gold,
         "gold.fact_trips": warehouse.fact_trips,
         "control.processed_snapshots": warehouse.ledger.table,
     }
@@ -116,5 +116,5 @@ def _deliver(warehouse: Warehouse, records: DataFrame, snapshots: DataFrame) ->
     side_by_side(
         warehouse.spark,
         partial(warehouse.bronze_trips.append, records),
-        partial(warehouse.bronze_units.append, snapshots),
+        partial(warehouse.units.bronze.append, snapshots),
     )

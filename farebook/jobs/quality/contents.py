@@ -1,17 +1,22 @@
-"""Are the keys unique, the codes known and the columns filled?"""
+"""Are the keys unique, the codes known, the dates credible and the columns filled?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import month_start
+from farebook.functions.dates import file_date, month_start
 from farebook.functions.money import MONEY, as_money
 from farebook.functions.rows import listed_where
+from farebook.functions.text import folded, is_blank
 from farebook.jobs.common import read_trips, union_all
 from farebook.model import RECORD_ORDER, TRIP_DETAILS, TRIP_FIELDS, TRIP_KEY, UNITS
 from farebook.operators.audits import key_uniqueness, repeated_rows, with_code_repairs
 from farebook.operators.clusters import proximity_clusters
+from farebook.operators.dedup import keep_first
+from farebook.operators.joins import splittable_join
 from farebook.operators.profiling import profile_columns
+from farebook.operators.trips import first_copies
 from farebook.sources.inputs import read_input
+from farebook.sources.scratch import materialize
 
 BUSINESS_KEYS = {
     "daily_trips": TRIP_KEY,
@@ -51,6 +56,64 @@ def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookalike_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose id is that of an earlier trip, but for case and outer spaces.
+
+    Ids compare exactly, so such a trip passes deduplication and its fare counts again. If it has
+    the ``same_details`` as the trip with the ``original_uuid``, it is surely the same ride.
+    """
+    bronze = read_input(spark, data_dir, "daily_trips").filter(~is_blank("trip_uuid"))
+    records = bronze.withColumn("plain_id", folded("trip_uuid"))
+    # Only ids are shuffled to find the few that have several spellings.
+    spellings = records.groupBy("plain_id").agg(
+        (F.min("trip_uuid") != F.max("trip_uuid")).alias("several")
+    )
+    respelled = materialize(spellings.filter("several"))
+    trips = materialize(
+        first_copies(splittable_join(records, respelled, ["plain_id"], "left_semi"))
+    ).withColumn("details", F.struct(*TRIP_DETAILS))
+    originals = keep_first(trips, ["plain_id"], RECORD_ORDER).selectExpr(
+        "plain_id", "trip_uuid AS original_uuid", "details AS original"
+    )
+    same_details = F.equal_null("details", "original").alias("same_details")
+    return (
+        splittable_join(trips, originals, ["plain_id"], "inner")
+        .filter("trip_uuid != original_uuid")
+        .select("trip_uuid", "original_uuid", "event_date", "fare_value", same_details)
+    )
+
+
+def suspect_trip_dates(spark: SparkSession, data_dir: str, max_wait_days: int = 1) -> DataFrame:
+    """The trips whose pickup is missing, before their request or long after it.
+
+    A trip is dated by its pickup alone, so a missing or wrong clock moves its fare out of its month
+    and often leaves it without a unit version. The request date is the ``proposed_date`` if the
+    trip's file bears it out, by being dated at most ``max_wait_days`` later.
+    """
+
+    def follows_request(day: str) -> Column:
+        return F.datediff(day, "request_date").between(0, max_wait_days)
+
+    problem = (
+        F.when(F.isnull("event_date"), "no_pickup")
+        .when(F.col("event_date") < F.col("request_date"), "before_request")
+        .otherwise("long_after_request")
+    )
+    return (
+        read_trips(spark, data_dir)
+        .filter(F.isnull("event_date") | ~follows_request("event_date"))
+        .withColumn("file_date", file_date("source_file"))
+        .select(
+            "trip_uuid",
+            "event_date",
+            "request_date",
+            "file_date",
+            problem.alias("problem"),
+            F.when(follows_request("file_date"), F.col("request_date")).alias("proposed_date"),
+        )
+    )
+
+
 def reissued_trip_clusters(
     spark: SparkSession, data_dir: str, max_gap_seconds: int = 120
 ) -> DataFrame:

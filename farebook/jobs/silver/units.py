@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farebook.model import UNITS
 from farebook.operators.joins import splittable_join
 from farebook.operators.validation import split_required
-from farebook.plans.pipeline import clean_units, report_unit_rejects
+from farebook.plans.feed import report_rejects
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 
@@ -19,9 +19,9 @@ def silver_units_clean(
     Rows that lack a required field are counted in the log and do not fail the job, so one bad line
     cannot hold up the dimension.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    clean_units(warehouse, read_input(spark, data_dir, "unit_snapshots"))
-    return warehouse.silver_units.read()
+    units = Warehouse(spark, warehouse_dir).units
+    units.clean(read_input(spark, data_dir, "unit_snapshots"))
+    return units.silver.read()
 
 
 def unit_snapshot_rejects(
@@ -38,7 +38,7 @@ def unit_snapshot_rejects(
     quarantine.replace(
         splittable_join(rejected, covered, UNITS.grain).fillna({"has_valid_copy": False})
     )
-    report_unit_rejects(bronze)
+    report_rejects(bronze, UNITS)
     return quarantine.read().select(
         "record_id", *UNITS.grain, "source_file", "missing_columns", "has_valid_copy"
     )

@@ -1,7 +1,6 @@
 """Compact the trip table, and compare ways of arranging it."""
 
 from functools import partial
-from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from farebook.functions.money import as_money, money_total
 from farebook.jobs.common import read_trips, union_all
 from farebook.operators.joins import splittable_join
 from farebook.operators.layout import compact, file_ranges, lookup_cost, value_ranks, with_z_order
+from farebook.operators.ordering import number_rows
 from farebook.operators.trips import first_copies
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input, small_frame
@@ -102,13 +102,10 @@ def _trips_apart_by_load(bronze: DataFrame) -> DataFrame:
 
     A load gets as many tasks as its size calls for.
     """
-    loads = bronze.groupBy("ingested_at").count().collect()
-    widths = [ceil(rows / ROWS_PER_FILE) for _, rows in loads]
-    tasks = small_frame(
-        bronze.sparkSession,
-        list(zip((loaded for loaded, _ in loads), accumulate(widths, initial=0), widths)),
-        "ingested_at timestamp_ntz, first_task int, width int",
-    )
-    task = F.col("first_task") + F.pmod(F.xxhash64("trip_uuid"), "width").cast("int")
-    placed = splittable_join(first_copies(bronze), tasks, ["ingested_at"])
-    return placed.repartitionById(max(1, sum(widths)), task).drop("first_task", "width")
+    loads = bronze.groupBy("ingested_at").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("width"))
+    shares = loads.selectExpr("*", "explode(sequence(1, width)) AS share")
+    tasks = number_rows(shares, "task", ["ingested_at", "share"], start=0)
+    trips = first_copies(bronze)
+    placed = splittable_join(trips, tasks.filter("share = 1"), ["ingested_at"])
+    task = F.col("task") + F.pmod(F.xxhash64("trip_uuid"), "width")
+    return placed.repartitionById(max(1, tasks.count()), task.cast("int")).select(*trips.columns)

@@ -78,7 +78,7 @@ TRIP_FIELDS = {
 TRIP_KEY = ("trip_uuid",)
 TRIP_DETAILS = tuple(name for name in TRIP_FIELDS if name not in TRIP_KEY)
 
-# The fields of a unit extract, in file order.
+# The fields of the extracts, in file order.
 UNIT_FIELDS = {
     "unit_code": "string",
     "unit_name": "string",
@@ -86,6 +86,19 @@ UNIT_FIELDS = {
     "cost_center": "string",
     "snapshot_date": "date",
 }
+STAFF_FIELDS = {
+    "employee_id": "string",
+    "home_unit_code": "string",
+    "job_grade": "string",
+    "manager_id": "string",
+    "snapshot_date": "date",
+}
+COST_CENTER_FIELDS = {
+    "cost_center": "string",
+    "division": "string",
+    "parent_cost_center": "string",
+    "snapshot_date": "date",
+}
 
 # The columns of the stored unit dimension.
 UNIT_VERSION_FIELDS = {

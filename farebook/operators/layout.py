@@ -34,6 +34,15 @@ class DayInventory(NamedTuple):
     rows: int
     checksum: int
 
+    def is_fragmented(self, target_bytes: int) -> bool:
+        """Whether merging the files into ones of the target size is worth rewriting them."""
+        if self.size <= target_bytes:
+            return self.files > 1
+        return self.files * target_bytes >= _WORTHWHILE_RATIO * self.size
+
+
+Inventory = dict[date | None, DayInventory]
+
 
 class FileCounts(NamedTuple):
     """The data files of one partition before and after compaction."""
@@ -43,7 +52,7 @@ class FileCounts(NamedTuple):
     after: int
 
 
-def inventory(stored: DataFrame, day: str) -> dict[date | None, DayInventory]:
+def inventory(stored: DataFrame, day: str) -> Inventory:
     """Files, bytes, rows and a checksum of the rows for each partition, from a single scan."""
     files = stored.groupBy(day, "_metadata.file_path", "_metadata.file_size").agg(
         F.count("*").alias("rows"), checksum(stored.columns).alias("checksum")
@@ -66,11 +75,31 @@ def compact(
     stored = table.read()
     before = inventory(stored, day)
     staged = table.stage(_arranged(stored, day, before, cluster_by, target_bytes))
-    after = inventory(staged.read(), day)
-    if _contents(before) != _contents(after):
-        raise CompactionMismatch(f"{staged.location} differs from the table and was not published")
+    after = _verified(staged.read(), day, before)
+    # The rows are the same, so what the table's writer knows about them still holds.
+    staged.leave_note(table.edition().note())
     table.publish(staged)
-    return [FileCounts(value, held.files, after[value].files) for value, held in before.items()]
+    return _file_counts(before, after)
+
+
+def compact_fragmented_days(
+    table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES
+) -> list[FileCounts]:
+    """``compact`` only the days that have too many files, and leave all others as they are.
+
+    Those days are found from file sizes alone. So the cost of a routine compaction follows what
+    was appended since the last one, not the length of the history.
+    """
+    day, edition = table.partition_by, table.edition()
+    stored = edition.read()
+    before = inventory(stored.select(day), day)
+    after = dict(before)
+    if days := [value for value, held in before.items() if held.is_fragmented(target_bytes)]:
+        rows = stored.filter(on_days(day, days))
+        contents = inventory(rows, day)
+        arranged = _arranged(rows, day, contents, cluster_by, target_bytes)
+        edition.rewrite(arranged, days, lambda copy: after.update(_verified(copy, day, contents)))
+    return _file_counts(before, after)
 
 
 def value_ranks(rows: DataFrame, column: str) -> DataFrame:
@@ -121,14 +150,26 @@ def lookup_cost(ranges: DataFrame, column: str, ranks: DataFrame, by: str) -> Da
     )
 
 
-def _contents(days: Mapping[date | None, DayInventory]) -> dict:
+def _verified(copy: DataFrame, day: str, original: Inventory) -> Inventory:
+    """The inventory of a copy, provided that it holds the rows of the original."""
+    copied = inventory(copy, day)
+    if _contents(copied) != _contents(original):
+        raise CompactionMismatch("the compacted files differ from the table and were not published")
+    return copied
+
+
+def _file_counts(before: Inventory, after: Inventory) -> list[FileCounts]:
+    return [FileCounts(day, held.files, after[day].files) for day, held in before.items()]
+
+
+def _contents(days: Inventory) -> dict:
     return {day: (held.rows, held.checksum) for day, held in days.items()}
 
 
 def _arranged(
     stored: DataFrame,
     day: str,
-    days: Mapping[date | None, DayInventory],
+    days: Inventory,
     cluster_by: Sequence[str],
     target_bytes: int,
 ) -> DataFrame:
@@ -138,11 +179,7 @@ def _arranged(
     size. A large day whose files are large already keeps them, each sorted on its own.
     """
     small = {value for value, held in days.items() if held.size <= target_bytes}
-    fragmented = {
-        value
-        for value, held in days.items()
-        if value not in small and held.files * target_bytes >= _WORTHWHILE_RATIO * held.size
-    }
+    fragmented = {value for value in days.keys() - small if days[value].is_fragmented(target_bytes)}
     coarse = days.keys() - small - fragmented
 
     def rows_of(values: set) -> DataFrame:

@@ -35,7 +35,11 @@ def unseen_rows(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFram
 
 
 def new_rows(
-    batch: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None = None
+    batch: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    batch_rows: int | None = None,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``batch`` whose key the table lacks, where both have unique, non-null keys.
 
@@ -43,23 +47,31 @@ def new_rows(
     key columns are read. Given ``batch_rows``, a counted bound on the batch, a long history is not
     shuffled at all: the keys of a small batch are broadcast to it, and those of a large one are
     looked up in a ``KeyIndex``.
+
+    Taking those keys from the ``raw`` rows behind the batch spares deduplicating it a second time.
+    The bound must then hold for the raw rows that have a key.
     """
     if not table.exists():
         return batch
     stored = table.read().select(*keys)
+    wanted = batch if raw is None else raw.dropna(subset=keys)
     too_many_to_broadcast = batch_rows is not None and batch_rows > BROADCAST_KEY_LIMIT
     if too_many_to_broadcast and stored.count() > INDEX_FROM_BATCHES * batch_rows:
-        stored = KeyIndex(table, keys).matches(batch, batch_rows)
+        stored = KeyIndex(table, keys).matches(wanted, batch_rows)
     else:
-        stored = narrow_to_keys(stored, batch, keys, batch_rows)
+        stored = narrow_to_keys(stored, wanted, keys, batch_rows)
     return keyed_join(batch, stored, keys, "left_anti")
 
 
 def insert_new(
-    batch: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None = None
+    batch: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    batch_rows: int | None = None,
+    raw: DataFrame | None = None,
 ) -> None:
     """The insert-only merge: append the ``new_rows``, and leave stored rows as they are."""
-    table.append(new_rows(batch, table, keys, batch_rows))
+    table.append(new_rows(batch, table, keys, batch_rows, raw))
 
 
 def upsert(

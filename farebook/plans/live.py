@@ -21,7 +21,7 @@ class LiveTables:
         self.warehouse = warehouse
         self.fact = LiveFactSink(
             fact=table("gold.live_fact_trips", partition_by="event_date"),
-            snapshots=warehouse.bronze_units,
+            snapshots=warehouse.units.bronze,
         )
         self.daily_spend = DailySpendSink(
             counted=table("control.counted_trips"),
@@ -42,7 +42,7 @@ class LiveTables:
         """Pass the bronze rows that are new to each sink through it."""
         warehouse = self.warehouse
         records = warehouse.bronze_trips.read_stream()
-        snapshots = warehouse.bronze_units.read_stream()
+        snapshots = warehouse.units.bronze.read_stream()
 
         def run(name: str, stream: DataFrame, sink: BatchSink, *targets: Table) -> partial:
             return partial(drain, stream, warehouse.progress(name, *targets), sink)

@@ -2,53 +2,43 @@
 
 ::
 
-    trip files -> ingest_trips -> merge_trips ------------------------+
-                                                                      +-> update_fact
-    unit files -> load_units ---> clean_units -> update_unit_history -+
+    trip files -> ingest_trips -> merge_trips -------------+
+                                                           +-> update_fact
+    unit files -> load ---------> clean -> update_history -+
+
+Extracts of staff and cost centres take the same way as those of units, in a warehouse that has
+landing folders for them.
 
 Each stage reads stored tables and writes stored tables. It can be run alone, and running it again
 changes nothing, so the way to recover from any failure is to start the pipeline again.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from farebook.functions.dates import utc_now
-from farebook.model import TRIP_FIELDS, UNIT_FIELDS, UNITS
-from farebook.operators.history import clean_snapshots
-from farebook.operators.merge import unseen_rows
-from farebook.operators.ordering import number_rows
+from farebook.model import TRIP_FIELDS
 from farebook.operators.trips import with_event_date
-from farebook.operators.validation import SplitCounts, count_required
 from farebook.plans.fact import refresh_fact
 from farebook.plans.reconciliation import FactCounts, reconcile
-from farebook.plans.warehouse import FIXED_TABLES, Warehouse
+from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
-from farebook.sources.landing import POSITION_ORDER
 from farebook.streaming.ingest import ingest_csv
 from farebook.streaming.runner import drain
 from farebook.streaming.trip_sinks import SilverTripSink
 
-logger = logging.getLogger(__name__)
-
 
 def run_pipeline(warehouse: Warehouse) -> FactCounts:
     """Set the warehouse up and take whatever lies in its landing folders through to the fact."""
     warehouse.setup()
-    side_by_side(warehouse.spark, lambda: ingest_trips(warehouse), lambda: load_units(warehouse))
+    loads = [feed.load for feed in warehouse.feeds.values() if feed.landing.exists()]
+    side_by_side(warehouse.spark, partial(ingest_trips, warehouse), *loads)
     return refine_bronze(warehouse)
 
 
 def refine_bronze(warehouse: Warehouse) -> FactCounts:
     """Run the silver and gold stages, whichever loader has filled bronze."""
-
-    def units() -> None:
-        clean_units(warehouse, warehouse.bronze_units.read())
-        update_unit_history(warehouse)
-
-    side_by_side(warehouse.spark, lambda: merge_trips(warehouse), units)
+    side_by_side(
+        warehouse.spark, partial(merge_trips, warehouse), partial(update_dimensions, warehouse)
+    )
     return update_fact(warehouse)
 
 
@@ -66,18 +56,6 @@ def ingest_trips(warehouse: Warehouse) -> None:
     ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared)
 
 
-def load_units(warehouse: Warehouse, **stamps: Column) -> None:
-    """Append the landed unit rows whose unit and date bronze lacks, with any extra ``stamps``."""
-    # Stamped first, so that trips loaded in the same run count these rows as known.
-    stamps = {"ingested_at": utc_now(), **stamps}
-    bronze = warehouse.bronze_units
-    unseen = unseen_rows(warehouse.unit_landing.read_by_position(UNIT_FIELDS), bronze, UNITS.grain)
-    last_id = bronze.read().agg(F.max("record_id")).first()[0] if bronze.exists() else None
-    numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
-    if not (bronze.exists() and numbered.isEmpty()):
-        bronze.append(numbered.drop("file_position").withColumns(stamps))
-
-
 def merge_trips(warehouse: Warehouse) -> None:
     """Insert the first copy of each unseen trip among the new bronze rows into silver."""
     records = warehouse.bronze_trips.read_stream()
@@ -87,28 +65,19 @@ def merge_trips(warehouse: Warehouse) -> None:
     warehouse.silver_trips.declare(with_event_date(records).schema)
 
 
-def clean_units(warehouse: Warehouse, bronze: DataFrame) -> SplitCounts:
-    """Replace silver units with the latest valid bronze row for each unit and date."""
-    clean = clean_snapshots(bronze, UNITS)
-    warehouse.silver_units.replace(clean.select(*FIXED_TABLES["silver.dim_unit"]))
-    return report_unit_rejects(bronze)
-
-
-def report_unit_rejects(bronze: DataFrame) -> SplitCounts:
-    """Count and log the bronze unit rows that are valid and those that are not."""
-    counts = count_required(bronze, UNITS.required)
-    level = logging.WARNING if counts.rejected else logging.INFO
-    logger.log(level, "%d unit rows are valid, %d lack a required field", *counts)
-    return counts
+def update_dimensions(warehouse: Warehouse) -> None:
+    """Clean and version each dimension that has bronze rows.
 
-
-def update_unit_history(warehouse: Warehouse) -> None:
-    """Bring the unit dimension in line with silver, late and corrected snapshots included."""
-    warehouse.unit_history.restate(warehouse.silver_units.read())
+    They take turns because they share the ledger, which must have one writer at a time.
+    """
+    for feed in warehouse.feeds.values():
+        if feed.bronze.exists():
+            feed.clean(feed.bronze.read())
+            feed.update_history()
 
 
 def update_fact(warehouse: Warehouse) -> FactCounts:
     """Refresh the days of the fact that are out of date, and reconcile it with silver."""
     trips = warehouse.silver_trips.read()
-    refresh_fact(trips, warehouse.dim_unit.read(), warehouse.fact_trips)
+    refresh_fact(trips, warehouse.units.gold.read(), warehouse.fact_trips)
     return reconcile(trips, warehouse.fact_trips.read())

@@ -2,11 +2,23 @@
 
 import hashlib
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from farebook.model import LEDGER_FIELDS, UNIT_FIELDS, UNIT_VERSION_FIELDS, UNITS, ddl
-from farebook.plans.dimension import StoredDimension
+from farebook.model import (
+    COST_CENTER_FIELDS,
+    COST_CENTERS,
+    LEDGER_FIELDS,
+    STAFF,
+    STAFF_FIELDS,
+    UNIT_FIELDS,
+    UNIT_VERSION_FIELDS,
+    UNITS,
+    Dimension,
+    ddl,
+)
+from farebook.plans.feed import SnapshotFeed
 from farebook.plans.ledger import Ledger
 from farebook.sources.files import Folder
 from farebook.sources.landing import Landing
@@ -38,17 +50,27 @@ class Warehouse:
             raise ValueError(f"{self.name!r} cannot be part of a database name")
 
         self.trip_landing = Landing(spark, f"{self.root}/landing/trips")
-        self.unit_landing = Landing(spark, f"{self.root}/landing/units")
         self.bronze_trips = self.table("bronze.daily_trips")
-        self.bronze_units = self.table("bronze.dim_unit_snapshots")
         self.silver_trips = self.table("silver.daily_trips", partition_by="event_date")
         self.keyless_trips = self.table("silver.keyless_trips")
-        self.silver_units = self.table("silver.dim_unit")
-        self.dim_unit = self.table("gold.dim_unit")
         self.fact_trips = self.table("gold.fact_trips", partition_by="event_date")
         self.trip_schema = self.table("control.trip_schema")
         self.ledger = Ledger(self.table("control.processed_snapshots"))
-        self.unit_history = StoredDimension(UNITS, self.dim_unit, self.ledger)
+        self.units = self._feed(UNITS, UNIT_FIELDS, "units")
+        self.staff = self._feed(STAFF, STAFF_FIELDS, "staff")
+        self.cost_centers = self._feed(COST_CENTERS, COST_CENTER_FIELDS, "cost_centers")
+        self.feeds = {feed.dimension: feed for feed in (self.units, self.staff, self.cost_centers)}
+
+    def is_refined(self) -> bool:
+        """Whether a run has got as far as the fact, so that silver and gold can be reported on."""
+        return self.fact_trips.exists()
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which ``{layer.table}`` stands for a stored table as it is now.
+
+        Braces that are meant literally must be doubled.
+        """
+        return self.spark.sql(statement, **{layer: _Layer(self, layer) for layer in LAYERS})
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table called ``<layer>.<table>``."""
@@ -73,7 +95,7 @@ class Warehouse:
                 folder=f"{self.root}/{layer}",
             )
         self.trip_landing.create()
-        self.unit_landing.create()
+        self.units.landing.create()
         Folder(self.spark, f"{self.root}/control/progress").create()
         self.declare_tables()
         for name in FIXED_TABLES:
@@ -83,3 +105,26 @@ class Warehouse:
         """Create the fixed tables that are absent, leaving the catalog alone."""
         for name, fields in FIXED_TABLES.items():
             self.table(name).declare(ddl(fields))
+
+    def _feed(self, dimension: Dimension, fields: dict[str, str], folder: str) -> SnapshotFeed:
+        name = dimension.source.removeprefix("silver.")
+        return SnapshotFeed(
+            dimension,
+            fields,
+            landing=Landing(self.spark, f"{self.root}/landing/{folder}"),
+            bronze=self.table(f"bronze.{name}_snapshots"),
+            silver=self.table(f"silver.{name}"),
+            gold=self.table(f"gold.{name}"),
+            ledger=self.ledger,
+        )
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """A layer whose attributes are its tables, so a statement opens only those that it names."""
+
+    _warehouse: Warehouse
+    _layer: str
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return self._warehouse.table(f"{self._layer}.{name}").read()

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The stages run many short queries of the same shapes, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets its own class loader, and compiles all of that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -10,10 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farebook.model import LEDGER_FIELDS, TRIP_FIELDS, UNIT_FIELDS, UNIT_VERSION_FIELDS, ddl
+from farebook.model import (
+    COST_CENTER_FIELDS,
+    LEDGER_FIELDS,
+    STAFF_FIELDS,
+    TRIP_FIELDS,
+    UNIT_FIELDS,
+    UNIT_VERSION_FIELDS,
+    ddl,
+)
 from farebook.sources.table import Table
 
-_LINEAGE = "ingested_at timestamp_ntz, source_file string"
+_LOAD = "ingested_at timestamp_ntz"
+_LINEAGE = f"{_LOAD}, source_file string"
 _FILE_LINES = "source_file string, line_no bigint, line_text string, arrived_at timestamp_ntz"
 
 INPUT_SCHEMAS = {
@@ -22,14 +31,8 @@ INPUT_SCHEMAS = {
     "trip_file_lines": _FILE_LINES,
     "unit_file_lines": _FILE_LINES,
     "unit_versions": ddl(UNIT_VERSION_FIELDS),
-    "employee_snapshots": (
-        "record_id bigint, employee_id string, home_unit_code string, job_grade string, "
-        "manager_id string, snapshot_date date, ingested_at timestamp_ntz"
-    ),
-    "cost_center_snapshots": (
-        "record_id bigint, cost_center string, division string, parent_cost_center string, "
-        "snapshot_date date, ingested_at timestamp_ntz"
-    ),
+    "employee_snapshots": f"record_id bigint, {ddl(STAFF_FIELDS)}, {_LOAD}",
+    "cost_center_snapshots": f"record_id bigint, {ddl(COST_CENTER_FIELDS)}, {_LOAD}",
     "processed_snapshots": ddl(LEDGER_FIELDS),
     "reported_anomalies": "anomaly_date date, kind string, remark string",
 }
@@ -37,6 +40,8 @@ INPUT_SCHEMAS = {
 _IN_WAREHOUSE = {
     "daily_trips": "bronze/daily_trips",
     "unit_snapshots": "bronze/dim_unit_snapshots",
+    "employee_snapshots": "bronze/dim_employee_snapshots",
+    "cost_center_snapshots": "bronze/dim_cost_center_snapshots",
     "unit_versions": "gold/dim_unit",
     "processed_snapshots": "control/processed_snapshots",
 }

@@ -1,7 +1,7 @@
 """Parquet tables that can be appended to, widened and replaced without removing any file."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from uuid import uuid4
@@ -56,12 +56,23 @@ class Edition:
         else:
             appender(rows).parquet(self.location)
 
-    def rewrite(self, rows: DataFrame, days: Collection[date | None]) -> None:
-        """Write days to a new revision, and then make readers take them from there."""
+    def rewrite(
+        self,
+        rows: DataFrame,
+        days: Collection[date | None],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write days to a new revision, and then make readers take them from there.
+
+        In between, ``check`` gets the written rows and may raise to keep them from being seen.
+        """
         folder = Folder(self.spark, self.location)
         finished, first_by_day = self._revisions()
         revision = max(finished[-1], _last_number(folder, "_revision=*")) + 1
         self._write_revision(rows, revision)
+        if check:
+            written = self.spark.read.schema(self.schema).parquet(self._revision_path(revision))
+            check(written.select(*self.schema.names))
         state = [[*finished, revision], first_by_day | {str(day): revision for day in days}]
         folder.write_text(_next_name(folder, "_revisions-*.json"), json.dumps(state))
 
@@ -79,8 +90,10 @@ class Edition:
         return self._last_saved("_revisions-*.json") or ([0], {})
 
     def _write_revision(self, rows: DataFrame, revision: int) -> None:
-        writer = appender(rows).partitionBy(self.partition_by)
-        writer.parquet(f"{self.location}/_revision={revision:08}")
+        appender(rows).partitionBy(self.partition_by).parquet(self._revision_path(revision))
+
+    def _revision_path(self, revision: int) -> str:
+        return f"{self.location}/_revision={revision:08}"
 
     def _last_saved(self, pattern: str):
         folder = Folder(self.spark, self.location)

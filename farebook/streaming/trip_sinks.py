@@ -29,7 +29,7 @@ class SilverTripSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = count_required(batch, TRIP_KEY)
-        insert_new(first_copies(batch), self.silver, TRIP_KEY, counts.valid)
+        insert_new(first_copies(batch), self.silver, TRIP_KEY, counts.valid, raw=batch)
         if counts.rejected or not self.rejects.exists():
             keyless = split_required(batch, TRIP_KEY).rejected
             self.rejects.append(unseen_rows(keyless, self.rejects, ["record_id"]))
@@ -49,9 +49,8 @@ class LiveFactSink:
     snapshots: Table
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
-        trips = new_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count()).select(
-            "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
-        )
+        unseen = new_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count(), raw=batch)
+        trips = unseen.select("trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at")
         facts = as_known_join(trips, self.snapshots.read(), UNITS, "event_date", "ingested_at")
         self.fact.append(
             facts.select(*trips.columns, "snapshot_date", "cost_center", "unit_name", "region")
@@ -76,7 +75,7 @@ class DailySpendSink:
         trips = first_copies(batch).select(
             "trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at"
         )
-        insert_new(trips, self.counted, TRIP_KEY, days.total())
+        insert_new(trips, self.counted, TRIP_KEY, days.total(), raw=batch)
         touched = self.counted.read().filter(on_days("event_date", days))
         totals = touched.groupBy("event_date", "unit_code").agg(
             F.count("*").alias("trips"),
@@ -110,7 +109,7 @@ class LoadMonitorSink:
         )
         keyed = batch.filter("trip_uuid IS NOT NULL")
         firsts = keyed.groupBy("trip_uuid").agg(F.min("ingested_at").alias("ingested_at"))
-        insert_new(firsts, self.first_loads, TRIP_KEY, batch_rows)
+        insert_new(firsts, self.first_loads, TRIP_KEY, batch_rows, raw=batch)
 
         touched = ~before("ingested_at", first_load) if first_load else F.lit(False)
         metrics = _load_metrics(files.filter(touched), self.first_loads.read().filter(touched))

@@ -47,7 +47,6 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.artifact.isolation.enabled": "false",
             # The clocks of this zone skip an hour on one of the days in the awkward data.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -11,12 +11,13 @@ from farebook.jobs.storage.layouts import LAYOUTS, LOOKUP_COLUMNS
 from farebook.operators.layout import (
     CompactionMismatch,
     compact,
+    compact_fragmented_days,
     file_ranges,
     lookup_cost,
     value_ranks,
     with_z_order,
 )
-from farebook.sources.table import Table
+from farebook.sources.table import Edition, Table
 from tests.support import assert_same_rows, data_files, day
 
 
@@ -59,6 +60,47 @@ def test_a_copy_with_other_rows_is_never_published(spark, new_table, monkeypatch
     assert table.edition() == original
 
 
+def test_compaction_keeps_what_the_writer_noted(spark, new_table):
+    table = new_table(partition_by="day")
+    table.replace(rows_of(spark, "'2024-01-01'", 10, files=2))
+    table.edition().leave_note({"batch": 7})
+    compact(table, ["unit", "id"])
+    assert table.edition().note() == {"batch": 7}
+
+
+def test_routine_compaction_rewrites_only_fragmented_days(spark, new_table):
+    table = new_table(partition_by="day")
+    undated = rows_of(spark, "NULL", 50, files=5)
+    tidy = rows_of(spark, "'2024-01-01'", 50, files=1)
+    coarse = rows_of(spark, "'2024-01-02'", 20_000, files=2)
+    fragmented = rows_of(spark, "'2024-01-03'", 20_000, files=60)
+    table.publish(table.stage(undated.union(tidy).union(coarse).union(fragmented)))
+    original, files = table.read().collect(), data_files(table.path)
+
+    counts = {f.day: f[1:] for f in compact_fragmented_days(table, ["unit", "id"], 100_000)}
+
+    assert_same_rows(table.read(), original)
+    assert counts.pop(day("2024-01-03"))[1] <= 15
+    assert counts == {None: (5, 1), day("2024-01-01"): (1, 1), day("2024-01-02"): (2, 2)}
+    written = data_files(table.path) - files
+    rewritten_days = {file.parent.name for file in written}
+    assert rewritten_days == {"day=__HIVE_DEFAULT_PARTITION__", "day=2024-01-03"}
+    compact_fragmented_days(table, ["unit", "id"], 100_000)
+    assert data_files(table.path) == files | written
+
+
+def test_compacted_days_with_other_rows_are_never_seen(spark, new_table, monkeypatch):
+    table, rows = new_table(partition_by="day"), rows_of(spark, "'2024-01-01'", 10, files=2)
+    table.publish(table.stage(rows))
+    rewrite = Edition.rewrite
+    monkeypatch.setattr(
+        Edition, "rewrite", lambda self, rows, *rest: rewrite(self, rows.replace(50, 51), *rest)
+    )
+    with pytest.raises(CompactionMismatch):
+        compact_fragmented_days(table, ["unit", "id"])
+    assert_same_rows(table.read(), rows)
+
+
 def test_z_order_visits_one_quadrant_after_the_other(spark):
     grid = spark.range(16).selectExpr("id % 4 AS x", "string(id div 4) AS y")
     ranks = {name: value_ranks(grid, name) for name in ("x", "y")}

@@ -3,8 +3,10 @@
 import pytest
 
 from farebook.functions.rows import row_hash
+from farebook.operators import merge
 from farebook.operators.dedup import keep_latest
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
+from farebook.operators.layout import compact_fragmented_days
 from farebook.operators.merge import insert_new, unseen_rows, upsert
 from tests.support import assert_same_rows, data_files, day
 
@@ -39,6 +41,17 @@ def test_the_insert_only_merge_never_updates(new_table, frame, batch_rows):
     assert_same_rows(table.read(), first + second[1:])
 
 
+def test_the_key_index_stays_complete_when_days_are_compacted(new_table, frame, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr(merge, "INDEX_FROM_BATCHES", 0)
+    table = new_table(partition_by="day")
+    rows = [(key, 1, MONDAY) for key in "abc"]
+    for count in (1, 2, 3):
+        insert_new(frame(ROW, *rows[:count]), table, ["id"], count)
+        compact_fragmented_days(table, ["id"])
+    assert_same_rows(table.read(), rows)
+
+
 def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     table = new_table(partition_by="day")
     untouched = [("same", 1, FRIDAY), ("stays", 1, MONDAY)]

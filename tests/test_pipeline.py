@@ -13,13 +13,21 @@ from farebook.operators.merge import upsert
 from farebook.operators.trips import trip_facts
 from farebook.plans import pipeline
 from farebook.plans.fact import refresh_fact
+from farebook.plans.feed import SnapshotFeed
 from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import run_pipeline, update_fact
 from farebook.plans.reconciliation import ReconciliationError, reconcile
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.table import Table
-from tests.support import assert_same_rows, data_files, day, drop_file, fail_after
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    data_files,
+    day,
+    drop_file,
+    fail_after,
+)
 
 UNITS = {
     "00110": "Harbour Office,Coast,SALES",
@@ -42,12 +50,21 @@ FACTS = [
     ("stray", day("2024-05-01"), None, None),
     ("june", day("2024-06-01"), "FLEET", "Airfield South"),
 ]
+REPORTS_ON_STORED_LAYERS = [
+    "attribution_timeline",
+    "cost_center_mismatch",
+    "current_vs_historic_attribution",
+    "employee_unit_timeline",
+    "month_close_cutoff_gap",
+    "snapshot_churn",
+    "spend_by_cost_center",
+]
 
 
 def drop_extract(warehouse, date, units):
     header = "unit_code,unit_name,region,cost_center,snapshot_date"
     lines = [f"{code},{attributes},{date}" for code, attributes in units.items()]
-    drop_file(warehouse.unit_landing, f"units-{date.replace('-', '_')}.csv", header, *lines)
+    drop_file(warehouse.units.landing, f"units-{date.replace('-', '_')}.csv", header, *lines)
 
 
 def drop_trips(warehouse, date, *lines):
@@ -100,7 +117,7 @@ def test_files_become_versions_and_facts_and_a_rerun_changes_nothing(spark, ware
     )
 
     def files():
-        return data_files(warehouse.root) - data_files(warehouse.silver_units.path)
+        return data_files(warehouse.root) - data_files(warehouse.units.silver.path)
 
     before = files()
     assert run_pipeline(Warehouse(spark, warehouse.root, name="another_session")) == (5, 5, 1)
@@ -126,6 +143,29 @@ def test_jobs_can_report_on_a_warehouse(spark, warehouse):
     assert (totals.silver_fare, totals.fact_fare, totals.passed) == (105, 100, False)
 
 
+def test_staff_and_cost_centres_are_versioned_once_their_extracts_land(spark, warehouse):
+    staff, tree = warehouse.staff, warehouse.cost_centers
+    grades = ["007,00110,G1,,2024-04-01", "007,00110,G2,001,2024-05-01", ",00110,G1,,2024-05-01"]
+    drop_file(staff.landing, "staff.csv", ",".join(staff.fields), *grades)
+    drop_file(tree.landing, "tree.csv", ",".join(tree.fields), "IT,Services,,2024-04-01")
+    header = "trip_uuid,pickup_datetime,unit_code,employee_id"
+    rides = ["junior,2024-04-30 09:00:00,00110,007", "senior,2024-05-01 09:00:00,00110,007"]
+    drop_file(warehouse.trip_landing, "ridden.csv", header, *rides)
+    run_pipeline(warehouse)
+
+    wide = jobs.fact_multi_dimension(spark, warehouse.root).filter("employee_id = '007'")
+    assert_same_rows(
+        wide.select("trip_uuid", "job_grade", "manager_id", "cost_center", "division"),
+        [("junior", "G1", None, "SALES", None), ("senior", "G2", "001", "IT", "Services")],
+    )
+    applied = "SELECT source_table, count(*) FROM {control.processed_snapshots} GROUP BY ALL"
+    assert_same_rows(
+        warehouse.sql(applied),
+        [("silver.dim_unit", 3), ("silver.dim_employee", 2), ("silver.dim_cost_center", 1)],
+    )
+    assert jobs.pending_snapshots(spark, warehouse.root).isEmpty()
+
+
 def test_ingestion_takes_harmless_types_from_a_saved_schema(spark, warehouse):
     drop_file(warehouse.trip_landing, "wider.csv", "trip_uuid,tip,project", "tipped,1.50,007")
     jobs.trip_schema_inference(spark, warehouse.root, warehouse.root)
@@ -135,13 +175,20 @@ def test_ingestion_takes_harmless_types_from_a_saved_schema(spark, warehouse):
 
 
 def test_the_pipeline_recovers_from_a_stop_after_every_stage(warehouse):
-    stages = ["ingest_trips", "load_units", "clean_units", "merge_trips", "update_unit_history"]
-    for stage in [*stages, "refresh_fact"]:
-        with fail_after(pipeline, stage), pytest.raises(OSError):
+    stages = [
+        (pipeline, "ingest_trips"),
+        (SnapshotFeed, "load"),
+        (SnapshotFeed, "clean"),
+        (pipeline, "merge_trips"),
+        (SnapshotFeed, "update_history"),
+        (pipeline, "refresh_fact"),
+    ]
+    for stage in stages:
+        with fail_after(*stage), pytest.raises(OSError):
             run_pipeline(warehouse)
     run_pipeline(warehouse)
     assert_same_rows(facts_of(warehouse), FACTS)
-    stored = (warehouse.bronze_trips, warehouse.bronze_units, warehouse.ledger.table)
+    stored = (warehouse.bronze_trips, warehouse.units.bronze, warehouse.ledger.table)
     assert [table.read().count() for table in stored] == [7, 15, 3]
 
 
@@ -169,7 +216,8 @@ def test_a_late_extract_rewrites_only_the_days_it_affects(warehouse):
 
 def test_late_trips_are_appended_to_their_day_unless_their_load_is_old(warehouse):
     run_pipeline(warehouse)
-    silver, versions, fact = warehouse.silver_trips, warehouse.dim_unit.read(), warehouse.fact_trips
+    silver, fact = warehouse.silver_trips, warehouse.fact_trips
+    versions = warehouse.units.gold.read()
     files = data_files(fact.path)
     drop_trips(warehouse, "2024-06-02", "straggler,2024-04-30 10:00:00,00110,1.00")
     run_pipeline(warehouse)
@@ -184,7 +232,8 @@ def test_late_trips_are_appended_to_their_day_unless_their_load_is_old(warehouse
 
 def test_a_refresh_undoes_a_stopped_one_and_takes_corrected_days(warehouse):
     run_pipeline(warehouse)
-    silver, versions, fact = warehouse.silver_trips, warehouse.dim_unit.read(), warehouse.fact_trips
+    silver, fact = warehouse.silver_trips, warehouse.fact_trips
+    versions = warehouse.units.gold.read()
     with fail_after(Table, "replace_days"), pytest.raises(OSError):
         refresh_fact(silver.read(), versions.replace("SALES", "MISTAKE"), fact)
     update_fact(warehouse)
@@ -198,21 +247,31 @@ def test_a_refresh_undoes_a_stopped_one_and_takes_corrected_days(warehouse):
         reconcile(silver.read(), trip_facts(silver.read(), versions.union(versions)))
 
 
-def test_a_fact_refreshed_load_by_load_equals_one_built_at_once(spark, data_dirs):
+def test_layers_refined_load_by_load_equal_those_built_at_once(spark, data_dirs):
     warehouse = Warehouse(spark)
-    bronze = {"daily_trips": warehouse.bronze_trips, "unit_snapshots": warehouse.bronze_units}
+    bronze = {
+        "daily_trips": warehouse.bronze_trips,
+        "unit_snapshots": warehouse.units.bronze,
+        "employee_snapshots": warehouse.staff.bronze,
+    }
     for period in periods("ingested_at", [day("2024-01-02"), day("2024-03-01")]):
         for name, table in bronze.items():
             table.append(read_input(spark, data_dirs["awkward"], name).filter(period))
         pipeline.refine_bronze(warehouse)
-        rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.dim_unit.read())
+        rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.units.gold.read())
         assert_same_rows(warehouse.fact_trips.read(), rebuilt)
 
+    for name in REPORTS_ON_STORED_LAYERS:
+        report = getattr(jobs, name)(spark, warehouse.root)
+        layers = {file.split("/edition-")[0].split("/")[-2] for file in report.inputFiles()}
+        assert layers and layers <= {"silver", "gold"}
+        assert_matches_statement(name, report, data_dirs["awkward"])
+
 
 def test_the_live_fact_picks_up_later_extracts_for_later_trips_only(warehouse):
     main(["run", warehouse.root, "--live"])
     drop_extract(warehouse, "2024-04-15", {"00110": "Harbour Office,Coast,LEGAL"})
-    pipeline.load_units(warehouse)
+    warehouse.units.load()
     drop_trips(warehouse, "2024-06-02", "straggler,2024-04-30 10:00:00,00110,1.00")
     pipeline.ingest_trips(warehouse)
     live = LiveTables(warehouse)
@@ -235,11 +294,13 @@ def test_the_command_line_compacts_and_rebuilds(warehouse, capsys):
     main(["run", warehouse.root])
     main(["compact", warehouse.root])
     assert "daily_trips: 4 files became 3" in capsys.readouterr().out
+    main(["compact", warehouse.root, "--whole"])
+    assert "daily_trips: 3 files became 3" in capsys.readouterr().out
 
-    warehouse.dim_unit.replace(warehouse.dim_unit.read().limit(0))
+    warehouse.units.gold.replace(warehouse.units.gold.read().limit(0))
     main(["rebuild", warehouse.root])
     assert_same_rows(facts_of(warehouse).filter("trip_uuid != 'straggler'"), FACTS)
-    rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.dim_unit.read())
+    rebuilt = trip_facts(warehouse.silver_trips.read(), warehouse.units.gold.read())
     assert_same_rows(warehouse.fact_trips.read(), rebuilt)
 
 
@@ -255,3 +316,15 @@ def test_the_command_line_turns_an_audit_into_a_gate(spark, data_dirs):
     main(["job", "key_uniqueness_check", data_dirs["empty"], *gate])
     with pytest.raises(SystemExit, match="4 rows where NOT is_unique"):
         main(["job", "key_uniqueness_check", data_dirs["awkward"], *gate])
+
+
+def test_the_command_line_queries_stored_tables_with_sql(warehouse, frame, capsys):
+    trips = frame("trip_uuid string, event_date date", ("kept", None), ("lost", day("2024-05-01")))
+    warehouse.silver_trips.append(trips)
+    warehouse.fact_trips.append(trips.filter("trip_uuid = 'kept'"))
+    lost = "FROM {silver.daily_trips} ANTI JOIN {gold.fact_trips} USING (trip_uuid) SELECT *"
+    with pytest.raises(SystemExit, match="1 rows where true"):
+        main(["sql", warehouse.root, lost, "--fail-if", "true"])
+    assert "lost" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError, match="gold/facts"):
+        warehouse.sql("SELECT * FROM {gold.facts}")

@@ -92,6 +92,16 @@ def test_a_merge_shuffles_the_batch_once_and_after_dropping_copies(
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_merge_deduplicates_once_if_it_is_given_the_raw_rows(configure, new_table, skewed_trips):
+    configure(AS_IF_LARGE)
+    table = new_table()
+    batch = keep_first(skewed_trips, ["unit_code"], ["trip_uuid"])
+    table.replace(batch.filter("unit_code < '5'"))
+    unseen = new_rows(batch, table, ["unit_code"], skewed_trips.count(), raw=skewed_trips)
+    assert len(re.findall("WindowGroupLimit.*Partial", executed_plan(unseen))) == 1
+    assert_same_rows(unseen, batch.filter("unit_code >= '5'"))
+
+
 def test_batch_keys_are_broadcast_only_under_the_limit(configure, new_table, skewed_trips):
     configure(AS_IF_LARGE)
     table = new_table()
