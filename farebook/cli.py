@@ -25,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farebook").setLevel(logging.INFO)
-    options.pop("command")(**options)
+    try:
+        options.pop("command")(**options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"farebook: {missing}") from missing
 
 
 def _run(root: str, live: bool) -> None:
@@ -50,7 +53,8 @@ def _compact(root: str, whole: bool) -> None:
     """Merge the files of fragmented days in the tables partitioned by day, clustering by unit."""
     warehouse = Warehouse(build_session(), root)
     live = LiveTables(warehouse)
-    in_use = [table for table in (live.fact.fact, live.daily_spend.totals) if table.exists()]
+    live_tables = (live.fact.fact, live.daily_spend.counted, live.daily_spend.totals)
+    in_use = [table for table in live_tables if table.exists()]
     rewrite = compact if whole else compact_fragmented_days
     for table in (warehouse.silver_trips, warehouse.fact_trips, *in_use):
         columns = table.edition().schema.names

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
 
+# A key's timeline is cut into blocks of this many slots, which different tasks can take.
+SLOTS_PER_BLOCK = 5_000
+
 
 def proximity_clusters(
     rows: DataFrame, identifier: str, key: str, times: Sequence[str], max_gap_seconds: int
@@ -32,7 +35,7 @@ def proximity_clusters(
             _bursts(keyed, key, time, axis, max_gap_seconds),
             [key, "slot"],
         )
-    bursts = F.array_compact(F.array(*(f"burst_{axis}" for axis in range(len(times)))))
+    bursts = F.flatten(F.array_compact(F.array(*(f"bursts_{axis}" for axis in range(len(times))))))
     linked = materialize(
         placed.select(identifier, key, bursts.alias("bursts")).filter("size(bursts) > 0")
     ).withColumn("node", F.get("bursts", 0))
@@ -69,26 +72,37 @@ def _slot(time: str, seconds: int) -> Column:
 
 
 def _bursts(rows: DataFrame, key: str, time: str, axis: int, seconds: int) -> DataFrame:
-    """Name the burst of two or more rows that each slot of a key belongs to.
+    """Name the bursts of two or more rows that each slot of a key belongs to.
 
-    The rows of one slot are all linked, so only its first and last time matter. That leaves the
-    window with at most one row per slot of the calendar, however many rows the key has.
+    The rows of one slot are all linked, so only its first and last time matter, and they can only
+    be linked to those of the two adjacent slots. A burst ends with its block. If the chain goes on,
+    the block's last slot also belongs to the burst that opens the next one.
     """
+
+    def block_of(step: int) -> Column:
+        return F.floor((F.col("slot") + step) / SLOTS_PER_BLOCK)
+
+    def burst(start: Column) -> Column:
+        return F.struct(F.col(key).alias("key"), F.lit(axis).alias("axis"), start.alias("start"))
+
+    # The slots at the edge of a block visit the adjacent one, to be compared with their neighbours.
     slots = (
         rows.dropna(subset=time)
         .groupBy(key, _slot(time, seconds).alias("slot"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("size"))
+        .withColumn("block", F.explode(F.array_distinct(F.array(*map(block_of, (-1, 0, 1))))))
     )
-    timeline = Window.partitionBy(key).orderBy("slot")
+    timeline = Window.partitionBy(key, "block").orderBy("slot")
     gap = F.expr(f"INTERVAL {seconds} SECONDS")
     follows = F.col("first") <= F.lag("last").over(timeline) + gap
     is_followed = F.lead("first").over(timeline) <= F.col("last") + gap
-    start = F.max(F.when(~F.col("follows"), F.col("slot"))).over(timeline)
-    burst = F.struct(F.col(key).alias("key"), F.lit(axis).alias("axis"), start.alias("start"))
+    opens = ~F.col("follows") | (block_of(-1) != F.col("block"))
+    own = burst(F.max(F.when(opens, F.col("slot"))).over(timeline))
+    onward = F.when(F.col("followed") & (block_of(1) != F.col("block")), burst(F.col("slot") + 1))
     return (
         slots.withColumns({"follows": F.coalesce(follows, F.lit(False)), "followed": is_followed})
-        .filter("size > 1 OR follows OR followed")
-        .select(key, "slot", burst.alias(f"burst_{axis}"))
+        .filter((F.col("block") == block_of(0)) & F.expr("size > 1 OR follows OR followed"))
+        .select(key, "slot", F.array_compact(F.array(own, onward)).alias(f"bursts_{axis}"))
     )
 
 

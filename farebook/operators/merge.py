@@ -22,16 +22,21 @@ from farebook.sources.table import Table
 INDEX_FROM_BATCHES = 4
 
 
-def unseen_rows(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    batch: DataFrame, table: Table, keys: Sequence[str], day: str | None = None
+) -> DataFrame:
     """The rows of ``batch`` whose key the table lacks, where keys may repeat or be null.
 
     Null equals null, or rows with a null key would be new at every load. Repeats within the batch
-    stay, and so does everything if there is no table yet.
+    stay, and so does everything if there is no table yet. If one of the keys is a ``day``, naming
+    it keeps the stored rows of all days but the batch's out of the join.
     """
     if not table.exists():
         return batch
-    stored = table.read().select(*keys).distinct()
-    return splittable_join(batch, stored, keys, "left_anti", null_safe=True)
+    stored = table.read().select(*keys)
+    if day:
+        stored = stored.filter(on_days(day, distinct_days(batch, day)))
+    return splittable_join(batch, stored.distinct(), keys, "left_anti", null_safe=True)
 
 
 def new_rows(

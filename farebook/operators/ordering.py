@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.sources.scratch import materialize
@@ -20,17 +20,20 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
     Each task numbers its own rows, and the result is stored so that the numbers cannot change.
     Only the row count of each task is collected, to shift its numbers into place.
     """
-    if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    task = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(task).count().collect())
-    tasks_before_last = range(max(sizes, default=0))
-    firsts = accumulate((sizes.get(index, 0) for index in tasks_before_last), initial=start)
-    first_of_task = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[task]
+    stored = _numbered_by_task(rows, name, order)
+    first_of_task = _first_of_task(stored, name, F.lit(1), start)
     return stored.withColumn(name, first_of_task + F.col(name) % (1 << _ROW_BITS))
 
 
+def allot_ranges(
+    rows: DataFrame, name: str, order: Sequence[str], size: Column, start: int = 1
+) -> DataFrame:
+    """``number_rows`` for rows that each take up ``size`` numbers, and get the first of those."""
+    stored = _numbered_by_task(rows, name, order)
+    taken_before = F.sum(size).over(Window.partitionBy(_task(name)).orderBy(name)) - size
+    return stored.withColumn(name, _first_of_task(stored, name, size, start) + taken_before)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,3 +60,21 @@ def with_neighbours(
         .filter(f"_block = {block_of('_position')}")
         .drop("_block", "_position")
     )
+
+
+def _numbered_by_task(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _task(name: str) -> Column:
+    return F.shiftright(name, _ROW_BITS).cast("int")
+
+
+def _first_of_task(stored: DataFrame, name: str, size: Column, start: int) -> Column:
+    """The first number that the tasks before a row's own have left free."""
+    sizes = dict(stored.groupBy(_task(name)).agg(F.sum(size)).collect())
+    tasks_before_last = range(max(sizes, default=0))
+    firsts = accumulate((sizes.get(index, 0) for index in tasks_before_last), initial=start)
+    return F.from_json(F.lit(str(list(firsts))), "array<bigint>")[_task(name)]

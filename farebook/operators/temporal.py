@@ -111,11 +111,18 @@ def as_known_join(
         *facts.columns, F.array_max(usable["snapshot_date"]).alias("snapshot_date")
     )
     loads = Window.partitionBy(*dimension.grain).orderBy("ingested_at")
-    revisions = keep_latest(valid, [*dimension.grain, "ingested_at"], ["record_id"]).select(
-        *dimension.grain,
-        *dimension.attributes,
-        F.col("ingested_at").alias("_since"),
-        F.lead("ingested_at").over(loads).alias("_until"),
+    state = F.struct(*dimension.attributes)
+    # A row that is only sent again revises nothing, so no fact is tried against its copies.
+    revisions = (
+        keep_latest(valid, [*dimension.grain, "ingested_at"], ["record_id"])
+        .withColumn("_repeated", state.eqNullSafe(F.lag(state).over(loads)))
+        .filter("NOT _repeated")
+        .select(
+            *dimension.grain,
+            *dimension.attributes,
+            F.col("ingested_at").alias("_since"),
+            F.lead("ingested_at").over(loads).alias("_until"),
+        )
     )
     superseded = F.coalesce(F.col("_until") <= F.col(known_at), F.lit(False))
     in_force = (F.col("_since") <= F.col(known_at)) & ~superseded

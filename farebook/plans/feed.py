@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import utc_now
 from farebook.model import Dimension
+from farebook.operators.days import first_difference
 from farebook.operators.history import clean_snapshots
 from farebook.operators.merge import unseen_rows
 from farebook.operators.ordering import number_rows
@@ -42,16 +43,18 @@ class SnapshotFeed:
         return StoredDimension(self.dimension, self.gold, self.ledger)
 
     def load(self, **stamps: Column) -> None:
-        """Append the landed rows whose key and date bronze lacks, with any extra ``stamps``."""
+        """Append the landed rows whose key and date bronze lacks, with any extra ``stamps``.
+
+        Bronze notes a digest of the files that it was loaded from. Files from before the oldest one
+        that is new or has changed since then can add nothing, and are not read again.
+        """
         # Stamped first, so that trips loaded in the same run count these rows as known.
         stamps = {"ingested_at": utc_now(), **stamps}
-        bronze, is_first_load = self.bronze, not self.bronze.exists()
-        landed = self.landing.read_by_position(self.fields)
-        unseen = unseen_rows(landed, bronze, self.dimension.grain)
-        last_id = None if is_first_load else bronze.read().agg(F.max("record_id")).first()[0]
-        numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
-        if is_first_load or not numbered.isEmpty():
-            bronze.append(numbered.drop("file_position").withColumns(stamps))
+        files = self.landing.digest()
+        loaded = self.bronze.edition().note().get("files") if self.bronze.exists() else None
+        if modified_from := first_difference(loaded, files):
+            self._append_unseen(self.landing.read_by_position(self.fields, modified_from), stamps)
+            self.bronze.edition().leave_note({"files": files})
 
     def clean(self, deliveries: DataFrame) -> SplitCounts:
         """Replace silver with the latest valid one of ``deliveries`` for each key and date."""
@@ -63,6 +66,14 @@ class SnapshotFeed:
         """Bring gold in line with silver, late and corrected snapshots included."""
         self.history.restate(self.silver.read())
 
+    def _append_unseen(self, landed: DataFrame, stamps: dict[str, Column]) -> None:
+        bronze, is_first_load = self.bronze, not self.bronze.exists()
+        unseen = unseen_rows(landed, bronze, self.dimension.grain, day="snapshot_date")
+        last_id = None if is_first_load else bronze.read().agg(F.max("record_id")).first()[0]
+        numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
+        if is_first_load or not numbered.isEmpty():
+            bronze.append(numbered.drop("file_position").withColumns(stamps))
+
 
 def report_rejects(deliveries: DataFrame, dimension: Dimension) -> SplitCounts:
     """Count and log the snapshot rows that are valid and those that are not."""

@@ -24,7 +24,7 @@ class LiveTables:
             snapshots=warehouse.units.bronze,
         )
         self.daily_spend = DailySpendSink(
-            counted=table("control.counted_trips"),
+            counted=table("control.counted_trips", partition_by="event_date"),
             totals=table("gold.daily_unit_spend", partition_by="event_date"),
         )
         self.load_monitor = LoadMonitorSink(

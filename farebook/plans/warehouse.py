@@ -70,7 +70,10 @@ class Warehouse:
 
         Braces that are meant literally must be doubled.
         """
-        return self.spark.sql(statement, **{layer: _Layer(self, layer) for layer in LAYERS})
+        try:
+            return self.spark.sql(statement, **{layer: _Layer(self, layer) for layer in LAYERS})
+        except KeyError as layer:
+            raise FileNotFoundError(f"there is no layer {layer} in {self.root}") from layer
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table called ``<layer>.<table>``."""

@@ -9,13 +9,14 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from farebook.functions.parsing import parse, split_fields
 from farebook.functions.text import is_blank
 from farebook.operators.joins import splittable_join
+from farebook.operators.ordering import allot_ranges
 from farebook.sources.scratch import materialize
 
 # Identifies a line, and puts lines in the order in which they were delivered.
@@ -135,10 +136,9 @@ class CsvFiles:
         fields are null, and surplus fields are ignored. The ids rise in ``LINE_ORDER`` and use up
         ``line_count`` numbers. Only the stretches are sorted for that, not the lines.
         """
-        delivery = Window.orderBy("arrived_at", "source_file", "first_line", "stretch")
-        lines_so_far = F.sum(_stretch_length()).over(delivery)
-        id_shift = first_record_id - 1 + lines_so_far - F.col("last_line")
-        numbered = CsvFiles(self.lines, self.stretches.withColumn("id_shift", id_shift))
+        delivery = ["arrived_at", "source_file", "first_line", "stretch"]
+        ids = allot_ranges(self.stretches, "first_id", delivery, _stretch_length(), first_record_id)
+        numbered = CsvFiles(self.lines, ids)
         values = [
             parse(wanted_field(index), column.kind).alias(
                 column.name, metadata={_HEADER_TAG: column.header}
@@ -146,7 +146,7 @@ class CsvFiles:
             for index, column in enumerate(columns)
         ]
         return numbered.records([column.header for column in columns]).select(
-            F.expr("line_no + id_shift").alias("record_id"), *values, *LINE_ORDER
+            F.expr("first_id + line_no - first_line").alias("record_id"), *values, *LINE_ORDER
         )
 
 

@@ -1,6 +1,7 @@
 """Landing folders: where CSV files are dropped, and where archived files are replayed into."""
 
 from collections.abc import Mapping
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from farebook.functions.parsing import parse, split_fields
 from farebook.functions.text import is_blank
 from farebook.model import ddl
+from farebook.operators.days import Digest, day_checksums
 from farebook.operators.joins import splittable_join
 from farebook.sources.csv_files import CsvFiles
 from farebook.sources.files import Folder, appender
@@ -88,11 +90,20 @@ class Landing:
         # Two scans may split the files differently if executors come or go in between.
         return self._described(materialize(_with_positions(lines)))
 
-    def read_by_position(self, fields: Mapping[str, str]) -> DataFrame:
-        """All data lines in the folder, bound by position to declared names and types.
+    def digest(self) -> Digest:
+        """A checksum of the files last modified on each day. No file is opened for it."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
+        listing = files.drop("content").withColumn("day", F.to_date("modificationTime"))
+        return day_checksums(listing, "day")
+
+    def read_by_position(
+        self, fields: Mapping[str, str], modified_from: date = date.min
+    ) -> DataFrame:
+        """The data lines in the folder, bound by position to declared names and types.
 
         Absent, empty and unreadable fields are null, and surplus fields are ignored. Each row also
-        has the lineage columns of ``POSITION_ORDER``.
+        has the lineage columns of ``POSITION_ORDER``. Files that were last modified before the day
+        ``modified_from`` are not opened.
         """
         text = self.spark.read.csv(
             self.path,
@@ -100,7 +111,7 @@ class Landing:
             header=True,
             escape='"',
             recursiveFileLookup=True,
-        )
+        ).filter(f"date(_metadata.file_modification_time) >= DATE '{modified_from}'")
         values = [parse(F.col(name), kind).alias(name) for name, kind in fields.items()]
         rows = self._with_origin(_with_positions(text.select(*values, *_location())))
         file_position = F.struct("first_line_no", "block_start", "position").alias("file_position")

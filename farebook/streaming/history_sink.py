@@ -3,20 +3,23 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farebook.model import RECORD_ORDER, Dimension
 from farebook.operators.history import clean_snapshots, confirmed_history
 from farebook.operators.joins import keyed_join, splittable_join
+from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
 
 @dataclass(frozen=True)
 class HistorySink:
-    """Rebuilds in ``versions`` the history of every key that a batch mentions.
+    """Keeps in ``versions`` the history that all snapshot rows so far imply.
 
     ``accepted`` gathers the best row of each batch for every key and date, since a late or
-    corrected row can split, move or merge versions of any age. A batch that is applied twice only
-    adds exact repeats there, which change no version.
+    corrected row can split, move or merge versions of any age. Only the keys of such rows are
+    derived again from there; all others carry on from their stored versions. A batch that is
+    applied twice only adds exact repeats, which change no version.
     """
 
     dimension: Dimension
@@ -24,14 +27,27 @@ class HistorySink:
     versions: Table
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
-        dimension, keys = self.dimension, self.dimension.keys
+        dimension = self.dimension
         rows = batch.select(*dimension.grain, *dimension.attributes, *RECORD_ORDER)
-        self.accepted.append(clean_snapshots(rows, dimension))
-
-        mentioned = batch.select(*keys).distinct()
-        evidence = splittable_join(self.accepted.read(), mentioned, keys, "left_semi")
-        versions = confirmed_history(clean_snapshots(evidence, dimension), dimension)
-        if self.versions.exists():
-            others = keyed_join(self.versions.read(), mentioned, keys, "left_anti")
-            versions = versions.unionByName(others).hint("rebalance")
-        self.versions.replace(versions)
+        arrived = materialize(clean_snapshots(rows, dimension))
+        self.accepted.append(arrived)
+        evidence = self._evidence(arrived) if self.versions.exists() else arrived
+        self.versions.replace(confirmed_history(evidence, dimension))
+
+    def _evidence(self, arrived: DataFrame) -> DataFrame:
+        """Few clean snapshots that imply the same history as all of them.
+
+        A version that no row contradicts is stood for by its first and its last snapshot.
+        """
+        dimension, keys = self.dimension, self.dimension.keys
+        columns = [*dimension.grain, *dimension.attributes]
+        stored = self.versions.read()
+        current = stored.filter("is_current").select(*keys, "last_confirmed")
+        is_late = F.col("snapshot_date") <= F.col("last_confirmed")
+        revised = materialize(keyed_join(current, arrived, keys, "left_semi", is_late))
+        revisions = splittable_join(self.accepted.read(), revised, keys, "left_semi")
+
+        ends = F.explode(F.array_distinct(F.array("valid_from", "last_confirmed")))
+        settled = stored.withColumn("snapshot_date", ends).select(columns)
+        extended = keyed_join(settled.union(arrived.select(columns)), revised, keys, "left_anti")
+        return extended.union(clean_snapshots(revisions, dimension).select(columns))

@@ -62,7 +62,8 @@ class DailySpendSink:
     """Keeps ``totals`` per day and unit up to date, remembering the trips in ``counted``.
 
     The days that a batch touches are summed afresh instead of being added to. So a batch that is
-    applied again, even after a stop between the two writes, counts nothing twice.
+    applied again, even after a stop between the two writes, counts nothing twice. Both tables are
+    partitioned by day, which keeps all other days out of the sums.
     """
 
     COLUMNS: ClassVar = ("trip_uuid", "pickup_datetime", "unit_code", "fare_value", *RECORD_ORDER)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 from random import Random
 from unittest import mock
 
@@ -94,6 +95,29 @@ def test_a_chain_may_alternate_between_the_time_columns(frame):
     )
 
 
+@pytest.mark.parametrize("slots_per_block", [1, 3, clusters.SLOTS_PER_BLOCK])
+def test_clusters_equal_comparing_all_pairs_however_time_is_cut(frame, slots_per_block):
+    random, gap = Random(5), timedelta(seconds=120)
+
+    def some_time():
+        around_slot_zero = datetime(1970, 1, 1) + timedelta(seconds=random.randint(-300, 300) * 30)
+        return around_slot_zero if random.random() < 0.7 else None
+
+    trips = [(number, random.choice("ab"), some_time(), some_time()) for number in range(160)]
+    members = {number: {number} for number, *_ in trips}
+    for (first, rider, *times), (second, other, *other_times) in combinations(trips, 2):
+        close = any(a and b and abs(a - b) <= gap for a, b in zip(times, other_times))
+        if close and rider == other:
+            joined = members[first] | members[second]
+            members.update(dict.fromkeys(joined, joined))
+    expected = [(n, rider, min(members[n]), len(members[n])) for n, rider, *_ in trips]
+
+    rows = frame("id int, rider string, start timestamp_ntz, end timestamp_ntz", *trips)
+    with mock.patch.object(clusters, "SLOTS_PER_BLOCK", slots_per_block):
+        found = proximity_clusters(rows, "id", "rider", ["start", "end"], gap.seconds)
+    assert_same_rows(found, [row for row in expected if row[-1] > 1])
+
+
 def test_many_rows_at_one_instant_are_never_paired(spark):
     rows = spark.range(200_000).selectExpr("id", "'E1' AS rider", "TIMESTAMP_NTZ '2024' AS start")
     found = proximity_clusters(rows, "id", "rider", ["start"], 120)

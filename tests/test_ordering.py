@@ -3,8 +3,8 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farebook.operators.ordering import number_rows, with_neighbours
-from tests.support import assert_same_rows
+from farebook.operators.ordering import allot_ranges, number_rows, with_neighbours
+from tests.support import assert_same_rows, executed_plan
 
 
 def test_numbers_follow_the_order_across_tasks(spark, configure):
@@ -19,6 +19,15 @@ def test_numbers_have_no_gaps_where_tasks_have_no_rows(spark):
     assert sorted(row.n for row in number_rows(rows, "n").collect()) == list(range(1, 12))
 
 
+def test_ranges_of_any_size_follow_each_other_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, size = spark.range(200).selectExpr("id * 7 % 200 AS id"), F.col("id") % 5
+    allotted = allot_ranges(rows, "first", ["id"], size, start=10)
+    assert len(allotted.inputFiles()) > 1 and "SinglePartition" not in executed_plan(allotted)
+    taken = F.sum(size).over(Window.orderBy("id"))
+    assert_same_rows(allotted, rows.withColumn("first", 10 + taken - size))
+
+
 def test_neighbours_are_found_across_block_edges_but_not_across_keys(spark):
     rows = spark.range(60).selectExpr("if(id % 3 = 0, id % 4, NULL) AS key", "id")
     window = Window.partitionBy("key").orderBy("id")

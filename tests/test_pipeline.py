@@ -326,5 +326,7 @@ def test_the_command_line_queries_stored_tables_with_sql(warehouse, frame, capsy
     with pytest.raises(SystemExit, match="1 rows where true"):
         main(["sql", warehouse.root, lost, "--fail-if", "true"])
     assert "lost" in capsys.readouterr().out
-    with pytest.raises(FileNotFoundError, match="gold/facts"):
-        warehouse.sql("SELECT * FROM {gold.facts}")
+    with pytest.raises(SystemExit, match="no table at .*gold/facts"):
+        main(["sql", warehouse.root, "SELECT * FROM {gold.facts}"])
+    with pytest.raises(SystemExit, match="no layer 'platinum'"):
+        main(["sql", warehouse.root, "SELECT * FROM {platinum.fact_trips}"])

@@ -94,6 +94,15 @@ def test_the_live_dimension_does_not_depend_on_arrival_order(warehouse, awkward,
     assert_matches_statement("stream_unit_history", sink.versions.read(), data_dirs["awkward"])
 
 
+def test_snapshots_that_come_in_order_need_none_of_the_earlier_ones(warehouse, awkward, data_dirs):
+    sink = LiveTables(warehouse).unit_history
+    recent = F.col("snapshot_date") >= "2024-01-10"
+    sink(awkward("unit_snapshots").filter(~recent), 0)
+    sink.accepted.replace(sink.accepted.read().limit(0))
+    sink(awkward("unit_snapshots").filter(recent), 1)
+    assert_matches_statement("stream_unit_history", sink.versions.read(), data_dirs["awkward"])
+
+
 def test_a_run_gets_only_the_rows_appended_since_the_last(new_table, frame, tmp_path):
     table, batches = new_table(), []
 

@@ -95,6 +95,19 @@ def test_a_fact_sees_only_the_deliveries_known_at_its_time(frame):
     assert owners == [None, "first", "first", "late", "late", "corrected", "corrected"]
 
 
+def test_a_row_that_is_sent_again_changes_nothing_unless_it_undoes_a_correction(frame):
+    owners = ["first", "first", "corrected", "corrected", "first"]
+    loads = [datetime(2024, 2, number) for number in range(1, 6)]
+    deliveries = frame(
+        "code string, owner string, snapshot_date date, ingested_at timestamp_ntz, record_id int",
+        *(("A", owner, jan(1), load, load.day) for owner, load in zip(owners, loads)),
+    )
+    facts = deliveries.selectExpr("code", "snapshot_date AS day", "ingested_at AS known")
+    sites = Dimension("silver.sites", ("code",), ("owner",), "sk")
+    joined = as_known_join(facts, deliveries, sites, "day", "known")
+    assert_same_rows(joined.select("owner", "known"), zip(owners, loads))
+
+
 def test_a_code_that_became_a_number_is_refused_rather_than_unmatched(frame):
     with pytest.raises(TypeError, match="code"):
         splittable_join(frame("code int", (1,)), frame("code string", ("01",)), ["code"])
