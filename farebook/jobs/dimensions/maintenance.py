@@ -1,15 +1,17 @@
 """Build stored dimensions, extend them, and bring them back from faults."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import before
-from farebook.jobs.common import read_history, read_snapshots, union_all
+from farebook.jobs.common import read_history, read_snapshots, read_valid, union_all
 from farebook.model import STAFF, UNITS
 from farebook.operators.history import clean_snapshots, repair_history, version_columns, version_key
 from farebook.plans.warehouse import Warehouse
+from farebook.session import side_by_side
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
 
@@ -23,7 +25,7 @@ def gold_unit_history_build(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.declare_tables()
-    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir))
+    _apply_pending(warehouse, read_valid(spark, data_dir))
     return warehouse.units.gold.read()
 
 
@@ -33,7 +35,7 @@ def gold_unit_history_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     ``stored_sk`` repeats the key of the versions that were there before, and is null for new ones.
     """
     warehouse = _copy_of_stored_state(spark, data_dir)
-    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir))
+    _apply_pending(warehouse, read_valid(spark, data_dir))
     versions = _with_stored_state(warehouse.units.gold.read(), data_dir)
     return versions.select("sk_unit", "stored_sk", *version_columns(UNITS))
 
@@ -44,7 +46,7 @@ def unit_history_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     Returns the versions that this touched, with ``merge_action`` 'expire' or 'open'.
     """
     warehouse = _copy_of_stored_state(spark, data_dir)
-    warehouse.units.history.catch_up(_stored_snapshots(spark, data_dir), max_dates=1)
+    _apply_pending(warehouse, read_valid(spark, data_dir), max_dates=1)
     return (
         _with_stored_state(warehouse.units.gold.read(), data_dir)
         .filter("stored_sk IS NULL OR (was_current AND NOT is_current)")
@@ -128,11 +130,11 @@ def late_snapshot_restatement(spark: SparkSession, data_dir: str, grace_days: in
     Stores the history as it was without them, brings it up to date, and returns the versions that
     were 'added', 'removed' or 'altered'.
     """
-    bronze = read_input(spark, data_dir, "unit_snapshots")
+    bronze = read_input(spark, data_dir, "unit_snapshots").drop("source_file")
     on_time = F.datediff(F.to_date("ingested_at"), "snapshot_date") <= grace_days
     history = Warehouse(spark).units.history
-    history.restate(clean_snapshots(bronze.filter(on_time), UNITS))
-    return history.restate(clean_snapshots(bronze, UNITS)).selectExpr(
+    history.restate(materialize(clean_snapshots(bronze.filter(on_time), UNITS)))
+    return history.restate(materialize(clean_snapshots(bronze, UNITS))).selectExpr(
         "unit_code",
         "valid_from",
         "change_kind",
@@ -172,6 +174,12 @@ def employee_history_build(
     return table.read()
 
 
+def _apply_pending(warehouse: Warehouse, valid: DataFrame, max_dates: int | None = None) -> None:
+    """Find the pending dates before deduplicating, so that only their rows are shuffled."""
+    history = warehouse.units.history
+    history.apply(clean_snapshots(valid, UNITS), history.pending(valid)[:max_dates])
+
+
 def _stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean unit snapshots, computed once for the steps that read them."""
     return materialize(read_snapshots(spark, data_dir))
@@ -179,8 +187,11 @@ def _stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_of_stored_state(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark)
-    warehouse.units.gold.replace(read_input(spark, data_dir, "unit_versions"))
-    warehouse.ledger.table.replace(read_input(spark, data_dir, "processed_snapshots"))
+    side_by_side(
+        spark,
+        partial(warehouse.units.gold.replace, read_input(spark, data_dir, "unit_versions")),
+        partial(warehouse.ledger.table.replace, read_input(spark, data_dir, "processed_snapshots")),
+    )
     return warehouse
 
 

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # The most key hashes, of eight bytes each, that ``narrow_to_keys`` sends to every executor.
 BROADCAST_KEY_LIMIT = 4_000_000
 
+# The most bytes of unpacked rows that ``fits_broadcast`` lets through.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+# What a field takes in memory besides its text: its slot, padding and a share of the row's header.
+_FIELD_BYTES = 16
+
 
 def keyed_join(
     rows: DataFrame,
@@ -54,6 +60,19 @@ def splittable_join(
     return keyed_join(*routed, [*keys, "_route"], how, condition, null_safe).drop("_route")
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table of flat columns is small enough to send to every executor.
+
+    Its rows are measured, since long and repetitive text can hide in a small file. Nothing fits in
+    a session that has switched broadcasts off.
+    """
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    sizes = lookup.agg(F.count("*") * _FIELD_BYTES * len(lookup.columns), *texts).first()
+    return sum(size or 0 for size in sizes) <= BROADCAST_BYTE_LIMIT
+
+
 def narrow_to_keys(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None
 ) -> DataFrame:

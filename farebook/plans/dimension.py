@@ -1,5 +1,6 @@
 """A versioned dimension in storage, kept in step with its snapshots."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -41,12 +42,20 @@ class StoredDimension:
         Only those snapshots are compared, and only with current versions, so one that is older
         than a key's current version has no effect on it. Nothing is written if nothing is pending.
         """
-        source = self.dimension.source
-        dates = self.ledger.pending(source, distinct_days(snapshots, "snapshot_date"))[:max_dates]
+        dates = self.pending(snapshots)[:max_dates]
+        self.apply(snapshots, dates)
+        return dates
+
+    def pending(self, snapshots: DataFrame) -> list[date]:
+        """The dates that the ledger lacks, oldest first. Copies of a row make no difference."""
+        offered = distinct_days(snapshots, "snapshot_date")
+        return self.ledger.pending(self.dimension.source, offered)
+
+    def apply(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
+        """Extend the history by the snapshots of ``dates``, and then record those as applied."""
         if dates:
             self.extend(snapshots.filter(on_days("snapshot_date", dates)))
-            self.ledger.record(source, dates)
-        return dates
+            self.ledger.record(self.dimension.source, dates)
 
     def extend(self, snapshots: DataFrame) -> int:
         """Store the versions that the snapshots open and end, leaving the ledger alone.

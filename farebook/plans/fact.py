@@ -2,6 +2,9 @@
 
 After each complete update the fact notes what it was built from: a digest of the dimension and the
 time of the last load of trips. Without that note a refresh is just as right, but does more work.
+
+Trips are expected to come from a table partitioned by day. If the dimension is small enough to
+broadcast, they keep that arrangement and become facts without any shuffle.
 """
 
 from collections.abc import Collection
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import on_days
 from farebook.model import UNITS
 from farebook.operators.days import Digest, day_checksums, first_difference, rows_per_day
+from farebook.operators.joins import fits_broadcast
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
 from farebook.session import side_by_side
 from farebook.sources.table import Table
@@ -45,9 +49,10 @@ class _SilverDay(NamedTuple):
 
 def build_fact(trips: DataFrame, versions: DataFrame, fact: Table) -> None:
     """Replace the fact in full."""
+    lookup, is_broadcast = _lookup(versions)
     _, digest, (last_load,) = side_by_side(
         trips.sparkSession,
-        lambda: fact.replace(trip_facts(trips, versions)),
+        lambda: fact.replace(trip_facts(trips, lookup), arranged=is_broadcast),
         lambda: _digest(versions),
         trips.agg(_last_load()).first,
     )
@@ -87,22 +92,28 @@ def refresh_fact(
             stale.append(StaleDay(day, lacking, *misattributed.get(day, (0, 0))))
             (extended if rows_hold and lacking == wanted.recent_trips else rewritten).append(day)
 
-    def facts_on(days: list[date | None], candidates: DataFrame) -> DataFrame:
-        return trip_facts(candidates.filter(on_days("event_date", days)), versions)
-
     if stale:
         # If the update stops midway, the next refresh must take nothing for granted.
         edition.leave_note({})
-    if rewritten:
-        fact.replace_days(facts_on(rewritten, trips), rewritten)
-    if extended:
-        fact.append(facts_on(extended, trips.filter(is_recent)))
+        lookup, is_broadcast = _lookup(versions)
+        if rewritten:
+            whole_days = trips.filter(on_days("event_date", rewritten))
+            fact.replace_days(trip_facts(whole_days, lookup), rewritten, arranged=is_broadcast)
+        if extended:
+            additions = trips.filter(on_days("event_date", extended) & is_recent)
+            fact.append(trip_facts(additions, lookup), arranged=is_broadcast)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
         edition.leave_note(_Basis(digest, last_load)._asdict())
     return stale
 
 
+def _lookup(versions: DataFrame) -> tuple[DataFrame, bool]:
+    """The part of the dimension that facts need, and whether it is marked for broadcasting."""
+    needed = versions.select(*UNITS.keys, *FACT_UNIT_COLUMNS, "valid_from", "valid_to")
+    return (F.broadcast(needed), True) if fits_broadcast(needed) else (needed, False)
+
+
 def _last_load() -> Column:
     return F.max("ingested_at").cast("string")
 

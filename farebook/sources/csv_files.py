@@ -8,6 +8,8 @@ import hashlib
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,14 @@ def stored_columns(schema: StructType) -> list[CsvColumn]:
     ]
 
 
+class Extent(NamedTuple):
+    """The lines of some files, headers and blank ones included, and when the files arrived."""
+
+    lines: int
+    first_arrival: datetime | None
+    last_arrival: datetime | None
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Lines of CSV files, and a small table that describes the stretches they come in.
@@ -124,29 +134,36 @@ class CsvFiles:
             .withColumn("fields", split_fields(F.col("line_text")))
         )
 
-    def line_count(self) -> int:
-        """The number of lines, headers and blank ones included."""
-        (lines,) = self.stretches.agg(F.sum(_stretch_length())).first()
-        return lines or 0
+    def extent(self) -> Extent:
+        """How many lines the files have and when they arrived, found without reading them."""
+        lines = F.coalesce(F.sum(_stretch_length()), F.lit(0))
+        return Extent(*self.stretches.agg(lines, F.min("arrived_at"), F.max("arrived_at")).first())
 
     def bind(self, columns: Sequence[CsvColumn], first_record_id: int = 1) -> DataFrame:
         """One typed row per data line, with its ``record_id`` and the columns of ``LINE_ORDER``.
 
         Fields bind by exact header name, the first of equal names. Absent, empty and unreadable
-        fields are null, and surplus fields are ignored. The ids rise in ``LINE_ORDER`` and use up
-        ``line_count`` numbers. Only the stretches are sorted for that, not the lines.
+        fields are null, and surplus fields are ignored. A line with an unreadable field, or of
+        another width than its header, keeps its text in ``rescued_line``.
+
+        The ids rise in ``LINE_ORDER`` and use up one number for each line of the ``extent``. Only
+        the stretches are sorted for that, not the lines.
         """
         delivery = ["arrived_at", "source_file", "first_line", "stretch"]
         ids = allot_ranges(self.stretches, "first_id", delivery, _stretch_length(), first_record_id)
         numbered = CsvFiles(self.lines, ids)
-        values = [
-            parse(wanted_field(index), column.kind).alias(
-                column.name, metadata={_HEADER_TAG: column.header}
-            )
-            for index, column in enumerate(columns)
-        ]
+        values, is_faulty = [], F.size("fields") != F.size("header")
+        for index, column in enumerate(columns):
+            text = wanted_field(index)
+            value = parse(text, column.kind)
+            values.append(value.alias(column.name, metadata={_HEADER_TAG: column.header}))
+            if column.kind != "string":
+                is_faulty |= value.isNull() & (text != "")
         return numbered.records([column.header for column in columns]).select(
-            F.expr("first_id + line_no - first_line").alias("record_id"), *values, *LINE_ORDER
+            F.expr("first_id + line_no - first_line").alias("record_id"),
+            *values,
+            *LINE_ORDER,
+            F.when(is_faulty, F.col("line_text")).alias("rescued_line"),
         )
 
 

@@ -19,6 +19,9 @@ from farebook.sources.table import Table
 
 LINES_PER_PIECE = 1_000_000
 
+# A backlog is loaded in batches of this size, so that a failure late in it costs only one of them.
+BATCH_BYTES = 2**40
+
 # Puts the rows of ``Landing.read_by_position`` in the order in which they were delivered.
 POSITION_ORDER = ("arrived_at", "source_file", "file_position")
 
@@ -72,9 +75,15 @@ class Landing:
         appender(text).partitionBy("piece").text(self.path)
 
     def stream_lines(self) -> DataFrame:
-        """A stream of the lines of unseen files. ``files_of`` makes sense of each batch."""
+        """A stream of the lines of unseen files. ``files_of`` makes sense of each batch.
+
+        Batches follow the files' modification times. Those say nothing about when replayed files
+        arrived, so a folder that has any is not cut into batches.
+        """
         # By default Spark skips a new file that was last modified a week before the newest one.
         reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+        if not self._manifest.exists():
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         return _located_lines(reader.text(self.path))
 
     def files_of(self, batch: DataFrame) -> CsvFiles:

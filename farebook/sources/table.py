@@ -109,6 +109,7 @@ class Table:
     may read the table it replaces, and one that stops midway is never seen. Earlier editions are
     left to the storage's retention rules. A table has one writer at a time.
 
+    Writes gather the rows of each day, unless they are told that the rows are ``arranged`` already.
     An unpartitioned table with fixed columns can be given a ``catalog_name``; see ``register``.
     """
 
@@ -171,14 +172,14 @@ class Table:
                 self.catalog_name, edition.location, "parquet", edition.schema
             )
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
-        self._edition_that_fits(rows.schema).write(self._balanced(rows))
+        self._edition_that_fits(rows.schema).write(self._balanced(rows, arranged))
         self._refresh_catalog()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace all rows and the schema."""
-        self.publish(self.stage(self._balanced(rows)))
+        self.publish(self.stage(self._balanced(rows, arranged)))
 
     def stage(self, rows: DataFrame) -> Edition:
         """Write rows, arranged as they are, to an edition that readers do not see yet."""
@@ -194,7 +195,9 @@ class Table:
         if self._in_catalog():
             self._point_catalog_at(edition)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date | None], arranged: bool = False
+    ) -> None:
         """Make ``rows``, which all lie on ``days``, the whole content of those partitions.
 
         All other partitions keep their files. Unlike with Spark's dynamic overwrite, the days
@@ -202,11 +205,13 @@ class Table:
         """
         edition = self._edition_that_fits(rows.schema)
         if days:
-            edition.rewrite(self._balanced(rows), days)
+            edition.rewrite(self._balanced(rows, arranged), days)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, arranged: bool) -> DataFrame:
         """Gather each day into few files, while adaptive execution splits the large days."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if arranged or not self.partition_by:
+            return rows
+        return rows.hint("rebalance", self.partition_by)
 
     def _edition_that_fits(self, schema: StructType) -> Edition:
         """The present edition, after creating or widening it to take rows of this schema."""

@@ -1,17 +1,26 @@
 """Load landed CSV files into a bronze table, each file once, whatever columns it brings."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebook.functions.dates import utc_now
+from farebook.functions.dates import utc_now, wall_clock
 from farebook.model import ddl
 from farebook.operators.csv_audits import infer_types
-from farebook.operators.merge import unseen_rows
-from farebook.sources.csv_files import LINE_ORDER, CsvColumn, CsvFiles, bound_fields, stored_columns
+from farebook.operators.joins import splittable_join
+from farebook.sources.csv_files import (
+    LINE_ORDER,
+    CsvColumn,
+    CsvFiles,
+    Extent,
+    bound_fields,
+    stored_columns,
+)
 from farebook.sources.landing import Landing
+from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 from farebook.streaming.runner import drain
 
@@ -24,6 +33,7 @@ _LINEAGE = {
     "line_no": "bigint",
     "ingested_at": "timestamp_ntz",
     "record_id": "bigint",
+    "rescued_line": "string",
 }
 
 # Columns that bronze and silver add themselves, and that a header therefore cannot claim.
@@ -47,13 +57,13 @@ def ingest_csv(
     landing.create()
     bronze.declare(StructType([*bound_fields(known), *StructType.fromDDL(ddl(_LINEAGE))]))
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, _batch_id: int) -> None:
         files = landing.files_of(batch)
         columns = stored_columns(bronze.edition().schema)
         kinds = _new_columns(files, [column.header for column in columns], infer_new_columns)
         for header, kind in sorted(kinds.items()):
             columns.append(CsvColumn.for_header(header, declared.get(header, kind), _RESERVED))
-        _append_once(files, columns, bronze, batch_id)
+        _append_once(files, columns, bronze)
 
     drain(landing.stream_lines(), progress, load)
 
@@ -71,20 +81,40 @@ def _new_columns(files: CsvFiles, stored: list[str], infer: bool) -> dict[str, s
     return kinds
 
 
-def _append_once(files: CsvFiles, columns: list[CsvColumn], bronze: Table, batch_id: int) -> None:
+def _append_once(files: CsvFiles, columns: list[CsvColumn], bronze: Table) -> None:
     """Append a batch of files, leaving out the lines that an earlier attempt has stored.
 
-    Each attempt is noted before it writes. So bronze only has to be read when a batch number comes
-    up again, which takes a failure or the loss of the stream's progress.
+    Each attempt notes its ids and its last arrival before it writes. So bronze only has to be read
+    for files that are no newer than that: after a failure, lost progress or a backdated file.
     """
-    edition = bronze.edition()
-    if note := edition.note():
-        last_id, maybe_stored = note["last_record_id"], batch_id <= note["batch_begun"]
-    else:
-        (last_id,) = edition.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).first()
-        maybe_stored = last_id > 0
+    extent = files.extent()
+    if not extent.lines:
+        return
+    last_id, last_arrival = _high_marks(bronze)
     rows = files.bind(columns, last_id + 1).withColumn("ingested_at", utc_now())
-    if maybe_stored:
-        rows = unseen_rows(rows, bronze, LINE_ORDER)
-    edition.leave_note({"batch_begun": batch_id, "last_record_id": last_id + files.line_count()})
+    if extent.first_arrival <= last_arrival:
+        rows = splittable_join(rows, _stored_lines(files, extent, bronze), LINE_ORDER, "left_anti")
+    bronze.edition().leave_note(
+        {
+            "last_record_id": last_id + extent.lines,
+            "last_arrival": max(last_arrival, extent.last_arrival).isoformat(),
+        }
+    )
     bronze.append(rows)
+
+
+def _high_marks(bronze: Table) -> tuple[int, datetime]:
+    """A record id and an arrival time that no stored row exceeds."""
+    note = bronze.edition().note()
+    if "last_arrival" in note:
+        return note["last_record_id"], datetime.fromisoformat(note["last_arrival"])
+    last_id, last_arrival = bronze.read().agg(F.max("record_id"), F.max("arrived_at")).first()
+    return last_id or 0, last_arrival or datetime.min
+
+
+def _stored_lines(files: CsvFiles, extent: Extent, bronze: Table) -> DataFrame:
+    """The lines of these files that bronze holds. Loads from other times are skipped unread."""
+    file = ["arrived_at", "source_file"]
+    first, last = wall_clock(extent.first_arrival), wall_clock(extent.last_arrival)
+    stored = bronze.read().select(*LINE_ORDER).filter(F.col("arrived_at").between(first, last))
+    return materialize(splittable_join(stored, files.stretches.select(file), file, "left_semi"))

@@ -128,6 +128,39 @@ def test_losing_the_progress_repeats_no_line(landing, bronze, ingest, rewritten)
     assert rows.select("record_id").distinct().count() == 2
 
 
+def test_a_backlog_loads_in_batches_oldest_first_and_once_despite_lost_progress(
+    landing, ingest, monkeypatch
+):
+    monkeypatch.setattr("farebook.sources.landing.BATCH_BYTES", 1)
+    for hour, code in enumerate(["03", "01", "02"], start=1):
+        drop_file(landing, f"{code}.csv", "code", code)
+        os.utime(Path(landing.path, f"{code}.csv"), (hour * 3600, hour * 3600))
+    rows = ingest().orderBy("record_id").collect()
+    assert [row.code for row in rows] == ["03", "01", "02"]
+    assert rows[0].ingested_at < rows[1].ingested_at < rows[2].ingested_at
+    assert_same_rows(ingest(progress="afresh"), rows)
+
+
+def test_a_file_newer_than_all_others_is_loaded_without_reading_bronze(landing, bronze, ingest):
+    drop_file(landing, "one.csv", "code", "01")
+    ingest()
+    [earlier] = data_files(bronze.path)
+    # Made-up damage, which any attempt to read the file would trip over.
+    earlier.write_text("not a Parquet file")
+    drop_file(landing, "two.csv", "code", "02")
+    ingest()
+    assert len(data_files(bronze.path)) == 2
+
+
+def test_lines_that_do_not_fit_keep_their_text(landing, bronze, tmp_path):
+    faulty = ["03,four", "04", "05,4,surplus"]
+    drop_file(landing, "one.csv", "code,seats", "01,4", "02,", *faulty)
+    drop_file(landing, "two.csv", "code", "06")
+    ingest_csv(landing, bronze, f"{tmp_path}/progress", {"code": "string", "seats": "int"})
+    assert bronze.read().count() == 6
+    assert_same_rows(bronze.read().select("rescued_line").dropna(), zip(faulty))
+
+
 def test_a_long_archived_file_is_replayed_in_pieces_without_a_trace(landing, frame):
     arrival = moment("2024-01-02 05:00")
     texts = ["code", *(f"{number:02}" for number in range(2, 26))]

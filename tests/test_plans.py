@@ -1,19 +1,25 @@
 """The properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from farebook import jobs
+from farebook.functions.dates import on_days
 from farebook.model import UNITS
-from farebook.operators import merge
+from farebook.operators import joins, merge
 from farebook.operators.dedup import keep_first
-from farebook.operators.history import build_history
-from farebook.operators.joins import BROADCAST_KEY_LIMIT
+from farebook.operators.history import build_history, clean_snapshots
+from farebook.operators.joins import BROADCAST_KEY_LIMIT, fits_broadcast
 from farebook.operators.merge import insert_new, new_rows
 from farebook.operators.ordering import number_rows
-from farebook.operators.trips import with_unit_version
-from tests.support import assert_same_rows, data_files, executed_plan
+from farebook.operators.trips import first_copies, trip_facts, with_unit_version
+from farebook.plans.fact import build_fact
+from farebook.sources.inputs import read_input
+from farebook.sources.scratch import materialize
+from farebook.sources.table import Edition
+from tests.support import assert_same_rows, data_files, day, executed_plan
 
 # Makes a few megabytes behave like data that is too large to broadcast or to give to one task.
 AS_IF_LARGE = {
@@ -135,6 +141,37 @@ def test_a_long_history_is_not_shuffled_for_a_large_batch(spark, configure, new_
     assert "Bucketed: true" in scan and not re.search("Exchange|Sort", above_the_index_scan)
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTE_LIMIT])
+def test_facts_are_shuffled_only_if_the_dimension_is_too_large_to_broadcast(
+    spark, data_dirs, new_table, monkeypatch, limit
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", limit)
+    silver, fact = new_table("silver", "event_date"), new_table("fact", "event_date")
+    silver.replace(first_copies(read_input(spark, data_dirs["awkward"], "daily_trips")))
+    versions = read_input(spark, data_dirs["awkward"], "unit_versions")
+    with mock.patch.object(Edition, "write", autospec=True, side_effect=Edition.write) as write:
+        build_fact(silver.read(), versions, fact)
+    _, written = write.call_args.args
+    assert ("Exchange hashpartitioning" in executed_plan(written)) == (limit == 0)
+    assert_same_rows(fact.read(), trip_facts(silver.read(), versions))
+    assert len(data_files(fact.path)) == len(data_files(silver.path))
+
+
+def test_a_broadcast_is_judged_by_unpacked_size_and_can_be_switched_off(spark, configure):
+    repetitive = materialize(spark.range(70_000).selectExpr("repeat('x', 1000) AS name"))
+    assert not fits_broadcast(repetitive)
+    assert fits_broadcast(repetitive.limit(10))
+    configure(AS_IF_LARGE)
+    assert not fits_broadcast(repetitive.limit(10))
+
+
+def test_a_choice_of_snapshot_dates_reaches_the_scan(spark, configure, data_dirs):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    clean = clean_snapshots(read_input(spark, data_dirs["small"], "unit_snapshots"), UNITS)
+    plan = executed_plan(clean.filter(on_days("snapshot_date", [day("2024-01-05")])))
+    assert re.search(r"PushedFilters: .*EqualTo\(snapshot_date,2024-01-05\)", plan)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_need_no_broadcast_nested_loop_or_single_task(spark, configure, data_dirs, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
