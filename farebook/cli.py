@@ -9,16 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from farebook import jobs
+from farebook.jobs.dimensions.planned import check_unit_changes, read_planned_changes
 from farebook.operators.layout import compact, compact_fragmented_days
+from farebook.plans import pipeline
 from farebook.plans.live import LiveTables
-from farebook.plans.pipeline import run_pipeline, update_fact
 from farebook.plans.warehouse import Warehouse
 from farebook.session import build_session
 from farebook.sources.scratch import materialize
+from farebook.sources.table import Table
 
 # How to read a job option from text, by the type of the job's parameter.
 _OPTION_READERS = {date: date.fromisoformat, int: int, float: float, str | None: str}
 
+_STAGES = (
+    Warehouse.setup,
+    pipeline.ingest_trips,
+    pipeline.load_snapshots,
+    pipeline.merge_trips,
+    pipeline.clean_dimensions,
+    pipeline.update_histories,
+    pipeline.update_fact,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command in ``arguments``, which default to those of the process."""
@@ -34,19 +46,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(root: str, live: bool) -> None:
     """Load the files under ROOT/landing/trips and ROOT/landing/units, and update all layers."""
     warehouse = Warehouse(build_session(), root)
-    counts = run_pipeline(warehouse)
+    counts = pipeline.run_pipeline(warehouse)
     if live:
         LiveTables(warehouse).update()
     print(f"{counts.facts} facts, {counts.orphan_facts} without a unit version")
 
 
+def _stage(root: str, stage: Callable[[Warehouse], object]) -> None:
+    stage(Warehouse(build_session(), root))
+
+
 def _rebuild(root: str) -> None:
     """Reset the ledger for each dimension, rebuild it from silver and update the fact."""
     warehouse = Warehouse(build_session(), root)
     for feed in warehouse.feeds.values():
         if feed.silver.exists():
             feed.history.rebuild(feed.silver.read())
-    update_fact(warehouse)
+    pipeline.update_fact(warehouse)
+
+
+def _repair(root: str) -> None:
+    """Mend the overlaps, gaps and flags of each stored dimension, and update the fact."""
+    warehouse = Warehouse(build_session(), root)
+    for feed in warehouse.feeds.values():
+        if feed.gold.exists():
+            touched = feed.history.repair(Table(warehouse.spark, f"{feed.gold.path}_set_aside"))
+            print(f"{feed.gold.path}: {touched} versions mended or set aside")
+    pipeline.update_fact(warehouse)
 
 
 def _compact(root: str, whole: bool) -> None:
@@ -63,6 +89,26 @@ def _compact(root: str, whole: bool) -> None:
         print(f"{table.path}: {before} files became {after}")
 
 
+def _tables(root: str) -> None:
+    """List the stored tables with their numbers of rows."""
+    for name, table in Warehouse(build_session(), root).tables().items():
+        print(f"{name}\t{table.read().count()}")
+
+
+def _superseded(root: str) -> None:
+    """List the folders that may be deleted once the queries that are running now have ended."""
+    for table in Warehouse(build_session(), root).tables().values():
+        for folder in table.superseded():
+            print(folder)
+
+
+def _check_changes(root: str, plan: str, output: str | None, fail_if: str | None) -> None:
+    """Compare the changes in the unit extracts with those planned in a CSV file."""
+    spark = build_session()
+    outcomes = check_unit_changes(spark, root, read_planned_changes(spark, plan))
+    _deliver(outcomes, "check-changes", output, fail_if)
+
+
 def _sql(root: str, statement: str, output: str | None, fail_if: str | None) -> None:
     """Query the warehouse with Spark SQL, naming its tables like {gold.fact_trips}."""
     _deliver(Warehouse(build_session(), root).sql(statement), "query", output, fail_if)
@@ -95,9 +141,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = on_warehouse("run", _run)
     run.add_argument("--live", action="store_true", help="update the live tables too")
+    stage_parser = commands.add_parser("stage", help="Run one stage of the pipeline on its own.")
+    stages = stage_parser.add_subparsers(required=True, metavar="STAGE")
+    for stage in _STAGES:
+        options = stages.add_parser(stage.__name__, **_described(stage))
+        options.set_defaults(command=_stage, stage=stage)
+        options.add_argument("root", metavar="ROOT", help="the folder of the warehouse")
     on_warehouse("rebuild", _rebuild)
+    on_warehouse("repair", _repair)
     compaction = on_warehouse("compact", _compact)
     compaction.add_argument("--whole", action="store_true", help="copy all days to a new edition")
+    on_warehouse("tables", _tables)
+    on_warehouse("superseded", _superseded)
+    check = on_warehouse("check-changes", _check_changes)
+    check.add_argument("plan", metavar="PLAN", help=read_planned_changes.__doc__)
+    _add_result_options(check)
     sql = on_warehouse("sql", _sql)
     sql.add_argument("statement", metavar="STATEMENT")
     _add_result_options(sql)
@@ -106,12 +164,15 @@ def _parser() -> argparse.ArgumentParser:
     choices = job_parser.add_subparsers(required=True, metavar="JOB")
     for name in jobs.__all__:
         job = getattr(jobs, name)
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        _add_job_options(choices.add_parser(name, help=summary, description=description), job)
+        _add_job_options(choices.add_parser(name, **_described(job)), job)
     return parser
 
 
+def _described(function: Callable) -> dict[str, str]:
+    description = inspect.getdoc(function)
+    return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
+
+
 def _add_result_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", help="write the whole result to this new Parquet folder")
     options.add_argument(

@@ -51,7 +51,11 @@ from farebook.jobs.facts.builds import (
     gold_fact_trips_build,
     trips_with_stored_versions,
 )
-from farebook.jobs.facts.corrections import live_fact_corrections, orphan_trip_recovery
+from farebook.jobs.facts.corrections import (
+    live_fact_corrections,
+    orphan_trip_recovery,
+    unit_history_repair_impact,
+)
 from farebook.jobs.landing.ingestion import (
     bronze_trips_ingest,
     bronze_units_load,
@@ -62,6 +66,7 @@ from farebook.jobs.landing.inspection import (
     trip_header_drift,
     trip_schema_inference,
 )
+from farebook.jobs.landing.previews import ignored_unit_corrections, trip_load_preview
 from farebook.jobs.live.backfills import (
     stream_daily_unit_spend,
     stream_fact_append,
@@ -146,6 +151,7 @@ __all__ = [
     "gold_unit_history_catch_up",
     "hierarchy_loops",
     "ignored_trip_corrections",
+    "ignored_unit_corrections",
     "key_uniqueness_check",
     "landing_to_fact_run",
     "late_snapshot_restatement",
@@ -184,6 +190,7 @@ __all__ = [
     "trip_file_manifest",
     "trip_header_drift",
     "trip_layout_evaluation",
+    "trip_load_preview",
     "trip_rule_quarantine",
     "trip_schema_evolution",
     "trip_schema_inference",
@@ -196,6 +203,7 @@ __all__ = [
     "unit_history_audit",
     "unit_history_crash_resume",
     "unit_history_repair",
+    "unit_history_repair_impact",
     "unit_history_with_closures",
     "unit_snapshot_rejects",
     "unit_snapshot_timeline",

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
-from farebook.model import COST_CENTERS, STAFF, TRIP_FIELDS, UNITS, Dimension
+from farebook.model import COST_CENTERS, STAFF, TRIP_FIELDS, UNIT_FIELDS, UNITS, Dimension
+from farebook.operators.dedup import keep_latest
 from farebook.operators.history import (
     build_history,
     clean_snapshots,
@@ -23,7 +24,10 @@ from farebook.operators.trips import first_copies, with_unit_version
 from farebook.operators.validation import split_required
 from farebook.plans.feed import SnapshotFeed
 from farebook.plans.warehouse import Warehouse
+from farebook.sources.csv_files import LINE_ORDER, CsvFiles
 from farebook.sources.inputs import read_input
+from farebook.sources.landing import Landing
+from farebook.sources.scratch import materialize
 
 SNAPSHOT_INPUTS = {
     UNITS: "unit_snapshots",
@@ -68,6 +72,19 @@ def read_latest(spark: SparkSession, data_dir: str, dimension: Dimension) -> Dat
     return latest_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)
 
 
+def read_trip_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """The trip files in a warehouse's landing folder, or else those in the archive of lines."""
+    return _landed_files(Warehouse(spark, data_dir).trip_landing, data_dir, "trip_file_lines")
+
+
+def read_landed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last valid line for each unit and date in the landed extracts, loaded or not."""
+    files = _landed_files(Warehouse(spark, data_dir).units.landing, data_dir, "unit_file_lines")
+    # Stored first, or each condition on a field would split the line again.
+    lines = materialize(files.by_position(UNIT_FIELDS))
+    return keep_latest(split_required(lines, UNITS.required).valid, UNITS.grain, LINE_ORDER)
+
+
 def spend_by(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of ``trips`` and their ``fare`` per group."""
     return trips.groupBy(*columns).agg(
@@ -89,6 +106,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def _landed_files(landing: Landing, data_dir: str, archive: str) -> CsvFiles:
+    if landing.exists():
+        return landing.read_files()
+    return CsvFiles.from_archive(read_input(landing.spark, data_dir, archive))
+
+
 def _refined_feed(spark: SparkSession, data_dir: str, dimension: Dimension) -> SnapshotFeed | None:
     warehouse = Warehouse(spark, data_dir)
     feed = warehouse.feeds[dimension]

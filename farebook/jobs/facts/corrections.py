@@ -1,15 +1,16 @@
-"""Proposed bookings for the trips that the facts leave unattributed or attribute too early."""
+"""Proposed bookings for the trips that the facts leave unattributed or attribute wrongly."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import month_start
-from farebook.functions.money import money_total
+from farebook.functions.money import MONEY, as_money, money_total
 from farebook.jobs.common import read_history, read_trips, spend_by
 from farebook.jobs.facts.audits import orphan_trip_reasons
 from farebook.model import UNITS
 from farebook.operators.audits import with_code_repairs
-from farebook.operators.temporal import Lookup, as_known_join, point_in_time_join
+from farebook.operators.history import repair_history
+from farebook.operators.temporal import Lookup, as_known_join, covered_totals, point_in_time_join
 from farebook.operators.trips import with_unit_version
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
@@ -78,3 +79,30 @@ def live_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.sum("trips").alias("trips"), money_total("fare").alias("fare_total"))
     )
+
+
+def unit_history_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cost centre's spend under the stored dimension, and what a repair would make of it.
+
+    Overlaps charge a trip several times and gaps charge it to nobody. The ``adjustment`` is the
+    money that mending them moves, to be signed off before the dimension is touched.
+    """
+    stored = read_input(spark, data_dir, "unit_versions")
+    repaired = repair_history(stored, UNITS).valid.select(*stored.columns, F.lit("repaired"))
+    versions = stored.withColumn("view", F.lit("stored")).union(repaired)
+    fare = as_money(F.col("fare_value")).alias("fare")
+    trips = read_trips(spark, data_dir).select(
+        "unit_code", "event_date", F.lit(1).alias("trips"), fare
+    )
+    figures = []
+    for view in ("stored", "repaired"):
+        in_view = F.col("view") == view
+        figures.append(F.sum(F.when(in_view, F.col("trips")).otherwise(0)).alias(f"{view}_trips"))
+        figures.append(money_total(F.when(in_view, F.col("fare"))).alias(f"{view}_fare"))
+    return (
+        covered_totals(trips, versions, UNITS.keys, "event_date", ["cost_center", "view"])
+        .filter("trips > 0")
+        .groupBy("cost_center")
+        .agg(*figures)
+        .withColumn("adjustment", F.expr("repaired_fare - stored_fare").cast(MONEY))
+    )

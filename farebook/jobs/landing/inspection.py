@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebook.jobs.common import read_trip_files
 from farebook.model import TRIP_FIELDS
 from farebook.operators.csv_audits import header_drift, infer_types, malformed_lines
 from farebook.plans.warehouse import Warehouse
-from farebook.sources.csv_files import CsvFiles
-from farebook.sources.inputs import read_input
 
 
 def trip_schema_inference(
@@ -21,7 +20,7 @@ def trip_schema_inference(
     ``text_columns`` are codes that stay text whatever they look like. ``zero_padded`` shows which
     other columns deserve that, as a numeric type would strip their leading zeros.
     """
-    inferred = infer_types(_trip_files(spark, data_dir)).replace(
+    inferred = infer_types(read_trip_files(spark, data_dir)).replace(
         "timestamp_ntz", "timestamp", subset=["inferred_type"]
     )
     is_code = F.col("column_name").isin(list(text_columns))
@@ -39,7 +38,7 @@ def trip_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A reader that binds fields by position would swap the values of a reordered file without any
     error. Added and missing names are listed so that they can be taken up with the source.
     """
-    return header_drift(_trip_files(spark, data_dir), list(TRIP_FIELDS))
+    return header_drift(read_trip_files(spark, data_dir), list(TRIP_FIELDS))
 
 
 def malformed_trip_lines(
@@ -51,13 +50,5 @@ def malformed_trip_lines(
     keeps the evidence needed to get them sent again.
     """
     quarantine = Warehouse(spark, warehouse_dir).table("bronze.malformed_trip_lines")
-    quarantine.replace(malformed_lines(_trip_files(spark, data_dir), TRIP_FIELDS))
+    quarantine.replace(malformed_lines(read_trip_files(spark, data_dir), TRIP_FIELDS))
     return quarantine.read()
-
-
-def _trip_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """The files in a warehouse's landing folder, or else those in the archive of lines."""
-    landing = Warehouse(spark, data_dir).trip_landing
-    if landing.exists():
-        return landing.read_files()
-    return CsvFiles.from_archive(read_input(spark, data_dir, "trip_file_lines"))

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from farebook.functions.rows import content_hash, labels_where
 from farebook.functions.text import canonical
 from farebook.model import Dimension
+from farebook.operators.audits import check_expectations
 from farebook.operators.days import day_chain
 from farebook.operators.history import latest_snapshots
 from farebook.operators.joins import splittable_join
 from farebook.operators.ordering import with_neighbours
-from farebook.operators.temporal import count_covering
+from farebook.operators.temporal import Lookup, count_covering, point_in_time_join
 from farebook.operators.validation import split_required
+from farebook.sources.scratch import materialize
 
 
 def audit_history(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -114,6 +116,34 @@ def attribute_changes(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def check_planned_changes(
+    snapshots: DataFrame, planned: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """Compare the ``attribute_changes`` of clean snapshots with those that people planned.
+
+    ``planned`` has the keys, ``effective_date``, ``attribute_name`` and ``new_value``. Such a row
+    is borne out if the key's first snapshot from that date on makes the change. The result is that
+    of ``check_expectations``, with the snapshot's date as ``change_date`` where there is one.
+    """
+    change = [*dimension.keys, "attribute_name", "new_value"]
+    # As a struct, the change also matches where the new value is null.
+    as_one = F.struct(*change).alias("change")
+    found = materialize(
+        attribute_changes(snapshots, dimension).select(
+            as_one,
+            F.col("snapshot_date").alias("change_date"),
+            F.date_add("previous_date", 1).alias("valid_from"),
+            F.col("snapshot_date").alias("valid_to"),
+        )
+    )
+    plans = planned.select(as_one, "effective_date")
+    expected = point_in_time_join(
+        plans, "effective_date", Lookup(found, ["change"], ["change_date"])
+    ).withColumn("change_date", F.coalesce("change_date", "effective_date"))
+    outcomes = check_expectations(found, expected, ["change", "change_date"])
+    return outcomes.select("change.*", "change_date", "outcome", "reports")
+
+
 def churn(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """Per snapshot date, the keys ``listed``, ``added``, ``changed``, ``unchanged``, ``removed``.
 

@@ -138,24 +138,42 @@ def count_covering(
     Points are never paired with versions. Starts and ends are netted per key and day and summed
     along the calendar, so the cost does not depend on how many versions overlap.
     """
-    sound = versions.dropna(subset=[*keys, "valid_from"]).filter(
-        "valid_to IS NULL OR valid_to >= valid_from"
-    )
-    steps = (
-        sound.selectExpr(*keys, "stack(2, valid_from, 1, valid_to + 1, -1) AS (_day, _step)")
-        .dropna(subset="_day")
-        .groupBy(*keys, F.col("_day").alias(at))
-        .agg(F.sum("_step").alias("_step"))
-    )
     up_to_day = Window.partitionBy(*keys).orderBy(at)
     return (
-        points.unionByName(steps, allowMissingColumns=True)
+        points.unionByName(_net_steps(versions, keys, at), allowMissingColumns=True)
         .withColumn(name, F.coalesce(F.sum("_step").over(up_to_day), F.lit(0)))
         .filter("_step IS NULL")
         .drop("_step")
     )
 
 
+def covered_totals(
+    points: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, by: Sequence[str]
+) -> DataFrame:
+    """Group versions ``by`` some columns, and add up the points that each of them covers.
+
+    All columns of ``points`` but the keys and the date are amounts. The sums are those of a
+    point-in-time join, overlaps included, but nothing is paired: a version gets what its key has
+    from its start on, less what it has after its end.
+    """
+    day = [*keys, at]
+    amounts = [name for name in points.columns if name not in day]
+    steps = materialize(_net_steps(versions, keys, at, by))
+    from_day_on = Window.partitionBy(*keys).orderBy(F.desc(at))
+    remaining = (
+        points.dropna(subset=day)
+        .unionByName(steps.select(day), allowMissingColumns=True)
+        .groupBy(day)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts))
+        .withColumns({name: F.sum(name).over(from_day_on) for name in amounts})
+    )
+    return (
+        splittable_join(steps, remaining, day)
+        .groupBy(*by)
+        .agg(*(F.sum(F.col("_step") * F.col(name)).alias(name) for name in amounts))
+    )
+
+
 def versions_on(versions: DataFrame, days: Iterable[date], name: str) -> DataFrame:
     """One row per version and each of ``days`` on which it is valid, that day in ``name``."""
     return versions.withColumn(name, F.explode(_covered_days(days)))
@@ -191,5 +209,20 @@ def overlay_histories(owners: DataFrame, keys: Sequence[str], lookup: Lookup) ->
     return collapse_runs(states.withColumns(found).drop("_found"), keys, [*lookup.keys, *found])
 
 
+def _net_steps(
+    versions: DataFrame, keys: Sequence[str], at: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per key and day, the ``_step`` by which the number of valid versions changes on it."""
+    sound = versions.dropna(subset=[*keys, "valid_from"]).filter(
+        "valid_to IS NULL OR valid_to >= valid_from"
+    )
+    return (
+        sound.selectExpr(*keys, *by, "stack(2, valid_from, 1, valid_to + 1, -1) AS (_day, _step)")
+        .dropna(subset="_day")
+        .groupBy(*keys, *by, F.col("_day").alias(at))
+        .agg(F.sum("_step").alias("_step"))
+    )
+
+
 def _covered_days(days: Iterable[date]) -> Column:
     return F.filter(day_array(days), lambda day: covers(day))

@@ -15,9 +15,12 @@ from farebook.operators.history import (
     compare_histories,
     expire_versions,
     open_versions,
+    repair_history,
 )
+from farebook.operators.merge import insert_new
 from farebook.operators.ordering import number_rows
 from farebook.plans.ledger import Ledger
+from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
 _LAST_KEY_TAG = "last_issued"
@@ -79,7 +82,7 @@ class StoredDimension:
 
         Checksums per date show which is the oldest snapshot that is new or has changed since the
         last time, and the history is derived again from there. Older versions are taken as given,
-        so a damaged dimension has to be repaired first. Versions whose key and start date survive
+        so a damaged dimension needs a ``repair`` first. Versions whose key and start date survive
         keep their surrogate key. Returns the differences as ``compare_histories`` gives them.
         """
         dimension = self.dimension
@@ -106,6 +109,19 @@ class StoredDimension:
             self.table.edition().leave_note({})
         self.restate(snapshots)
 
+    def repair(self, set_aside: Table) -> int:
+        """Make the stored versions one gapless chain per key, and return how many that touched.
+
+        The versions that have to go are added to ``set_aside`` first, so a stop loses none of them.
+        A sound dimension is not written.
+        """
+        stored = self.table.read()
+        survivors, dropped = map(materialize, repair_history(stored, self.dimension))
+        if touched := survivors.filter("repaired").count() + dropped.count():
+            insert_new(dropped, set_aside, [self.dimension.surrogate_key])
+            self._store(survivors.drop("repaired"), self._last_key(stored))
+        return touched
+
     def _restate_from(self, first: date, stored: DataFrame, states: DataFrame) -> DataFrame:
         """Derive the history from ``first`` on, and store it if it differs."""
         dimension, key = self.dimension, self.dimension.surrogate_key

@@ -2,9 +2,9 @@
 
 ::
 
-    trip files -> ingest_trips -> merge_trips -------------+
-                                                           +-> update_fact
-    unit files -> load ---------> clean -> update_history -+
+    trip files -> ingest_trips ---> merge_trips -------------------------+
+                                                                         +-> update_fact
+    unit files -> load_snapshots -> clean_dimensions -> update_histories +
 
 Extracts of staff and cost centres take the same way as those of units, in a warehouse that has
 landing folders for them.
@@ -13,6 +13,7 @@ Each stage reads stored tables and writes stored tables. It can be run alone, an
 changes nothing, so the way to recover from any failure is to start the pipeline again.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from farebook.model import TRIP_FIELDS
@@ -29,16 +30,18 @@ from farebook.streaming.trip_sinks import SilverTripSink
 def run_pipeline(warehouse: Warehouse) -> FactCounts:
     """Set the warehouse up and take whatever lies in its landing folders through to the fact."""
     warehouse.setup()
-    loads = [feed.load for feed in warehouse.feeds.values() if feed.landing.exists()]
-    side_by_side(warehouse.spark, partial(ingest_trips, warehouse), *loads)
+    side_by_side(warehouse.spark, partial(ingest_trips, warehouse), *_snapshot_loads(warehouse))
     return refine_bronze(warehouse)
 
 
 def refine_bronze(warehouse: Warehouse) -> FactCounts:
     """Run the silver and gold stages, whichever loader has filled bronze."""
-    side_by_side(
-        warehouse.spark, partial(merge_trips, warehouse), partial(update_dimensions, warehouse)
-    )
+
+    def dimensions() -> None:
+        clean_dimensions(warehouse)
+        update_histories(warehouse)
+
+    side_by_side(warehouse.spark, partial(merge_trips, warehouse), dimensions)
     return update_fact(warehouse)
 
 
@@ -56,6 +59,12 @@ def ingest_trips(warehouse: Warehouse) -> None:
     ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared)
 
 
+def load_snapshots(warehouse: Warehouse) -> None:
+    """Append the landed extract rows whose key and date were not loaded before to bronze."""
+    for load in _snapshot_loads(warehouse):
+        load()
+
+
 def merge_trips(warehouse: Warehouse) -> None:
     """Insert the first copy of each unseen trip among the new bronze rows into silver."""
     records = warehouse.bronze_trips.read_stream()
@@ -65,14 +74,20 @@ def merge_trips(warehouse: Warehouse) -> None:
     warehouse.silver_trips.declare(with_event_date(records).schema)
 
 
-def update_dimensions(warehouse: Warehouse) -> None:
-    """Clean and version each dimension that has bronze rows.
+def clean_dimensions(warehouse: Warehouse) -> None:
+    """Replace each silver dimension with the latest valid bronze row for every key and date."""
+    for feed in warehouse.feeds.values():
+        if feed.bronze.exists():
+            feed.clean(feed.bronze.read())
+
+
+def update_histories(warehouse: Warehouse) -> None:
+    """Bring the versions of each dimension in line with its silver snapshots.
 
     They take turns because they share the ledger, which must have one writer at a time.
     """
     for feed in warehouse.feeds.values():
-        if feed.bronze.exists():
-            feed.clean(feed.bronze.read())
+        if feed.silver.exists():
             feed.update_history()
 
 
@@ -81,3 +96,7 @@ def update_fact(warehouse: Warehouse) -> FactCounts:
     trips = warehouse.silver_trips.read()
     refresh_fact(trips, warehouse.units.gold.read(), warehouse.fact_trips)
     return reconcile(trips, warehouse.fact_trips.read())
+
+
+def _snapshot_loads(warehouse: Warehouse) -> list[Callable[[], None]]:
+    return [feed.load for feed in warehouse.feeds.values() if feed.landing.exists()]

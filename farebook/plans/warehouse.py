@@ -81,6 +81,15 @@ class Warehouse:
         catalog_name = f"{self.name}_{name}" if name in FIXED_TABLES else None
         return Table(self.spark, path, partition_by, catalog_name)
 
+    def tables(self) -> dict[str, Table]:
+        """All stored tables by name, layer by layer, including those that jobs have added."""
+        names = (
+            f"{layer}.{name}"
+            for layer in LAYERS
+            for name in sorted(Folder(self.spark, f"{self.root}/{layer}").names_descending("*"))
+        )
+        return {name: table for name in names if (table := self.table(name)).exists()}
+
     def progress(self, stream: str, *targets: Table) -> str:
         """The folder in which a stream that fills ``targets`` saves how far it has read.
 

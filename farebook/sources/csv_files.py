@@ -6,7 +6,7 @@ every line is joined to its own file's header instead. No file is ever gathered
 
 import hashlib
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -134,6 +134,14 @@ class CsvFiles:
             .withColumn("fields", split_fields(F.col("line_text")))
         )
 
+    def by_position(self, fields: Mapping[str, str]) -> DataFrame:
+        """One typed row per data line whatever its header says, with the ``LINE_ORDER`` columns."""
+        values = [
+            parse(F.get("fields", index), kind).alias(name)
+            for index, (name, kind) in enumerate(fields.items())
+        ]
+        return self.records().select(*values, *LINE_ORDER)
+
     def extent(self) -> Extent:
         """How many lines the files have and when they arrived, found without reading them."""
         lines = F.coalesce(F.sum(_stretch_length()), F.lit(0))

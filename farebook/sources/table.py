@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from farebook.sources.files import Folder, appender
 from farebook.sources.scratch import scratch_path
 
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class SchemaConflict(ValueError):
     """Rows have a column that the table stores with another type."""
@@ -85,6 +88,24 @@ class Edition:
         folder = Folder(self.spark, self.location)
         folder.write_text(_next_name(folder, "_note-*.json"), json.dumps(note))
 
+    def superseded(self) -> list[str]:
+        """The folders of days that were written again, and of rewrites that never finished."""
+        folder = Folder(self.spark, self.location)
+        finished, first_by_day = self._revisions()
+        unread = []
+        for name in folder.names_descending("_revision=*"):
+            revision = int(name.removeprefix("_revision="))
+            if revision >= finished[-1]:
+                continue
+            if revision not in finished:
+                unread.append(name)
+                continue
+            for partition in folder.names_descending(f"{name}/{self.partition_by}=*"):
+                day = partition.split("=")[1].replace(_NULL_PARTITION, str(None))
+                if revision < first_by_day.get(day, 0):
+                    unread.append(f"{name}/{partition}")
+        return [f"{self.location}/{name}" for name in unread]
+
     def _revisions(self) -> tuple[list[int], dict[str, int]]:
         """The revisions that were written in full, and the last one to rewrite each day."""
         return self._last_saved("_revisions-*.json") or ([0], {})
@@ -106,8 +127,8 @@ class Table:
 
     The rows lie in a numbered edition folder. Replacing the table writes the next folder and then
     saves the schema in it, and readers take the newest folder that has a schema. So a replacement
-    may read the table it replaces, and one that stops midway is never seen. Earlier editions are
-    left to the storage's retention rules. A table has one writer at a time.
+    may read the table it replaces, and one that stops midway is never seen. Earlier editions stay
+    for readers still at work, and ``superseded`` lists them. A table has one writer at a time.
 
     Writes gather the rows of each day, unless they are told that the rows are ``arranged`` already.
     An unpartitioned table with fixed columns can be given a ``catalog_name``; see ``register``.
@@ -207,6 +228,13 @@ class Table:
         if days:
             edition.rewrite(self._balanced(rows, arranged), days)
 
+    def superseded(self) -> list[str]:
+        """The folders that no later read will open. A write under way is never among them."""
+        edition = self.edition()
+        names = Folder(self.spark, self.path).names_descending("edition-*")
+        earlier = [path for name in names if (path := f"{self.path}/{name}") < edition.location]
+        return sorted(earlier + edition.superseded())
+
     def _balanced(self, rows: DataFrame, arranged: bool) -> DataFrame:
         """Gather each day into few files, while adaptive execution splits the large days."""
         if arranged or not self.partition_by:

@@ -15,10 +15,15 @@ from farebook.operators.history import (
     open_versions,
     repair_history,
 )
-from farebook.operators.history_audits import audit_history, unreflected_snapshots
+from farebook.operators.history_audits import (
+    audit_history,
+    check_planned_changes,
+    unreflected_snapshots,
+)
 from farebook.plans.dimension import StoredDimension
 from farebook.plans.ledger import Ledger
 from farebook.sources.inputs import read_input
+from farebook.sources.table import Table
 from tests.support import assert_same_rows, data_files, fail_after
 
 SITES = Dimension("silver.sites", ("code",), ("owner",), "sk", nullable_attributes=True)
@@ -205,3 +210,41 @@ def test_a_repaired_dimension_is_sound_and_loses_no_row(spark, data_dirs):
     assert audit_history(repaired, UNITS).isEmpty()
     assert_same_rows(repaired.union(set_aside).select("sk_unit"), damaged.select("sk_unit"))
     assert_same_rows(repair_history(repaired, UNITS).valid, repaired.selectExpr("*", "false"))
+
+
+def test_a_repair_in_place_survives_a_stop_and_retires_keys(stored, snapshots, new_table, frame):
+    stored.catch_up(snapshots({1: "x", 10: "y"}))
+    sound = stored.table.read().collect()
+    needless = (99, "A", "y", None, jan(15), None, True)
+    stored.table.append(frame(VERSION, needless))
+    set_aside = new_table("set aside")
+    with fail_after(Table, "append"), pytest.raises(OSError):
+        stored.repair(set_aside)
+
+    assert [stored.repair(set_aside), stored.repair(set_aside)] == [1, 0]
+    assert_same_rows(stored.table.read(), sound)
+    assert_same_rows(set_aside.read(), [needless])
+    stored.catch_up(snapshots({20: "z"}))
+    assert keys_by_start(stored)[20] > 99
+
+
+def test_a_planned_change_is_confirmed_by_the_first_snapshot_from_its_date_on(snapshots, frame):
+    plans = [(2, "y"), (10, "y"), (11, "y"), (1, "x"), (25, None)]
+    planned = frame(
+        "code string, effective_date date, attribute_name string, new_value string",
+        *(("A", jan(number), "owner", owner) for number, owner in plans),
+        ("B", None, "owner", "y"),
+    )
+    extracts = snapshots({1: "x", 10: "y", 20: "x", 30: None})
+    outcomes = check_planned_changes(extracts, planned, SITES)
+    assert_same_rows(
+        outcomes.drop("attribute_name"),
+        [
+            ("A", "x", jan(1), "not_found", 1),
+            ("A", "y", jan(10), "confirmed", 2),
+            ("A", "y", jan(11), "not_found", 1),
+            ("A", "x", jan(20), "unexpected", 0),
+            ("A", None, jan(30), "confirmed", 1),
+            ("B", "y", None, "not_found", 1),
+        ],
+    )

@@ -304,6 +304,56 @@ def test_the_command_line_compacts_and_rebuilds(warehouse, capsys):
     assert_same_rows(warehouse.fact_trips.read(), rebuilt)
 
 
+def test_the_command_line_runs_single_stages_and_repairs(warehouse, capsys):
+    dimensions = ["load_snapshots", "clean_dimensions", "update_histories"]
+    for stage in ["setup", *dimensions, "ingest_trips", "merge_trips", "update_fact"]:
+        main(["stage", stage, warehouse.root])
+    assert_same_rows(facts_of(warehouse), FACTS)
+
+    gold = warehouse.units.gold
+    replayed = gold.read().filter("cost_center = 'SALES'")
+    gold.append(replayed.withColumn("sk_unit", replayed.sk_unit + 100))
+    with pytest.raises(ReconciliationError):
+        update_fact(warehouse)
+    main(["repair", warehouse.root])
+    main(["tables", warehouse.root])
+    assert "gold.dim_unit\t7\ngold.dim_unit_set_aside\t1\n" in capsys.readouterr().out
+
+    main(["superseded", warehouse.root])
+    folders = capsys.readouterr().out.splitlines()
+    assert folders and all(folder.startswith(warehouse.root) for folder in folders)
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert run_pipeline(warehouse) == (5, 5, 1)
+    assert_same_rows(facts_of(warehouse), FACTS)
+
+
+def test_previews_tell_what_the_next_run_adds_and_ignores(spark, warehouse):
+    run_pipeline(warehouse)
+    lines = ["june,2024-06-01 12:00:00,00220,41.00", "straggler,2024-04-30 10:00:00,0,1.00", ",,,"]
+    drop_trips(warehouse, "2024-06-02", *lines)
+    correction = "00120,Mill Lane,Valley,LEGAL,2024-05-01"
+    drop_file(warehouse.units.landing, "fix.csv", ",".join(warehouse.units.fields), correction)
+
+    preview = jobs.trip_load_preview(spark, warehouse.root, open_from=day("2024-06-01"))
+    assert_same_rows(preview.filter("new_trips > 0").drop("source_file"), [(3, 1, 1, 1, 1, 1, 1)])
+    ignored = jobs.ignored_unit_corrections(spark, warehouse.root)
+    assert_same_rows(ignored.select("unit_code", "changed_columns"), [("00120", "cost_center")])
+
+
+def test_the_command_line_checks_planned_changes(warehouse, tmp_path):
+    warehouse.units.load()
+    plan = tmp_path / "plan.csv"
+    plan.write_text(
+        "unit_code,effective_date,attribute_name,new_value\n"
+        "00110,2024-04-20,cost_center,IT\n"
+        "00220,2024-05-31,region,Valley\n"
+    )
+    main(["check-changes", warehouse.root, str(plan), "--fail-if", "outcome = 'not_found'"])
+    with pytest.raises(SystemExit, match="1 rows"):
+        main(["check-changes", warehouse.root, str(plan), "--fail-if", "outcome != 'confirmed'"])
+
+
 def test_the_command_line_runs_a_job_with_options(spark, data_dirs, tmp_path):
     output = f"{tmp_path}/top"
     main(["job", "top_riders_by_cost_center", data_dirs["small"], "--riders=1", "--output", output])

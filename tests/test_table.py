@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -110,6 +111,23 @@ def test_the_files_of_replaced_days_are_not_opened(new_table, frame):
     assert_same_rows(Table(table.spark, table.path).read(), [(2, MONDAY)])
 
 
+def test_superseded_folders_are_exactly_those_that_can_go(new_table, frame):
+    table = new_table(partition_by="day")
+    table.replace(frame(DATED, (0, MONDAY)))
+    table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)))
+    with fail_after(DataFrameWriter, "parquet"), pytest.raises(OSError):
+        table.replace_days(frame(DATED, (4, MONDAY)), [MONDAY])
+    table.replace_days(frame(DATED, (5, TUESDAY), (6, None)), [TUESDAY, None])
+    table.replace_days(frame(DATED, (7, TUESDAY)), [TUESDAY])
+    under_way = table.stage(frame(DATED, (8, MONDAY)))
+
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert_same_rows(table.read(), [(1, MONDAY), (7, TUESDAY), (6, None)])
+    assert_same_rows(under_way.read(), [(8, MONDAY)])
+    assert len(data_files(table.path)) == 4 and table.superseded() == []
+
+
 def test_the_last_note_counts_and_lapses_with_its_edition(new_table, frame):
     table = new_table()
     table.replace(frame("id int", (1,)))
