@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farebook import jobs
 from farebook.jobs.dimensions.planned import check_unit_changes, read_planned_changes
@@ -15,7 +15,7 @@ from farebook.plans import pipeline
 from farebook.plans.live import LiveTables
 from farebook.plans.warehouse import Warehouse
 from farebook.session import build_session
-from farebook.sources.scratch import materialize
+from farebook.sources.scratch import materialize, scratch_scope
 from farebook.sources.table import Table
 
 # How to read a job option from text, by the type of the job's parameter.
@@ -37,37 +37,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farebook").setLevel(logging.INFO)
+    spark, command = build_session(), options.pop("command")
+    target = Warehouse(spark, options.pop("root")) if "root" in options else spark
     try:
-        options.pop("command")(**options)
+        with scratch_scope(spark):
+            command(target, **options)
     except FileNotFoundError as missing:
         raise SystemExit(f"farebook: {missing}") from missing
 
 
-def _run(root: str, live: bool) -> None:
+def _run(warehouse: Warehouse, live: bool) -> None:
     """Load the files under ROOT/landing/trips and ROOT/landing/units, and update all layers."""
-    warehouse = Warehouse(build_session(), root)
     counts = pipeline.run_pipeline(warehouse)
     if live:
         LiveTables(warehouse).update()
     print(f"{counts.facts} facts, {counts.orphan_facts} without a unit version")
 
 
-def _stage(root: str, stage: Callable[[Warehouse], object]) -> None:
-    stage(Warehouse(build_session(), root))
-
-
-def _rebuild(root: str) -> None:
+def _rebuild(warehouse: Warehouse) -> None:
     """Reset the ledger for each dimension, rebuild it from silver and update the fact."""
-    warehouse = Warehouse(build_session(), root)
     for feed in warehouse.feeds.values():
         if feed.silver.exists():
             feed.history.rebuild(feed.silver.read())
     pipeline.update_fact(warehouse)
 
 
-def _repair(root: str) -> None:
+def _repair(warehouse: Warehouse) -> None:
     """Mend the overlaps, gaps and flags of each stored dimension, and update the fact."""
-    warehouse = Warehouse(build_session(), root)
     for feed in warehouse.feeds.values():
         if feed.gold.exists():
             touched = feed.history.repair(Table(warehouse.spark, f"{feed.gold.path}_set_aside"))
@@ -75,9 +71,8 @@ def _repair(root: str) -> None:
     pipeline.update_fact(warehouse)
 
 
-def _compact(root: str, whole: bool) -> None:
+def _compact(warehouse: Warehouse, whole: bool) -> None:
     """Merge the files of fragmented days in the tables partitioned by day, clustering by unit."""
-    warehouse = Warehouse(build_session(), root)
     live = LiveTables(warehouse)
     live_tables = (live.fact.fact, live.daily_spend.counted, live.daily_spend.totals)
     in_use = [table for table in live_tables if table.exists()]
@@ -89,33 +84,37 @@ def _compact(root: str, whole: bool) -> None:
         print(f"{table.path}: {before} files became {after}")
 
 
-def _tables(root: str) -> None:
+def _tables(warehouse: Warehouse) -> None:
     """List the stored tables with their numbers of rows."""
-    for name, table in Warehouse(build_session(), root).tables().items():
+    for name, table in warehouse.tables().items():
         print(f"{name}\t{table.read().count()}")
 
 
-def _superseded(root: str) -> None:
+def _superseded(warehouse: Warehouse) -> None:
     """List the folders that may be deleted once the queries that are running now have ended."""
-    for table in Warehouse(build_session(), root).tables().values():
+    for table in warehouse.tables().values():
         for folder in table.superseded():
             print(folder)
 
 
-def _check_changes(root: str, plan: str, output: str | None, fail_if: str | None) -> None:
+def _check_changes(
+    warehouse: Warehouse, plan: str, output: str | None, fail_if: str | None
+) -> None:
     """Compare the changes in the unit extracts with those planned in a CSV file."""
-    spark = build_session()
-    outcomes = check_unit_changes(spark, root, read_planned_changes(spark, plan))
+    planned = read_planned_changes(warehouse.spark, plan)
+    outcomes = check_unit_changes(warehouse.spark, warehouse.root, planned)
     _deliver(outcomes, "check-changes", output, fail_if)
 
 
-def _sql(root: str, statement: str, output: str | None, fail_if: str | None) -> None:
+def _sql(warehouse: Warehouse, statement: str, output: str | None, fail_if: str | None) -> None:
     """Query the warehouse with Spark SQL, naming its tables like {gold.fact_trips}."""
-    _deliver(Warehouse(build_session(), root).sql(statement), "query", output, fail_if)
+    _deliver(warehouse.sql(statement), "query", output, fail_if)
 
 
-def _job(job: Callable, output: str | None, fail_if: str | None, **arguments) -> None:
-    _deliver(job(build_session(), **arguments), job.__name__, output, fail_if)
+def _job(
+    spark: SparkSession, job: Callable, output: str | None, fail_if: str | None, **arguments
+) -> None:
+    _deliver(job(spark, **arguments), job.__name__, output, fail_if)
 
 
 def _deliver(result: DataFrame, label: str, output: str | None, fail_if: str | None) -> None:
@@ -133,8 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def on_warehouse(name: str, command: Callable) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def on_warehouse(name: str, command: Callable, group=commands) -> argparse.ArgumentParser:
+        options = group.add_parser(name, **_described(command))
         options.set_defaults(command=command)
         options.add_argument("root", metavar="ROOT", help="the folder of the warehouse")
         return options
@@ -144,9 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     stage_parser = commands.add_parser("stage", help="Run one stage of the pipeline on its own.")
     stages = stage_parser.add_subparsers(required=True, metavar="STAGE")
     for stage in _STAGES:
-        options = stages.add_parser(stage.__name__, **_described(stage))
-        options.set_defaults(command=_stage, stage=stage)
-        options.add_argument("root", metavar="ROOT", help="the folder of the warehouse")
+        on_warehouse(stage.__name__, stage, stages)
     on_warehouse("rebuild", _rebuild)
     on_warehouse("repair", _repair)
     compaction = on_warehouse("compact", _compact)

@@ -70,7 +70,7 @@ def scheduled_incremental_runs(
     def run() -> tuple[int, ...]:
         trips, facts, orphans = refine_bronze(warehouse)
         units, versions = warehouse.units.silver.read(), warehouse.units.gold.read()
-        return trips, units.count(), versions.count(), facts, orphans
+        return trips, *side_by_side(spark, units.count, versions.count), facts, orphans
 
     counts = []
     for period in periods("ingested_at", cutoffs):

@@ -11,6 +11,7 @@ from farebook.operators.merge import upsert
 from farebook.operators.trips import first_copies, latest_copies, trip_violations
 from farebook.operators.validation import split_by_rules
 from farebook.plans.warehouse import Warehouse
+from farebook.session import side_by_side
 from farebook.sources.inputs import read_input
 from farebook.streaming.backfill import replay_loads
 from farebook.streaming.trip_sinks import SilverTripSink
@@ -93,8 +94,11 @@ def trip_rule_quarantine(
     warehouse = Warehouse(spark, warehouse_dir)
     sound, faulty = split_by_rules(read_input(spark, data_dir, "daily_trips"), trip_violations())
     quarantine = warehouse.table("silver.quarantined_trips")
-    quarantine.replace(faulty.distinct())
-    warehouse.table("silver.passed_trips").replace(sound.distinct())
+    side_by_side(
+        spark,
+        lambda: quarantine.replace(faulty.distinct()),
+        lambda: warehouse.table("silver.passed_trips").replace(sound.distinct()),
+    )
     return quarantine.read().select(
         "record_id", F.explode("broken_rules").alias("rule_name"), "trip_uuid", "source_file"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
@@ -23,19 +23,19 @@ INDEX_FROM_BATCHES = 4
 
 
 def unseen_rows(
-    batch: DataFrame, table: Table, keys: Sequence[str], day: str | None = None
+    batch: DataFrame, table: Table, keys: Sequence[str], among: Column | None = None
 ) -> DataFrame:
     """The rows of ``batch`` whose key the table lacks, where keys may repeat or be null.
 
     Null equals null, or rows with a null key would be new at every load. Repeats within the batch
-    stay, and so does everything if there is no table yet. If one of the keys is a ``day``, naming
-    it keeps the stored rows of all days but the batch's out of the join.
+    stay, and so does everything if there is no table yet. If matches can only be ``among`` the
+    stored rows that meet a condition, giving it keeps the rest of the history unread.
     """
     if not table.exists():
         return batch
     stored = table.read().select(*keys)
-    if day:
-        stored = stored.filter(on_days(day, distinct_days(batch, day)))
+    if among is not None:
+        stored = stored.filter(among)
     return splittable_join(batch, stored.distinct(), keys, "left_anti", null_safe=True)
 
 

@@ -73,7 +73,10 @@ def refresh_fact(
     """
     fact.declare(trip_facts(trips, versions).schema)
     edition = fact.edition()
-    basis, digest, facts = _Basis(**edition.note()), _digest(versions), edition.read()
+    basis = _Basis(**edition.note())
+    digest, (lookup, is_broadcast), facts = side_by_side(
+        trips.sparkSession, lambda: _digest(versions), lambda: _lookup(versions), edition.read
+    )
     doubted_from = first_difference(basis.digest, digest)
     is_recent = _loaded_after(basis.last_load)
     silver, stored, misattributed = side_by_side(
@@ -95,13 +98,12 @@ def refresh_fact(
     if stale:
         # If the update stops midway, the next refresh must take nothing for granted.
         edition.leave_note({})
-        lookup, is_broadcast = _lookup(versions)
-        if rewritten:
-            whole_days = trips.filter(on_days("event_date", rewritten))
-            fact.replace_days(trip_facts(whole_days, lookup), rewritten, arranged=is_broadcast)
-        if extended:
-            additions = trips.filter(on_days("event_date", extended) & is_recent)
-            fact.append(trip_facts(additions, lookup), arranged=is_broadcast)
+    if rewritten:
+        whole_days = trips.filter(on_days("event_date", rewritten))
+        fact.replace_days(trip_facts(whole_days, lookup), rewritten, arranged=is_broadcast)
+    if extended:
+        additions = trips.filter(on_days("event_date", extended) & is_recent)
+        fact.append(trip_facts(additions, lookup), arranged=is_broadcast)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
         edition.leave_note(_Basis(digest, last_load)._asdict())

@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import utc_now
+from farebook.functions.dates import on_days, utc_now
 from farebook.model import Dimension
-from farebook.operators.days import first_difference
+from farebook.operators.days import distinct_days, first_difference
 from farebook.operators.history import clean_snapshots
 from farebook.operators.merge import unseen_rows
 from farebook.operators.ordering import number_rows
 from farebook.operators.validation import SplitCounts, count_required
 from farebook.plans.dimension import StoredDimension
 from farebook.plans.ledger import Ledger
+from farebook.session import side_by_side
 from farebook.sources.landing import POSITION_ORDER, Landing
 from farebook.sources.table import Table
 
@@ -58,9 +59,13 @@ class SnapshotFeed:
 
     def clean(self, deliveries: DataFrame) -> SplitCounts:
         """Replace silver with the latest valid one of ``deliveries`` for each key and date."""
-        clean = clean_snapshots(deliveries, self.dimension)
-        self.silver.replace(clean.select(*self.fields, "ingested_at"))
-        return report_rejects(deliveries, self.dimension)
+        clean = clean_snapshots(deliveries, self.dimension).select(*self.fields, "ingested_at")
+        _, counts = side_by_side(
+            deliveries.sparkSession,
+            lambda: self.silver.replace(clean),
+            lambda: report_rejects(deliveries, self.dimension),
+        )
+        return counts
 
     def update_history(self) -> None:
         """Bring gold in line with silver, late and corrected snapshots included."""
@@ -68,8 +73,15 @@ class SnapshotFeed:
 
     def _append_unseen(self, landed: DataFrame, stamps: dict[str, Column]) -> None:
         bronze, is_first_load = self.bronze, not self.bronze.exists()
-        unseen = unseen_rows(landed, bronze, self.dimension.grain, day="snapshot_date")
-        last_id = None if is_first_load else bronze.read().agg(F.max("record_id")).first()[0]
+        unseen, last_id = landed, None
+        if not is_first_load:
+            days, (last_id,) = side_by_side(
+                landed.sparkSession,
+                lambda: distinct_days(landed, "snapshot_date"),
+                bronze.read().agg(F.max("record_id")).first,
+            )
+            same_days = on_days("snapshot_date", days)
+            unseen = unseen_rows(landed, bronze, self.dimension.grain, among=same_days)
         numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
         if is_first_load or not numbered.isEmpty():
             bronze.append(numbered.drop("file_position").withColumns(stamps))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
+from farebook.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -25,9 +26,9 @@ class FactCounts(NamedTuple):
 
 def reconcile(trips: DataFrame, facts: DataFrame) -> FactCounts:
     """Count facts and orphans, and fail if trips were lost or multiplied on the way."""
-    counts = FactCounts(
-        trips.count(), *facts.agg(F.count("*"), F.count_if(F.isnull("sk_unit"))).first()
-    )
+    tally = facts.agg(F.count("*"), F.count_if(F.isnull("sk_unit")))
+    silver_trips, fact_counts = side_by_side(trips.sparkSession, trips.count, tally.first)
+    counts = FactCounts(silver_trips, *fact_counts)
     if counts.facts != counts.silver_trips:
         raise ReconciliationError(f"{counts.silver_trips} trips gave {counts.facts} facts")
     level = logging.WARNING if counts.orphan_facts else logging.INFO

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark is configured for."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,6 +29,16 @@ class Folder:
         """Make the folder and its parents, unless they are there."""
         self._file_system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a random name, yield its path, and remove it again."""
+        made = self._as_path(self._path, f"temporary-{uuid4().hex}")
+        self._file_system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._file_system.delete(made, True)
+
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The names of the entries that match a glob pattern relative to the folder."""
         matches = self._file_system.globStatus(self._as_path(self._path, pattern)) or []

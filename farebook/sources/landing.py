@@ -12,6 +12,7 @@ from farebook.functions.text import is_blank
 from farebook.model import ddl
 from farebook.operators.days import Digest, day_checksums
 from farebook.operators.joins import splittable_join
+from farebook.session import side_by_side
 from farebook.sources.csv_files import CsvFiles
 from farebook.sources.files import Folder, appender
 from farebook.sources.scratch import materialize
@@ -59,12 +60,13 @@ class Landing:
         identity = [F.lit(uuid4().hex), "source_file", F.col("arrived_at").cast("string"), chunk]
         lines = archive.withColumn("piece", F.md5(F.concat_ws("/", *identity)))
         pieces = materialize(_pieces(lines))
-        self._manifest.append(pieces.select("piece", "source_file", "arrived_at", "first_line_no"))
+        listed = pieces.select("piece", "source_file", "arrived_at", "first_line_no")
+        _, count = side_by_side(self.spark, lambda: self._manifest.append(listed), pieces.count)
         repeated_headers = pieces.dropna(subset="repeated_header").selectExpr(
             "piece", "first_line_no AS line_no", "repeated_header AS line_text"
         )
         # A fixed number, or Spark would leave many short files to a single task.
-        tasks = max(self.spark.sparkContext.defaultParallelism, pieces.count() // _PIECES_PER_TASK)
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // _PIECES_PER_TASK)
         text = (
             lines.select("piece", "line_no", "line_text")
             .unionByName(repeated_headers)

@@ -1,22 +1,44 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebook.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Kept in the session, where the threads and streams of a job all see it.
+_SCOPE_SETTING = "spark.farebook.scratchScope"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the cluster's shared checkpoint folder.
 
-    Results are read lazily from such paths, so they are left in place. All of them lie under
-    ``farebook-<application id>``, which may be cleared once the application has ended.
+    Results are read lazily from such paths, so outside a ``scratch_scope`` they are left in place.
+    All lie under ``farebook-<application id>``, which may go once the application has ended.
+    """
+    folder = spark.conf.get(_SCOPE_SETTING, "") or _application_folder(spark)
+    return f"{folder}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the session a scratch folder of its own for a block, and remove it afterwards.
+
+    Results that jobs return within the block must be written or collected before it ends.
     """
-    root = _shared_folder(spark).rstrip("/")
-    return f"{root}/farebook-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    outer = spark.conf.get(_SCOPE_SETTING, "")
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        spark.conf.set(_SCOPE_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_SETTING, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/farebook-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

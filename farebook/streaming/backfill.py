@@ -1,11 +1,13 @@
 """Stream a finished bronze table through a sink, as if its loads were arriving."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import periods
+from farebook.session import side_by_side
 from farebook.sources.scratch import scratch_path
 from farebook.sources.table import Table
 from farebook.streaming.runner import BatchSink, drain
@@ -25,10 +27,10 @@ def replay_loads(
     """
     spark = bronze.sparkSession
     feed = Table.scratch(spark, "feed")
+    feeds = [*alongside, (bronze, feed)]
     progress = scratch_path(spark, "progress")
     first, last = bronze.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     cutoffs = [first + (last - first) / runs * run for run in range(1, runs)] if first else []
     for period in periods("ingested_at", cutoffs):
-        for rows, table in [*alongside, (bronze, feed)]:
-            table.append(rows.filter(period))
+        side_by_side(spark, *(partial(table.append, rows.filter(period)) for rows, table in feeds))
         drain(feed.read_stream(), progress, sink)

@@ -11,6 +11,7 @@ from farebook.functions.dates import utc_now, wall_clock
 from farebook.model import ddl
 from farebook.operators.csv_audits import infer_types
 from farebook.operators.joins import splittable_join
+from farebook.session import side_by_side
 from farebook.sources.csv_files import (
     LINE_ORDER,
     CsvColumn,
@@ -60,10 +61,15 @@ def ingest_csv(
     def load(batch: DataFrame, _batch_id: int) -> None:
         files = landing.files_of(batch)
         columns = stored_columns(bronze.edition().schema)
-        kinds = _new_columns(files, [column.header for column in columns], infer_new_columns)
+        kinds, extent = side_by_side(
+            batch.sparkSession,
+            lambda: _new_columns(files, [column.header for column in columns], infer_new_columns),
+            files.extent,
+        )
         for header, kind in sorted(kinds.items()):
             columns.append(CsvColumn.for_header(header, declared.get(header, kind), _RESERVED))
-        _append_once(files, columns, bronze)
+        if extent.lines:
+            _append_once(files, extent, columns, bronze)
 
     drain(landing.stream_lines(), progress, load)
 
@@ -81,15 +87,12 @@ def _new_columns(files: CsvFiles, stored: list[str], infer: bool) -> dict[str, s
     return kinds
 
 
-def _append_once(files: CsvFiles, columns: list[CsvColumn], bronze: Table) -> None:
+def _append_once(files: CsvFiles, extent: Extent, columns: list[CsvColumn], bronze: Table) -> None:
     """Append a batch of files, leaving out the lines that an earlier attempt has stored.
 
     Each attempt notes its ids and its last arrival before it writes. So bronze only has to be read
     for files that are no newer than that: after a failure, lost progress or a backdated file.
     """
-    extent = files.extent()
-    if not extent.lines:
-        return
     last_id, last_arrival = _high_marks(bronze)
     rows = files.bind(columns, last_id + 1).withColumn("ingested_at", utc_now())
     if extent.first_arrival <= last_arrival:

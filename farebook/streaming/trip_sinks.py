@@ -14,7 +14,8 @@ from farebook.operators.days import rows_per_day
 from farebook.operators.merge import insert_new, new_rows, unseen_rows
 from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
-from farebook.operators.validation import count_required, split_required
+from farebook.operators.validation import split_required
+from farebook.session import side_by_side
 from farebook.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -28,12 +29,23 @@ class SilverTripSink:
     rejects: Table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        counts = count_required(batch, TRIP_KEY)
-        insert_new(first_copies(batch), self.silver, TRIP_KEY, counts.valid, raw=batch)
-        if counts.rejected or not self.rejects.exists():
-            keyless = split_required(batch, TRIP_KEY).rejected
-            self.rejects.append(unseen_rows(keyless, self.rejects, ["record_id"]))
-        logger.info("batch %d: %d trip records merged, %d without an id", batch_id, *counts)
+        keyed, keyless, lowest_id = batch.agg(
+            F.count("trip_uuid"), F.count_if(F.isnull("trip_uuid")), F.min("record_id")
+        ).first()
+
+        def merge() -> None:
+            insert_new(first_copies(batch), self.silver, TRIP_KEY, keyed, raw=batch)
+
+        def set_aside() -> None:
+            rejected = split_required(batch, TRIP_KEY).rejected
+            if keyless:
+                recent = F.col("record_id") >= lowest_id
+                self.rejects.append(unseen_rows(rejected, self.rejects, ["record_id"], recent))
+            else:
+                self.rejects.declare(rejected.schema)
+
+        side_by_side(batch.sparkSession, merge, set_aside)
+        logger.info("batch %d: %d trip records merged, %d without an id", batch_id, keyed, keyless)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebook.operators.ordering import number_rows
-from farebook.sources.scratch import materialize, scratch_path
+from farebook.sources.scratch import materialize, scratch_path, scratch_scope
 from farebook.sources.table import SchemaConflict, Table
 from tests.support import assert_same_rows, data_files, day, fail_after
 
@@ -156,6 +156,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark, new_table):
+    earlier, table = materialize(spark.range(2)), new_table()
+    with pytest.raises(OSError), scratch_scope(spark):
+        with scratch_scope(spark):
+            inner = materialize(earlier)
+        outer = materialize(earlier)
+        table.replace(outer)
+        raise OSError("stopped for the test")
+    made = inner.inputFiles() + outer.inputFiles()
+    assert made and not any(Path(file.removeprefix("file:")).exists() for file in made)
+    assert_same_rows(table.read(), materialize(earlier))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
