@@ -37,7 +37,7 @@ def malformed_lines(files: CsvFiles, fields: Mapping[str, str]) -> DataFrame:
         for index, name in enumerate(typed)
     }
     checked = files.records(typed).withColumns(
-        {"surplus": F.size("fields") - F.size("header"), "unfit": listed_where(unfit)}
+        {"surplus": F.size("fields") - F.col("width"), "unfit": listed_where(unfit)}
     )
     surplus = F.col("surplus")
     fault = F.struct(
@@ -63,7 +63,7 @@ def infer_types(files: CsvFiles) -> DataFrame:
         "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
     )
     named = CsvFiles(files.lines, files.stretches.withColumn("header", first_names))
-    pairs = F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
+    pairs = F.when(F.size("fields") == F.col("width"), F.arrays_zip("header", "fields"))
     value, kinds = F.col("value"), F.sort_array(F.collect_set("kind"))
     common_type = (
         F.when(F.size(kinds) == 1, kinds[0])

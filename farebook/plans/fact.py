@@ -44,6 +44,7 @@ class _Basis(NamedTuple):
 class _SilverDay(NamedTuple):
     trips: int = 0
     recent_trips: int = 0
+    first_recent_file: int | None = None
     last_load: str | None = None
 
 
@@ -69,7 +70,7 @@ def refresh_fact(
     which the dimension has changed. Neither check reads a trip id.
 
     A day that only lacks recently loaded trips gets those appended, so a few late trips never
-    cause a large day to be written again. All other stale days are rewritten.
+    cause a large day to be read whole or written again. All other stale days are rewritten.
     """
     fact.declare(trip_facts(trips, versions).schema)
     edition = fact.edition()
@@ -102,7 +103,9 @@ def refresh_fact(
         whole_days = trips.filter(on_days("event_date", rewritten))
         fact.replace_days(trip_facts(whole_days, lookup), rewritten, arranged=is_broadcast)
     if extended:
-        additions = trips.filter(on_days("event_date", extended) & is_recent)
+        # Parquet cannot skip by the time of a load, but the listing can by that of a file.
+        in_recent_file = _file_time() >= min(silver[day].first_recent_file for day in extended)
+        additions = trips.filter(on_days("event_date", extended) & in_recent_file & is_recent)
         fact.append(trip_facts(additions, lookup), arranged=is_broadcast)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
@@ -124,8 +127,14 @@ def _loaded_after(moment: str | None) -> Column:
     return F.col("ingested_at") > F.lit(moment).cast("timestamp_ntz") if moment else F.lit(True)
 
 
+def _file_time() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
 def _silver_days(trips: DataFrame, is_recent: Column) -> dict[date | None, _SilverDay]:
-    days = trips.groupBy("event_date").agg(F.count("*"), F.count_if(is_recent), _last_load())
+    days = trips.groupBy("event_date").agg(
+        F.count("*"), F.count_if(is_recent), F.min(F.when(is_recent, _file_time())), _last_load()
+    )
     return {day: _SilverDay(*figures) for day, *figures in days.collect()}
 
 

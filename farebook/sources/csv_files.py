@@ -119,16 +119,17 @@ class CsvFiles:
     def records(self, wanted: Sequence[str] = ()) -> DataFrame:
         """One row per data line, with its lineage, ``line_text``, ``header`` and ``fields``.
 
-        ``wanted_field(i)`` then gives the field under the i-th name in ``wanted``. The names are
-        looked up once per header, not once per line.
+        ``wanted_field(i)`` then gives the field under the i-th name in ``wanted``, and ``width`` is
+        the header's number of fields. Both are worked out once per header, not once per line.
         """
         slots = F.transform(
             F.lit(list(wanted)).cast("array<string>"),
             lambda name: F.array_position("header", name).cast("int") - 1,
         )
+        layouts = self.stretches.withColumns({"slots": slots, "width": F.size("header")})
         filled = self.lines.filter(~is_blank("line_text"))
         return (
-            splittable_join(filled, self.stretches.withColumn("slots", slots), ["stretch"], "inner")
+            splittable_join(filled, layouts, ["stretch"], "inner")
             .withColumn("line_no", F.col("position") + F.col("line_shift"))
             .filter(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields(F.col("line_text")))
@@ -160,7 +161,7 @@ class CsvFiles:
         delivery = ["arrived_at", "source_file", "first_line", "stretch"]
         ids = allot_ranges(self.stretches, "first_id", delivery, _stretch_length(), first_record_id)
         numbered = CsvFiles(self.lines, ids)
-        values, is_faulty = [], F.size("fields") != F.size("header")
+        values, is_faulty = [], F.size("fields") != F.col("width")
         for index, column in enumerate(columns):
             text = wanted_field(index)
             value = parse(text, column.kind)

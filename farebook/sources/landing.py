@@ -140,7 +140,8 @@ class Landing:
         file = Window.partitionBy("file_path")
         lines_before = F.sum("line_count").over(file.orderBy("block_start")) - F.col("line_count")
         line_shift = F.col("first_line_no") + lines_before - F.col("first_position")
-        stretch = F.concat_ws("@", "file_path", "block_start").alias("stretch")
+        # Every line is looked up by this key, so it holds numbers instead of the long path.
+        stretch = F.struct(F.xxhash64("file_path"), "modified_at", "block_start").alias("stretch")
         stretches = (
             self._with_origin(blocks)
             .withColumn("line_shift", line_shift)
@@ -206,7 +207,9 @@ def _location() -> list[Column]:
 
 
 def _located_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.expr(r"trim(TRAILING '\r' FROM value)").alias("line_text"), *_location())
+    # Trimming decodes the whole line, so it is kept to the lines that need it.
+    line = F.expr(r"if(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value)")
+    return text.select(line.alias("line_text"), *_location())
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:

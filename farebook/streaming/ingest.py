@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebook.functions.dates import utc_now, wall_clock
+from farebook.functions.dates import utc_now
 from farebook.model import ddl
 from farebook.operators.csv_audits import infer_types
 from farebook.operators.joins import splittable_join
@@ -96,7 +96,7 @@ def _append_once(files: CsvFiles, extent: Extent, columns: list[CsvColumn], bron
     last_id, last_arrival = _high_marks(bronze)
     rows = files.bind(columns, last_id + 1).withColumn("ingested_at", utc_now())
     if extent.first_arrival <= last_arrival:
-        rows = splittable_join(rows, _stored_lines(files, extent, bronze), LINE_ORDER, "left_anti")
+        rows = splittable_join(rows, _stored_lines(files, bronze), LINE_ORDER, "left_anti")
     bronze.edition().leave_note(
         {
             "last_record_id": last_id + extent.lines,
@@ -115,9 +115,13 @@ def _high_marks(bronze: Table) -> tuple[int, datetime]:
     return last_id or 0, last_arrival or datetime.min
 
 
-def _stored_lines(files: CsvFiles, extent: Extent, bronze: Table) -> DataFrame:
-    """The lines of these files that bronze holds. Loads from other times are skipped unread."""
+def _stored_lines(files: CsvFiles, bronze: Table) -> DataFrame:
+    """The lines of these files that bronze holds.
+
+    The range of their names lets Parquet skip other loads. A range of arrival times would not, as
+    Spark does not push down filters on timestamps without a zone.
+    """
     file = ["arrived_at", "source_file"]
-    first, last = wall_clock(extent.first_arrival), wall_clock(extent.last_arrival)
-    stored = bronze.read().select(*LINE_ORDER).filter(F.col("arrived_at").between(first, last))
+    names = files.stretches.agg(F.min("source_file"), F.max("source_file")).first()
+    stored = bronze.read().select(*LINE_ORDER).filter(F.col("source_file").between(*names))
     return materialize(splittable_join(stored, files.stretches.select(file), file, "left_semi"))

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from farebook import jobs
-from farebook.functions.dates import on_days
+from farebook.functions.dates import before, on_days
 from farebook.model import UNITS
 from farebook.operators import joins, merge
 from farebook.operators.dedup import keep_first
@@ -15,7 +15,7 @@ from farebook.operators.joins import BROADCAST_KEY_LIMIT, fits_broadcast
 from farebook.operators.merge import insert_new, new_rows
 from farebook.operators.ordering import number_rows
 from farebook.operators.trips import first_copies, trip_facts, with_unit_version
-from farebook.plans.fact import build_fact
+from farebook.plans.fact import build_fact, refresh_fact
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Edition
@@ -157,6 +157,28 @@ def test_facts_are_shuffled_only_if_the_dimension_is_too_large_to_broadcast(
     assert len(data_files(fact.path)) == len(data_files(silver.path))
 
 
+def test_late_trips_become_facts_without_opening_the_older_files_of_their_days(
+    spark, data_dirs, new_table
+):
+    silver, fact = new_table("silver", "event_date"), new_table("fact", "event_date")
+    trips = first_copies(read_input(spark, data_dirs["awkward"], "daily_trips"))
+    versions = read_input(spark, data_dirs["empty"], "unit_versions")
+    earlier = before("ingested_at", day("2024-01-10"))
+    silver.append(trips.filter(earlier))
+    build_fact(silver.read(), versions, fact)
+    older_files = data_files(silver.path)
+    silver.append(trips.filter(~earlier))
+    with mock.patch.object(Edition, "write", autospec=True) as write:
+        refresh_fact(silver.read(), versions, fact)
+
+    # Made-up damage, which any attempt to read the files would trip over.
+    for file in older_files:
+        file.write_text("not a Parquet file")
+    _, written = write.call_args.args
+    assert older_files
+    assert_same_rows(written, trip_facts(trips.filter(~earlier), versions))
+
+
 def test_a_broadcast_is_judged_by_unpacked_size_and_can_be_switched_off(spark, configure):
     repetitive = materialize(spark.range(70_000).selectExpr("repeat('x', 1000) AS name"))
     assert not fits_broadcast(repetitive)
