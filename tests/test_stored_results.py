@@ -32,7 +32,7 @@ def test_valid_and_quarantined_unit_rows_make_up_the_input(spark, awkward, wareh
     rejected = warehouse.table("silver.quarantined_units").read().select(*bronze.columns).collect()
     valid = query(awkward, "SELECT * EXCLUDE (state) FROM valid_units")
     assert_same_rows(rejected + valid, bronze)
-    assert f"{len(valid)} unit rows are valid, {len(rejected)} lack" in caplog.text
+    assert f"silver.dim_unit: {len(valid)} rows are valid, {len(rejected)} lack" in caplog.text
 
 
 def test_a_repair_sets_aside_every_version_that_it_drops(spark, awkward, warehouse):
