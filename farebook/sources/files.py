@@ -58,10 +58,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file, which appears complete or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears complete or not at all."""
         draft = self._as_path(self._path, f"{name}.draft-{uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._as_path(self._path, name)):

@@ -22,7 +22,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     Results are read lazily from such paths, so outside a ``scratch_scope`` they are left in place.
     All lie under ``farebook-<application id>``, which may go once the application has ended.
     """
-    folder = spark.conf.get(_SCOPE_SETTING, "") or _application_folder(spark)
+    folder = spark.conf.get(_SCOPE_SETTING, "") or application_folder(spark)
     return f"{folder}/{label}-{uuid4().hex}"
 
 
@@ -33,7 +33,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Results that jobs return within the block must be written or collected before it ends.
     """
     outer = spark.conf.get(_SCOPE_SETTING, "")
-    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+    with Folder(spark, application_folder(spark)).temporary_subfolder() as folder:
         spark.conf.set(_SCOPE_SETTING, folder)
         try:
             yield
@@ -53,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, for files that it needs until it ends."""
     return f"{_shared_folder(spark).rstrip('/')}/farebook-{spark.sparkContext.applicationId}"
 
 
