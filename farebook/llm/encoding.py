@@ -45,7 +45,8 @@ _STOPS = ".,;:!?"
 _IS_STOP = np.isin(_BYTES, list(_STOPS.encode()))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
 # All white space outside ASCII begins with one of these four bytes.
-_IS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_LEAD_BLANK = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_VISIBLE = (_BYTES > 0x20) & ~_MAY_LEAD_BLANK
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -144,12 +145,14 @@ def _is_wordwise(definition: dict) -> bool:
 
 
 def _word_starts(text: np.ndarray) -> np.ndarray:
-    """Cut before a word's leading space, around the line end before it, and before its stop."""
+    """Cut before the stop or white space that follows a word, and after a single line end."""
     starts = np.zeros(len(text), bool)
-    blanks = np.flatnonzero((text[:-1] == ord(" ")) | (text[:-1] == ord("\n")))
-    blanks = blanks[_IS_VISIBLE[text[blanks + 1]]]
+    blanks = 3 + np.flatnonzero((text[3:-1] == ord(" ")) | (text[3:-1] == ord("\n")))
+    in_doubt = _MAY_LEAD_BLANK[text[blanks - 2]] | _MAY_LEAD_BLANK[text[blanks - 3]]
+    blanks = blanks[_IS_VISIBLE[text[blanks - 1]] & ~in_doubt]
     starts[blanks] = True
-    starts[blanks[text[blanks] == ord("\n")] + 1] = True
+    lines = blanks[text[blanks] == ord("\n")] + 1
+    starts[lines[_IS_VISIBLE[text[lines]]]] = True
     before_stops = np.flatnonzero(_IS_STOP[text[1:]])
     starts[before_stops[_IS_LETTER[text[before_stops]]] + 1] = True
     return starts
