@@ -72,7 +72,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     Each distinct URL and time is judged once. All joins are on equal keys and can split a hot one.
     """
     cells = materialize(_by_cell(intervals))
-    deepest = cells.agg(F.max(F.regexp_count("pattern", F.lit("/")))).first()[0] or 0
+    dots = F.regexp_count(F.substring_index("pattern", "/", 1), F.lit(r"\."))
+    slashes = F.regexp_count("pattern", F.lit("/"))
+    most_labels, deepest = cells.agg(F.max(dots + 1), F.max(slashes)).first()
     scales = cells.groupBy("pattern").agg(F.collect_set("scale").alias("scales"))
 
     wrapped = captures.select(F.struct("*").alias("row"), "url", _micros("fetched_at").alias("at"))
@@ -80,7 +82,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         wrapped.select("url", "at")
         .dropna()
         .distinct()
-        .withColumn("pattern", F.explode(_covering_patterns(F.col("url"), deepest)))
+        .withColumns(dict(zip(("host", "segments"), _host_and_segments(F.col("url")))))
+        .withColumn("pattern", F.explode(_covering_patterns(most_labels or 1, deepest or 0)))
     )
     probes = (
         splittable_join(lookups, scales, ["pattern"], "inner")
@@ -127,16 +130,16 @@ def _by_cell(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _covering_patterns(url: Column, deepest: int) -> Column:
-    """Every pattern of at most ``deepest`` path segments that would cover a URL."""
-    host, segments = _host_and_segments(url)
-    labels = F.regexp_count(host, F.lit(r"\.")) + 1
-    # A numeric address is not a subdomain of its last numbers.
-    fewest = F.when(host.rlike(r"^[0-9.]+$"), labels).otherwise(1)
-    domains = F.transform(
-        F.sequence(fewest, labels),
+def _covering_patterns(most_labels: int, deepest: int) -> Column:
+    """Every pattern that would cover a ``host`` and its ``segments``, up to the longest listed."""
+    host, segments = F.col("host"), F.col("segments")
+    labels = F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(most_labels))
+    suffixes = F.transform(
+        F.sequence(F.lit(1), labels),
         lambda count: F.call_function("substring_index", host, F.lit("."), -count),
     )
+    # A numeric address is not a subdomain of its last numbers.
+    domains = F.when(host.rlike(r"^[0-9.]+$"), F.array(host)).otherwise(suffixes)
     depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(deepest)))
     return F.flatten(
         F.transform(
