@@ -78,11 +78,19 @@ def pack_sequences(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def pad_sequences(sequences: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """Fill the ``ids`` of each sequence up to ``capacity``, unless their number is a power of two."""
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    filler = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    return sequences.withColumn("ids", F.rpad("ids", length.cast("int") * ID_TYPE.itemsize, filler))
+
+
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with its sequence and its own ``ids``."""
+    """One row per piece with its own ``ids``, and its sequence's length with any padding."""
     width = ID_TYPE.itemsize
     own_ids = F.expr(f"substring(ids, int(offset * {width} + 1), int(length * {width}))")
-    pieces = sequences.select(F.inline("pieces"), "sequence_id", "size_class", "ids")
+    length = F.expr(f"length(ids) div {width}").alias("sequence_length")
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "size_class", length, "ids")
     return pieces.withColumn("ids", own_ids)
 
 

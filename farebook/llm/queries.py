@@ -8,7 +8,7 @@ from farebook.llm.credentials import STRONG_KINDS, scan_secrets
 from farebook.llm.decontamination import find_contamination
 from farebook.llm.encoding import read_tokenizer
 from farebook.llm.language_id import fit_languages, identify_languages
-from farebook.llm.packing import list_pieces, pack_sequences
+from farebook.llm.packing import list_pieces, pack_sequences, pad_sequences
 from farebook.llm.simhash import near_duplicate_groups
 from farebook.llm.token_counts import count_tokens
 from farebook.llm.token_store import read_tokens, write_tokens
@@ -140,12 +140,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens, and say where each piece of a document is."""
-    return packing_report(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The result of ``packed_documents`` for any documents."""
-    pieces = list_pieces(pack_sequences(docs, read_tokenizer(BYTE_TOKENIZER), end_id=1))
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The rows of ``packed_documents`` for any documents, with the ``ids`` of each piece."""
+    sequences = pack_sequences(docs, read_tokenizer(BYTE_TOKENIZER), end_id=1)
+    pieces = list_pieces(pad_sequences(sequences, pad_id=1))
     return pieces.select(
         "doc_id",
         "start",
@@ -155,4 +156,6 @@ def packing_report(docs: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "size_class",
+        "sequence_length",
+        "ids",
     )

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farebook.llm.packing import Piece, harmonic_bins, list_pieces, pack_sequences
+from farebook.llm.packing import Piece, harmonic_bins, list_pieces, pack_sequences, pad_sequences
 from farebook.llm.queries import packed_documents
 from tests.llm.corpus import odd_rows, sql_rows
 from tests.support import assert_same_rows, executed_plan
@@ -64,6 +64,13 @@ def test_odd_rows_are_packed_whole_without_a_shuffle(odd_docs, byte_tokenizer):
     assert executed_plan(pieces).count("Exchange") == executed_plan(odd_docs).count("Exchange")
 
 
+def test_only_a_power_of_two_is_left_unpadded(frame):
+    rows = [(count, np.full(count, 7, "<u4").tobytes()) for count in (2, 3, 8)]
+    padded = pad_sequences(frame("n_tokens long, ids binary", *rows), pad_id=300, capacity=8)
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in padded.collect()]
+    assert ids == [[7] * 2, [7] * 3 + [300] * 5, [7] * 8]
+
+
 def test_no_documents_give_no_sequences(no_docs, byte_tokenizer):
     assert pack_sequences(no_docs, byte_tokenizer, end_id=1).isEmpty()
 
