@@ -5,14 +5,17 @@ last return the columns that they were given. Every stage accepts empty tables,
 rows and further columns; the operators' docstrings say what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebook.llm.credentials import redact_secrets
 from farebook.llm.decontamination import drop_contaminated
 from farebook.llm.language_id import fit_languages, keep_identified
-from farebook.llm.queries import packing_report, read_table
+from farebook.llm.queries import packed_pieces, read_table
 from farebook.llm.simhash import drop_near_duplicates
-from farebook.sources.scratch import materialize
+from farebook.session import build_session
+from farebook.sources.scratch import materialize, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +39,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and return where each of their pieces lies."""
-    return packing_report(docs)
+    """Pack the documents into sequences, and return each piece with its place and token ids."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -55,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
