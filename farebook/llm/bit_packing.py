@@ -102,7 +102,7 @@ class ShardReader:
         self._offsets = np.frombuffer(offsets, "<u8").tolist()
 
     def documents(self) -> pa.RecordBatch:
-        """The ``doc_id`` and ``n_tokens`` of the documents, in the order of their ids in the file."""
+        """The ``doc_id`` and ``n_tokens`` of the documents, in the file's order."""
         stream = self._file.read_at(self._trailer_at - self._documents_at, self._documents_at)
         return pa.ipc.open_stream(stream).read_next_batch()
 

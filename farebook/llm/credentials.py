@@ -40,6 +40,9 @@ class Kind(NamedTuple):
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"'<>\[\],;&]+)"""
+_CODE = r"[\w+/-]"
+_MIXED = rf"(?={_CODE}*?[A-Z])(?={_CODE}*?[a-z])(?={_CODE}*?\d)"
+_HOST = r"([\w.-]+(?::\d+)?)"
 
 # The patterns, in the order that breaks ties between spans with the same start.
 KINDS = (
@@ -70,12 +73,12 @@ KINDS = (
     Kind(
         "random",
         SECRET,
-        r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*?[A-Z])(?=[\w+/-]*?[a-z])(?=[\w+/-]*?\d)([\w+/-]+=*)",
+        rf"(?<!{_CODE})(?={_CODE}{{20}}){_MIXED}({_CODE}+=*)",
         20,
         confirmed_by=(IDENTIFIER,),
     ),
-    Kind("url", ENDPOINT, r"://(?:[^\s/@]*@)?([\w.-]+(?::\d+)?)", 2),
-    Kind("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server){_ASSIGNED}([\w.-]+(?::\d+)?)", 2),
+    Kind("url", ENDPOINT, rf"://(?:[^\s/@]*@)?{_HOST}", 2),
+    Kind("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server){_ASSIGNED}{_HOST}", 2),
     Kind("address", ENDPOINT, r"(?<![\d.])((?:\d{1,3}\.){3}\d{1,3}(?::\d+)?)(?!\.?\d)", 7),
 )
 STRONG_KINDS = [kind.name for kind in KINDS if kind.is_strong]
@@ -136,7 +139,8 @@ def link_parts(parts: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
     secrets = parts.filter(is_secret).select("digest", "scope", cells(reach), span.alias("secret"))
     others = parts.filter(~is_secret).select("digest", "scope", cells(0), span.alias("partner"))
     gap = F.expr("greatest(secret.value_start - partner.end, partner.value_start - secret.end)")
-    joined = splittable_join(secrets, others, ["digest", "scope", "cell"], "inner", gap.between(0, reach))
+    is_near = gap.between(0, reach)
+    joined = splittable_join(secrets, others, ["digest", "scope", "cell"], "inner", is_near)
     return joined.select("digest", "secret", "partner").distinct()
 
 
@@ -176,7 +180,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH_CHARS, mask: str = MASK)
 
 
 def _reported(docs: DataFrame, reach: int) -> DataFrame:
-    """The ``spans`` of each ``digest`` that has any. Their number is bounded by the text's length."""
+    """The ``spans`` of each ``digest`` that has any, no more than its text has room for."""
     parts = materialize(find_parts(docs))
     links = link_parts(parts, reach)
     confirming = [
@@ -185,12 +189,10 @@ def _reported(docs: DataFrame, reach: int) -> DataFrame:
         for partner in KINDS
         if secret.role == SECRET and partner.role in secret.confirmed_by
     ]
+    confirms = F.concat_ws(" ", "secret.kind", "partner.kind").isin(confirming)
     credentials = (
         links.groupBy("digest", "secret")
-        .agg(
-            F.bool_or(F.concat_ws(" ", "secret.kind", "partner.kind").isin(confirming)).alias("sure"),
-            F.collect_list("partner").alias("partners"),
-        )
+        .agg(F.bool_or(confirms).alias("sure"), F.collect_list("partner").alias("partners"))
         .filter("sure")
     )
     linked = credentials.select("digest", F.inline(F.array_append("partners", F.col("secret"))))

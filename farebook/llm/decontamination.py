@@ -159,7 +159,8 @@ def _verify(candidates: DataFrame, suspects: DataFrame, items: DataFrame, width:
                     item["item"]: set(_all_shingles(item["item_text"], width))
                     for item in group.as_py()
                 }
-                present = set().union(*sought.values()).intersection(_all_shingles(text.as_py(), width))
+                present = set().union(*sought.values())
+                present.intersection_update(_all_shingles(text.as_py(), width))
                 rows += [
                     dict(zip(schema.names, (digest.as_py(), item, len(own & present) / len(own))))
                     for item, own in sought.items()
@@ -220,7 +221,8 @@ def _colliding_keys(
         for partition, owners, minima in _window_minima(runs, hashes_needed):
             keys = _keys(minima, partition).ravel()
             passing = known.passing(keys)
-            for run, key in zip(owners[passing // minima.shape[1]].tolist(), keys[passing].tolist()):
+            windows = passing // minima.shape[1]
+            for run, key in zip(owners[windows].tolist(), keys[passing].tolist()):
                 hits.setdefault(rows[run], set()).add(key)
     return hits
 

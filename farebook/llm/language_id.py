@@ -114,7 +114,7 @@ def fit_languages(
                         counts[row["lang"], word] += times
             if counts:
                 langs, words = zip(*counts)
-                yield pa.record_batch({"lang": langs, "word": words, "count": list(counts.values())})
+                yield pa.record_batch({"lang": langs, "word": words, "count": [*counts.values()]})
 
     words = (
         _sample(labelled, sample_bytes)
@@ -123,9 +123,10 @@ def fit_languages(
         .agg(F.sum("count").alias("count"))
     )
     grams = F.expr("regexp_extract_all(concat(' ', word, ' '), concat('(?=(.{', size, '}))'))")
+    of_size = F.when(F.col("size") > 0, grams).otherwise(F.array("word"))
     features = (
         words.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(longest_gram))))
-        .withColumn("feature", F.explode(F.when(F.col("size") > 0, grams).otherwise(F.array("word"))))
+        .withColumn("feature", F.explode(of_size))
         .filter("feature != ' '")
         .groupBy("size", "feature", "lang")
         .agg(F.sum("count").alias("count"))
@@ -144,7 +145,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose language is identified with at least ``min_score``.
 
     A model without languages has no grounds to reject any text but those without letters.

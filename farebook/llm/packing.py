@@ -79,7 +79,7 @@ def pack_sequences(
 
 
 def pad_sequences(sequences: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Fill the ``ids`` of each sequence up to ``capacity``, unless their number is a power of two."""
+    """Fill each sequence's ``ids`` up to ``capacity``, unless their number is a power of two."""
     length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     filler = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return sequences.withColumn("ids", F.rpad("ids", length.cast("int") * ID_TYPE.itemsize, filler))

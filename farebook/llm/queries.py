@@ -39,7 +39,7 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0)
+           coalesce(list_sum([xy[1] * xy[2] FOR xy IN list_zip(query.vector, other.vector)]), 0)
                AS score
     FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 100 = 0

@@ -128,7 +128,7 @@ def link_fingerprints(
     A task returns a spanning forest of the links that it finds, so never more edges than rows.
     """
     if not 0 <= max_distance < 64 or cell_rows < 2**max_distance:
-        raise ValueError("a cell must have room for all fingerprints that vary in max_distance bits")
+        raise ValueError("cell_rows must be at least 2 to the power of max_distance")
     signed = np.array(PIVOTS, np.uint64).view(np.int64).tolist()
     distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in signed)
     table = fingerprints.selectExpr("fingerprint", f"array({distances}) AS distances")
@@ -161,11 +161,12 @@ def _bounded_cells(table: DataFrame, ways: int, cell_rows: int) -> DataFrame:
     """
     groups = np.array([np.bitwise_or.reduce(_SINGLE_BITS[way::ways]) for way in range(ways)])
     rows = _split(table.withColumn("varying", F.lit(-1).cast("long")), F.lit(groups))
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     settled = []
     while True:
         crowded = materialize(
             rows.groupBy(*_CELL)
-            .agg(F.count("*").alias("rows"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) varying"))
+            .agg(F.count("*").alias("rows"), varying)
             .filter(F.col("rows") > cell_rows)
             .select(*_CELL, "varying", _deal(F.col("varying"), ways).alias("groups"))
         )

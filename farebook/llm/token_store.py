@@ -83,7 +83,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start``, ``n_tokens``, ``shard``, ``offset`` and ``ids``.
+    """Each document's ``doc_id``, ``start``, ``n_tokens``, ``shard``, ``offset`` and ``ids``.
 
     ``start`` counts the ids before it in the corpus and ``offset`` those before it in its shard.
     ``ids`` holds little-endian unsigned 32-bit integers.
@@ -104,7 +104,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
-    """The ``ids`` of each distinct ``shard``, ``offset`` and ``length``, read from its blocks alone.
+    """The ``ids`` of each distinct ``shard``, ``offset`` and ``length``, by random access.
 
     A range is cut to what its shard holds. Rows with a null give nothing.
     """

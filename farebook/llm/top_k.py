@@ -93,7 +93,7 @@ class SortedLists:
         size = self._rows.shape[1]
         weights = np.maximum(np.concatenate([queries, -queries], axis=1), 0)
         winners, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries), np.int64)
-        # An entry that has not been read lies between its list's last value and the latest one read.
+        # An unread entry lies between its list's last value and the latest one read.
         at_least = np.repeat(self._values[:, -1:], size, axis=1)
         reading, done = np.arange(len(queries)), 0
         for depth in sorted({int(np.ceil(share * size)) for share in _DEPTHS}):

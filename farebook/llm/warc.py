@@ -29,7 +29,7 @@ _MANIFEST_SCHEMA = "path string, records long, bytes long"
 
 
 def capture_records(captures: DataFrame, revisit_from: int = REVISIT_FROM_BYTES) -> DataFrame:
-    """Make a ``record_id``, ``header`` and ``payload`` of each ``capture_id``, ``url`` and ``body``.
+    """Turn ``capture_id``, ``url`` and ``body`` into ``record_id``, ``header`` and ``payload``.
 
     Of equal bodies of at least ``revisit_from`` bytes, that with the largest id is a response, and
     the others are revisits without a payload. A null body is empty, a null URL is ``about:blank``
@@ -45,8 +45,8 @@ def capture_records(captures: DataFrame, revisit_from: int = REVISIT_FROM_BYTES)
         F.coalesce(fetched, now).alias("date"),
     )
     # SHA-1 is what archives record, but its collisions can be made, so it does not decide equality.
-    content = F.sha2(payload, 256)
-    rows = captures.select(identity.alias("own"), payload.alias("payload"), content.alias("content"))
+    content = F.sha2(payload, 256).alias("content")
+    rows = captures.select(identity.alias("own"), payload.alias("payload"), content)
     originals = materialize(
         rows.filter(F.length("payload") >= revisit_from)
         .groupBy("content")
@@ -96,7 +96,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[first : first + 64] for batch in batches for first in range(0, len(batch), 64))
+        pieces = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
         rows = (row for piece in pieces for row in piece.to_pylist())
         for archive in warc_format.write_files(rows, uri, archive_bytes):
             yield pa.RecordBatch.from_pylist([archive])
@@ -175,4 +175,5 @@ def describe_captures(chunks: DataFrame) -> DataFrame:
 def _record_id(capture: str) -> Column:
     """A name-based UUID, which a retried task gives the same capture again."""
     digits = F.md5(F.concat(F.to_json(F.col(capture)), "content"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-3$3-8$4-$5")

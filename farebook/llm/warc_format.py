@@ -106,7 +106,7 @@ def _head(record_id: str, header: dict, stored_bytes: int) -> bytes:
         "WARC-Date": date.isoformat().replace("+00:00", "Z"),
         "WARC-Target-URI": url and _NOT_IN_URI.sub(lambda found: quote(found[0]), url),
         "WARC-Capture-ID": header["capture_id"] and quote(header["capture_id"]),
-        "WARC-Payload-Digest": digest and f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+        "WARC-Payload-Digest": digest and _declared_sha1(digest),
         "WARC-Refers-To": refers_to and f"<{refers_to}>",
         "WARC-Profile": _REVISIT_PROFILE if header["record_type"] == "revisit" else None,
         "Content-Type": "application/http;msgtype=response" if is_http else None,
@@ -170,6 +170,10 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
+def _declared_sha1(digest: str) -> str:
+    return f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"
+
+
 def _hex_sha1(declared: str) -> str | None:
     algorithm, _, value = declared.lower().partition(":")
     if algorithm != "sha1":

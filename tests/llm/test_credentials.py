@@ -84,7 +84,7 @@ def test_no_documents_give_no_findings(no_docs):
 
 def test_the_job_keeps_every_strong_span(spark, tmp_path):
     draw = random.Random(1)
-    pieces = [*"=:'\" \né😀", "Token", "api_key", "passwd", "abc", "12345", ACCESS, "AKIA1", HEX[:23]]
+    pieces = [*"=:'\" \né😀", "Token", "api_key", "passwd", "ab", "12345", ACCESS, "AKIA1", HEX[:23]]
     texts = [None, *CASES, *("".join(draw.choices(pieces, k=40)) for _ in range(300))]
     documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     rows = document_secrets(spark, str(tmp_path)).collect()

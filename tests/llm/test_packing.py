@@ -38,7 +38,7 @@ def test_each_class_takes_its_count_and_every_id_is_placed_once(lengths, capacit
             assert sum(sizes) == capacity or (pieces is bins[-1][1] and sum(sizes) < capacity)
         assert all(piece.ids[0] == piece.start for piece in pieces)
         placed += [(piece.doc_id, value) for piece in pieces for value in piece.ids]
-    assert sorted(placed) == [(doc, at) for doc, length in enumerate(lengths) for at in range(length)]
+    assert sorted(placed) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
 
 
 def test_with_any_slack_allowed_documents_stay_whole():
@@ -78,7 +78,7 @@ def test_no_documents_give_no_sequences(no_docs, byte_tokenizer):
 def test_the_job_covers_each_document_and_needs_little_padding(spark, data_dirs, byte_tokenizer):
     library = Tokenizer.from_str(byte_tokenizer)
     docs = sql_rows(data_dirs["small"], "documents", "SELECT doc_id, text FROM documents")
-    ids = {doc_id: [*library.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in docs}
+    ids = {key: [*library.encode(text, add_special_tokens=False).ids, 1] for key, text in docs}
     pieces = packed_documents(spark, data_dirs["small"]).collect()
 
     covered, filled = defaultdict(int), defaultdict(int)

@@ -79,7 +79,7 @@ def test_odd_rows_keep_their_rows_and_wordless_texts_form_one_group(odd_docs):
     names = [1, 2, 2, 2, 5, 6, 6, 7, 7, None, None, -8, 9, 10, 1]
     expected = [(row[0], plain_simhash(row[1]), name) for row, name in zip(odd_rows(), names)]
     groups = near_duplicate_groups(odd_docs).collect()
-    assert_same_rows([(row[0], row.fingerprint % 2**64, row.component_id) for row in groups], expected)
+    assert_same_rows([(key, signed % 2**64, name) for key, signed, name, *_ in groups], expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -52,7 +52,8 @@ def test_every_rule_of_the_split_pattern_is_followed(counter, library):
 
 def test_tokens_glued_together_are_merged_as_the_library_merges_them(counter, library):
     draw = random.Random(1)
-    texts = [library.decode(draw.choices(range(50_256), k=4)).replace(" ", "") for _ in range(3_000)]
+    phrases = (library.decode(draw.choices(range(50_256), k=4)) for _ in range(3_000))
+    texts = [phrase.replace(" ", "") for phrase in phrases]
     assert_same_counts(counter, library, texts)
 
 
@@ -96,7 +97,8 @@ def test_other_kinds_of_tokenizer_are_refused(no_docs, word_tokenizer):
 
 
 def test_the_job_marks_the_documents_over_the_limit(spark, data_dirs, library):
-    ids, texts = zip(*sql_rows(data_dirs["small"], "documents", "SELECT doc_id, text FROM documents"))
+    docs = sql_rows(data_dirs["small"], "documents", "SELECT doc_id, text FROM documents")
+    ids, texts = zip(*docs)
     counted = zip(ids, texts, lengths(library, list(texts)))
     expected = [(doc_id, len(text.encode()), count, count > 512) for doc_id, text, count in counted]
     assert_same_rows(document_token_counts(spark, data_dirs["small"]), expected)

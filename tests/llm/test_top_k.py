@@ -17,7 +17,8 @@ VECTORS = "vec_id long, vector array<long>"
 
 
 def matrices(most_rows):
-    return arrays(np.int64, st.tuples(st.integers(1, most_rows), st.just(3)), elements=st.integers(-3, 3))
+    shapes = st.tuples(st.integers(1, most_rows), st.just(3))
+    return arrays(np.int64, shapes, elements=st.integers(-3, 3))
 
 
 def best_of_all(queries, candidates, k):
@@ -51,7 +52,7 @@ def test_reading_stops_early_when_the_lists_agree():
 @pytest.mark.parametrize("largest", [2, 2**31])
 def test_shards_and_blocks_merge_to_the_exact_result(frame, largest):
     draw = random.Random(largest)
-    rows = [(at - 50, [draw.randint(-largest, largest) for _ in range(at % 9)]) for at in range(120)]
+    rows = [(9 - at, [draw.randint(-largest, largest) for _ in range(at % 9)]) for at in range(120)]
     rows += [(at, [largest] * 8) for at in range(200, 260)]
     queries, candidates = frame(VECTORS, *rows[::7]), frame(VECTORS, *rows)
     found = top_inner_products(queries, candidates, 5, shard_rows=40, block_queries=10)

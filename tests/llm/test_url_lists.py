@@ -6,7 +6,9 @@ from datetime import datetime, timedelta, timezone
 from farebook.llm.url_lists import judge_captures, validity_intervals
 from tests.support import assert_same_rows
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "at int, url string, fetched_at timestamp, pattern string"
 
 
@@ -81,7 +83,8 @@ def test_a_pattern_with_a_long_history_equals_a_replay_of_the_log(frame):
 
 def test_a_later_entry_of_the_same_list_ends_an_interval(frame):
     entries = [("a", "block", 1), ("b", "block", 2), ("a", "allow", 3)]
-    log = frame(ENTRIES, *((name, "x.example", action, hour(at), None) for name, action, at in entries))
+    rows = [(name, "x.example", action, hour(at), None) for name, action, at in entries]
+    log = frame(ENTRIES, *rows)
     lengths = validity_intervals(log).selectExpr(
         "list_name", "action", "timestampdiff(HOUR, valid_from, valid_until)"
     )
