@@ -15,14 +15,14 @@ from farebook.functions.dates import before
 from farebook.functions.money import is_finite
 from farebook.functions.text import folded
 from farebook.jobs.common import read_trips
-from farebook.jobs.estimates.features import (
-    common_vehicles,
+from farebook.model import OPEN_PERIOD_START
+from farebook.operators.features import (
     feature_vector,
     indicators,
     is_night,
     is_weekend,
+    with_vehicle_effect,
 )
-from farebook.model import OPEN_PERIOD_START
 from farebook.sources.inputs import small_frame
 from farebook.sources.scratch import materialize
 
@@ -35,6 +35,13 @@ OVERPRICE_FACTOR = 2
 _FARE_PENALTY = 1e-4
 _RISK_PENALTY = 1e-3
 
+# The effect of a vehicle type is smoothed as if it also had this many entirely average trips.
+_FARE_PRIOR_TRIPS = 0.5
+_RISK_PRIOR_TRIPS = 10
+
+# The logarithms of one cent and of nearly the largest finite number.
+_LOG_FARE_RANGE = (-4.6, 700.0)
+
 _FARE_COLUMNS = (
     "trip_uuid string, event_date date, fare_value double, expected_fare double, overpriced boolean"
 )
@@ -47,8 +54,10 @@ def expected_fare_model(
     """Give each trip from ``cutoff`` on the fare to expect, and flag those charged far above it.
 
     Vehicle class and time of day multiply a fare, so the model is a linear regression on its
-    logarithm, which also blunts the inflated fares in the past. It is solved from sums gathered
-    in one pass. Its error on the scored trips is logged beside that of the past median.
+    logarithm, which also blunts the inflated fares in the past. Every vehicle type gets a smoothed
+    level, which is fitted in turn with the rest. A ride beyond the longest past one is priced as a
+    multiple of one within their range. The error on the scored trips is logged beside that of the
+    past median.
     """
     measures = ("fare_value", "distance_km", "duration_min")
     usable = read_trips(spark, data_dir).dropna(subset="event_date")
@@ -64,21 +73,32 @@ def expected_fare_model(
         )
     )
     past = trips.filter(before("event_date", cutoff))
-    lowest, median, highest = past.agg(
-        F.min("fare_value"), F.percentile_approx("fare_value", 0.5), F.max("fare_value")
+    sizes = [F.log(name) for name in measures[1:]]
+    median, *ranges = past.agg(
+        F.percentile_approx("fare_value", 0.5), *(F.array(F.min(x), F.max(x)) for x in sizes)
     ).first()
     if median is None:
         return small_frame(spark, [], _FARE_COLUMNS)
 
-    features = _fare_features(common_vehicles(past))
-    model = LinearRegression(solver="normal", regParam=_FARE_PENALTY).fit(
-        past.select(features, F.log("fare_value").alias("label"))
-    )
-    # Absurd distances or durations must not push the estimate to zero or infinity.
-    expected = F.least(F.greatest(F.round(F.exp("prediction"), 2), F.lit(lowest)), F.lit(highest))
+    excess = F.greatest(F.lit(0.0), *(size - most for size, (_, most) in zip(sizes, ranges)))
+    within = [F.greatest(size - excess, F.lit(least)) for size, (least, _) in zip(sizes, ranges)]
+    features, log_fare = _fare_features(within), F.log("fare_value")
+    regression = LinearRegression(solver="normal", regParam=_FARE_PENALTY)
+    level = F.sum(log_fare - F.col("prediction")) / (F.count("*") + _FARE_PRIOR_TRIPS)
+    effects = small_frame(spark, [], "vehicle string, effect double")
+    for _ in range(2):
+        label = (log_fare - F.col("effect")).alias("label")
+        model = regression.fit(with_vehicle_effect(past, effects).select(features, label))
+        fitted = model.transform(past.select("vehicle", "fare_value", features))
+        effects = materialize(fitted.groupBy("vehicle").agg(level.alias("effect")))
+
+    lowest, highest = map(F.lit, _LOG_FARE_RANGE)
+    estimate = F.least(F.greatest(F.col("prediction") + F.col("effect") + excess, lowest), highest)
+    later = with_vehicle_effect(trips.filter(~before("event_date", cutoff)), effects)
     scored = materialize(
-        model.transform(trips.filter(~before("event_date", cutoff)).select("*", features))
-        .select("trip_uuid", "event_date", "fare_value", expected.alias("expected_fare"))
+        model.transform(later.select("*", features))
+        .withColumn("expected_fare", F.round(F.exp(estimate), 2))
+        .select("trip_uuid", "event_date", "fare_value", "expected_fare")
         .withColumn("overpriced", F.col("fare_value") > OVERPRICE_FACTOR * F.col("expected_fare"))
     )
     errors = [
@@ -94,9 +114,9 @@ def cancellation_risk_model(
 ) -> DataFrame:
     """Give each trip from ``cutoff`` on the chance that its payment ends up cancelled.
 
-    Past trips are first counted per combination of a few coarse traits. The logistic regression
-    then iterates over those weighted counts, whose number does not grow with the trips. The area
-    under its ROC curve on the scored trips is logged.
+    Past trips are first counted per vehicle type and combination of a few coarse traits. The
+    logistic regression then iterates over those weighted counts, and knows each type by its
+    smoothed odds of being cancelled. The area under its ROC curve on the scored trips is logged.
     """
     status = folded("payment_status")
     label = F.when(status.isin("cancelled", "approved"), status == "cancelled")
@@ -114,31 +134,32 @@ def cancellation_risk_model(
         .select("trip_uuid", "event_date", "is_cancelled", "vehicle", *traits)
     )
     past = trips.filter(before("event_date", cutoff) & F.isnotnull("is_cancelled"))
-    vehicles = common_vehicles(past)
-    cells = materialize(
-        past.withColumn("vehicle", F.when(F.col("vehicle").isin(vehicles), F.col("vehicle")))
-        .groupBy(F.col("is_cancelled").cast("double").alias("label"), "vehicle", *traits)
-        .count()
-    )
-    if cells.select("label").distinct().count() < 2:
+    label = F.col("is_cancelled").cast("double").alias("label")
+    cells = materialize(past.groupBy(label, "vehicle", *traits).count())
+    cancelled, total = F.sum(F.col("label") * F.col("count")), F.sum("count")
+    (usual,) = cells.agg(cancelled / total).first()
+    if usual in (None, 0, 1):
         return small_frame(spark, [], _RISK_COLUMNS)
 
-    features = feature_vector([*map(F.col, traits), *indicators("vehicle", vehicles)])
+    rate = (cancelled + _RISK_PRIOR_TRIPS * usual) / (total + _RISK_PRIOR_TRIPS)
+    effect = F.log(rate / (1 - rate) * (1 - usual) / usual).alias("effect")
+    effects = materialize(cells.groupBy("vehicle").agg(effect))
+    features = feature_vector(map(F.col, [*traits, "effect"]))
     model = LogisticRegression(weightCol="count", regParam=_RISK_PENALTY, tol=1e-4).fit(
-        cells.select(features, "label", "count")
+        with_vehicle_effect(cells, effects).select(features, "label", "count")
     )
     chance = vector_to_array(F.col("probability"))[1].alias("cancel_probability")
-    later = model.transform(trips.filter(~before("event_date", cutoff)).select("*", features))
+    later = with_vehicle_effect(trips.filter(~before("event_date", cutoff)), effects)
+    later = model.transform(later.select("*", features))
     scored = materialize(later.select("trip_uuid", "event_date", "is_cancelled", chance))
     logger.info("cancellation risk: area under the ROC curve is %.3f", _area_under_roc(scored))
     return scored
 
 
-def _fare_features(vehicles: list[str]) -> Column:
-    """A quadratic in the logarithms of distance and duration, and a level per hour and vehicle."""
-    sizes = [F.log("distance_km"), F.log("duration_min")]
+def _fare_features(sizes: list[Column]) -> Column:
+    """A quadratic in the logarithms of distance and duration, and a level per hour."""
     products = [first * second for first, second in combinations_with_replacement(sizes, 2)]
-    levels = [*indicators("hour", range(24)), *indicators("vehicle", vehicles), is_weekend()]
+    levels = [*indicators("hour", range(24)), is_weekend()]
     return feature_vector([*sizes, *products, *levels])
 
 

@@ -6,8 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The models tell this many vehicle types apart. Rarer ones share the baseline with unknown ones.
-VEHICLE_TYPES = 16
+from farebook.operators.joins import splittable_join
 
 NIGHT_START_HOUR = 22
 NIGHT_END_HOUR = 6
@@ -24,10 +23,9 @@ def is_weekend() -> Column:
     return F.weekday("event_date") >= 5
 
 
-def common_vehicles(trips: DataFrame) -> list[str]:
-    """The most frequent values of column ``vehicle``, at most ``VEHICLE_TYPES`` of them."""
-    counts = trips.groupBy("vehicle").count().dropna()
-    return [row.vehicle for row in counts.orderBy(F.desc("count"), "vehicle").take(VEHICLE_TYPES)]
+def with_vehicle_effect(trips: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the ``effect`` learned for each trip's ``vehicle``, which is zero for an unseen one."""
+    return splittable_join(trips, effects, ["vehicle"], null_safe=True).fillna({"effect": 0.0})
 
 
 def indicators(column: str, values: Iterable) -> list[Column]:

@@ -153,7 +153,29 @@ def test_fare_model_learns_from_a_single_trip_and_survives_absurd_inputs(spark,
         ],
     )
     [scored] = jobs.expected_fare_model(spark, data_dir).collect()
-    assert scored.expected_fare == pytest.approx(1.0)
+    assert scored.expected_fare == pytest.approx(1e300)
+
+
+def test_rare_vehicle_types_and_very_long_rides_are_judged_fairly(spark, tmp_path):
+    def ride(month, kind, km, cancelled=False):
+        return {
+            "pickup_datetime": moment(f"2024-{month}-10 12:00"),
+            "vehicle_type": f"type {kind}",
+            "distance_km": km,
+            "duration_min": 2 * km,
+            "fare_value": (3 + 2.0 * km) * (5 if kind == 39 else 1),
+            "payment_status": "cancelled" if cancelled else "approved",
+        }
+
+    common = [ride("01", kind, km, km == 7) for kind in range(39) for km in range(1, 21)]
+    rare = [ride("01", 39, km, cancelled=True) for km in (4, 9, 15)]
+    later = [ride("02", 39, 10), ride("02", 0, 10), ride("02", 0, 500)]
+    data_dir = bronze_of(tmp_path, common + rare + later)
+
+    fares = jobs.expected_fare_model(spark, data_dir).collect()
+    assert [row.expected_fare / row.fare_value for row in fares] == pytest.approx([1] * 3, rel=0.25)
+    risky, usual, _ = sorted(jobs.cancellation_risk_model(spark, data_dir).collect())
+    assert risky.cancel_probability > 2 * usual.cancel_probability
 
 
 @ALL_DATA
