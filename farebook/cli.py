@@ -7,16 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebook import jobs
-from farebook.jobs.dimensions.planned import check_unit_changes, read_planned_changes
+from farebook.model import FIRST_FILE_DAY, LAST_FILE_DAY
 from farebook.operators.layout import compact, compact_fragmented_days
 from farebook.plans import pipeline
+from farebook.plans.acceptance import validate
 from farebook.plans.live import LiveTables
+from farebook.plans.rollback import withdraw_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.session import build_session
 from farebook.sources.scratch import materialize, scratch_scope
-from farebook.sources.table import Table
+from farebook.streaming.ingest import Inference
 
 # How to read a job option from text, by the type of the job's parameter.
 _OPTION_READERS = {date: date.fromisoformat, int: int, float: float, str | None: str}
@@ -46,12 +49,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"farebook: {missing}") from missing
 
 
-def _run(warehouse: Warehouse, live: bool) -> None:
+def _run(
+    warehouse: Warehouse, live: bool, infer_types: list[str] | None, checked: bool, **checks
+) -> None:
     """Load the files under ROOT/landing/trips and ROOT/landing/units, and update all layers."""
-    counts = pipeline.run_pipeline(warehouse)
+    inference = None if infer_types is None else Inference(infer_types)
+    counts = pipeline.run_pipeline(warehouse, inference)
     if live:
         LiveTables(warehouse).update()
     print(f"{counts.facts} facts, {counts.orphan_facts} without a unit version")
+    if checked or checks["anomalies"]:
+        _validate(warehouse, **checks)
+
+
+def _validate(warehouse: Warehouse, anomalies: str | None, first: date, last: date) -> None:
+    """Check the stored tables and any expected anomalies, and fail unless all checks pass."""
+    _deliver(validate(warehouse, anomalies, first, last), "validate", None, "NOT passed")
+
+
+def _withdraw(warehouse: Warehouse, lineage: str, output: str | None, fail_if: str | None) -> None:
+    """Take wrongly loaded trip records out of bronze, silver and the fact."""
+    _deliver(withdraw_trips(warehouse, F.expr(lineage)), "withdraw", output, fail_if)
 
 
 def _rebuild(warehouse: Warehouse) -> None:
@@ -66,7 +84,8 @@ def _repair(warehouse: Warehouse) -> None:
     """Mend the overlaps, gaps and flags of each stored dimension, and update the fact."""
     for feed in warehouse.feeds.values():
         if feed.gold.exists():
-            touched = feed.history.repair(Table(warehouse.spark, f"{feed.gold.path}_set_aside"))
+            name = feed.dimension.source.replace("silver.", "gold.")
+            touched = feed.history.repair(warehouse.table(f"{name}_set_aside"))
             print(f"{feed.gold.path}: {touched} versions mended or set aside")
     pipeline.update_fact(warehouse)
 
@@ -78,7 +97,7 @@ def _compact(warehouse: Warehouse, whole: bool) -> None:
     in_use = [table for table in live_tables if table.exists()]
     rewrite = compact if whole else compact_fragmented_days
     for table in (warehouse.silver_trips, warehouse.fact_trips, *in_use):
-        columns = table.edition().schema.names
+        columns = table.schema.names
         days = rewrite(table, [name for name in ("unit_code", "trip_uuid") if name in columns])
         before, after = sum(day.before for day in days), sum(day.after for day in days)
         print(f"{table.path}: {before} files became {after}")
@@ -91,7 +110,7 @@ def _tables(warehouse: Warehouse) -> None:
 
 
 def _superseded(warehouse: Warehouse) -> None:
-    """List the folders that may be deleted once the queries that are running now have ended."""
+    """List the folders with replaced files, which no table needs any more."""
     for table in warehouse.tables().values():
         for folder in table.superseded():
             print(folder)
@@ -101,8 +120,7 @@ def _check_changes(
     warehouse: Warehouse, plan: str, output: str | None, fail_if: str | None
 ) -> None:
     """Compare the changes in the unit extracts with those planned in a CSV file."""
-    planned = read_planned_changes(warehouse.spark, plan)
-    outcomes = check_unit_changes(warehouse.spark, warehouse.root, planned)
+    outcomes = jobs.unit_change_expectation_check(warehouse.spark, warehouse.root, plan)
     _deliver(outcomes, "check-changes", output, fail_if)
 
 
@@ -140,6 +158,18 @@ def _parser() -> argparse.ArgumentParser:
 
     run = on_warehouse("run", _run)
     run.add_argument("--live", action="store_true", help="update the live tables too")
+    run.add_argument(
+        "--infer-types",
+        nargs="*",
+        metavar="TEXT_COLUMN",
+        help="infer the types of new trip columns, except for those named",
+    )
+    run.add_argument("--validate", dest="checked", action="store_true", help="end with all checks")
+    _add_validation_options(run)
+    _add_validation_options(on_warehouse("validate", _validate))
+    withdrawal = on_warehouse("withdraw", _withdraw)
+    withdrawal.add_argument("lineage", metavar="CONDITION", help="on ingested_at or source_file")
+    _add_result_options(withdrawal)
     stage_parser = commands.add_parser("stage", help="Run one stage of the pipeline on its own.")
     stages = stage_parser.add_subparsers(required=True, metavar="STAGE")
     for stage in _STAGES:
@@ -147,11 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     on_warehouse("rebuild", _rebuild)
     on_warehouse("repair", _repair)
     compaction = on_warehouse("compact", _compact)
-    compaction.add_argument("--whole", action="store_true", help="copy all days to a new edition")
+    compaction.add_argument("--whole", action="store_true", help="rewrite all days")
     on_warehouse("tables", _tables)
     on_warehouse("superseded", _superseded)
     check = on_warehouse("check-changes", _check_changes)
-    check.add_argument("plan", metavar="PLAN", help=read_planned_changes.__doc__)
+    check.add_argument("plan", metavar="PLAN", help="a CSV file of planned changes")
     _add_result_options(check)
     sql = on_warehouse("sql", _sql)
     sql.add_argument("statement", metavar="STATEMENT")
@@ -170,6 +200,13 @@ def _described(function: Callable) -> dict[str, str]:
     return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
 
 
+def _add_validation_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--anomalies", metavar="PATH", help="the expected ones, in Parquet or CSV")
+    for name, default in (("first", FIRST_FILE_DAY), ("last", LAST_FILE_DAY)):
+        described = f"the {name} day on which a trip file was due; default: %(default)s"
+        options.add_argument(f"--{name}", type=date.fromisoformat, default=default, help=described)
+
+
 def _add_result_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", help="write the whole result to this new Parquet folder")
     options.add_argument(
@@ -182,9 +219,12 @@ def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
     options.add_argument("data_dir", metavar="DATA", help="a data folder or a warehouse")
     _add_result_options(options)
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.annotation in _OPTION_READERS:
+        flag = f"--{name.replace('_', '-')}"
+        if parameter.annotation is bool:
+            options.add_argument(flag, action="store_true")
+        elif parameter.annotation in _OPTION_READERS:
             options.add_argument(
-                f"--{name.replace('_', '-')}",
+                flag,
                 type=_OPTION_READERS[parameter.annotation],
                 default=parameter.default,
                 help="default: %(default)s",

@@ -1,21 +1,41 @@
-"""Exact money arithmetic over amounts that are delivered as floating point numbers."""
+"""Exact money arithmetic over amounts that are delivered as floating point numbers.
+
+Amounts are added up in a wide type, and only a figure that is reported is narrowed to ``MONEY``. A
+figure that does not fit is null, never a sum from which the large amounts are missing.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+_EXACT = "decimal(22,2)"
+# Stands for any larger amount, of either sign, and puts every sum that it enters beyond ``MONEY``.
+_BEYOND = Decimal(10**26)
+
 
-def is_finite(column: str) -> Column:
+def is_finite(column: Column | str) -> Column:
     """Whether a number is neither infinite nor NaN; null for null."""
     return F.abs(column) < float("inf")
 
 
 def as_money(amount: Column) -> Column:
-    """The amount in whole cents, halves going up; null unless it is finite and fits the type."""
-    return amount.try_cast(MONEY)
+    """The amount in whole cents, halves going up, ready to be added; null unless it is finite."""
+    return F.coalesce(amount.try_cast(_EXACT), F.when(is_finite(amount), _BEYOND))
+
+
+def money_subtotal(amount: Column | str) -> Column:
+    """Aggregate: the sum of decimal amounts, zero if there are none, to be added up further."""
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
 def money_total(amount: Column | str) -> Column:
-    """Aggregate: the sum of decimal amounts, zero if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    """Aggregate: the ``money_subtotal`` as a figure to be reported."""
+    return reported(money_subtotal(amount))
+
+
+def reported(amount: Column) -> Column:
+    """An exact amount as ``MONEY``; null if it is too large for that."""
+    return amount.try_cast(MONEY)

@@ -17,11 +17,12 @@ def folded(text: Column | str) -> Column:
 def canonical(text: Column | str) -> Column:
     """Folded text in Unicode form NFC.
 
-    Spark has no function for that, but ships the ICU library for its collations.
+    Spark has no function for that, but ships the ICU library for its collations. ASCII text is
+    in that form already, and is spared the call.
     """
     normalizer, compatibility_forms = F.lit("com.ibm.icu.text.Normalizer"), F.lit(False)
     composed = F.java_method(normalizer, F.lit("compose"), folded(text), compatibility_forms)
-    return F.when(F.isnotnull(text), composed)
+    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(folded(text))
 
 
 def bare_code(code: Column | str) -> Column:

@@ -1,214 +1,24 @@
 """Ready-made jobs. Each takes a session and a data folder, and returns a DataFrame.
 
-Jobs that store tables put them in a new scratch warehouse, unless they are given a
-``warehouse_dir``. A ``.sql`` file beside a job states its result independently; see ``statements``.
+Every public function of the subpackages is a job, and is offered here under its own name. Jobs that
+store tables put them in a new scratch warehouse, unless they are given a ``warehouse_dir``. A
+``.sql`` file beside a job states its result independently; see ``statements``.
 """
 
-from farebook.jobs.dimensions.audits import (
-    ledger_coverage_audit,
-    pending_snapshots,
-    snapshot_churn,
-    unit_change_classification,
-    unit_history_audit,
-    unit_version_counts,
-    vanished_units,
-)
-from farebook.jobs.dimensions.links import dangling_dimension_links, hierarchy_loops
-from farebook.jobs.dimensions.maintenance import (
-    employee_history_build,
-    gold_unit_history_build,
-    gold_unit_history_catch_up,
-    late_snapshot_restatement,
-    ledger_reset_rebuild,
-    unit_history_apply_snapshot,
-    unit_history_crash_resume,
-    unit_history_repair,
-)
-from farebook.jobs.dimensions.timelines import (
-    employee_unit_timeline,
-    unit_attribute_changes,
-    unit_history_with_closures,
-    unit_snapshot_timeline,
-    units_at_month_end,
-)
-from farebook.jobs.estimates.sketches import (
-    approx_distinct_trips_and_riders,
-    approx_fare_quantiles,
-    approx_hot_keys,
-    approx_seen_trip_filter,
-)
-from farebook.jobs.estimates.trip_models import cancellation_risk_model, expected_fare_model
-from farebook.jobs.estimates.usage_models import missing_day_volume_estimate, unit_usage_segments
-from farebook.jobs.facts.audits import (
-    attribution_timeline,
-    fact_fanout_audit,
-    fact_reconciliation,
-    orphan_trip_reasons,
-)
-from farebook.jobs.facts.builds import (
-    fact_incremental_refresh,
-    fact_multi_dimension,
-    gold_fact_trips_build,
-    trips_with_stored_versions,
-)
-from farebook.jobs.facts.corrections import (
-    live_fact_corrections,
-    orphan_trip_recovery,
-    unit_history_repair_impact,
-)
-from farebook.jobs.landing.ingestion import (
-    bronze_trips_ingest,
-    bronze_units_load,
-    trip_schema_evolution,
-)
-from farebook.jobs.landing.inspection import (
-    malformed_trip_lines,
-    trip_header_drift,
-    trip_schema_inference,
-)
-from farebook.jobs.landing.previews import ignored_unit_corrections, trip_load_preview
-from farebook.jobs.live.backfills import (
-    stream_daily_unit_spend,
-    stream_fact_append,
-    stream_load_monitor,
-    stream_unit_history,
-)
-from farebook.jobs.pipeline.runs import (
-    landing_to_fact_run,
-    layer_tables_setup,
-    rerun_diff_check,
-    scheduled_incremental_runs,
-)
-from farebook.jobs.quality.contents import (
-    duplicate_trip_keys,
-    ignored_trip_corrections,
-    key_uniqueness_check,
-    lookalike_trip_ids,
-    reissued_trip_clusters,
-    stripped_unit_codes,
-    suspect_trip_dates,
-    trip_column_profile,
-)
-from farebook.jobs.quality.deliveries import (
-    anomaly_expectation_check,
-    arrival_completeness,
-    arrival_drift,
-    missing_file_days,
-    resent_file_overlap,
-    trip_file_manifest,
-)
-from farebook.jobs.silver.trips import (
-    silver_trips_merge,
-    trip_corrections_upsert,
-    trip_rule_quarantine,
-    trips_latest_copy,
-)
-from farebook.jobs.silver.units import silver_units_clean, unit_snapshot_rejects
-from farebook.jobs.spend.closing import (
-    closed_month_restatement,
-    duplicate_spend_inflation,
-    month_close_cutoff_gap,
-)
-from farebook.jobs.spend.hierarchies import cost_center_tree_spend, manager_chain_spend
-from farebook.jobs.spend.reports import (
-    cost_center_mismatch,
-    current_vs_historic_attribution,
-    monthly_spend_rollup,
-    spend_by_cost_center,
-    spend_by_payment_status,
-    top_riders_by_cost_center,
-)
-from farebook.jobs.storage.layouts import trip_layout_evaluation, trip_table_compaction
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from inspect import getmembers, isfunction
+from pkgutil import walk_packages
 
-__all__ = [
-    "anomaly_expectation_check",
-    "approx_distinct_trips_and_riders",
-    "approx_fare_quantiles",
-    "approx_hot_keys",
-    "approx_seen_trip_filter",
-    "arrival_completeness",
-    "arrival_drift",
-    "attribution_timeline",
-    "bronze_trips_ingest",
-    "bronze_units_load",
-    "cancellation_risk_model",
-    "closed_month_restatement",
-    "cost_center_mismatch",
-    "cost_center_tree_spend",
-    "current_vs_historic_attribution",
-    "dangling_dimension_links",
-    "duplicate_spend_inflation",
-    "duplicate_trip_keys",
-    "employee_history_build",
-    "employee_unit_timeline",
-    "expected_fare_model",
-    "fact_fanout_audit",
-    "fact_incremental_refresh",
-    "fact_multi_dimension",
-    "fact_reconciliation",
-    "gold_fact_trips_build",
-    "gold_unit_history_build",
-    "gold_unit_history_catch_up",
-    "hierarchy_loops",
-    "ignored_trip_corrections",
-    "ignored_unit_corrections",
-    "key_uniqueness_check",
-    "landing_to_fact_run",
-    "late_snapshot_restatement",
-    "layer_tables_setup",
-    "ledger_coverage_audit",
-    "ledger_reset_rebuild",
-    "live_fact_corrections",
-    "lookalike_trip_ids",
-    "malformed_trip_lines",
-    "manager_chain_spend",
-    "missing_day_volume_estimate",
-    "missing_file_days",
-    "month_close_cutoff_gap",
-    "monthly_spend_rollup",
-    "orphan_trip_reasons",
-    "orphan_trip_recovery",
-    "pending_snapshots",
-    "reissued_trip_clusters",
-    "rerun_diff_check",
-    "resent_file_overlap",
-    "scheduled_incremental_runs",
-    "silver_trips_merge",
-    "silver_units_clean",
-    "snapshot_churn",
-    "spend_by_cost_center",
-    "spend_by_payment_status",
-    "stream_daily_unit_spend",
-    "stream_fact_append",
-    "stream_load_monitor",
-    "stream_unit_history",
-    "stripped_unit_codes",
-    "suspect_trip_dates",
-    "top_riders_by_cost_center",
-    "trip_column_profile",
-    "trip_corrections_upsert",
-    "trip_file_manifest",
-    "trip_header_drift",
-    "trip_layout_evaluation",
-    "trip_load_preview",
-    "trip_rule_quarantine",
-    "trip_schema_evolution",
-    "trip_schema_inference",
-    "trip_table_compaction",
-    "trips_latest_copy",
-    "trips_with_stored_versions",
-    "unit_attribute_changes",
-    "unit_change_classification",
-    "unit_history_apply_snapshot",
-    "unit_history_audit",
-    "unit_history_crash_resume",
-    "unit_history_repair",
-    "unit_history_repair_impact",
-    "unit_history_with_closures",
-    "unit_snapshot_rejects",
-    "unit_snapshot_timeline",
-    "unit_usage_segments",
-    "unit_version_counts",
-    "units_at_month_end",
-    "vanished_units",
-]
+
+def _find_jobs() -> Iterator[tuple[str, Callable]]:
+    for module in walk_packages(__path__, f"{__name__}."):
+        if module.name.rpartition(".")[0] != __name__:
+            for name, function in getmembers(import_module(module.name), isfunction):
+                if function.__module__ == module.name and not name.startswith("_"):
+                    yield name, function
+
+
+_JOBS = dict(_find_jobs())
+globals().update(_JOBS)
+__all__ = sorted(_JOBS)

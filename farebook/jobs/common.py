@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.functions.money import as_money, money_total
+from farebook.functions.money import as_money, money_subtotal
 from farebook.model import COST_CENTERS, STAFF, TRIP_FIELDS, UNIT_FIELDS, UNITS, Dimension
 from farebook.operators.dedup import keep_latest
 from farebook.operators.history import (
@@ -72,23 +72,29 @@ def read_latest(spark: SparkSession, data_dir: str, dimension: Dimension) -> Dat
     return latest_snapshots(read_input(spark, data_dir, SNAPSHOT_INPUTS[dimension]), dimension)
 
 
-def read_trip_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """The trip files in a warehouse's landing folder, or else those in the archive of lines."""
-    return _landed_files(Warehouse(spark, data_dir).trip_landing, data_dir, "trip_file_lines")
+def read_trip_files(spark: SparkSession, data_dir: str, unloaded_only: bool = False) -> CsvFiles:
+    """The trip files in a warehouse's landing folder, or else those in the archive of lines.
+
+    With ``unloaded_only``, a warehouse gives just those that its next run will load.
+    """
+    landing = Warehouse(spark, data_dir).trip_landing
+    if unloaded_only and landing.exists():
+        return landing.read_unloaded(read_input(spark, data_dir, "daily_trips"))
+    return _landed_files(landing, data_dir, "trip_file_lines")
 
 
 def read_landed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid line for each unit and date in the landed extracts, loaded or not."""
     files = _landed_files(Warehouse(spark, data_dir).units.landing, data_dir, "unit_file_lines")
     # Stored first, or each condition on a field would split the line again.
-    lines = materialize(files.by_position(UNIT_FIELDS))
+    lines = materialize(files.by_position(UNIT_FIELDS).drop("record_id"))
     return keep_latest(split_required(lines, UNITS.required).valid, UNITS.grain, LINE_ORDER)
 
 
 def spend_by(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of ``trips`` and their ``fare`` per group."""
+    """The number of ``trips`` and their ``fare``, as a subtotal, per group."""
     return trips.groupBy(*columns).agg(
-        F.count("*").alias("trips"), money_total(as_money(F.col("fare_value"))).alias("fare")
+        F.count("*").alias("trips"), money_subtotal(as_money(F.col("fare_value"))).alias("fare")
     )
 
 

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farebook.jobs.common import read_snapshots
-from farebook.model import UNITS
+from farebook.model import PLAN_FIELDS, UNITS, ddl
 from farebook.operators.history_audits import check_planned_changes
+from farebook.sources.inputs import read_input
 
-PLAN_SCHEMA = "unit_code string, effective_date date, attribute_name string, new_value string"
 
-
-def read_planned_changes(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with the header unit_code,effective_date,attribute_name,new_value."""
-    return spark.read.csv(
-        path, PLAN_SCHEMA, header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-    )
-
-
-def check_unit_changes(spark: SparkSession, data_dir: str, planned: DataFrame) -> DataFrame:
+def unit_change_expectation_check(
+    spark: SparkSession, data_dir: str, plan: str | None = None
+) -> DataFrame:
     """Call each change of a unit 'confirmed', 'unexpected' or, if only planned, 'not_found'.
 
     An unexpected change moves spend without anyone having decided so. One that is not found leaves
-    spend with a cost centre that should have been relieved of it.
+    spend with a cost centre that should have been relieved of it. ``plan`` is a CSV file with the
+    header unit_code,effective_date,attribute_name,new_value. Without one, the data folder's
+    ``planned_unit_changes`` count, each record once.
     """
+    if plan:
+        planned = spark.read.csv(
+            plan, ddl(PLAN_FIELDS), header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+        )
+    else:
+        planned = read_input(spark, data_dir, "planned_unit_changes").distinct()
     return check_planned_changes(read_snapshots(spark, data_dir), planned, UNITS)

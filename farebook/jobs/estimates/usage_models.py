@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from farebook.functions.money import is_finite
 from farebook.jobs.common import read_trips
-from farebook.jobs.estimates.features import feature_vector, is_night, is_weekend
-from farebook.jobs.quality.deliveries import days_without_file
 from farebook.model import FIRST_FILE_DAY, LAST_FILE_DAY
 from farebook.operators.days import calendar
+from farebook.operators.features import feature_vector, is_night, is_weekend
 from farebook.operators.trips import first_copies
+from farebook.plans.acceptance import days_without_file
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize

@@ -1,21 +1,28 @@
 """Build and refresh trip facts."""
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebook.functions.dates import before
 from farebook.jobs.common import read_history, read_trips
 from farebook.model import COST_CENTERS, OPEN_PERIOD_START, STAFF, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
+from farebook.operators.dedup import keep_first
 from farebook.operators.merge import insert_new
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
-from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies
+from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_event_date
 from farebook.plans.fact import build_fact, refresh_fact
-from farebook.plans.reconciliation import reconcile
+from farebook.plans.reconciliation import ReconciliationError, doubled_trips, reconcile
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input, small_frame
+from farebook.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def gold_fact_trips_build(
@@ -68,6 +75,32 @@ def fact_incremental_refresh(
     )
 
 
+def fact_publish_gate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rehearse the key checks that guard the fact, with a sound build and then two faulty ones.
+
+    The second attempt has a silver table that forgets earlier loads, and the third the stored
+    dimension with its overlaps. A staged fact is published only if no id is doubled in it or in its
+    silver table. The doubled ids go to ``control.doubled_trips``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    bronze = read_input(spark, data_dir, "daily_trips")
+    _update_fact_inputs(warehouse, bronze, read_input(spark, data_dir, "unit_snapshots"))
+    leaky = warehouse.table("silver.trips_per_load", partition_by="event_date")
+    per_load = keep_first(bronze.dropna(subset=TRIP_KEY), [*TRIP_KEY, "ingested_at"], ["record_id"])
+    leaky.replace(with_event_date(per_load))
+    sound, versions = warehouse.silver_trips.read(), warehouse.units.gold.read()
+    stored = read_input(spark, data_dir, "unit_versions")
+    attempts = [(sound, versions), (leaky.read(), versions), (sound, stored)]
+    return small_frame(
+        spark,
+        [_attempt(warehouse, number, *inputs) for number, inputs in enumerate(attempts, start=1)],
+        "attempt_no int, silver_rows bigint, silver_doubled bigint, fact_rows bigint, "
+        "fact_doubled bigint, passed boolean, published_rows bigint",
+    )
+
+
 def fact_multi_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -107,6 +140,27 @@ def trips_with_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _attempt(warehouse: Warehouse, number: int, trips: DataFrame, versions: DataFrame) -> tuple:
+    """Try to publish the fact of ``trips``, and return the figures that decided on it."""
+    figures = []
+
+    def gate(trips: DataFrame, staged: DataFrame) -> None:
+        steps = (partial(materialize, doubled_trips(trips, staged)), trips.count, staged.count)
+        doubled, trip_rows, fact_rows = side_by_side(warehouse.spark, *steps)
+        ids = dict(doubled.groupBy("layer").count().collect())
+        figures.extend([trip_rows, ids.get("silver", 0), fact_rows, ids.get("fact", 0), not ids])
+        if ids:
+            evidence = doubled.withColumn("attempt_no", F.lit(number))
+            warehouse.table("control.doubled_trips").append(evidence)
+            raise ReconciliationError(f"doubled ids by layer: {ids}")
+
+    try:
+        build_fact(trips, versions, warehouse.fact_trips, gate)
+    except ReconciliationError as reason:
+        logger.warning("attempt %d was not published; %s", number, reason)
+    return number, *figures, warehouse.fact_trips.read().count()
+
+
 def _update_fact_inputs(warehouse: Warehouse, new_records: DataFrame, snapshots: DataFrame) -> None:
     """Merge trip records into silver, and bring the dimension in line with all snapshot rows."""
 

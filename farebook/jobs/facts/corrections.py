@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import month_start
-from farebook.functions.money import MONEY, as_money, money_total
+from farebook.functions.money import as_money, money_total, reported
 from farebook.jobs.common import read_history, read_trips, spend_by
 from farebook.jobs.facts.audits import orphan_trip_reasons
 from farebook.model import UNITS
@@ -64,7 +64,7 @@ def live_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     by_load = spend_by(read_trips(spark, data_dir), ["unit_code", "event_date", "ingested_at"])
     deliveries = read_input(spark, data_dir, "unit_snapshots")
-    booked = as_known_join(by_load, deliveries, UNITS, "event_date", "ingested_at")
+    booked = as_known_join(materialize(by_load), deliveries, UNITS, "event_date", "ingested_at")
     return (
         with_unit_version(
             booked.withColumnRenamed("cost_center", "booked_cost_center"),
@@ -104,5 +104,5 @@ def unit_history_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("trips > 0")
         .groupBy("cost_center")
         .agg(*figures)
-        .withColumn("adjustment", F.expr("repaired_fare - stored_fare").cast(MONEY))
+        .withColumn("adjustment", reported(F.expr("repaired_fare - stored_fare")))
     )

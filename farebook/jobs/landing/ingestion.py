@@ -1,5 +1,6 @@
 """Backfills that replay archived files through the landing folders into bronze."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import date
 
@@ -11,8 +12,9 @@ from farebook.model import TRIP_FIELDS, UNIT_FIELDS
 from farebook.plans.pipeline import ingest_trips, merge_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.csv_files import stored_columns
-from farebook.sources.inputs import read_input
+from farebook.sources.inputs import read_input, small_frame
 from farebook.sources.landing import Landing, with_file_arrival
+from farebook.streaming.ingest import Inference, ingest_csv
 
 
 def bronze_trips_ingest(
@@ -60,7 +62,7 @@ def trip_schema_evolution(
     for run_no in _deliveries(archive, warehouse.trip_landing, cutoffs):
         ingest_trips(warehouse)
         merge_trips(warehouse)
-        for column in stored_columns(warehouse.silver_trips.edition().schema):
+        for column in stored_columns(warehouse.silver_trips.schema):
             if column.header not in TRIP_FIELDS:
                 added_in_run.setdefault(column, run_no)
     cells = F.array(
@@ -72,6 +74,41 @@ def trip_schema_evolution(
     return warehouse.silver_trips.read().select("trip_uuid", F.inline(cells))
 
 
+def inferred_types_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    text_columns: Sequence[str] = ("unit_code", "project_code"),
+    cutoffs: Sequence[date] = (date(2023, 12, 25), date(2024, 1, 24)),
+) -> DataFrame:
+    """Ingest the archived trip files without a declared schema, and describe the columns they got.
+
+    The run that first sees a column fixes its type for good, and only ``text_columns`` are exempt.
+    ``rescued_count`` shows how many later values did not fit, and were kept as text beside their
+    row.
+    """
+    warehouse = Warehouse(spark)
+    landing, bronze = warehouse.trip_landing, warehouse.bronze_trips
+    progress = warehouse.progress("bronze_trips", bronze)
+    added_in_run = {}
+    for run_no in _deliveries(read_input(spark, data_dir, "trip_file_lines"), landing, cutoffs):
+        ingest_csv(landing, bronze, progress, {}, Inference(text_columns, keep_zeros=False))
+        for column in stored_columns(bronze.schema):
+            added_in_run.setdefault(column, run_no)
+    stored = bronze.read()
+    rows, *filled = stored.agg(F.count("*"), *(F.count(one.name) for one in added_in_run)).first()
+    unfit = stored.select(F.inline("rescued_values")).groupBy("column_name").count()
+    rescued = Counter(dict(unfit.collect()))
+    return small_frame(
+        spark,
+        [
+            (one.header, one.kind.removesuffix("_ntz"), run_no, rows, values, rescued[one.header])
+            for (one, run_no), values in zip(added_in_run.items(), filled)
+        ],
+        "column_name string, stored_type string, added_in_run int, row_count bigint, "
+        "value_count bigint, rescued_count bigint",
+    )
+
+
 def _deliveries(archive: DataFrame, landing: Landing, cutoffs: Sequence[date]) -> Iterator[int]:
     """Land the files of one period after the other, yielding the number of each period from 1."""
     lines = with_file_arrival(archive)

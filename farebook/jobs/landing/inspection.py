@@ -32,17 +32,20 @@ def trip_schema_inference(
     return schema.read()
 
 
-def trip_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_header_drift(spark: SparkSession, data_dir: str, unloaded_only: bool = False) -> DataFrame:
     """Compare the header of every trip file with the usual one, and count its data lines.
 
     A reader that binds fields by position would swap the values of a reordered file without any
     error. Added and missing names are listed so that they can be taken up with the source.
     """
-    return header_drift(read_trip_files(spark, data_dir), list(TRIP_FIELDS))
+    return header_drift(read_trip_files(spark, data_dir, unloaded_only), list(TRIP_FIELDS))
 
 
 def malformed_trip_lines(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    unloaded_only: bool = False,
 ) -> DataFrame:
     """Quarantine the trip lines that do not fit their header or types, with text and reason.
 
@@ -50,5 +53,6 @@ def malformed_trip_lines(
     keeps the evidence needed to get them sent again.
     """
     quarantine = Warehouse(spark, warehouse_dir).table("bronze.malformed_trip_lines")
-    quarantine.replace(malformed_lines(read_trip_files(spark, data_dir), TRIP_FIELDS))
+    files = read_trip_files(spark, data_dir, unloaded_only)
+    quarantine.replace(malformed_lines(files, TRIP_FIELDS))
     return quarantine.read()

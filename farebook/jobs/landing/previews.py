@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import before
 from farebook.functions.money import as_money, money_total
 from farebook.functions.rows import any_null, listed_where
-from farebook.jobs.common import read_history, read_landed_units, read_trip_files
+from farebook.jobs.common import read_landed_units, read_trip_files, read_valid
 from farebook.model import OPEN_PERIOD_START, RECORD_ORDER, TRIP_FIELDS, TRIP_KEY, UNITS
 from farebook.operators.dedup import keep_first, keep_latest
-from farebook.operators.joins import keyed_join, narrow_to_keys
-from farebook.operators.trips import with_event_date, with_unit_version
+from farebook.operators.joins import keyed_join, narrow_to_keys, splittable_join
+from farebook.operators.trips import with_event_date
 from farebook.sources.csv_files import LINE_ORDER, CsvColumn
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
@@ -21,23 +21,29 @@ _PREVIEWED = ("trip_uuid", "pickup_datetime", "unit_code", "fare_value")
 
 
 def trip_load_preview(
-    spark: SparkSession, data_dir: str, open_from: date = OPEN_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    open_from: date = OPEN_PERIOD_START,
+    unloaded_only: bool = False,
 ) -> DataFrame:
     """Per landed trip file, the trips and money that loading it would add to the fact.
 
-    Silver never gives a trip up again, so this is the moment to hold a file back: one whose trips
-    would be orphans, or would change the closed period before ``open_from``. A line is repeated if
-    bronze or an earlier landed line has its id. Files without data lines are left out.
+    This is the moment to hold a file back: one whose trips would be orphans, or would change the
+    closed period before ``open_from``. The unit extracts that the same run will load count. A line
+    is repeated if bronze or an earlier landed line has its id. Files without data lines are left
+    out.
     """
     columns = [CsvColumn.for_header(name, TRIP_FIELDS[name]) for name in _PREVIEWED]
-    bound = read_trip_files(spark, data_dir).bind(columns)
+    bound = read_trip_files(spark, data_dir, unloaded_only).bind(columns)
     lines = materialize(bound.select(*_PREVIEWED, *LINE_ORDER))
     keyed = lines.dropna(subset=TRIP_KEY)
     bronze = read_input(spark, data_dir, "daily_trips").select(*TRIP_KEY)
     loaded = narrow_to_keys(bronze, keyed, TRIP_KEY, lines.count()).distinct()
     unseen = keyed_join(keep_first(keyed, TRIP_KEY, LINE_ORDER), loaded, TRIP_KEY, "left_anti")
+    starts = _unit_starts(spark, data_dir)
+    begun = F.col("valid_from") <= F.col("event_date")
     added = (
-        with_unit_version(with_event_date(unseen), read_history(spark, data_dir), ["valid_from"])
+        splittable_join(with_event_date(unseen), starts, UNITS.keys, condition=begun)
         .groupBy("source_file")
         .agg(
             F.count("*").alias("new_trips"),
@@ -86,3 +92,11 @@ def ignored_unit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .filter(F.col("changed_columns") != "")
     )
+
+
+def _unit_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each unit will have a version, once the landed extracts are loaded."""
+    loaded = read_input(spark, data_dir, "unit_snapshots").select(*UNITS.grain)
+    unseen = read_landed_units(spark, data_dir).select(*UNITS.grain).subtract(loaded.distinct())
+    dates = read_valid(spark, data_dir).select(*UNITS.grain).union(unseen)
+    return dates.groupBy(*UNITS.keys).agg(F.min("snapshot_date").alias("valid_from"))

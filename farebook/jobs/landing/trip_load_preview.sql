@@ -1,6 +1,13 @@
 WITH arrivals AS (
     SELECT source_file, min(arrived_at) AS arrival FROM trip_file_lines GROUP BY source_file
 ),
+coming_units AS (
+    SELECT unit_code, snapshot_date FROM valid_units
+    UNION
+    SELECT unit_code, snapshot_date
+    FROM clean_landed_units
+    ANTI JOIN unit_snapshots USING (unit_code, snapshot_date)
+),
 judged AS (
     SELECT
         source_file,
@@ -13,7 +20,7 @@ judged AS (
             ) = 1
             AND NOT EXISTS (FROM daily_trips AS d WHERE d.trip_uuid = l.trip_uuid) AS is_new,
         EXISTS (
-            FROM valid_units AS u
+            FROM coming_units AS u
             WHERE u.unit_code = l.unit_code AND u.snapshot_date <= l.pickup_datetime::DATE
         ) AS has_version
     FROM landed_trips AS l

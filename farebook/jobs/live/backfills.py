@@ -51,7 +51,7 @@ def stream_unit_history(
     """
     sink = LiveTables(Warehouse(spark, warehouse_dir)).unit_history
     replay_loads(read_input(spark, data_dir, "unit_snapshots"), sink)
-    return sink.versions.read()
+    return sink.versions.read().drop("key_bucket")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sink = LiveTables(Warehouse(spark)).load_monitor
     replay_loads(read_input(spark, data_dir, "daily_trips").select(*sink.COLUMNS), sink)
-    return sink.metrics.read()
+    return sink.metrics.read().drop("load_date")

@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import periods
+from farebook.functions.dates import before, periods
 from farebook.jobs.common import union_all
+from farebook.model import OPEN_PERIOD_START
 from farebook.operators.audits import row_differences
+from farebook.plans.acceptance import validate
 from farebook.plans.pipeline import refine_bronze, run_pipeline
-from farebook.plans.warehouse import FIXED_TABLES, Warehouse
+from farebook.plans.rollback import withdraw_trips
+from farebook.plans.warehouse import CORE_TABLES, FIXED_TABLES, Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input, small_frame
 from farebook.sources.scratch import materialize
@@ -112,6 +115,79 @@ def rerun_diff_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_acceptance_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    anomalies: str | None = None,
+) -> DataFrame:
+    """Build a new warehouse from the bronze tables, validate it, and return each check's result.
+
+    The expected anomalies are at the path ``anomalies``, or else in the data folder. The run has
+    failed unless every row has ``passed``. ``farebook validate`` runs the checks alone.
+    """
+    warehouse = _built_at_once(Warehouse(spark, warehouse_dir), data_dir)
+    return validate(warehouse, anomalies or f"{data_dir}/reported_anomalies.parquet")
+
+
+def warehouse_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = OPEN_PERIOD_START,
+) -> DataFrame:
+    """Load a new warehouse in two runs, and count its tables by name and as plain Parquet.
+
+    The rows loaded from ``cutoff`` on restate history. Equal counts show that neither SQL nor a
+    reader of the folders finds a superseded row.
+    """
+    records = read_input(spark, data_dir, "daily_trips")
+    snapshots = read_input(spark, data_dir, "unit_snapshots")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.setup()
+    for period in periods("ingested_at", [cutoff]):
+        _deliver(warehouse, records.filter(period), snapshots.filter(period))
+        refine_bronze(warehouse)
+
+    def seen_from_outside(name: str) -> tuple:
+        table = warehouse.table(name).catalog_name
+        details = dict(row[:2] for row in spark.sql(f"DESC EXTENDED {table}").collect())
+        in_folder = spark.read.schema(spark.table(table).schema).parquet(details["Location"])
+        is_partitioned = "# Partition Information" in details
+        partitions = spark.sql(f"SHOW PARTITIONS {table}").count() if is_partitioned else None
+        return name, spark.table(table).count(), in_folder.count(), partitions
+
+    return small_frame(
+        spark,
+        side_by_side(spark, *(partial(seen_from_outside, name) for name in CORE_TABLES)),
+        "table_name string, rows_by_name bigint, rows_in_folder bigint, date_partitions bigint",
+    )
+
+
+def trip_load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    loaded_from: date = date(2024, 1, 8),
+    loaded_before: date = date(2024, 1, 15),
+) -> DataFrame:
+    """Build a new warehouse, withdraw the trip loads of a period, and list the trips that changed.
+
+    This rehearses ``farebook withdraw``. A trip is 'replaced' if a copy from another load takes
+    over, and otherwise 'removed'.
+    """
+    warehouse = _built_at_once(Warehouse(spark, warehouse_dir), data_dir)
+    period = ~before("ingested_at", loaded_from) & before("ingested_at", loaded_before)
+    return withdraw_trips(warehouse, period)
+
+
+def _built_at_once(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    read = partial(read_input, warehouse.spark, data_dir)
+    _deliver(warehouse, read("daily_trips"), read("unit_snapshots"))
+    refine_bronze(warehouse)
+    return warehouse
+
+
 def _deliver(warehouse: Warehouse, records: DataFrame, snapshots: DataFrame) -> None:
     side_by_side(
         warehouse.spark,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import file_date, month_start
-from farebook.functions.money import MONEY, as_money
+from farebook.functions.money import as_money, reported
 from farebook.functions.rows import listed_where
 from farebook.functions.text import folded, is_blank
 from farebook.jobs.common import read_trips, union_all
@@ -145,7 +145,7 @@ def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("kept.record_id").alias("kept_record_id"),
             F.col("latest.record_id").alias("latest_record_id"),
             listed_where(changed).alias("changed_columns"),
-            fare_change.cast(MONEY).alias("fare_change"),
+            reported(fare_change).alias("fare_change"),
         )
         .filter(F.col("changed_columns") != "")
     )

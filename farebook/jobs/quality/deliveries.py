@@ -7,19 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import file_date
-from farebook.functions.text import folded
-from farebook.jobs.common import read_trips, union_all
+from farebook.jobs.common import read_trips
 from farebook.model import FIRST_FILE_DAY, LAST_FILE_DAY, RECORD_ORDER, TRIP_DETAILS, TRIP_KEY
-from farebook.operators.audits import (
-    check_expectations,
-    duplicate_keys,
-    misfiled_rows,
-    missing_days,
-    repeated_rows,
-)
+from farebook.operators.audits import misfiled_rows, repeated_rows
 from farebook.operators.dedup import keep_first
 from farebook.operators.joins import splittable_join
 from farebook.operators.trips import first_copies, with_event_date
+from farebook.plans.acceptance import check_anomalies, days_without_file, read_anomalies
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
 
@@ -157,38 +151,21 @@ def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_expectation_check(
-    spark: SparkSession, data_dir: str, first: date = FIRST_FILE_DAY, last: date = LAST_FILE_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_FILE_DAY,
+    last: date = LAST_FILE_DAY,
+    anomalies: str | None = None,
 ) -> DataFrame:
     """Compare the missing files, duplicates and day cuts in bronze with the reported ones.
 
-    The logged verdict is 'passed' only if both lists agree in full.
+    The reports are at the path ``anomalies``, or else in the data folder. The logged verdict is
+    'passed' only if both lists agree in full.
     """
-    bronze = read_input(spark, data_dir, "daily_trips")
-    repeats = duplicate_keys(bronze, ["source_file", "trip_uuid"])
-    misfiled = misfiled_rows(bronze, "source_file", "pickup_datetime")
-    days_by_kind = {
-        "missing_file": days_without_file(bronze, first, last),
-        "duplicates": repeats.select(file_date("source_file").alias("day")).dropna(),
-        "day_cut": misfiled.filter("drift_kind = 'day_cut'").select("event_date"),
-    }
-    findings = union_all(
-        days.toDF("anomaly_date").withColumn("kind", F.lit(kind))
-        for kind, days in days_by_kind.items()
-    )
-    expected = (
-        read_input(spark, data_dir, "reported_anomalies")
-        .withColumn("kind", folded("kind"))
-        .filter(F.col("kind").isin(list(days_by_kind)) & F.isnotnull("anomaly_date"))
-    )
-    outcomes = materialize(check_expectations(findings, expected, ["kind", "anomaly_date"]))
+    reported = read_anomalies(spark, anomalies or f"{data_dir}/reported_anomalies.parquet")
+    outcomes = check_anomalies(read_input(spark, data_dir, "daily_trips"), reported, first, last)
     if disputed := outcomes.filter("outcome != 'confirmed'").count():
         logger.warning("anomaly check failed: %d findings or reports are unconfirmed", disputed)
     else:
         logger.info("anomaly check passed")
     return outcomes
-
-
-def days_without_file(bronze: DataFrame, first: date, last: date) -> DataFrame:
-    """Each ``day`` of the period that no loaded file is named after."""
-    filed = bronze.select("source_file").distinct().select(file_date("source_file").alias("day"))
-    return missing_days(filed, "day", first, last)

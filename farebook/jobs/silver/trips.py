@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from farebook.functions.dates import before
 from farebook.model import OPEN_PERIOD_START, TRIP_DETAILS, TRIP_KEY
+from farebook.operators.dedup import drop_copies
 from farebook.operators.merge import upsert
 from farebook.operators.trips import first_copies, latest_copies, trip_violations
 from farebook.operators.validation import split_by_rules
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input
-from farebook.streaming.backfill import replay_loads
+from farebook.sources.scratch import scratch_path
+from farebook.streaming.backfill import deliveries, even_cutoffs
 from farebook.streaming.trip_sinks import SilverTripSink
 
 
@@ -27,7 +29,9 @@ def silver_trips_merge(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
-    replay_loads(read_input(spark, data_dir, "daily_trips"), sink)
+    bronze, progress = read_input(spark, data_dir, "daily_trips"), scratch_path(spark, "progress")
+    for feed in deliveries(bronze, even_cutoffs(bronze)):
+        sink.catch_up(feed, progress)
     return warehouse.silver_trips.read()
 
 
@@ -96,8 +100,8 @@ def trip_rule_quarantine(
     quarantine = warehouse.table("silver.quarantined_trips")
     side_by_side(
         spark,
-        lambda: quarantine.replace(faulty.distinct()),
-        lambda: warehouse.table("silver.passed_trips").replace(sound.distinct()),
+        lambda: quarantine.replace(drop_copies(faulty, "record_id")),
+        lambda: warehouse.table("silver.passed_trips").replace(drop_copies(sound, "record_id")),
     )
     return quarantine.read().select(
         "record_id", F.explode("broken_rules").alias("rule_name"), "trip_uuid", "source_file"

@@ -1,5 +1,9 @@
 """Silver units, and the quarantine of the rows that do not get there."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +11,12 @@ from farebook.model import UNITS
 from farebook.operators.joins import splittable_join
 from farebook.operators.validation import split_required
 from farebook.plans.feed import report_rejects
+from farebook.plans.live import LiveTables
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
+from farebook.sources.scratch import scratch_path
+from farebook.streaming.backfill import deliveries
+from farebook.streaming.runner import drain
 
 
 def silver_units_clean(
@@ -24,6 +32,26 @@ def silver_units_clean(
     return units.silver.read()
 
 
+def silver_units_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoffs: Sequence[date] = (date(2024, 1, 1), date(2024, 2, 1)),
+) -> DataFrame:
+    """Maintain clean unit snapshots from new bronze rows alone, and return the log of the runs.
+
+    This takes over from ``silver_units_clean`` once there are too many extracts to clean them all
+    again. One run follows each of ``cutoffs`` and one the last load. The table is
+    ``silver.live_dim_unit``, and the log says what each run read, rejected and merged per date.
+    """
+    sink = LiveTables(Warehouse(spark, warehouse_dir)).clean_units
+    progress = scratch_path(spark, "progress")
+    feeds = deliveries(read_input(spark, data_dir, "unit_snapshots"), cutoffs)
+    for run_no, feed in enumerate(feeds, start=1):
+        drain(feed.read_stream(), progress, replace(sink, run_no=run_no))
+    return sink.log.read()
+
+
 def unit_snapshot_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

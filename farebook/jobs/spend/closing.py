@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import file_date, month_start, wall_clock
-from farebook.functions.money import MONEY, money_total
+from farebook.functions.money import money_total, reported
 from farebook.jobs.common import read_trips, spend_by, union_all
 from farebook.model import UNITS
 from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.sources.inputs import read_input
+from farebook.sources.scratch import materialize
 
 
 def month_close_cutoff_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def closed_month_restatement(spark: SparkSession, data_dir: str, grace_days: int
     )
     closed = F.col("closed")
     known_at = F.when(closed, last_moment).otherwise(wall_clock(datetime.max))
-    views = (
+    views = materialize(
         spend_by(trips, ["unit_code", "event_date", "in_time"])
         .withColumn("closed", F.explode(F.lit([True, False])))
         .filter("in_time OR NOT closed")
@@ -109,4 +110,4 @@ def _fare_where(condition: Column) -> Column:
 
 
 def _difference(amount: str, less: str) -> Column:
-    return (F.col(amount) - F.col(less)).cast(MONEY)
+    return reported(F.col(amount) - F.col(less))

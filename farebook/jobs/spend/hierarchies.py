@@ -63,6 +63,6 @@ def manager_chain_spend(spark: SparkSession, data_dir: str) -> DataFrame:
             "total.nodes - 1 AS team_size",
             "int(depth) AS team_depth",
             "total.trips - own.trips AS trips",
-            f"CAST(total.fare - own.fare AS {MONEY}) AS fare_total",
+            f"try_cast(total.fare - own.fare AS {MONEY}) AS fare_total",
         )
     )

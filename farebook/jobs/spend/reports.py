@@ -1,13 +1,14 @@
 """Spend by the cost centre and region that each trip's unit had on the day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import month_start
-from farebook.functions.money import money_total
+from farebook.functions.money import money_total, reported
 from farebook.functions.text import folded
 from farebook.jobs.common import daily_spend, read_history, read_trips, spend_by
 from farebook.operators.dedup import top_rows
+from farebook.operators.joins import keyed_join
 from farebook.operators.trips import with_unit_version
 
 PAYMENT_STATUSES = ("approved", "pending", "cancelled")
@@ -97,16 +98,15 @@ def cost_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A stale code is one that the unit had before; a foreign code is any other wrong one.
     """
-    so_far = Window.partitionBy("unit_code").orderBy("valid_from")
-    # A unit has at most one version, and so one cost centre, per snapshot date.
-    versions = read_history(spark, data_dir).withColumn(
-        "held_so_far", F.collect_set("cost_center").over(so_far)
+    versions = read_history(spark, data_dir)
+    held = versions.groupBy("unit_code", F.col("cost_center").alias("typed")).agg(
+        F.min("valid_from").alias("first_held")
     )
     trips = read_trips(spark, data_dir).withColumnRenamed("cost_center", "typed")
     verdict = (
         F.when(F.isnull("typed"), "missing")
         .when(F.col("typed") == F.col("cost_center"), "matching")
-        .when(F.array_contains("held_so_far", F.col("typed")), "stale")
+        .when(F.col("first_held") <= F.col("event_date"), "stale")
         .otherwise("foreign")
     )
 
@@ -114,9 +114,9 @@ def cost_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         judged = F.when(F.col("verdict") == name, F.col("trips")).otherwise(0)
         return F.sum(judged).alias(f"{name}_trips")
 
-    daily = spend_by(trips, [*_UNIT_DAY, "typed"])
+    daily = keyed_join(spend_by(trips, [*_UNIT_DAY, "typed"]), held, ["unit_code", "typed"])
     return (
-        with_unit_version(daily, versions, ["cost_center", "held_so_far"])
+        with_unit_version(daily, versions, ["cost_center"])
         .filter("cost_center IS NOT NULL")
         .withColumn("verdict", verdict)
         .groupBy("cost_center")
@@ -136,9 +136,10 @@ def top_riders_by_cost_center(spark: SparkSession, data_dir: str, riders: int =
     trips = _monthly_trips(spark, data_dir, ["cost_center"]).filter(
         "cost_center IS NOT NULL AND employee_id IS NOT NULL"
     )
-    totals = spend_by(trips, [*group, "employee_id"]).withColumnRenamed("fare", "fare_total")
-    ranked = top_rows(totals, group, [F.desc("fare_total"), "employee_id"], riders, "rider_rank")
-    return ranked.select(*group, "rider_rank", "employee_id", "trips", "fare_total")
+    totals = spend_by(trips, [*group, "employee_id"])
+    ranked = top_rows(totals, group, [F.desc("fare"), "employee_id"], riders, "rider_rank")
+    fare = reported(F.col("fare")).alias("fare_total")
+    return ranked.select(*group, "rider_rank", "employee_id", "trips", fare)
 
 
 def _monthly_trips(spark: SparkSession, data_dir: str, attributes: list[str]) -> DataFrame:

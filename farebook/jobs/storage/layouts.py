@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
 from farebook.jobs.common import read_trips, union_all
+from farebook.model import RECORD_ORDER
 from farebook.operators.joins import splittable_join
-from farebook.operators.layout import compact, file_ranges, lookup_cost, value_ranks, with_z_order
+from farebook.operators.layout import (
+    bytes_per_row,
+    compact,
+    lookup_cost,
+    planned_ranges,
+    value_ranks,
+    with_z_order,
+)
 from farebook.operators.ordering import number_rows
 from farebook.operators.trips import first_copies
 from farebook.session import side_by_side
@@ -20,14 +28,11 @@ from farebook.sources.table import Table
 # About 128 MB of trips in Parquet.
 ROWS_PER_FILE = 2_500_000
 
-# Below this many files, layouts could not differ in what they skip.
-MIN_FILES = 16
-
 LOOKUP_COLUMNS = ("event_date", "unit_code", "trip_uuid")
 
 # The candidate layouts: the partition column, if any, and the order of the rows across files.
 LAYOUTS = {
-    "arrival_order": (None, ("ingested_at", "record_id")),
+    "arrival_order": (None, RECORD_ORDER),
     "date_partitions_by_unit": ("event_date", ("event_date", "unit_code", "trip_uuid")),
     "by_unit_then_date": (None, ("unit_code", "event_date", "trip_uuid")),
     "z_order_of_date_and_unit": (None, ("z_order", "trip_uuid")),
@@ -41,7 +46,7 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each day's totals from the compacted table, and its files before and after.
     """
     table = Table.scratch(spark, "trips", partition_by="event_date")
-    table.publish(table.stage(_trips_apart_by_load(read_input(spark, data_dir, "daily_trips"))))
+    table.append(_trips_apart_by_load(read_input(spark, data_dir, "daily_trips")), arranged=True)
     files = small_frame(
         spark,
         compact(table, cluster_by=["unit_code", "trip_uuid"]),
@@ -59,28 +64,31 @@ def trip_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return splittable_join(days, files, ["event_date"], null_safe=True)
 
 
-def trip_layout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the trips in each of ``LAYOUTS``, and measure what lookups would have to read.
+def trip_layout_evaluation(spark: SparkSession, data_dir: str, min_files: int = 16) -> DataFrame:
+    """Work out what lookups would have to read if the trips were stored in each of ``LAYOUTS``.
+
+    One row per layout and ``lookup_column``. The means are over all values of that column, for a
+    reader that skips files by their lowest and highest value. ``layout_rank`` is 1 for the layout
+    that reads the fewest bytes.
 
-    One row per layout and ``lookup_column``. The means are exact, over all values of that column,
-    for a reader that skips files by their lowest and highest value. ``layout_rank`` is 1 for the
-    layout that reads the fewest bytes.
+    The ranges of the files come from the key columns of all trips, and their sizes from the
+    measured width of a bronze row. A small table is planned as ``min_files``, or no layout could
+    skip any.
     """
-    trips = materialize(read_trips(spark, data_dir))
-    files = max(MIN_FILES, ceil(trips.count() / ROWS_PER_FILE))
+    trips = materialize(read_trips(spark, data_dir).select(*LOOKUP_COLUMNS, *RECORD_ORDER))
+    row_bytes = bytes_per_row(read_input(spark, data_dir, "daily_trips"))
+    files = max(min_files, ceil(trips.count() / ROWS_PER_FILE))
     ranked = side_by_side(spark, *(partial(value_ranks, trips, name) for name in LOOKUP_COLUMNS))
     ranks = dict(zip(LOOKUP_COLUMNS, ranked))
     curve = {name: ranks[name] for name in ("event_date", "unit_code")}
 
-    def written(layout: str) -> DataFrame:
+    def planned(layout: str) -> DataFrame:
         partition_by, order = LAYOUTS[layout]
         rows = with_z_order(trips, curve, "z_order") if "z_order" in order else trips
-        arranged = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-        stored = Table.scratch(spark, layout, partition_by).stage(arranged.select(*trips.columns))
-        return file_ranges(stored.read(), LOOKUP_COLUMNS).withColumn("layout", F.lit(layout))
+        ranges = planned_ranges(rows, LOOKUP_COLUMNS, order, files, row_bytes, partition_by)
+        return ranges.withColumn("layout", F.lit(layout))
 
-    layouts = side_by_side(spark, *(partial(written, layout) for layout in LAYOUTS))
-    ranges = materialize(union_all(layouts))
+    ranges = materialize(union_all(map(planned, LAYOUTS)))
     costs = union_all(
         lookup_cost(ranges, name, ranks[name], by="layout").withColumn("lookup_column", F.lit(name))
         for name in LOOKUP_COLUMNS

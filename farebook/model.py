@@ -116,6 +116,14 @@ UNIT_VERSION_FIELDS = {
 # The columns of the ledger of applied snapshots.
 LEDGER_FIELDS = {"snapshot_date": "date", "source_table": "string", "processed_at": "timestamp_ntz"}
 
+# The columns of the hand-kept list of planned changes to units.
+PLAN_FIELDS = {
+    "unit_code": "string",
+    "effective_date": "date",
+    "attribute_name": "string",
+    "new_value": "string",
+}
+
 # Puts the copies of a bronze record in the order in which they were delivered.
 RECORD_ORDER = ("ingested_at", "record_id")
 

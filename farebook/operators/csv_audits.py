@@ -52,18 +52,20 @@ def malformed_lines(files: CsvFiles, fields: Mapping[str, str]) -> DataFrame:
     return checked.select("source_file", "line_no", "line_text", F.inline(faults))
 
 
-def infer_types(files: CsvFiles) -> DataFrame:
+def infer_types(files: CsvFiles, ragged_lines: bool = False) -> DataFrame:
     """Per header name, the narrowest Spark type that fits every one of its values.
 
-    Only lines as wide as their header are used. Returns ``column_name``, ``value_count``,
-    ``inferred_type`` and ``zero_padded``, the number of values that a numeric type would damage.
+    Lines of another width than their header count only if ``ragged_lines`` is set. Returns
+    ``column_name``, ``value_count``, ``inferred_type`` and ``zero_padded``, the number of values
+    that a numeric type would damage.
     """
     # A name that occurs again in a header is blanked, which leaves its values out below.
     first_names = F.transform(
         "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
     )
     named = CsvFiles(files.lines, files.stretches.withColumn("header", first_names))
-    pairs = F.when(F.size("fields") == F.col("width"), F.arrays_zip("header", "fields"))
+    counts = F.lit(ragged_lines) | (F.size("fields") == F.col("width"))
+    pairs = F.when(counts, F.arrays_zip("header", "fields"))
     value, kinds = F.col("value"), F.sort_array(F.collect_set("kind"))
     common_type = (
         F.when(F.size(kinds) == 1, kinds[0])

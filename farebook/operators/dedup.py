@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebook.operators.joins import splittable_join
+from farebook.sources.scratch import materialize
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -29,3 +32,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The whole row that is highest in ``order`` for each key."""
     return keep_first(rows, keys, [F.desc(column) for column in order])
+
+
+def drop_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """``distinct`` for rows that are equal whenever their non-null ``identifier`` is.
+
+    Repeats are found from that column alone. While they are few, no other row is shuffled.
+    """
+    counts = rows.groupBy(identifier).count()
+    repeated = materialize(counts.filter("count > 1").select(identifier))
+    copies = splittable_join(rows, repeated, [identifier], "left_semi")
+    return splittable_join(rows, repeated, [identifier], "left_anti").union(copies.distinct())

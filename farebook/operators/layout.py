@@ -6,7 +6,7 @@ from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
@@ -74,11 +74,13 @@ def compact(
     day = table.partition_by
     stored = table.read()
     before = inventory(stored, day)
-    staged = table.stage(_arranged(stored, day, before, cluster_by, target_bytes))
-    after = _verified(staged.read(), day, before)
-    # The rows are the same, so what the table's writer knows about them still holds.
-    staged.leave_note(table.edition().note())
-    table.publish(staged)
+    after = {}
+    table.replace(
+        _arranged(stored, day, before, cluster_by, target_bytes),
+        arranged=True,
+        check=lambda copy: after.update(_verified(copy, day, before)),
+        same_rows=True,
+    )
     return _file_counts(before, after)
 
 
@@ -90,15 +92,19 @@ def compact_fragmented_days(
     Those days are found from file sizes alone. So the cost of a routine compaction follows what
     was appended since the last one, not the length of the history.
     """
-    day, edition = table.partition_by, table.edition()
-    stored = edition.read()
+    day, stored = table.partition_by, table.read()
     before = inventory(stored.select(day), day)
     after = dict(before)
     if days := [value for value, held in before.items() if held.is_fragmented(target_bytes)]:
         rows = stored.filter(on_days(day, days))
         contents = inventory(rows, day)
-        arranged = _arranged(rows, day, contents, cluster_by, target_bytes)
-        edition.rewrite(arranged, days, lambda copy: after.update(_verified(copy, day, contents)))
+        table.replace_partitions(
+            _arranged(rows, day, contents, cluster_by, target_bytes),
+            days,
+            arranged=True,
+            check=lambda copy: after.update(_verified(copy, day, contents)),
+            same_rows=True,
+        )
     return _file_counts(before, after)
 
 
@@ -125,8 +131,34 @@ def with_z_order(rows: DataFrame, ranks: Mapping[str, DataFrame], name: str) ->
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per data file, its ``file_size`` and, for each column, an array of its two extremes."""
-    extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
-    return stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(*extremes)
+    return stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(*_extremes(columns))
+
+
+def planned_ranges(
+    rows: DataFrame,
+    columns: Sequence[str],
+    order: Sequence[str],
+    files: int,
+    row_bytes: float,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """The ``file_ranges`` that writing rows in ``order`` would give, without sorting or writing."""
+    file = [F.spark_partition_id(), *([F.col(partition_by)] if partition_by else [])]
+    size = F.ceil(F.count("*") * row_bytes).alias("file_size")
+    return (
+        rows.select(*{*columns, *order})
+        .repartitionByRange(files, *order)
+        .withColumn("file_path", F.concat_ws("/", *file))
+        .groupBy("file_path")
+        .agg(size, *_extremes(columns))
+    )
+
+
+def bytes_per_row(stored: DataFrame) -> float:
+    """The mean size of a row in the files of a table. No column is read for it."""
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    size, rows = files.agg(F.sum("file_size"), F.sum("count")).first()
+    return size / rows if rows else 0.0
 
 
 def lookup_cost(ranges: DataFrame, column: str, ranks: DataFrame, by: str) -> DataFrame:
@@ -150,6 +182,10 @@ def lookup_cost(ranges: DataFrame, column: str, ranks: DataFrame, by: str) -> Da
     )
 
 
+def _extremes(columns: Sequence[str]) -> list[Column]:
+    return [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
+
+
 def _verified(copy: DataFrame, day: str, original: Inventory) -> Inventory:
     """The inventory of a copy, provided that it holds the rows of the original."""
     copied = inventory(copy, day)

@@ -31,7 +31,7 @@ def unseen_rows(
     stay, and so does everything if there is no table yet. If matches can only be ``among`` the
     stored rows that meet a condition, giving it keeps the rest of the history unread.
     """
-    if not table.exists():
+    if not table.has_files():
         return batch
     stored = table.read().select(*keys)
     if among is not None:
@@ -56,7 +56,7 @@ def new_rows(
     Taking those keys from the ``raw`` rows behind the batch spares deduplicating it a second time.
     The bound must then hold for the raw rows that have a key.
     """
-    if not table.exists():
+    if not table.has_files():
         return batch
     stored = table.read().select(*keys)
     wanted = batch if raw is None else raw.dropna(subset=keys)
@@ -103,5 +103,5 @@ def upsert(
     days = distinct_days(changes.select(day).union(updates.select("previous_day")), day)
     staying = stored.filter(on_days(day, days)).join(updates.select(*keys), list(keys), "left_anti")
     rows = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
-    table.replace_days(rows, days)
+    table.replace_partitions(rows, days)
     return changes.select(*keys, "merge_action", "previous_day")

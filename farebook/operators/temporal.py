@@ -59,6 +59,14 @@ def point_in_time_join(
     return facts
 
 
+def crowded_keys(
+    versions: DataFrame, keys: Sequence[str], crowded_from: int = CROWDED_FROM
+) -> DataFrame:
+    """The keys that have at least ``crowded_from`` versions."""
+    sizes = versions.groupBy(*keys).agg(F.count("*").alias("_crowd"))
+    return sizes.filter(F.col("_crowd") >= crowded_from).dropna()
+
+
 def stored_versions_join(
     facts: DataFrame, at: str, lookup: Lookup, crowded_from: int = CROWDED_FROM
 ) -> DataFrame:
@@ -69,8 +77,7 @@ def stored_versions_join(
     so the work follows the size of the result.
     """
     keys = list(lookup.keys)
-    sizes = lookup.versions.groupBy(*keys).agg(F.count("*").alias("_crowd"))
-    crowded = materialize(sizes.filter(F.col("_crowd") >= crowded_from).dropna())
+    crowded = materialize(crowded_keys(lookup.versions, keys, crowded_from))
     if crowded.isEmpty():
         return point_in_time_join(facts, at, lookup)
 
@@ -93,23 +100,11 @@ def as_known_join(
 
     A fact sees the valid deliveries whose ``ingested_at`` is not after its ``known_at``. Of those
     dated up to ``at``, the latest delivery of the latest date gives ``snapshot_date`` and the
-    attributes. The date and the delivery are found in two steps that each keep one row per fact.
+    attributes. The date is found once per distinct key, day and time, and then the delivery.
     """
     valid = split_required(deliveries, dimension.required).valid
-    # The list of a key holds one entry per snapshot date, however often that was delivered.
-    known_dates = (
-        valid.groupBy(*dimension.grain)
-        .agg(F.min("ingested_at").alias("since"))
-        .groupBy(*dimension.keys)
-        .agg(F.collect_list(F.struct("snapshot_date", "since")).alias("_dates"))
-    )
-    usable = F.filter(
-        "_dates",
-        lambda entry: (entry["snapshot_date"] <= F.col(at)) & (entry["since"] <= F.col(known_at)),
-    )
-    dated = splittable_join(facts, known_dates, dimension.keys).select(
-        *facts.columns, F.array_max(usable["snapshot_date"]).alias("snapshot_date")
-    )
+    point = [*dimension.keys, at, known_at]
+    dates = _known_dates(facts.select(point).dropna().distinct(), valid, dimension, at, known_at)
     loads = Window.partitionBy(*dimension.grain).orderBy("ingested_at")
     state = F.struct(*dimension.attributes)
     # A row that is only sent again revises nothing, so no fact is tried against its copies.
@@ -126,8 +121,8 @@ def as_known_join(
     )
     superseded = F.coalesce(F.col("_until") <= F.col(known_at), F.lit(False))
     in_force = (F.col("_since") <= F.col(known_at)) & ~superseded
-    joined = splittable_join(dated, revisions, dimension.grain, condition=in_force)
-    return joined.drop("_since", "_until")
+    answers = splittable_join(dates, revisions, dimension.grain, "inner", in_force)
+    return splittable_join(facts, answers.drop("_since", "_until"), point)
 
 
 def count_covering(
@@ -209,6 +204,40 @@ def overlay_histories(owners: DataFrame, keys: Sequence[str], lookup: Lookup) ->
     return collapse_runs(states.withColumns(found).drop("_found"), keys, [*lookup.keys, *found])
 
 
+def _known_dates(
+    points: DataFrame, valid: DataFrame, dimension: Dimension, at: str, known_at: str
+) -> DataFrame:
+    """Add the latest ``snapshot_date`` up to ``at`` that had arrived by ``known_at``, if any.
+
+    Two running maxima settle a point: the latest date up to its day, if that had arrived, or the
+    latest date that had arrived, if that is not after its day. Only a point behind a date that was
+    overtaken by a newer one needs a search. A key has at most a row per day and load in the
+    windows.
+    """
+    keys, day, time = dimension.keys, F.col(at), F.col(known_at)
+    dates = valid.groupBy(*dimension.grain).agg(F.min("ingested_at").alias("since"))
+    offer = "struct(snapshot_date, since) AS _offer"
+    offers = dates.selectExpr(*keys, f"snapshot_date AS {at}", f"since AS {known_at}", offer)
+    settled = F.when(F.col("_due.since") <= time, F.col("_due.snapshot_date")).when(
+        F.col("_arrived.snapshot_date") <= day, F.col("_arrived.snapshot_date")
+    )
+    placed = materialize(
+        points.unionByName(offers, allowMissingColumns=True)
+        .withColumn("_due", F.max("_offer").over(Window.partitionBy(*keys).orderBy(at)))
+        .withColumn("_arrived", F.max("_offer").over(Window.partitionBy(*keys).orderBy(known_at)))
+        .filter("_offer IS NULL AND _due IS NOT NULL AND _arrived IS NOT NULL")
+        .select(*points.columns, settled.alias("snapshot_date"))
+    )
+    in_doubt = placed.filter("snapshot_date IS NULL").drop("snapshot_date")
+    usable = (F.col("snapshot_date") <= day) & (F.col("since") <= time)
+    searched = (
+        splittable_join(in_doubt, dates, keys, "inner", usable)
+        .groupBy(*points.columns)
+        .agg(F.max("snapshot_date").alias("snapshot_date"))
+    )
+    return placed.filter("snapshot_date IS NOT NULL").union(searched)
+
+
 def _net_steps(
     versions: DataFrame, keys: Sequence[str], at: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -90,10 +90,10 @@ class StoredDimension:
         states = snapshots.select(*dimension.grain, *dimension.attributes)
         digest = day_checksums(states, "snapshot_date")
         dates = sorted(map(date.fromisoformat, digest))
-        changed_from = first_difference(self.table.edition().note().get("digest"), digest)
+        changed_from = first_difference(self.table.note().get("digest"), digest)
         if changed_from and dates:
             changes = self._restate_from(max(changed_from, dates[0]), stored, states)
-            self.table.edition().leave_note({"digest": digest})
+            self.table.leave_note({"digest": digest})
         else:
             changes = compare_histories(stored, stored, dimension).limit(0)
         self.ledger.record(dimension.source, self.ledger.pending(dimension.source, dates))
@@ -106,7 +106,7 @@ class StoredDimension:
         """
         self.ledger.forget(self.dimension.source)
         if self.table.exists():
-            self.table.edition().leave_note({})
+            self.table.leave_note({})
         self.restate(snapshots)
 
     def repair(self, set_aside: Table) -> int:
@@ -153,7 +153,7 @@ class StoredDimension:
         """The highest key ever issued. It may belong to a version that was restated away."""
         key = self.dimension.surrogate_key
         (highest,) = stored.agg(F.max(key)).first()
-        return max(highest or 0, stored.schema[key].metadata.get(_LAST_KEY_TAG, 0))
+        return max(highest or 0, self.table.schema[key].metadata.get(_LAST_KEY_TAG, 0))
 
     def _store(self, versions: DataFrame, last_key: int) -> None:
         tagged = versions.withMetadata(self.dimension.surrogate_key, {_LAST_KEY_TAG: last_key})

@@ -7,21 +7,26 @@ Trips are expected to come from a table partitioned by day. If the dimension is
 broadcast, they keep that arrangement and become facts without any shuffle.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import on_days
-from farebook.model import UNITS
+from farebook.model import TRIP_KEY, UNITS
 from farebook.operators.days import Digest, day_checksums, first_difference, rows_per_day
-from farebook.operators.joins import fits_broadcast
+from farebook.operators.joins import fits_broadcast, narrow_to_keys
+from farebook.operators.temporal import crowded_keys
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
 from farebook.session import side_by_side
 from farebook.sources.table import Table
 
+# Gets trips and facts that readers do not see yet, and raises if they never should.
+Gate = Callable[[DataFrame, DataFrame], None]
+
 
 class StaleDay(NamedTuple):
     """How one partition of the fact differs from what silver and the dimension now imply.
@@ -48,20 +53,38 @@ class _SilverDay(NamedTuple):
     last_load: str | None = None
 
 
-def build_fact(trips: DataFrame, versions: DataFrame, fact: Table) -> None:
-    """Replace the fact in full."""
-    lookup, is_broadcast = _lookup(versions)
+class _Lookup(NamedTuple):
+    """The part of the dimension that facts need, and how it is best joined."""
+
+    versions: DataFrame
+    is_broadcast: bool
+    is_crowded: bool
+
+    def facts_of(self, trips: DataFrame) -> DataFrame:
+        return trip_facts(trips, self.versions, self.is_crowded)
+
+
+def build_fact(
+    trips: DataFrame, versions: DataFrame, fact: Table, gate: Gate | None = None
+) -> None:
+    """Replace the fact in full, unless ``gate`` objects to the trips or the staged facts."""
+
+    def write() -> None:
+        lookup = _lookup(versions)
+        fact.replace(lookup.facts_of(trips), lookup.is_broadcast, gate and partial(gate, trips))
+
     _, digest, (last_load,) = side_by_side(
-        trips.sparkSession,
-        lambda: fact.replace(trip_facts(trips, lookup), arranged=is_broadcast),
-        lambda: _digest(versions),
-        trips.agg(_last_load()).first,
+        trips.sparkSession, write, lambda: _digest(versions), trips.agg(_last_load()).first
     )
-    fact.edition().leave_note(_Basis(digest, last_load)._asdict())
+    fact.leave_note(_Basis(digest, last_load)._asdict())
 
 
 def refresh_fact(
-    trips: DataFrame, versions: DataFrame, fact: Table, corrected: Collection[date | None] = ()
+    trips: DataFrame,
+    versions: DataFrame,
+    fact: Table,
+    corrected: Collection[date | None] = (),
+    gate: Gate | None = None,
 ) -> list[StaleDay]:
     """Update only the days that new trips or changed versions affect, and return those days.
 
@@ -71,12 +94,12 @@ def refresh_fact(
 
     A day that only lacks recently loaded trips gets those appended, so a few late trips never
     cause a large day to be read whole or written again. All other stale days are rewritten.
+    Before that, ``gate`` sees the facts to be written and all trips that may share an id with them.
     """
     fact.declare(trip_facts(trips, versions).schema)
-    edition = fact.edition()
-    basis = _Basis(**edition.note())
-    digest, (lookup, is_broadcast), facts = side_by_side(
-        trips.sparkSession, lambda: _digest(versions), lambda: _lookup(versions), edition.read
+    basis = _Basis(**fact.note())
+    digest, lookup, facts = side_by_side(
+        trips.sparkSession, lambda: _digest(versions), lambda: _lookup(versions), fact.read
     )
     doubted_from = first_difference(basis.digest, digest)
     is_recent = _loaded_after(basis.last_load)
@@ -96,27 +119,35 @@ def refresh_fact(
             stale.append(StaleDay(day, lacking, *misattributed.get(day, (0, 0))))
             (extended if rows_hold and lacking == wanted.recent_trips else rewritten).append(day)
 
+    whole_days = trips.filter(on_days("event_date", rewritten))
+    # Parquet cannot skip by the time of a load, but the listing can by that of a file.
+    first_file = min((silver[day].first_recent_file for day in extended), default=0)
+    is_added = on_days("event_date", extended) & (_file_time() >= first_file) & is_recent
+    additions = trips.filter(is_added)
+    if stale and gate:
+        incoming = whole_days.union(additions)
+        count = sum(silver[day].recent_trips for day in extended)
+        count += sum(silver.get(day, _SilverDay()).trips for day in rewritten)
+        gate(narrow_to_keys(trips, incoming, TRIP_KEY, count), lookup.facts_of(incoming))
     if stale:
         # If the update stops midway, the next refresh must take nothing for granted.
-        edition.leave_note({})
+        fact.leave_note({})
     if rewritten:
-        whole_days = trips.filter(on_days("event_date", rewritten))
-        fact.replace_days(trip_facts(whole_days, lookup), rewritten, arranged=is_broadcast)
+        fact.replace_partitions(lookup.facts_of(whole_days), rewritten, lookup.is_broadcast)
     if extended:
-        # Parquet cannot skip by the time of a load, but the listing can by that of a file.
-        in_recent_file = _file_time() >= min(silver[day].first_recent_file for day in extended)
-        additions = trips.filter(on_days("event_date", extended) & in_recent_file & is_recent)
-        fact.append(trip_facts(additions, lookup), arranged=is_broadcast)
+        fact.append(lookup.facts_of(additions), lookup.is_broadcast)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
-        edition.leave_note(_Basis(digest, last_load)._asdict())
+        fact.leave_note(_Basis(digest, last_load)._asdict())
     return stale
 
 
-def _lookup(versions: DataFrame) -> tuple[DataFrame, bool]:
-    """The part of the dimension that facts need, and whether it is marked for broadcasting."""
+def _lookup(versions: DataFrame) -> _Lookup:
     needed = versions.select(*UNITS.keys, *FACT_UNIT_COLUMNS, "valid_from", "valid_to")
-    return (F.broadcast(needed), True) if fits_broadcast(needed) else (needed, False)
+    measures = (partial(fits_broadcast, needed), crowded_keys(needed, UNITS.keys).isEmpty)
+    fits, is_even = side_by_side(needed.sparkSession, *measures)
+    is_broadcast = fits and is_even
+    return _Lookup(F.broadcast(needed) if is_broadcast else needed, is_broadcast, not is_even)
 
 
 def _last_load() -> Column:

@@ -1,5 +1,6 @@
 """The way of a dimension through the layers, from landed extracts to its history."""
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,12 +13,13 @@ from farebook.model import Dimension
 from farebook.operators.days import distinct_days, first_difference
 from farebook.operators.history import clean_snapshots
 from farebook.operators.merge import unseen_rows
-from farebook.operators.ordering import number_rows
 from farebook.operators.validation import SplitCounts, count_required
 from farebook.plans.dimension import StoredDimension
 from farebook.plans.ledger import Ledger
 from farebook.session import side_by_side
-from farebook.sources.landing import POSITION_ORDER, Landing
+from farebook.sources.csv_files import CsvFiles
+from farebook.sources.landing import Landing
+from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -52,10 +54,18 @@ class SnapshotFeed:
         # Stamped first, so that trips loaded in the same run count these rows as known.
         stamps = {"ingested_at": utc_now(), **stamps}
         files = self.landing.digest()
-        loaded = self.bronze.edition().note().get("files") if self.bronze.exists() else None
-        if modified_from := first_difference(loaded, files):
-            self._append_unseen(self.landing.read_by_position(self.fields, modified_from), stamps)
-            self.bronze.edition().leave_note({"files": files})
+        if modified_from := first_difference(self.bronze.note().get("files"), files):
+            self._append_unseen(self.landing.read_files(modified_from), stamps)
+            self.bronze.leave_note({"files": files})
+
+    def refresh_silver(self) -> None:
+        """``clean`` all of bronze, unless silver was made from exactly its present files."""
+        deliveries = self.bronze.read()
+        names = sorted(path.rpartition("/")[2] for path in deliveries.inputFiles())
+        source = {"bronze": hashlib.sha256(" ".join(names).encode()).hexdigest()}
+        if self.silver.note() != source:
+            self.clean(deliveries)
+            self.silver.leave_note(source)
 
     def clean(self, deliveries: DataFrame) -> SplitCounts:
         """Replace silver with the latest valid one of ``deliveries`` for each key and date."""
@@ -71,20 +81,16 @@ class SnapshotFeed:
         """Bring gold in line with silver, late and corrected snapshots included."""
         self.history.restate(self.silver.read())
 
-    def _append_unseen(self, landed: DataFrame, stamps: dict[str, Column]) -> None:
-        bronze, is_first_load = self.bronze, not self.bronze.exists()
-        unseen, last_id = landed, None
-        if not is_first_load:
-            days, (last_id,) = side_by_side(
-                landed.sparkSession,
-                lambda: distinct_days(landed, "snapshot_date"),
-                bronze.read().agg(F.max("record_id")).first,
-            )
-            same_days = on_days("snapshot_date", days)
-            unseen = unseen_rows(landed, bronze, self.dimension.grain, among=same_days)
-        numbered = number_rows(unseen, "record_id", POSITION_ORDER, start=(last_id or 0) + 1)
-        if is_first_load or not numbered.isEmpty():
-            bronze.append(numbered.drop("file_position").withColumns(stamps))
+    def _append_unseen(self, files: CsvFiles, stamps: dict[str, Column]) -> None:
+        bronze = self.bronze
+        if not bronze.exists():
+            bronze.append(files.by_position(self.fields).withColumns(stamps))
+            return
+        (last_id,) = bronze.read().agg(F.max("record_id")).first()
+        landed = materialize(files.by_position(self.fields, (last_id or 0) + 1))
+        same_days = on_days("snapshot_date", distinct_days(landed, "snapshot_date"))
+        unseen = unseen_rows(landed, bronze, self.dimension.grain, among=same_days)
+        bronze.append(unseen.withColumns(stamps))
 
 
 def report_rejects(deliveries: DataFrame, dimension: Dimension) -> SplitCounts:

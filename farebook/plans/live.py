@@ -8,7 +8,7 @@ from farebook.model import UNITS
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.table import Table
-from farebook.streaming.history_sink import HistorySink
+from farebook.streaming.history_sink import HistorySink, SnapshotMergeSink
 from farebook.streaming.runner import BatchSink, drain
 from farebook.streaming.trip_sinks import DailySpendSink, LiveFactSink, LoadMonitorSink
 
@@ -28,14 +28,19 @@ class LiveTables:
             totals=table("gold.daily_unit_spend", partition_by="event_date"),
         )
         self.load_monitor = LoadMonitorSink(
-            first_loads=table("control.first_loads"),
-            file_counts=table("control.load_file_counts"),
-            metrics=table("control.load_metrics"),
+            first_loads=table("control.first_loads", partition_by="load_date"),
+            file_counts=table("control.load_file_counts", partition_by="load_date"),
+            metrics=table("control.load_metrics", partition_by="load_date"),
         )
         self.unit_history = HistorySink(
             dimension=UNITS,
-            accepted=table("control.accepted_unit_rows"),
-            versions=table("gold.live_dim_unit"),
+            accepted=table("control.accepted_unit_rows", partition_by="key_bucket"),
+            versions=table("gold.live_dim_unit", partition_by="key_bucket"),
+        )
+        self.clean_units = SnapshotMergeSink(
+            dimension=UNITS,
+            silver=table("silver.live_dim_unit", partition_by="snapshot_date"),
+            log=table("control.unit_merges", partition_by="run_no"),
         )
 
     def update(self) -> None:
@@ -48,7 +53,7 @@ class LiveTables:
             return partial(drain, stream, warehouse.progress(name, *targets), sink)
 
         fact, spend = self.fact, self.daily_spend
-        loads, units = self.load_monitor, self.unit_history
+        loads, units, clean = self.load_monitor, self.unit_history, self.clean_units
         load_tables = (loads.first_loads, loads.file_counts, loads.metrics)
         side_by_side(
             warehouse.spark,
@@ -56,4 +61,5 @@ class LiveTables:
             run("daily_spend", records.select(*spend.COLUMNS), spend, spend.counted, spend.totals),
             run("load_monitor", records.select(*loads.COLUMNS), loads, *load_tables),
             run("live_unit_history", snapshots, units, units.accepted, units.versions),
+            run("live_clean_units", snapshots, clean, clean.silver, clean.log),
         )

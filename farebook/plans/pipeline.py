@@ -17,20 +17,19 @@ from collections.abc import Callable
 from functools import partial
 
 from farebook.model import TRIP_FIELDS
-from farebook.operators.trips import with_event_date
-from farebook.plans.fact import refresh_fact
-from farebook.plans.reconciliation import FactCounts, reconcile
+from farebook.plans.fact import build_fact, refresh_fact
+from farebook.plans.reconciliation import FactCounts, reconcile, require_unique_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
-from farebook.streaming.ingest import ingest_csv
-from farebook.streaming.runner import drain
+from farebook.streaming.ingest import Inference, ingest_csv
 from farebook.streaming.trip_sinks import SilverTripSink
 
 
-def run_pipeline(warehouse: Warehouse) -> FactCounts:
+def run_pipeline(warehouse: Warehouse, inference: Inference | None = None) -> FactCounts:
     """Set the warehouse up and take whatever lies in its landing folders through to the fact."""
     warehouse.setup()
-    side_by_side(warehouse.spark, partial(ingest_trips, warehouse), *_snapshot_loads(warehouse))
+    trips = partial(ingest_trips, warehouse, inference)
+    side_by_side(warehouse.spark, trips, *_snapshot_loads(warehouse))
     return refine_bronze(warehouse)
 
 
@@ -45,10 +44,11 @@ def refine_bronze(warehouse: Warehouse) -> FactCounts:
     return update_fact(warehouse)
 
 
-def ingest_trips(warehouse: Warehouse) -> None:
+def ingest_trips(warehouse: Warehouse, inference: Inference | None = None) -> None:
     """Append the trip files that were not loaded before to bronze.
 
-    A column beyond the usual ones is text, unless a saved schema has a harmless type for it.
+    A column beyond the usual ones is text, unless a saved schema has a harmless type for it or
+    ``inference`` finds one.
     """
     declared = dict(TRIP_FIELDS)
     if warehouse.trip_schema.exists():
@@ -56,7 +56,7 @@ def ingest_trips(warehouse: Warehouse) -> None:
         for name, kind in sorted(harmless.select("column_name", "final_type").collect()):
             declared.setdefault(name, "timestamp_ntz" if kind == "timestamp" else kind)
     progress = warehouse.progress("bronze_trips", warehouse.bronze_trips)
-    ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared)
+    ingest_csv(warehouse.trip_landing, warehouse.bronze_trips, progress, declared, inference)
 
 
 def load_snapshots(warehouse: Warehouse) -> None:
@@ -67,18 +67,16 @@ def load_snapshots(warehouse: Warehouse) -> None:
 
 def merge_trips(warehouse: Warehouse) -> None:
     """Insert the first copy of each unseen trip among the new bronze rows into silver."""
-    records = warehouse.bronze_trips.read_stream()
     sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
-    drain(records, warehouse.progress("silver_trips", sink.silver, sink.rejects), sink)
-    # While bronze has no files, there is no first batch that could create silver.
-    warehouse.silver_trips.declare(with_event_date(records).schema)
+    progress = warehouse.progress("silver_trips", sink.silver, sink.rejects)
+    sink.catch_up(warehouse.bronze_trips, progress)
 
 
 def clean_dimensions(warehouse: Warehouse) -> None:
     """Replace each silver dimension with the latest valid bronze row for every key and date."""
     for feed in warehouse.feeds.values():
         if feed.bronze.exists():
-            feed.clean(feed.bronze.read())
+            feed.refresh_silver()
 
 
 def update_histories(warehouse: Warehouse) -> None:
@@ -92,10 +90,14 @@ def update_histories(warehouse: Warehouse) -> None:
 
 
 def update_fact(warehouse: Warehouse) -> FactCounts:
-    """Refresh the days of the fact that are out of date, and reconcile it with silver."""
-    trips = warehouse.silver_trips.read()
-    refresh_fact(trips, warehouse.units.gold.read(), warehouse.fact_trips)
-    return reconcile(trips, warehouse.fact_trips.read())
+    """Refresh the days of the fact that are out of date, and reconcile it with silver.
+
+    A trip that is doubled in either table fails the run before readers can see it in the fact.
+    """
+    trips, fact = warehouse.silver_trips.read(), warehouse.fact_trips
+    update = refresh_fact if fact.exists() else build_fact
+    update(trips, warehouse.units.gold.read(), fact, gate=require_unique_trips)
+    return reconcile(trips, fact.read())
 
 
 def _snapshot_loads(warehouse: Warehouse) -> list[Callable[[], None]]:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebook.functions.money import as_money, money_total
+from farebook.model import TRIP_KEY
+from farebook.operators.audits import duplicate_keys, row_differences
 from farebook.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -24,6 +26,30 @@ class FactCounts(NamedTuple):
     orphan_facts: int
 
 
+def doubled_trips(trips: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ids that are repeated in a ``layer``, 'silver' or 'fact', with their ``copies``."""
+    ids = trips.select(F.lit("silver").alias("layer"), *TRIP_KEY)
+    return duplicate_keys(ids.union(facts.select(F.lit("fact"), *TRIP_KEY)), ids.columns)
+
+
+def require_unique_trips(trips: DataFrame, facts: DataFrame) -> None:
+    """Fail if there are ``doubled_trips``, naming a few of them."""
+    examples = doubled_trips(trips, facts).orderBy(F.desc("layer"), *TRIP_KEY).take(3)
+    if examples:
+        listed = ", ".join(f"{trip} {copies} times in {layer}" for layer, trip, copies in examples)
+        raise ReconciliationError(f"trips are doubled, such as {listed}")
+
+
+def require_same_trips(trips: DataFrame, facts: DataFrame) -> None:
+    """Fail unless silver and the fact hold the same trips, each once."""
+    require_unique_trips(trips, facts)
+    found = row_differences(trips.select(*TRIP_KEY), facts.select(*TRIP_KEY)).first()
+    if found.only_first or found.only_second:
+        raise ReconciliationError(
+            f"{found.only_first} trips lack a fact, and {found.only_second} facts lack a trip"
+        )
+
+
 def reconcile(trips: DataFrame, facts: DataFrame) -> FactCounts:
     """Count facts and orphans, and fail if trips were lost or multiplied on the way."""
     tally = facts.agg(F.count("*"), F.count_if(F.isnull("sk_unit")))
@@ -63,6 +89,6 @@ def balance(bronze: DataFrame, trips: DataFrame, facts: DataFrame) -> DataFrame:
             "silver.fare AS silver_fare",
             "fact.fare AS fact_fare",
             "fact.orphan_fare",
-            "silver.rows = fact.rows AND silver.fare = fact.fare AND fact.orphans = 0 AS passed",
+            "silver.rows = fact.rows AND silver.fare <=> fact.fare AND fact.orphans = 0 AS passed",
         )
     )

@@ -23,9 +23,21 @@ from farebook.plans.ledger import Ledger
 from farebook.sources.files import Folder
 from farebook.sources.landing import Landing
 from farebook.sources.scratch import scratch_path
-from farebook.sources.table import Table
+from farebook.sources.table import Table, TableNote
 
 LAYERS = ("bronze", "silver", "gold", "control")
+_NOTES = "table_notes"
+
+# The tables on the way from landed trips and units to the fact.
+CORE_TABLES = (
+    "bronze.daily_trips",
+    "bronze.dim_unit_snapshots",
+    "silver.daily_trips",
+    "silver.dim_unit",
+    "gold.dim_unit",
+    "gold.fact_trips",
+    "control.processed_snapshots",
+)
 
 # The tables whose columns are fixed in advance. All others take theirs from the data.
 FIXED_TABLES = {
@@ -38,8 +50,8 @@ FIXED_TABLES = {
 class Warehouse:
     """All state of the pipeline under ``root``, or in new scratch space if no root is given.
 
-    The files are the only truth, so any later session can carry on from them. ``setup`` also
-    shows the fixed tables to SQL, in databases called ``<name>_<layer>``.
+    Every table is an external Parquet table in a database called ``<name>_<layer>``. A session
+    without a metastore finds them all again through ``setup``, or each when it is first read.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
@@ -78,15 +90,16 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table called ``<layer>.<table>``."""
         path = f"{self.root}/{name.replace('.', '/')}"
-        catalog_name = f"{self.name}_{name}" if name in FIXED_TABLES else None
-        return Table(self.spark, path, partition_by, catalog_name)
+        notes = f"{self.root}/control/{_NOTES}/table_name={name}"
+        return Table(self.spark, path, partition_by, f"{self.name}_{name}", notes)
 
     def tables(self) -> dict[str, Table]:
         """All stored tables by name, layer by layer, including those that jobs have added."""
         names = (
             f"{layer}.{name}"
             for layer in LAYERS
-            for name in sorted(Folder(self.spark, f"{self.root}/{layer}").names_descending("*"))
+            for name in Folder(self.spark, f"{self.root}/{layer}").names("[^_.]*")
+            if name not in ("progress", _NOTES)
         )
         return {name: table for name in names if (table := self.table(name)).exists()}
 
@@ -96,11 +109,15 @@ class Warehouse:
         If one of them is dropped, the stream gets a new folder and starts over. It would otherwise
         consider itself up to date and leave the table empty.
         """
-        name = "-".join([stream, *(target.identity() for target in targets)])
-        return f"{self.root}/control/progress/{name}"
+        path = f"{self.root}/control/progress/{stream}"
+        start = int(max(Folder(self.spark, path).names("[0-9]*"), default=0))
+        if not all(target.exists() for target in targets):
+            start += 1
+            Folder(self.spark, f"{path}/{start:06}").create()
+        return f"{path}/{start:06}"
 
     def setup(self) -> None:
-        """Create the layers, folders and fixed tables that are absent, and change nothing else."""
+        """Create the layers, folders and fixed tables that are absent, and name all tables."""
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} LOCATION {{folder}}",
@@ -110,8 +127,14 @@ class Warehouse:
         self.units.landing.create()
         Folder(self.spark, f"{self.root}/control/progress").create()
         self.declare_tables()
-        for name in FIXED_TABLES:
-            self.table(name).register()
+        for table in self.tables().values():
+            table.register()
+
+    def table_notes(self) -> DataFrame:
+        """The control table of all that writers have noted, with each note's ``serial`` number."""
+        columns = ddl(dict.fromkeys([*TableNote._fields, "table_name"], "string"))
+        notes = self.spark.read.json(f"{self.root}/control/{_NOTES}", columns)
+        return notes.selectExpr("*", "int(split_part(_metadata.file_name, '.', 1)) AS serial")
 
     def declare_tables(self) -> None:
         """Create the fixed tables that are absent, leaving the catalog alone."""
@@ -139,4 +162,6 @@ class _Layer:
     _layer: str
 
     def __getattr__(self, name: str) -> DataFrame:
+        if (self._layer, name) == ("control", _NOTES):
+            return self._warehouse.table_notes()
         return self._warehouse.table(f"{self._layer}.{name}").read()

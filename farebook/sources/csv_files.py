@@ -11,29 +11,45 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from farebook.functions.parsing import parse, split_fields
+from farebook.functions.parsing import REGULAR_FORMS, is_regular, parse, split_fields
 from farebook.functions.text import is_blank
 from farebook.operators.joins import splittable_join
-from farebook.operators.ordering import allot_ranges
 from farebook.sources.scratch import materialize
 
 # Identifies a line, and puts lines in the order in which they were delivered.
 LINE_ORDER = ("arrived_at", "source_file", "line_no")
 
-_HEADER_TAG = "header"
+RESCUED_VALUES = "array<struct<column_name: string, text: string>>"
+
+_HEADER_TAG, _INFERRED_TAG = "header", "inferred"
 
 
 @dataclass(frozen=True)
 class CsvColumn:
-    """A name in a file header, and the name and Spark type of the column that stores it."""
+    """A name in a file header, and the name and Spark type of the column that stores it.
+
+    A column whose type ``is_inferred`` takes only values of the form that it was inferred from.
+    """
 
     header: str
     name: str
     kind: str
+    is_inferred: bool = False
+
+    @property
+    def tags(self) -> dict:
+        """The metadata by which a stored column is recognised again."""
+        return {_HEADER_TAG: self.header, _INFERRED_TAG: self.is_inferred}
+
+    def value_of(self, text: Column) -> Column:
+        """A field as a value of this column; null if it is empty or does not fit."""
+        if self.is_inferred and self.kind in REGULAR_FORMS:
+            return F.when(is_regular(text, self.kind), text.try_cast(self.kind))
+        return parse(text, self.kind)
 
     @classmethod
     def for_header(cls, header: str, kind: str, reserved: Collection[str] = ()) -> "CsvColumn":
@@ -50,7 +66,7 @@ class CsvColumn:
 def bound_fields(columns: Sequence[CsvColumn]) -> list[StructField]:
     """The fields that ``CsvFiles.bind`` gives for these columns, each tagged with its header."""
     return [
-        StructField(column.name, DataType.fromDDL(column.kind), True, {_HEADER_TAG: column.header})
+        StructField(column.name, DataType.fromDDL(column.kind), True, column.tags)
         for column in columns
     ]
 
@@ -58,18 +74,19 @@ def bound_fields(columns: Sequence[CsvColumn]) -> list[StructField]:
 def stored_columns(schema: StructType) -> list[CsvColumn]:
     """The columns of a table that ``CsvFiles.bind`` took from files."""
     return [
-        CsvColumn(field.metadata[_HEADER_TAG], field.name, field.dataType.simpleString())
+        CsvColumn(tags[_HEADER_TAG], field.name, field.dataType.simpleString(), tags[_INFERRED_TAG])
         for field in schema
-        if _HEADER_TAG in field.metadata
+        if _HEADER_TAG in (tags := field.metadata)
     ]
 
 
 class Extent(NamedTuple):
-    """The lines of some files, headers and blank ones included, and when the files arrived."""
+    """The lines of some files, blank ones included, when they came and what their headers name."""
 
     lines: int
     first_arrival: datetime | None
     last_arrival: datetime | None
+    names: list[str]
 
 
 @dataclass(frozen=True)
@@ -80,13 +97,20 @@ class CsvFiles:
         lines: ``stretch``, ``position`` and ``line_text``.
         stretches: One row per ``stretch``, a run of lines from one file: ``source_file``,
             ``arrived_at``, the file's ``header`` as an array, its ``header_line_no``, the
-            ``line_shift`` that turns a position into a line number, and the stretch's
-            ``first_line`` and ``last_line`` numbers.
+            ``line_shift`` that turns a position into a line number, the stretch's
+            ``first_line`` and ``last_line`` numbers, and the ``lines_before`` it in all files.
     """
 
     lines: DataFrame
     stretches: DataFrame
 
+    @classmethod
+    def numbered(cls, lines: DataFrame, stretches: DataFrame) -> "CsvFiles":
+        """Store the stretches, as few as file blocks, with the ``lines_before`` each."""
+        delivery = Window.orderBy("arrived_at", "source_file", "first_line", "stretch")
+        before = F.sum(_stretch_length()).over(delivery) - _stretch_length()
+        return cls(lines, materialize(stretches.withColumn("lines_before", before)))
+
     @classmethod
     def from_archive(cls, archive: DataFrame) -> "CsvFiles":
         """Files kept as rows of ``source_file``, ``line_no``, ``line_text`` and ``arrived_at``.
@@ -109,7 +133,7 @@ class CsvFiles:
             }
         )
         lines = archive.selectExpr("source_file AS stretch", "line_no AS position", "line_text")
-        return cls(lines, materialize(stretches))
+        return cls.numbered(lines, stretches)
 
     def header_names(self) -> DataFrame:
         """Every non-empty ``column_name`` that some header has, once."""
@@ -135,44 +159,57 @@ class CsvFiles:
             .withColumn("fields", split_fields(F.col("line_text")))
         )
 
-    def by_position(self, fields: Mapping[str, str]) -> DataFrame:
-        """One typed row per data line whatever its header says, with the ``LINE_ORDER`` columns."""
+    def by_position(self, fields: Mapping[str, str], first_record_id: int = 1) -> DataFrame:
+        """Like ``bind``, but for declared names and types in file order, whatever a header says."""
         values = [
             parse(F.get("fields", index), kind).alias(name)
             for index, (name, kind) in enumerate(fields.items())
         ]
-        return self.records().select(*values, *LINE_ORDER)
+        return self.records().select(_record_id(first_record_id), *values, *LINE_ORDER)
 
     def extent(self) -> Extent:
-        """How many lines the files have and when they arrived, found without reading them."""
+        """What is known about the files without reading them again."""
         lines = F.coalesce(F.sum(_stretch_length()), F.lit(0))
-        return Extent(*self.stretches.agg(lines, F.min("arrived_at"), F.max("arrived_at")).first())
+        names = F.array_remove(F.array_distinct(F.flatten(F.collect_set("header"))), "")
+        figures = self.stretches.agg(lines, F.min("arrived_at"), F.max("arrived_at"), names)
+        return Extent(*figures.first())
 
-    def bind(self, columns: Sequence[CsvColumn], first_record_id: int = 1) -> DataFrame:
+    def bind(
+        self, columns: Sequence[CsvColumn], first_record_id: int = 1, expected: Collection[str] = ()
+    ) -> DataFrame:
         """One typed row per data line, with its ``record_id`` and the columns of ``LINE_ORDER``.
 
         Fields bind by exact header name, the first of equal names. Absent, empty and unreadable
-        fields are null, and surplus fields are ignored. A line with an unreadable field, or of
-        another width than its header, keeps its text in ``rescued_line``.
+        fields are null, and surplus fields are ignored. Unreadable fields are listed in
+        ``rescued_values``. A line keeps its text in ``rescued_line`` if it has any, if it is of
+        another width than its header, or if that header has none of the ``expected`` names.
 
         The ids rise in ``LINE_ORDER`` and use up one number for each line of the ``extent``. Only
-        the stretches are sorted for that, not the lines.
+        the stretches were sorted for that, not the lines.
         """
-        delivery = ["arrived_at", "source_file", "first_line", "stretch"]
-        ids = allot_ranges(self.stretches, "first_id", delivery, _stretch_length(), first_record_id)
-        numbered = CsvFiles(self.lines, ids)
-        values, is_faulty = [], F.size("fields") != F.col("width")
+        values, rescued, is_unreadable = {}, [], F.lit(False)
         for index, column in enumerate(columns):
             text = wanted_field(index)
-            value = parse(text, column.kind)
-            values.append(value.alias(column.name, metadata={_HEADER_TAG: column.header}))
+            values[f"value_{index}"] = column.value_of(text)
             if column.kind != "string":
-                is_faulty |= value.isNull() & (text != "")
-        return numbered.records([column.header for column in columns]).select(
-            F.expr("first_id + line_no - first_line").alias("record_id"),
-            *values,
-            *LINE_ORDER,
-            F.when(is_faulty, F.col("line_text")).alias("rescued_line"),
+                is_unfit = F.isnull(f"value_{index}") & (text != "")
+                is_unreadable |= is_unfit
+                rescued.append(F.when(is_unfit, F.struct(F.lit(column.header), text.alias("text"))))
+        is_foreign = ~F.arrays_overlap("header", F.lit([*expected])) if expected else F.lit(False)
+        marked = CsvFiles(self.lines, self.stretches.withColumn("is_foreign", is_foreign))
+        is_faulty = is_unreadable | (F.size("fields") != F.col("width")) | F.col("is_foreign")
+        listed = F.array_compact(F.array(*rescued).cast(RESCUED_VALUES))
+        named = (F.col(key).alias(one.name, metadata=one.tags) for key, one in zip(values, columns))
+        return (
+            marked.records([column.header for column in columns])
+            .withColumns(values)
+            .select(
+                _record_id(first_record_id),
+                *named,
+                *LINE_ORDER,
+                F.when(is_faulty, F.col("line_text")).alias("rescued_line"),
+                F.when(is_unreadable, listed).alias("rescued_values"),
+            )
         )
 
 
@@ -181,5 +218,9 @@ def wanted_field(index: int) -> Column:
     return F.expr(f"get(fields, slots[{index}])")
 
 
+def _record_id(first: int) -> Column:
+    return F.expr(f"{first} + lines_before + line_no - first_line").alias("record_id")
+
+
 def _stretch_length() -> Column:
     return F.col("last_line") - F.col("first_line") + 1

@@ -2,19 +2,42 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from typing import Any, NamedTuple
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
+class _Hadoop(NamedTuple):
+    """Handles into the JVM, each of which takes a call to look up."""
+
+    settings: Any
+    path: Any
+    paths_of: Any
+    sequence_of: Any
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> _Hadoop:
+    jvm = context._jvm
+    return _Hadoop(
+        context._jsc.hadoopConfiguration(),
+        jvm.org.apache.hadoop.fs.Path,
+        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths,
+        jvm.scala.Predef.genericWrapArray,
+    )
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._as_path = context._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = _hadoop(spark.sparkContext)
+        self._as_path = self._hadoop.path
         self._path = self._as_path(path)
-        self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._file_system = self._path.getFileSystem(self._hadoop.settings)
 
     @property
     def uri(self) -> str:
@@ -39,14 +62,19 @@ class Folder:
         finally:
             self._file_system.delete(made, True)
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names of the entries that match a glob pattern relative to the folder."""
-        matches = self._file_system.globStatus(self._as_path(self._path, pattern)) or []
-        return (status.getPath().getName() for status in reversed(matches))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a glob pattern, in ascending order."""
+        matches = self._file_system.globStatus(self._as_path(self._path, pattern))
+        # Joined in the JVM, since fetching each entry would take several calls to it.
+        text = "" if matches is None else self._listed(matches)
+        return sorted(path.rpartition("/")[2] for path in text.split("\0") if path)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern, if any does."""
-        return next(self.names_descending(pattern), None)
+    def move_to(self, path: str) -> None:
+        """Give the folder, or the file at its path, another path that nothing has yet."""
+        target = self._as_path(path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -62,7 +90,7 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears complete or not at all."""
-        draft = self._as_path(self._path, f"{name}.draft-{uuid4().hex}")
+        draft = self._as_path(self._path, f".draft-{uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(content)
@@ -71,6 +99,9 @@ class Folder:
         if not self._file_system.rename(draft, self._as_path(self._path, name)):
             raise OSError(f"could not write {name} in {self._path.toString()}")
 
+    def _listed(self, statuses) -> str:
+        return self._hadoop.sequence_of(self._hadoop.paths_of(statuses)).mkString("\0")
+
 
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds ``rows`` to a folder, and nothing else.

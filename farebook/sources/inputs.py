@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 from farebook.model import (
     COST_CENTER_FIELDS,
     LEDGER_FIELDS,
+    PLAN_FIELDS,
     STAFF_FIELDS,
     TRIP_FIELDS,
     UNIT_FIELDS,
     UNIT_VERSION_FIELDS,
     ddl,
 )
+from farebook.sources.files import Folder
 from farebook.sources.table import Table
 
 _LOAD = "ingested_at timestamp_ntz"
@@ -35,6 +37,7 @@ INPUT_SCHEMAS = {
     "cost_center_snapshots": f"record_id bigint, {ddl(COST_CENTER_FIELDS)}, {_LOAD}",
     "processed_snapshots": ddl(LEDGER_FIELDS),
     "reported_anomalies": "anomaly_date date, kind string, remark string",
+    "planned_unit_changes": f"record_id bigint, {ddl(PLAN_FIELDS)}",
 }
 
 _IN_WAREHOUSE = {
@@ -48,12 +51,15 @@ _IN_WAREHOUSE = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema. One that a warehouse lacks so far is empty."""
     schema = StructType.fromDDL(INPUT_SCHEMAS[name])
     if name in _IN_WAREHOUSE:
         stored = Table(spark, f"{data_dir}/{_IN_WAREHOUSE[name]}")
         if stored.exists():
             return stored.read().select(*schema.names)
+    is_kept_by_warehouse = name in _IN_WAREHOUSE or INPUT_SCHEMAS[name] == _FILE_LINES
+    if is_kept_by_warehouse and Folder(spark, data_dir).names("{landing,bronze}"):
+        return small_frame(spark, [], INPUT_SCHEMAS[name])
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -23,18 +23,19 @@ _MOST_BUCKETS = 100_000
 
 
 class KeyIndex:
-    """The ``keys`` of a table from which no key is ever removed.
+    """The ``keys`` of a table that is mostly appended to.
 
     A plain join shuffles the whole history for every batch. Here each stored key is shuffled once,
     into its bucket, and from then on only batches move. The index follows the table's files as a
-    stream, so it is complete whoever wrote them and whatever failed meanwhile. It lies inside the
-    table's edition and lapses with it.
+    stream, so it is complete whoever wrote them and whatever failed meanwhile. It lapses when rows
+    are removed or the whole table is compacted, and is then built again with buckets for its new
+    size.
     """
 
     def __init__(self, table: Table, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        self._path = f"{table.edition().location}/_index-{'-'.join(keys)}"
+        self._path = table.derived_path(f"index-{'-'.join(keys)}")
         self._name = f"default.farebook_keys_{hashlib.sha256(self._path.encode()).hexdigest()[:16]}"
 
     def matches(self, batch: DataFrame, batch_rows: int) -> DataFrame:
@@ -51,7 +52,7 @@ class KeyIndex:
     def _bucket_count(self, batch_rows: int) -> int:
         """The number that the index was created with, which leaves room for larger batches."""
         folder = Folder(self.table.spark, self._path)
-        if not folder.last_name("buckets"):
+        if not folder.names("buckets"):
             buckets = max(
                 ceil(2 * batch_rows / BATCH_KEYS_PER_BUCKET),
                 ceil(self.table.read().count() / _STORED_KEYS_PER_BUCKET),

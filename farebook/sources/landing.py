@@ -1,15 +1,13 @@
 """Landing folders: where CSV files are dropped, and where archived files are replayed into."""
 
-from collections.abc import Mapping
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.parsing import parse, split_fields
+from farebook.functions.parsing import split_fields
 from farebook.functions.text import is_blank
-from farebook.model import ddl
 from farebook.operators.days import Digest, day_checksums
 from farebook.operators.joins import splittable_join
 from farebook.session import side_by_side
@@ -23,9 +21,6 @@ LINES_PER_PIECE = 1_000_000
 # A backlog is loaded in batches of this size, so that a failure late in it costs only one of them.
 BATCH_BYTES = 2**40
 
-# Puts the rows of ``Landing.read_by_position`` in the order in which they were delivered.
-POSITION_ORDER = ("arrived_at", "source_file", "file_position")
-
 _PIECES_PER_TASK = 4
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -40,7 +35,7 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._manifest = Table(spark, f"{path}/_manifest")
+        self._manifest = Table(spark, f"{path}/_manifest/pieces")
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -95,38 +90,29 @@ class Landing:
         """
         return self._described(_with_positions(batch))
 
-    def read_files(self) -> CsvFiles:
-        """All files now in the folder, for inspection before they are loaded."""
-        lines = _located_lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.path))
+    def read_files(self, modified_from: date = date.min) -> CsvFiles:
+        """The files now in the folder. Those last modified before the given day are not opened."""
+        text = self.spark.read.options(**_TEXT_OPTIONS).text(self.path)
+        recent = text.filter(f"date(_metadata.file_modification_time) >= DATE '{modified_from}'")
         # Two scans may split the files differently if executors come or go in between.
-        return self._described(materialize(_with_positions(lines)))
+        return self._described(materialize(_with_positions(_located_lines(recent))))
+
+    def read_unloaded(self, loaded: DataFrame) -> CsvFiles:
+        """The files that are no ``source_file`` of ``loaded``, opening none from an earlier day."""
+        names = materialize(loaded.select("source_file").distinct())
+        listing = self._with_origin(self._listing().select(*_location()))
+        waiting = splittable_join(listing, names, ["source_file"], "left_anti")
+        (oldest,) = waiting.agg(F.min(F.to_date("modified_at"))).first()
+        files = self.read_files(oldest or date.max)
+        return CsvFiles(files.lines, files.stretches.join(names, "source_file", "left_anti"))
 
     def digest(self) -> Digest:
         """A checksum of the files last modified on each day. No file is opened for it."""
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
-        listing = files.drop("content").withColumn("day", F.to_date("modificationTime"))
+        listing = self._listing().drop("content").withColumn("day", F.to_date("modificationTime"))
         return day_checksums(listing, "day")
 
-    def read_by_position(
-        self, fields: Mapping[str, str], modified_from: date = date.min
-    ) -> DataFrame:
-        """The data lines in the folder, bound by position to declared names and types.
-
-        Absent, empty and unreadable fields are null, and surplus fields are ignored. Each row also
-        has the lineage columns of ``POSITION_ORDER``. Files that were last modified before the day
-        ``modified_from`` are not opened.
-        """
-        text = self.spark.read.csv(
-            self.path,
-            schema=ddl(dict.fromkeys(fields, "string")),
-            header=True,
-            escape='"',
-            recursiveFileLookup=True,
-        ).filter(f"date(_metadata.file_modification_time) >= DATE '{modified_from}'")
-        values = [parse(F.col(name), kind).alias(name) for name, kind in fields.items()]
-        rows = self._with_origin(_with_positions(text.select(*values, *_location())))
-        file_position = F.struct("first_line_no", "block_start", "position").alias("file_position")
-        return rows.select(*fields, "arrived_at", "source_file", file_position)
+    def _listing(self) -> DataFrame:
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
 
     def _described(self, lines: DataFrame) -> CsvFiles:
         """Find the headers and number the lines, from one summary row per block of a file."""
@@ -158,7 +144,7 @@ class Landing:
                 split_fields(F.col("header")).alias("header"),
             )
         )
-        return CsvFiles(lines.select(stretch, "position", "line_text"), materialize(stretches))
+        return CsvFiles.numbered(lines.select(stretch, "position", "line_text"), stretches)
 
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         """Add ``source_file``, ``arrived_at`` and the number of the first line at each path."""

@@ -1,137 +1,56 @@
-"""Parquet tables that can be appended to, widened and replaced without removing any file."""
+"""Ordinary Parquet tables: a folder that any reader can open, and a name in Spark's catalog."""
 
+import hashlib
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
 from datetime import date
+from threading import RLock
+from typing import NamedTuple
 from uuid import uuid4
+from weakref import WeakValueDictionary
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from farebook.sources.files import Folder, appender
 from farebook.sources.scratch import scratch_path
+from farebook.sources.staging import Staging
+
+Check = Callable[[DataFrame], None]
 
 # How Spark spells null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By path, what keeps other threads off a table while its files or catalog entries are changing.
+_LOCKS = WeakValueDictionary()
+
 
 class SchemaConflict(ValueError):
     """Rows have a column that the table stores with another type."""
 
 
-@dataclass(frozen=True)
-class Edition:
-    """One folder of Parquet files that holds a whole table.
+class TableNote(NamedTuple):
+    """What a writer leaves for later runs, as one row of a JSON control table.
 
-    If the table is partitioned, its days lie in ``_revision`` folder 0, and days that were written
-    again in higher ones. Readers skip a day's earlier folders by partition pruning.
+    The ``columns`` spare a session without a metastore from merging the schemas of all files.
+    A ``generation`` lasts until rows are removed.
     """
 
-    spark: SparkSession
-    location: str
-    schema: StructType
+    columns: str
     partition_by: str | None
-
-    def read(self, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
-        """The rows of the table."""
-        reader = reader or self.spark.read
-        if not self.partition_by:
-            return reader.schema(self.schema).parquet(self.location)
-        finished, first_by_day = self._revisions()
-        firsts = F.from_json(F.lit(json.dumps(first_by_day)), "map<string, int>")
-        day = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(str(None)))
-        revision = F.col("_revision")
-        return (
-            reader.schema(StructType(list(self.schema)).add("_revision", "integer"))
-            .parquet(self.location)
-            .filter(revision.isin(finished) & (revision >= F.coalesce(firsts[day], F.lit(0))))
-            .select(*self.schema.names)
-        )
-
-    def write(self, rows: DataFrame) -> None:
-        """Add rows, arranged as they are."""
-        if self.partition_by:
-            finished, _ = self._revisions()
-            self._write_revision(rows, finished[-1])
-        else:
-            appender(rows).parquet(self.location)
-
-    def rewrite(
-        self,
-        rows: DataFrame,
-        days: Collection[date | None],
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Write days to a new revision, and then make readers take them from there.
-
-        In between, ``check`` gets the written rows and may raise to keep them from being seen.
-        """
-        folder = Folder(self.spark, self.location)
-        finished, first_by_day = self._revisions()
-        revision = max(finished[-1], _last_number(folder, "_revision=*")) + 1
-        self._write_revision(rows, revision)
-        if check:
-            written = self.spark.read.schema(self.schema).parquet(self._revision_path(revision))
-            check(written.select(*self.schema.names))
-        state = [[*finished, revision], first_by_day | {str(day): revision for day in days}]
-        folder.write_text(_next_name(folder, "_revisions-*.json"), json.dumps(state))
-
-    def note(self) -> dict:
-        """What the table's writer last noted about these files; empty if it never did."""
-        return self._last_saved("_note-*.json") or {}
-
-    def leave_note(self, note: dict) -> None:
-        """Save a few facts for the next run. They stay with this edition and lapse with it."""
-        folder = Folder(self.spark, self.location)
-        folder.write_text(_next_name(folder, "_note-*.json"), json.dumps(note))
-
-    def superseded(self) -> list[str]:
-        """The folders of days that were written again, and of rewrites that never finished."""
-        folder = Folder(self.spark, self.location)
-        finished, first_by_day = self._revisions()
-        unread = []
-        for name in folder.names_descending("_revision=*"):
-            revision = int(name.removeprefix("_revision="))
-            if revision >= finished[-1]:
-                continue
-            if revision not in finished:
-                unread.append(name)
-                continue
-            for partition in folder.names_descending(f"{name}/{self.partition_by}=*"):
-                day = partition.split("=")[1].replace(_NULL_PARTITION, str(None))
-                if revision < first_by_day.get(day, 0):
-                    unread.append(f"{name}/{partition}")
-        return [f"{self.location}/{name}" for name in unread]
-
-    def _revisions(self) -> tuple[list[int], dict[str, int]]:
-        """The revisions that were written in full, and the last one to rewrite each day."""
-        return self._last_saved("_revisions-*.json") or ([0], {})
-
-    def _write_revision(self, rows: DataFrame, revision: int) -> None:
-        appender(rows).partitionBy(self.partition_by).parquet(self._revision_path(revision))
-
-    def _revision_path(self, revision: int) -> str:
-        return f"{self.location}/_revision={revision:08}"
-
-    def _last_saved(self, pattern: str):
-        folder = Folder(self.spark, self.location)
-        name = folder.last_name(pattern)
-        return json.loads(folder.read_text(name)) if name else None
+    generation: str
+    progress: str = "{}"
 
 
 class Table:
-    """A Parquet table under ``path``, optionally partitioned by a date column.
+    """The Parquet table under ``path``, optionally partitioned by a date or integer column.
 
-    The rows lie in a numbered edition folder. Replacing the table writes the next folder and then
-    saves the schema in it, and readers take the newest folder that has a schema. So a replacement
-    may read the table it replaces, and one that stops midway is never seen. Earlier editions stay
-    for readers still at work, and ``superseded`` lists them. A table has one writer at a time.
+    With a ``catalog_name`` it is an external table of Spark's catalog, and is read by that name.
+    Its folder holds the current rows and nothing else. Replacements are staged beside it, so they
+    may read the table and be checked before anyone sees them. A table has one writer at a time.
 
-    Writes gather the rows of each day, unless they are told that the rows are ``arranged`` already.
-    An unpartitioned table with fixed columns can be given a ``catalog_name``; see ``register``.
+    Writes gather the rows of each partition, unless they are told that these are ``arranged``.
     """
 
     def __init__(
@@ -140,163 +59,263 @@ class Table:
         path: str,
         partition_by: str | None = None,
         catalog_name: str | None = None,
+        notes_path: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.catalog_name = catalog_name
+        self._staging = Staging(spark, path)
+        self._notes_path = notes_path or f"{self._staging.path}/notes"
+        self._registered = None
+        self._lock = _LOCKS.setdefault(path, RLock())
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, partition_by: str | None = None) -> "Table":
         """A new table in the shared scratch space."""
-        return cls(spark, scratch_path(spark, label), partition_by)
+        return cls(spark, f"{scratch_path(spark, label)}/rows", partition_by)
 
     def exists(self) -> bool:
         """Whether the table was declared or written."""
-        return self._newest_edition() is not None
-
-    def identity(self) -> str:
-        """A token that stays the same through all editions, until the table's folder is dropped."""
-        folder = Folder(self.spark, self.path)
-        if not folder.last_name("_identity"):
-            folder.write_text("_identity", uuid4().hex[:12])
-        return folder.read_text("_identity")
-
-    def edition(self) -> Edition:
-        """The folder and schema that readers see now."""
-        edition = self._newest_edition()
-        if edition is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return edition
+        return self._last_note() is not None
+
+    def has_files(self) -> bool:
+        """Whether anything was written to the table. If not, it certainly has no rows."""
+        return self.exists() and bool(Folder(self.spark, self.path).names("[^_.]*"))
+
+    @property
+    def schema(self) -> StructType:
+        """The columns in the order in which they came. SQL shows a partition column last."""
+        return _schema_of(self._required_note())
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.edition().read()
+        return self._open(self.spark.read)
 
     def read_stream(self) -> DataFrame:
         """The rows appended to the table, as a stream."""
-        return self.edition().read(self.spark.readStream)
+        return self._open(self.spark.readStream)
 
     def declare(self, columns: StructType | str) -> None:
         """Create the table, empty and with these columns, unless it exists."""
         if not self.exists():
-            schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-            self.publish(self._next_edition(schema))
-
-    def register(self) -> None:
-        """Show the table to SQL under its catalog name, which follows later replacements."""
-        edition = self.edition()
-        if self._in_catalog():
-            self._point_catalog_at(edition)
-        else:
-            self.spark.catalog.createTable(
-                self.catalog_name, edition.location, "parquet", edition.schema
-            )
+            self._create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
-        self._edition_that_fits(rows.schema).write(self._balanced(rows, arranged))
-        self._refresh_catalog()
-
-    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Replace all rows and the schema."""
-        self.publish(self.stage(self._balanced(rows, arranged)))
-
-    def stage(self, rows: DataFrame) -> Edition:
-        """Write rows, arranged as they are, to an edition that readers do not see yet."""
-        edition = self._next_edition(rows.schema)
-        edition.write(rows)
-        return edition
-
-    def publish(self, edition: Edition) -> None:
-        """Make a staged edition, or a wider schema for the present one, visible to readers."""
-        schema_file = f"_schema-{len(edition.schema):05}.json"
-        saved = {"schema": edition.schema.jsonValue(), "partition_by": edition.partition_by}
-        Folder(self.spark, edition.location).write_text(schema_file, json.dumps(saved))
-        if self._in_catalog():
-            self._point_catalog_at(edition)
-
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date | None], arranged: bool = False
+        note = self._widen(rows.schema)
+        self._write(_balanced(rows, note.partition_by, arranged), self.path, note.partition_by)
+        self._register(note)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        arranged: bool = False,
+        check: Check | None = None,
+        same_rows: bool = False,
+    ) -> None:
+        """Replace all rows and the schema, unless ``check`` raises on seeing the staged rows.
+
+        The writer's note lapses, except if these are the ``same_rows`` in other files.
+        """
+        stored, note = self._last_note(), self._first_note(rows.schema)
+        if stored:
+            note = note._replace(
+                partition_by=self.partition_by or stored.partition_by,
+                progress=stored.progress if same_rows else note.progress,
+            )
+        self._swap(self._stage(rows, note, arranged, check), [""] if stored else [], [""], note)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        values: Collection[date | int | None],
+        arranged: bool = False,
+        check: Check | None = None,
+        same_rows: bool = False,
     ) -> None:
-        """Make ``rows``, which all lie on ``days``, the whole content of those partitions.
+        """Make ``rows``, which all lie in the partitions ``values``, their whole content.
 
-        All other partitions keep their files. Unlike with Spark's dynamic overwrite, the days
-        change together, a stop midway loses none of them, and a day without rows is emptied.
+        All other partitions keep their files, and one of ``values`` without rows is dropped.
         """
-        edition = self._edition_that_fits(rows.schema)
-        if days:
-            edition.rewrite(self._balanced(rows, arranged), days)
+        note = self._widen(rows.schema)
+        if values:
+            spelled = (_NULL_PARTITION if value is None else value for value in values)
+            names = {f"{note.partition_by}={value}" for value in spelled}
+            present = names.intersection(Folder(self.spark, self.path).names())
+            staged = self._stage(rows, note, arranged, check)
+            self._swap(staged, present, names, note if same_rows else _renewed(note))
+
+    def remove_rows(self, condition: Column) -> None:
+        """Take rows out of an unpartitioned table, rewriting only the files that hold any."""
+        stored, file = self.read(), F.col("_metadata.file_name")
+        affected = stored.filter(condition).select(file).distinct()
+        if names := [name for (name,) in affected.collect()]:
+            note = self._required_note()
+            staying = stored.filter(file.isin(names) & ~condition.eqNullSafe(True))
+            staged = self._stage(staying, note, arranged=True)
+            self._swap(staged, names, Folder(self.spark, staged).names("part-*"), _renewed(note))
+
+    def register(self) -> None:
+        """Bring the catalog's columns, partitions and cached file list in line with the folder."""
+        self._register(self._required_note())
+
+    def note(self) -> dict:
+        """What the table's writer last noted about its rows; empty if it never did."""
+        note = self._last_note()
+        return json.loads(note.progress) if note else {}
+
+    def leave_note(self, progress: dict) -> None:
+        """Save a few facts for the next run. They lapse when the table is replaced."""
+        self._save(self._required_note()._replace(progress=json.dumps(progress)))
+
+    def derived_path(self, label: str) -> str:
+        """A place for data derived from the rows, which changes whenever rows are removed."""
+        return f"{self._staging.path}/derived-{self._required_note().generation}/{label}"
 
     def superseded(self) -> list[str]:
-        """The folders that no later read will open. A write under way is never among them."""
-        edition = self.edition()
-        names = Folder(self.spark, self.path).names_descending("edition-*")
-        earlier = [path for name in names if (path := f"{self.path}/{name}") < edition.location]
-        return sorted(earlier + edition.superseded())
-
-    def _balanced(self, rows: DataFrame, arranged: bool) -> DataFrame:
-        """Gather each day into few files, while adaptive execution splits the large days."""
-        if arranged or not self.partition_by:
-            return rows
-        return rows.hint("rebalance", self.partition_by)
-
-    def _edition_that_fits(self, schema: StructType) -> Edition:
-        """The present edition, after creating or widening it to take rows of this schema."""
-        stored = self._newest_edition()
-        if stored is None:
-            edition = self._next_edition(schema)
-        else:
-            edition = replace(stored, schema=_widened(stored.schema, schema))
-        if edition != stored:
-            self.publish(edition)
-        return edition
-
-    def _newest_edition(self) -> Edition | None:
-        folder = Folder(self.spark, self.path)
-        for name in folder.names_descending("edition-*"):
-            if schema_file := folder.last_name(f"{name}/_schema-*.json"):
-                saved = json.loads(folder.read_text(f"{name}/{schema_file}"))
-                schema = StructType.fromJson(saved["schema"])
-                return Edition(self.spark, f"{self.path}/{name}", schema, saved["partition_by"])
-        return None
-
-    def _next_edition(self, schema: StructType) -> Edition:
-        name = _next_name(Folder(self.spark, self.path), "edition-*")
-        return Edition(self.spark, f"{self.path}/{name}", schema.toNullable(), self.partition_by)
-
-    def _in_catalog(self) -> bool:
-        return bool(self.catalog_name) and self.spark.catalog.tableExists(self.catalog_name)
-
-    def _point_catalog_at(self, edition: Edition) -> None:
-        statement = f"ALTER TABLE {self.catalog_name} SET LOCATION {{folder}}"
-        self.spark.sql(statement, folder=edition.location)
-
-    def _refresh_catalog(self) -> None:
-        if self._in_catalog():
-            self.spark.catalog.refreshTable(self.catalog_name)
-
-
-def _last_number(folder: Folder, pattern: str) -> int:
-    """The highest serial number that a name has in place of the pattern's asterisk, or 0."""
-    prefix, suffix = pattern.split("*")
-    last = folder.last_name(pattern)
-    return int(last.removeprefix(prefix).removesuffix(suffix)) if last else 0
-
-
-def _next_name(folder: Folder, pattern: str) -> str:
-    return pattern.replace("*", f"{_last_number(folder, pattern) + 1:08}")
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored schema followed by the columns that only ``incoming`` has."""
-    added = []
-    for field in incoming.toNullable():
-        if field.name not in stored.names:
-            added.append(field)
-        elif field.dataType != stored[field.name].dataType:
+        """The folders beside the table that nothing will read again."""
+        derived = Folder(self.spark, self._staging.path).names("derived-*")
+        lapsed = set(derived) - {f"derived-{self._required_note().generation}"}
+        return self._staging.leftovers() + [f"{self._staging.path}/{name}" for name in lapsed]
+
+    def _open(self, reader) -> DataFrame:
+        note = self._required_note()
+        self._register(note)
+        schema = _schema_of(note)
+        if self.catalog_name:
+            return reader.table(self.catalog_name).to(schema)
+        return reader.schema(schema).parquet(self.path).to(schema)
+
+    def _write(self, rows: DataFrame, location: str, partition_by: str | None) -> None:
+        appender(rows).parquet(location, partitionBy=partition_by)
+
+    def _stage(
+        self, rows: DataFrame, note: TableNote, arranged: bool, check: Check | None = None
+    ) -> str:
+        location = self._staging.new_location()
+        self._write(_balanced(rows, note.partition_by, arranged), location, note.partition_by)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(location).select(*rows.columns))
+        return location
+
+    def _swap(
+        self, staged: str, outgoing: Collection[str], incoming: Collection[str], note: TableNote
+    ) -> None:
+        with self._lock:
+            self._staging.commit_to(staged, outgoing, incoming, note._asdict())
+            self._finish_swap()
+        self._register(note)
+
+    def _finish_swap(self) -> None:
+        with self._lock:
+            self._staging.finish(lambda saved: self._save(TableNote(**saved)))
+
+    def _widen(self, incoming: StructType) -> TableNote:
+        """Create or widen the table to take rows of this schema."""
+        note = self._last_note() or self._create(incoming)
+        stored = _schema_of(note)
+        if added := _new_fields(stored, incoming):
+            note = note._replace(columns=StructType([*stored, *added]).json())
+            self._save(note)
+        return note
+
+    def _create(self, schema: StructType) -> TableNote:
+        note = self._first_note(schema)
+        self._save(note)
+        Folder(self.spark, self.path).create()
+        return note
+
+    def _register(self, note: TableNote) -> None:
+        if not self.catalog_name:
+            return
+        with self._lock:
+            columns, entries = self._registered or (None, None)
+            listed = Folder(self.spark, self.path).names()
+            if columns != note.columns:
+                self._create_in_catalog(note)
+            is_stale = (columns, entries) != (note.columns, listed)
+            if is_stale and note.partition_by:
+                self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
+            elif is_stale or note.partition_by:
+                self.spark.catalog.refreshTable(self.catalog_name)
+            self._registered = note.columns, listed
+
+    def _create_in_catalog(self, note: TableNote) -> None:
+        spark, name, location = self.spark, self.catalog_name, Folder(self.spark, self.path).uri
+        owner = f"farebook {_token(location)}"
+        comment = f"{owner} {_token(f'{note.columns} {note.partition_by}')}"
+        if spark.catalog.tableExists(name):
+            found = spark.catalog.getTable(name)
+            if found.description == comment:
+                return
+            if found.tableType != "EXTERNAL" or not (found.description or "").startswith(owner):
+                raise ValueError(f"the name {name} is taken by another table")
+            # Only the entry goes: the files of an external table stay where they are.
+            spark.sql(f"DROP TABLE {name}")
+        database, parent = name.partition(".")[0], location.rpartition("/")[0]
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=parent)
+        partitions = f"PARTITIONED BY ({note.partition_by})" if note.partition_by else ""
+        spark.sql(
+            f"CREATE TABLE {name} ({_schema_of(note).toDDL()}) USING parquet {partitions} "
+            f"COMMENT '{comment}' LOCATION {{at}}",
+            at=location,
+        )
+
+    def _first_note(self, schema: StructType) -> TableNote:
+        return TableNote(schema.toNullable().json(), self.partition_by, uuid4().hex[:12])
+
+    def _last_note(self) -> TableNote | None:
+        """The latest note, after finishing a stopped swap. Without one, the files tell."""
+        self._finish_swap()
+        folder, notes = Folder(self.spark, self.path), Folder(self.spark, self._notes_path)
+        if not folder.exists():
+            return None
+        if names := notes.names("*.json"):
+            return TableNote(**json.loads(notes.read_text(names[-1])))
+        if not folder.names("[^_.]*"):
+            return None
+        schema = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        partition_by = next((name.partition("=")[0] for name in folder.names("*=*")), None)
+        return TableNote(schema.json(), partition_by, "adopted")
+
+    def _required_note(self) -> TableNote:
+        if note := self._last_note():
+            return note
+        raise FileNotFoundError(f"there is no table at {self.path}")
+
+    def _save(self, note: TableNote) -> None:
+        notes = Folder(self.spark, self._notes_path)
+        last = max(notes.names("*.json"), default="0").removesuffix(".json")
+        notes.write_text(f"{int(last) + 1:08}.json", json.dumps(note._asdict()))
+
+
+def _balanced(rows: DataFrame, partition_by: str | None, arranged: bool) -> DataFrame:
+    """Gather each partition into few files, while adaptive execution splits the large ones."""
+    return rows.hint("rebalance", partition_by) if partition_by and not arranged else rows
+
+
+def _schema_of(note: TableNote) -> StructType:
+    return StructType.fromJson(json.loads(note.columns))
+
+
+def _renewed(note: TableNote) -> TableNote:
+    return note._replace(generation=uuid4().hex[:12])
+
+
+def _token(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def _new_fields(stored: StructType, incoming: StructType) -> list:
+    """The columns that only ``incoming`` has."""
+    kinds = {field.name: field.dataType for field in stored}
+    fields = incoming.toNullable()
+    for field in fields:
+        if field.dataType != kinds.get(field.name, field.dataType):
             raise SchemaConflict(
-                f"column {field.name} is stored as {stored[field.name].dataType.simpleString()} "
+                f"column {field.name} is stored as {kinds[field.name].simpleString()} "
                 f"but arrives as {field.dataType.simpleString()}"
             )
-    return StructType([*stored.fields, *added])
+    return [field for field in fields if field.name not in kinds]

@@ -1,6 +1,7 @@
 """Stream a finished bronze table through a sink, as if its loads were arriving."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,28 @@ def replay_loads(
     runs: int = 2,
     alongside: Sequence[tuple[DataFrame, Table]] = (),
 ) -> None:
-    """Backfill a sink in the order of ``ingested_at``.
+    """Backfill a sink by one run for each of the ``deliveries``, resuming from the one before."""
+    progress = scratch_path(bronze.sparkSession, "progress")
+    for feed in deliveries(bronze, even_cutoffs(bronze, runs), alongside):
+        drain(feed.read_stream(), progress, sink)
+
+
+def even_cutoffs(bronze: DataFrame, runs: int = 2) -> list[date]:
+    """Moments that cut the time between the first and the last load into equal periods."""
+    first, last = bronze.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    return [first + (last - first) / runs * run for run in range(1, runs)] if first else []
 
-    The time between the first and the last load is cut into ``runs`` equal periods. The rows of
-    each are appended to a scratch table and drained by a run that resumes where the one before
-    stopped. Other bronze rows that the sink consults can be appended ``alongside``, in step.
+
+def deliveries(
+    bronze: DataFrame, cutoffs: Sequence[date], alongside: Sequence[tuple[DataFrame, Table]] = ()
+) -> Iterator[Table]:
+    """Yield a scratch table each time that the rows of one more period have been appended to it.
+
+    Other bronze rows that a sink consults can be appended ``alongside``, in step.
     """
     spark = bronze.sparkSession
     feed = Table.scratch(spark, "feed")
     feeds = [*alongside, (bronze, feed)]
-    progress = scratch_path(spark, "progress")
-    first, last = bronze.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    cutoffs = [first + (last - first) / runs * run for run in range(1, runs)] if first else []
     for period in periods("ingested_at", cutoffs):
         side_by_side(spark, *(partial(table.append, rows.filter(period)) for rows, table in feeds))
-        drain(feed.read_stream(), progress, sink)
+        yield feed

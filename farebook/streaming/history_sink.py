@@ -1,16 +1,30 @@
-"""A sink that maintains a versioned dimension from snapshot rows arriving in any order."""
+"""Sinks that maintain a dimension from snapshot rows arriving in any order."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebook.functions.dates import on_days
+from farebook.functions.rows import any_null
 from farebook.model import RECORD_ORDER, Dimension
+from farebook.operators.days import distinct_days
 from farebook.operators.history import clean_snapshots, confirmed_history
 from farebook.operators.joins import keyed_join, splittable_join
+from farebook.sources.inputs import small_frame
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
+KEY_BUCKETS = 32
+
+_MERGE_LOG = (
+    "run_no int, snapshot_date date, read_rows bigint, rejected_rows bigint, inserted_rows bigint, "
+    "replaced_rows bigint, changed_rows bigint, stored_rows bigint"
+)
+
 
 @dataclass(frozen=True)
 class HistorySink:
@@ -18,36 +32,96 @@ class HistorySink:
 
     ``accepted`` gathers the best row of each batch for every key and date, since a late or
     corrected row can split, move or merge versions of any age. Only the keys of such rows are
-    derived again from there; all others carry on from their stored versions. A batch that is
-    applied twice only adds exact repeats, which change no version.
+    derived again from there; the batch's other keys carry on from their stored versions. A batch
+    that is applied twice only adds exact repeats, which change no version.
+
+    Both tables are partitioned by ``key_bucket``, and a batch opens only the buckets of its keys.
+    Their number must stay the same for the life of the tables.
     """
 
     dimension: Dimension
     accepted: Table
     versions: Table
+    buckets: int = KEY_BUCKETS
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
-        dimension = self.dimension
+        dimension, keys = self.dimension, self.dimension.keys
+        bucket = {"key_bucket": F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")}
         rows = batch.select(*dimension.grain, *dimension.attributes, *RECORD_ORDER)
-        arrived = materialize(clean_snapshots(rows, dimension))
+        arrived = materialize(clean_snapshots(rows, dimension).withColumns(bucket))
         self.accepted.append(arrived)
-        evidence = self._evidence(arrived) if self.versions.exists() else arrived
-        self.versions.replace(confirmed_history(evidence, dimension))
+        if not self.versions.exists():
+            self.versions.replace(confirmed_history(arrived, dimension).withColumns(bucket))
+            return
+        touched = [value for (value,) in arrived.select("key_bucket").distinct().collect()]
+        is_touched = F.col("key_bucket").isin(touched)
+        stored = self.versions.read().filter(is_touched)
+        evidence = self._evidence(arrived, stored, self.accepted.read().filter(is_touched))
+        others = keyed_join(stored, arrived.select(*keys), keys, "left_anti")
+        derived = confirmed_history(evidence, dimension).withColumns(bucket)
+        self.versions.replace_partitions(derived.unionByName(others), touched)
 
-    def _evidence(self, arrived: DataFrame) -> DataFrame:
-        """Few clean snapshots that imply the same history as all of them.
+    def _evidence(self, arrived: DataFrame, stored: DataFrame, accepted: DataFrame) -> DataFrame:
+        """For the keys that arrived, few clean snapshots that imply the same history as all.
 
         A version that no row contradicts is stood for by its first and its last snapshot.
         """
         dimension, keys = self.dimension, self.dimension.keys
         columns = [*dimension.grain, *dimension.attributes]
-        stored = self.versions.read()
         current = stored.filter("is_current").select(*keys, "last_confirmed")
         is_late = F.col("snapshot_date") <= F.col("last_confirmed")
         revised = materialize(keyed_join(current, arrived, keys, "left_semi", is_late))
-        revisions = splittable_join(self.accepted.read(), revised, keys, "left_semi")
+        revisions = splittable_join(accepted, revised, keys, "left_semi")
 
         ends = F.explode(F.array_distinct(F.array("valid_from", "last_confirmed")))
-        settled = stored.withColumn("snapshot_date", ends).select(columns)
+        continued = keyed_join(stored, arrived.select(*keys), keys, "left_semi")
+        settled = continued.withColumn("snapshot_date", ends).select(columns)
         extended = keyed_join(settled.union(arrived.select(columns)), revised, keys, "left_anti")
         return extended.union(clean_snapshots(revisions, dimension).select(columns))
+
+
+@dataclass(frozen=True)
+class SnapshotMergeSink:
+    """Keeps in ``silver`` the latest valid row for each key and date, from new rows alone.
+
+    ``silver`` is partitioned by ``snapshot_date``, and only dates that get a newer row are written.
+    ``log`` is partitioned by ``run_no``, by default the batch's number from 1, and says what the
+    run did to each date. It is written first and once, so a replayed batch changes neither table.
+    """
+
+    dimension: Dimension
+    silver: Table
+    log: Table
+    run_no: int | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        dimension, grain = self.dimension, list(self.dimension.grain)
+        rows = materialize(batch.select(*grain, *dimension.attributes, *RECORD_ORDER))
+        self.silver.declare(rows.schema)
+        self.log.declare(_MERGE_LOG)
+        by_day = rows.groupBy("snapshot_date")
+        read = by_day.agg(F.count("*"), F.count_if(any_null(dimension.required))).collect()
+        valid_days = [day for day, count, rejected in read if count > rejected]
+        logger.info("%s: %d new rows discarded", dimension.source, sum(row[2] for row in read))
+
+        row = F.struct(*RECORD_ORDER, F.struct(*dimension.attributes).alias("state"))
+        stored = self.silver.read().filter(on_days("snapshot_date", valid_days))
+        best = clean_snapshots(rows, dimension).select(*grain, row.alias("new"))
+        pairs = materialize(best.join(stored.select(*grain, row.alias("old")), grain, "full"))
+        self._log_once(self.run_no or batch_id + 1, read, pairs)
+
+        days = distinct_days(pairs.filter("old IS NULL OR new > old"), "snapshot_date")
+        merged = pairs.filter(on_days("snapshot_date", days)).select(
+            *grain, F.greatest("old", "new").alias("row")
+        )
+        columns = [*grain, "row.state.*", *(f"row.{name}" for name in RECORD_ORDER)]
+        self.silver.replace_partitions(merged.select(columns), days)
+
+    def _log_once(self, run_no: int, read: list, pairs: DataFrame) -> None:
+        if not self.log.read().filter(F.col("run_no") == run_no).isEmpty():
+            return
+        outcomes = ("old IS NULL", "old IS NOT NULL AND new IS NOT NULL", "old.state != new.state")
+        counts = [*(F.count_if(F.expr(outcome)) for outcome in outcomes), F.count("*")]
+        merged = {day: rest for day, *rest in pairs.groupBy("snapshot_date").agg(*counts).collect()}
+        entries = [(run_no, *row, *merged.get(row[0], [0] * len(counts))) for row in read]
+        self.log.replace_partitions(small_frame(self.log.spark, entries, _MERGE_LOG), [run_no])

@@ -1,6 +1,7 @@
 """Load landed CSV files into a bronze table, each file once, whatever columns it brings."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from farebook.functions.dates import utc_now
 from farebook.model import ddl
 from farebook.operators.csv_audits import infer_types
 from farebook.operators.joins import splittable_join
-from farebook.session import side_by_side
 from farebook.sources.csv_files import (
     LINE_ORDER,
+    RESCUED_VALUES,
     CsvColumn,
     CsvFiles,
     Extent,
@@ -25,9 +26,6 @@ from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
 from farebook.streaming.runner import drain
 
-# More new names than this in one batch mean that files have lost their header lines.
-MAX_NEW_COLUMNS = 2_000
-
 _LINEAGE = {
     "arrived_at": "timestamp_ntz",
     "source_file": "string",
@@ -35,24 +33,46 @@ _LINEAGE = {
     "ingested_at": "timestamp_ntz",
     "record_id": "bigint",
     "rescued_line": "string",
+    "rescued_values": RESCUED_VALUES,
 }
 
 # Columns that bronze and silver add themselves, and that a header therefore cannot claim.
 _RESERVED = (*_LINEAGE, "event_date", "missing_columns")
 
 
+@dataclass(frozen=True)
+class Inference:
+    """Give a new column the narrowest type that fits its values in the batch that brings it.
+
+    ``text_columns`` are codes that stay text whatever they look like. So does a column that has
+    values with leading zeros, unless ``keep_zeros`` is switched off.
+    """
+
+    text_columns: Collection[str] = ()
+    keep_zeros: bool = True
+
+    def types_of(self, files: CsvFiles) -> dict[str, str]:
+        """The types of those of the files' columns that need not stay text."""
+        return {
+            column.column_name: column.inferred_type
+            for column in infer_types(files, ragged_lines=True).collect()
+            if column.column_name not in self.text_columns
+            and not (self.keep_zeros and column.zero_padded)
+        }
+
+
 def ingest_csv(
     landing: Landing,
     bronze: Table,
     progress: str,
     declared: Mapping[str, str],
-    infer_new_columns: bool = False,
+    inference: Inference | None = None,
 ) -> None:
     """Append the data lines of all unseen files to ``bronze``, with their lineage, and stop.
 
     ``declared`` fixes the types of known columns. Any other header name becomes a new column, null
-    in earlier rows. It is text, unless ``infer_new_columns`` is set and its first values suggest a
-    type that loses no leading zeros. A column keeps its type once it is stored.
+    in earlier rows. It is text, unless ``inference`` finds it
+    another type. A column keeps its type once it is stored.
     """
     known = [CsvColumn.for_header(header, kind, _RESERVED) for header, kind in declared.items()]
     landing.create()
@@ -60,44 +80,36 @@ def ingest_csv(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         files = landing.files_of(batch)
-        columns = stored_columns(bronze.edition().schema)
-        kinds, extent = side_by_side(
-            batch.sparkSession,
-            lambda: _new_columns(files, [column.header for column in columns], infer_new_columns),
-            files.extent,
-        )
-        for header, kind in sorted(kinds.items()):
-            columns.append(CsvColumn.for_header(header, declared.get(header, kind), _RESERVED))
+        columns, extent = stored_columns(bronze.schema), files.extent()
+        added = sorted(set(extent.names) - {column.header for column in columns})
+        inferred = inference.types_of(files) if added and inference else {}
+        for header in added:
+            kind = declared.get(header) or inferred.get(header, "string")
+            column = CsvColumn.for_header(header, kind, _RESERVED)
+            columns.append(replace(column, is_inferred=header not in declared))
         if extent.lines:
-            _append_once(files, extent, columns, bronze)
+            _append_once(files, extent, columns, declared, bronze)
 
     drain(landing.stream_lines(), progress, load)
 
 
-def _new_columns(files: CsvFiles, stored: list[str], infer: bool) -> dict[str, str]:
-    """The header names that are not stored yet, with the type to give each."""
-    is_new = ~F.col("column_name").isin(stored)
-    names = files.header_names().filter(is_new).take(MAX_NEW_COLUMNS + 1)
-    if len(names) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the headers of the new files hold over {MAX_NEW_COLUMNS} unknown names")
-    kinds = {name: "string" for (name,) in names}
-    if kinds and infer:
-        safe = infer_types(files).filter(is_new & (F.col("zero_padded") == 0))
-        kinds.update(safe.select("column_name", "inferred_type").collect())
-    return kinds
-
-
-def _append_once(files: CsvFiles, extent: Extent, columns: list[CsvColumn], bronze: Table) -> None:
+def _append_once(
+    files: CsvFiles,
+    extent: Extent,
+    columns: list[CsvColumn],
+    declared: Collection[str],
+    bronze: Table,
+) -> None:
     """Append a batch of files, leaving out the lines that an earlier attempt has stored.
 
     Each attempt notes its ids and its last arrival before it writes. So bronze only has to be read
     for files that are no newer than that: after a failure, lost progress or a backdated file.
     """
     last_id, last_arrival = _high_marks(bronze)
-    rows = files.bind(columns, last_id + 1).withColumn("ingested_at", utc_now())
+    rows = files.bind(columns, last_id + 1, declared).withColumn("ingested_at", utc_now())
     if extent.first_arrival <= last_arrival:
         rows = splittable_join(rows, _stored_lines(files, bronze), LINE_ORDER, "left_anti")
-    bronze.edition().leave_note(
+    bronze.leave_note(
         {
             "last_record_id": last_id + extent.lines,
             "last_arrival": max(last_arrival, extent.last_arrival).isoformat(),
@@ -108,7 +120,7 @@ def _append_once(files: CsvFiles, extent: Extent, columns: list[CsvColumn], bron
 
 def _high_marks(bronze: Table) -> tuple[int, datetime]:
     """A record id and an arrival time that no stored row exceeds."""
-    note = bronze.edition().note()
+    note = bronze.note()
     if "last_arrival" in note:
         return note["last_record_id"], datetime.fromisoformat(note["last_arrival"])
     last_id, last_arrival = bronze.read().agg(F.max("record_id"), F.max("arrived_at")).first()

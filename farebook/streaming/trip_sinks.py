@@ -1,13 +1,15 @@
 """Sinks for the stream of bronze trip records, which must come in the order of their loads."""
 
+import hashlib
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farebook.functions.dates import before, file_date, on_days
+from farebook.functions.dates import file_date, on_days
 from farebook.functions.money import as_money, money_total
 from farebook.model import RECORD_ORDER, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
@@ -16,10 +18,16 @@ from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.operators.validation import split_required
 from farebook.session import side_by_side
+from farebook.sources.files import Folder
+from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
+from farebook.streaming.runner import drain
 
 logger = logging.getLogger(__name__)
 
+# A backlog is merged in slices of about this size, so that a failure costs only one of them.
+SLICE_BYTES = 2**38
+
 
 @dataclass(frozen=True)
 class SilverTripSink:
@@ -28,24 +36,53 @@ class SilverTripSink:
     silver: Table
     rejects: Table
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keyed, keyless, lowest_id = batch.agg(
-            F.count("trip_uuid"), F.count_if(F.isnull("trip_uuid")), F.min("record_id")
-        ).first()
-
-        def merge() -> None:
-            insert_new(first_copies(batch), self.silver, TRIP_KEY, keyed, raw=batch)
+    def __call__(self, batch: DataFrame, _batch_id: int) -> None:
+        self._merge(batch, batch, batch.agg(*_tallies()).collect())
+
+    def catch_up(self, bronze: Table, progress: str, slice_bytes: int = SLICE_BYTES) -> None:
+        """Merge the rows that are new in ``bronze``, a slice of whole loads at a time.
+
+        The stream is read once, and only for the keys and loads in each new file. Whole rows are
+        then read once for silver, and for the rejects only from the files that have any. A restart
+        skips the slices that were finished.
+        """
+        file = F.col("_metadata.file_name")
+        loads = [F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load")]
+        finished = Folder(bronze.spark, f"{progress}/slices")
+        empty = bronze.read().limit(0)
+        self.silver.declare(with_event_date(empty).schema)
+        self.rejects.declare(split_required(empty, TRIP_KEY).rejected.schema)
+
+        def merge(batch: DataFrame, _batch_id: int) -> None:
+            listed = batch.groupBy("file_name", "file_size").agg(*loads, *_tallies()).collect()
+            records = bronze.read()
+            for files in _slices_of_whole_loads(listed, slice_bytes):
+                names = [one.file_name for one in files]
+                marker = hashlib.sha256(" ".join(names).encode()).hexdigest()
+                if not finished.names(marker):
+                    mixed = file.isin([one.file_name for one in files if one.keyless])
+                    self._merge(records.filter(file.isin(names)), records.filter(mixed), files)
+                    finished.write_text(marker, "")
+
+        keys = bronze.read_stream().select(file, "_metadata.file_size", *TRIP_KEY, *RECORD_ORDER)
+        drain(keys, progress, merge)
+
+    def _merge(self, records: DataFrame, with_keyless: DataFrame, tallies: list[Row]) -> None:
+        keyed, keyless = sum(one.keyed for one in tallies), sum(one.keyless for one in tallies)
+
+        def insert() -> None:
+            insert_new(first_copies(records), self.silver, TRIP_KEY, keyed, raw=records)
 
         def set_aside() -> None:
-            rejected = split_required(batch, TRIP_KEY).rejected
+            rejected = split_required(with_keyless, TRIP_KEY).rejected
             if keyless:
-                recent = F.col("record_id") >= lowest_id
+                recent = F.col("record_id") >= min(one.lowest_id for one in tallies)
                 self.rejects.append(unseen_rows(rejected, self.rejects, ["record_id"], recent))
             else:
                 self.rejects.declare(rejected.schema)
 
-        side_by_side(batch.sparkSession, merge, set_aside)
-        logger.info("batch %d: %d trip records merged, %d without an id", batch_id, keyed, keyless)
+        side_by_side(records.sparkSession, insert, set_aside)
+        logger.info("%d trip records merged, %d without an id", keyed, keyless)
 
 
 @dataclass(frozen=True)
@@ -62,7 +99,9 @@ class LiveFactSink:
 
     def __call__(self, batch: DataFrame, _batch_id: int) -> None:
         unseen = new_rows(first_copies(batch), self.fact, TRIP_KEY, batch.count(), raw=batch)
-        trips = unseen.select("trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at")
+        trips = materialize(
+            unseen.select("trip_uuid", "event_date", "unit_code", "fare_value", "ingested_at")
+        )
         facts = as_known_join(trips, self.snapshots.read(), UNITS, "event_date", "ingested_at")
         self.fact.append(
             facts.select(*trips.columns, "snapshot_date", "cost_center", "unit_name", "region")
@@ -95,15 +134,17 @@ class DailySpendSink:
             money_total(as_money(F.col("fare_value"))).alias("fare_total"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        self.totals.replace_days(totals, days)
+        self.totals.replace_partitions(totals, days)
 
 
 @dataclass(frozen=True)
 class LoadMonitorSink:
     """Keeps ``metrics`` on how many rows of each load were new, repeated, keyless or late.
 
-    ``first_loads`` remembers the load that first brought each trip. ``file_counts`` holds what
-    each batch saw of each file, because a load may be spread over several batches.
+    ``first_loads`` remembers the load that first brought each trip. ``file_counts`` holds what each
+    batch saw of each file, because a load may be spread over several batches. All three tables are
+    partitioned by ``load_date``. Apart from one scan of the stored ids, a batch opens only the
+    dates of its own loads.
     """
 
     COLUMNS: ClassVar = ("trip_uuid", "pickup_datetime", "source_file", "ingested_at")
@@ -113,41 +154,66 @@ class LoadMonitorSink:
     metrics: Table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._count_files(batch, batch_id)
-        files = self.file_counts.read()
-        batch_rows, first_load = (
-            files.filter(F.col("batch_id") == batch_id)
-            .agg(F.sum("row_count"), F.min("ingested_at"))
-            .first()
-        )
-        keyed = batch.filter("trip_uuid IS NOT NULL")
-        firsts = keyed.groupBy("trip_uuid").agg(F.min("ingested_at").alias("ingested_at"))
-        insert_new(firsts, self.first_loads, TRIP_KEY, batch_rows, raw=batch)
-
-        touched = ~before("ingested_at", first_load) if first_load else F.lit(False)
-        metrics = _load_metrics(files.filter(touched), self.first_loads.read().filter(touched))
-        if self.metrics.exists():
-            metrics = metrics.unionByName(self.metrics.read().filter(~touched))
-        self.metrics.replace(metrics.hint("rebalance"))
-
-    def _count_files(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the counts of this batch in place of those from any earlier attempt at it."""
-        days = with_event_date(batch).groupBy("ingested_at", "source_file", "event_date")
-        is_late = file_date("source_file") > F.col("event_date")
-        counts = (
-            days.agg(F.count("*").alias("rows"), F.count("trip_uuid").alias("keyed"))
-            .groupBy("ingested_at", "source_file")
-            .agg(
-                F.sum("rows").alias("row_count"),
-                F.sum(F.col("rows") - F.col("keyed")).alias("keyless_rows"),
-                F.sum(F.when(is_late, F.col("rows")).otherwise(0)).alias("late_rows"),
-            )
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        counts = materialize(_file_counts(batch).selectExpr("*", f"{batch_id}L AS batch_id"))
+        days = dict(counts.groupBy("load_date").sum("row_count").collect())
+        touched = on_days("load_date", days)
+
+        def store_counts() -> None:
+            # These take the place of the counts from any earlier attempt at the batch.
+            self.file_counts.declare(counts.schema)
+            earlier = self.file_counts.read().filter(touched & (F.col("batch_id") < batch_id))
+            self.file_counts.replace_partitions(counts.unionByName(earlier), days)
+
+        def store_trips() -> None:
+            keyed = batch.filter("trip_uuid IS NOT NULL")
+            firsts = keyed.groupBy("trip_uuid").agg(F.min("ingested_at").alias("ingested_at"))
+            rows = sum(days.values())
+            insert_new(_with_load_date(firsts), self.first_loads, TRIP_KEY, rows, raw=batch)
+
+        side_by_side(batch.sparkSession, store_counts, store_trips)
+        files, trips = (one.read().filter(touched) for one in (self.file_counts, self.first_loads))
+        self.metrics.replace_partitions(_with_load_date(_load_metrics(files, trips)), days)
+
+
+def _tallies() -> list[Column]:
+    return [
+        F.count("trip_uuid").alias("keyed"),
+        F.count_if(F.isnull("trip_uuid")).alias("keyless"),
+        F.min("record_id").alias("lowest_id"),
+    ]
+
+
+def _slices_of_whole_loads(files: list[Row], slice_bytes: int) -> Iterator[list[Row]]:
+    """Group files, oldest load first, so that every copy in a slice came before all later ones."""
+    held, size, last_load = [], 0, None
+    for file in sorted(files, key=lambda file: (file.first_load, file.file_name)):
+        if held and size + file.file_size > slice_bytes and file.first_load > last_load:
+            yield held
+            held, size = [], 0
+        held.append(file)
+        size += file.file_size
+        last_load = max(file.last_load, last_load or file.last_load)
+    if held:
+        yield held
+
+
+def _with_load_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_date", F.to_date("ingested_at"))
+
+
+def _file_counts(batch: DataFrame) -> DataFrame:
+    is_late = file_date("source_file") > F.col("event_date")
+    return _with_load_date(
+        with_event_date(batch)
+        .groupBy("ingested_at", "source_file", "event_date")
+        .agg(F.count("*").alias("rows"), F.count("trip_uuid").alias("keyed"))
+        .groupBy("ingested_at", "source_file")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.col("rows") - F.col("keyed")).alias("keyless_rows"),
+            F.sum(F.when(is_late, F.col("rows")).otherwise(0)).alias("late_rows"),
         )
-        if self.file_counts.exists():
-            earlier = self.file_counts.read().filter(F.col("batch_id") < batch_id)
-            counts = counts.unionByName(earlier)
-        self.file_counts.replace(counts.hint("rebalance"))
+    )
 
 
 def _load_metrics(file_counts: DataFrame, first_loads: DataFrame) -> DataFrame:

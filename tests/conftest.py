@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
+            # Checksum files would double the number of small files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
             # The clocks of this zone skip an hour on one of the days in the awkward data.
@@ -90,10 +92,15 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(pytestconfig, tmp_path_factory):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     supplied = Path(os.environ["TEST_DATA_DIR"])
+    # Where the folder has the sample with nulls and repeats added, that is the harder test.
+    odd = supplied / "odd" if (supplied / "odd").is_dir() else supplied / "sf0.01"
     return {
         "small": str(supplied / "sf0.001"),
         "sample": str(supplied / "sf0.01"),
+        "odd": str(odd),
         "large": str(supplied / "sf0.1"),
         "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),

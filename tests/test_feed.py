@@ -41,7 +41,7 @@ def test_files_that_are_skipped_are_not_even_opened(units):
     # The name claims a compression that the content lacks, which any reader would trip over.
     land(units, "old.csv.gz", "2024-01-01 12:00", "01")
     land(units, "new.csv", "2024-01-08 12:00", "02")
-    rows = units.landing.read_by_position(units.fields, moment("2024-01-05").date())
+    rows = units.landing.read_files(moment("2024-01-05").date()).by_position(units.fields)
     assert_same_rows(rows.select("unit_code"), [("02",)])
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farebook.functions.dates import file_date, on_days, periods
-from farebook.functions.money import as_money
+from farebook.functions.money import as_money, money_total
 from farebook.functions.parsing import parse, split_fields
 from farebook.functions.rows import row_hash
 from tests.support import day, moment
@@ -63,6 +63,14 @@ def test_money_takes_halves_away_from_zero_and_skips_what_is_not_finite(evaluate
     assert evaluate(as_money, "double", amounts) == expected
 
 
+def test_a_total_includes_every_finite_amount_or_is_null(frame):
+    groups = [[1e16, 5.0], [1e16, -1e16, 5.0], [1e300, -1e200, 5.0], [float("inf"), 5.0]]
+    fares = [(number, fare) for number, group in enumerate(groups) for fare in group]
+    rows = frame("id int, fare double", *fares)
+    totals = rows.groupBy("id").agg(money_total(as_money(F.col("fare"))))
+    assert dict(totals.collect()) == {0: None, 1: 5, 2: None, 3: 5}
+
+
 def test_file_date_is_a_real_date_right_before_the_extension(evaluate):
     undated = ["t-2024_02_30.csv", "2024_01_01.csv/t.csv", "t-2024_01_01.csv.gz", "t.csv", ""]
     found = evaluate(file_date, "string", ["a/2023_01_01/t-2024_02_29.csv", *undated])

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farebook.operators.csv_audits import header_drift, malformed_lines
+from farebook.sources.csv_files import LINE_ORDER
 from farebook.sources.inputs import INPUT_SCHEMAS
-from farebook.sources.landing import POSITION_ORDER, Landing
+from farebook.sources.landing import Landing
 from farebook.sources.table import Table
-from farebook.streaming.ingest import ingest_csv
+from farebook.streaming.ingest import Inference, ingest_csv
 from tests.support import assert_same_rows, data_files, day, drop_file, fail_after, moment
 
 
@@ -63,14 +64,41 @@ def test_a_file_is_loaded_however_long_ago_it_was_written(landing, ingest):
 
 def test_inference_spares_declared_columns_and_leading_zeros(landing, ingest):
     drop_file(landing, "one.csv", "code,zip,km,seats,day", "1001,0420,1.5,4,2024-01-01")
-    ingest(infer_new_columns=True)
+    ingest(inference=Inference())
     drop_file(landing, "two.csv", "code,seats", "1002,many")
-    rows = ingest(infer_new_columns=True).select("code", "zip", "km", "seats", "day")
+    rows = ingest(inference=Inference()).select("code", "zip", "km", "seats", "day")
     assert_same_rows(
         rows, [("1001", "0420", 1.5, 4, day("2024-01-01")), ("1002", None, None, None, None)]
     )
 
 
+def test_values_that_do_not_fit_an_inferred_type_are_rescued(landing, ingest):
+    inference = Inference(text_columns=["project"], keep_zeros=False)
+    drop_file(landing, "one.csv", "project,seats,fields", "1,04,1.5")
+    ingest(inference=inference)
+    drop_file(landing, "two.csv", "project,seats,fields", "x,+4,2", "y,,a lot")
+    assert_same_rows(
+        ingest().selectExpr("project", "seats", "fields", "inline_outer(rescued_values)"),
+        [
+            ("1", 4, 1.5, None, None),
+            ("x", None, 2, "seats", "+4"),
+            ("y", None, None, "fields", "a lot"),
+        ],
+    )
+
+
+def test_a_file_with_thousands_of_new_names_loads_with_those_beside_it(landing, ingest):
+    names = [f"extra_{number}" for number in range(2_001)]
+    drop_file(landing, "good.csv", "code", "01")
+    drop_file(landing, "wide.csv", ",".join(["code", *names]), ",".join(["02", *names]))
+    assert_same_rows(ingest().select("code", "extra_2000"), [("01", None), ("02", "extra_2000")])
+
+
+def test_the_lines_of_a_file_that_lost_its_header_keep_their_text(landing, ingest):
+    drop_file(landing, "headless.csv", "01,5", "02,6")
+    assert_same_rows(ingest().select("code", "rescued_line"), [(None, "02,6")])
+
+
 def test_headers_cannot_overwrite_lineage_or_each_other(landing, ingest):
     drop_file(landing, "one.csv", "code,CODE,source_file,record_id", "a,b,c,d")
     row = ingest().first()
@@ -170,7 +198,7 @@ def test_a_long_archived_file_is_replayed_in_pieces_without_a_trace(landing, fra
     assert len(list(Path(landing.path).glob("piece=*"))) == 3
     columns = ["source_file", "line_no", "line_text", "arrived_at"]
     assert_same_rows(landing.read_files().records().select(*columns), archive[1:])
-    by_position = landing.read_by_position({"code": "string"}).orderBy(*POSITION_ORDER)
+    by_position = landing.read_files().by_position({"code": "string"}).orderBy(*LINE_ORDER)
     assert [row.code for row in by_position.collect()] == texts[1:]
 
 
@@ -183,3 +211,15 @@ def test_dropped_files_can_be_inspected_before_loading(landing):
         malformed_lines(files, {"seats": "int"}).drop("source_file"),
         [(4, "four,02,", "bad_value", "seats"), (5, "4", "too_few_fields", None)],
     )
+
+
+def test_loaded_files_of_earlier_days_are_not_opened_for_an_inspection(landing, ingest):
+    drop_file(landing, "loaded today.csv", "code", "01")
+    old = Path(landing.path, "old.csv.gz")
+    old.write_bytes(gzip.compress(b"code\n02"))
+    bronze = ingest()
+    # Made-up damage, which any attempt to read the file would trip over.
+    old.write_text("not compressed")
+    os.utime(old, (86400, 86400))
+    drop_file(landing, "waiting.csv", "code", "03")
+    assert_same_rows(landing.read_unloaded(bronze).records().select("line_text"), [("03",)])

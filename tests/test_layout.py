@@ -1,5 +1,6 @@
 """Compaction, and the measurement of layouts."""
 
+import re
 from statistics import mean
 
 import pyarrow.parquet as pq
@@ -14,11 +15,12 @@ from farebook.operators.layout import (
     compact_fragmented_days,
     file_ranges,
     lookup_cost,
+    planned_ranges,
     value_ranks,
     with_z_order,
 )
-from farebook.sources.table import Edition, Table
-from tests.support import assert_same_rows, data_files, day
+from farebook.sources.table import Table
+from tests.support import assert_same_rows, data_files, day, executed_plan
 
 
 def rows_of(spark, date, count, files):
@@ -33,7 +35,7 @@ def test_compaction_fits_the_number_of_files_to_each_day(spark, new_table):
     small = rows_of(spark, "NULL", 50, files=5)
     fragmented = rows_of(spark, "'2024-01-01'", 20_000, files=60)
     coarse = rows_of(spark, "'2024-01-02'", 20_000, files=2)
-    table.publish(table.stage(small.union(fragmented).union(coarse)))
+    table.append(small.union(fragmented).union(coarse), arranged=True)
     original = table.read().collect()
 
     counts = {files.day: files for files in compact(table, ["unit", "id"], target_bytes=100_000)}
@@ -42,7 +44,7 @@ def test_compaction_fits_the_number_of_files_to_each_day(spark, new_table):
     assert counts[None][1:] == (5, 1)
     assert 4 <= counts[day("2024-01-01")].after <= 15
     assert counts[day("2024-01-02")].after <= 2
-    compacted = data_files(table.edition().location)
+    compacted = data_files(table.path)
     files = sorted(file for file in compacted if file.parent.name == "day=2024-01-01")
     units = [pq.ParquetFile(file).read()["unit"].to_pylist() for file in files]
     in_file_order = [unit for file in units for unit in file]
@@ -53,19 +55,21 @@ def test_compaction_fits_the_number_of_files_to_each_day(spark, new_table):
 def test_a_copy_with_other_rows_is_never_published(spark, new_table, monkeypatch):
     table = new_table(partition_by="day")
     table.replace(rows_of(spark, "'2024-01-01'", 10, files=2))
-    original, stage = table.edition(), Table.stage
-    monkeypatch.setattr(Table, "stage", lambda self, rows: stage(self, rows.replace(50, 51)))
+    original, replace = data_files(table.path), Table.replace
+    monkeypatch.setattr(
+        Table, "replace", lambda self, rows, **rest: replace(self, rows.replace(50, 51), **rest)
+    )
     with pytest.raises(CompactionMismatch):
         compact(table, ["unit", "id"])
-    assert table.edition() == original
+    assert data_files(table.path) == original
 
 
 def test_compaction_keeps_what_the_writer_noted(spark, new_table):
     table = new_table(partition_by="day")
     table.replace(rows_of(spark, "'2024-01-01'", 10, files=2))
-    table.edition().leave_note({"batch": 7})
+    table.leave_note({"batch": 7})
     compact(table, ["unit", "id"])
-    assert table.edition().note() == {"batch": 7}
+    assert table.note() == {"batch": 7}
 
 
 def test_routine_compaction_rewrites_only_fragmented_days(spark, new_table):
@@ -74,7 +78,7 @@ def test_routine_compaction_rewrites_only_fragmented_days(spark, new_table):
     tidy = rows_of(spark, "'2024-01-01'", 50, files=1)
     coarse = rows_of(spark, "'2024-01-02'", 20_000, files=2)
     fragmented = rows_of(spark, "'2024-01-03'", 20_000, files=60)
-    table.publish(table.stage(undated.union(tidy).union(coarse).union(fragmented)))
+    table.append(undated.union(tidy).union(coarse).union(fragmented), arranged=True)
     original, files = table.read().collect(), data_files(table.path)
 
     counts = {f.day: f[1:] for f in compact_fragmented_days(table, ["unit", "id"], 100_000)}
@@ -86,16 +90,18 @@ def test_routine_compaction_rewrites_only_fragmented_days(spark, new_table):
     rewritten_days = {file.parent.name for file in written}
     assert rewritten_days == {"day=__HIVE_DEFAULT_PARTITION__", "day=2024-01-03"}
     compact_fragmented_days(table, ["unit", "id"], 100_000)
-    assert data_files(table.path) == files | written
+    assert data_files(table.path) - files == written
 
 
 def test_compacted_days_with_other_rows_are_never_seen(spark, new_table, monkeypatch):
     table, rows = new_table(partition_by="day"), rows_of(spark, "'2024-01-01'", 10, files=2)
-    table.publish(table.stage(rows))
-    rewrite = Edition.rewrite
-    monkeypatch.setattr(
-        Edition, "rewrite", lambda self, rows, *rest: rewrite(self, rows.replace(50, 51), *rest)
-    )
+    table.append(rows, arranged=True)
+    rewrite = Table.replace_partitions
+
+    def rewrite_wrongly(self, rows, days, **rest):
+        rewrite(self, rows.replace(50, 51), days, **rest)
+
+    monkeypatch.setattr(Table, "replace_partitions", rewrite_wrongly)
     with pytest.raises(CompactionMismatch):
         compact_fragmented_days(table, ["unit", "id"])
     assert_same_rows(table.read(), rows)
@@ -131,6 +137,15 @@ def test_lookup_costs_equal_trying_every_value_on_every_file(new_table, frame):
     assert cost.mean_bytes_read == pytest.approx(mean(sizes))
 
 
+def test_planned_files_hold_all_rows_in_order_without_a_sort(spark):
+    rows = spark.range(1_000).selectExpr("id * 7 % 1000 AS key", "repeat('x', 100) AS wide")
+    planned = planned_ranges(rows, ["key"], ["key"], files=4, row_bytes=10)
+    files = sorted((*row.key, row.file_size) for row in planned.collect())
+    assert [low for low, _, _ in files] == [0, *(high + 1 for _, high, _ in files[:-1])]
+    assert len(files) == 4 and all(size == 10 * (high - low + 1) for low, high, size in files)
+    assert not re.search("Sort |wide", executed_plan(planned))
+
+
 def test_each_lookup_is_served_best_by_the_layout_made_for_it(spark, data_dirs):
     costs = jobs.trip_layout_evaluation(spark, data_dirs["sample"]).collect()
     assert len(costs) == len(LAYOUTS) * len(LOOKUP_COLUMNS)

@@ -66,8 +66,19 @@ def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     )
     assert_same_rows(table.read(), untouched + changed)
     files = data_files(table.path)
-    written = {file.parent.name for file in files ^ earlier_files}
+    written = {file.parent.name for file in files - earlier_files}
     assert written == {f"day={MONDAY}", f"day={TUESDAY}"}
 
     assert upsert(batch, table, ["id"], ["fare", "day"]).isEmpty()
     assert data_files(table.path) == files
+
+
+def test_a_key_that_was_removed_can_come_again_despite_the_index(new_table, frame, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr(merge, "INDEX_FROM_BATCHES", 0)
+    table, rows = new_table(partition_by="day"), [("a", 1, MONDAY), ("b", 1, TUESDAY)]
+    for _ in range(2):
+        insert_new(frame(ROW, *rows), table, ["id"], 2)
+    table.replace_partitions(frame(ROW), [TUESDAY])
+    insert_new(frame(ROW, *rows), table, ["id"], 2)
+    assert_same_rows(table.read(), rows)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farebook import jobs
 from farebook.cli import main
@@ -17,7 +18,7 @@ from farebook.plans.feed import SnapshotFeed
 from farebook.plans.live import LiveTables
 from farebook.plans.pipeline import run_pipeline, update_fact
 from farebook.plans.reconciliation import ReconciliationError, reconcile
-from farebook.plans.warehouse import Warehouse
+from farebook.plans.warehouse import CORE_TABLES, Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.table import Table
 from tests.support import (
@@ -116,12 +117,13 @@ def test_files_become_versions_and_facts_and_a_rerun_changes_nothing(spark, ware
         ],
     )
 
-    def files():
-        return data_files(warehouse.root) - data_files(warehouse.units.silver.path)
-
-    before = files()
+    before = data_files(warehouse.root)
     assert run_pipeline(Warehouse(spark, warehouse.root, name="another_session")) == (5, 5, 1)
-    assert files() == before
+    assert data_files(warehouse.root) == before
+    counts = [spark.table(f"another_session_{name}").count() for name in CORE_TABLES]
+    assert counts == [7, 15, 5, 15, 7, 5, 3]
+    noted = warehouse.sql("SELECT table_name FROM {control.table_notes}").collect()
+    assert set(CORE_TABLES) <= {name for (name,) in noted}
 
 
 def test_jobs_can_report_on_a_warehouse(spark, warehouse):
@@ -181,7 +183,7 @@ def test_the_pipeline_recovers_from_a_stop_after_every_stage(warehouse):
         (SnapshotFeed, "clean"),
         (pipeline, "merge_trips"),
         (SnapshotFeed, "update_history"),
-        (pipeline, "refresh_fact"),
+        (pipeline, "build_fact"),
     ]
     for stage in stages:
         with fail_after(*stage), pytest.raises(OSError):
@@ -212,6 +214,8 @@ def test_a_late_extract_rewrites_only_the_days_it_affects(warehouse):
     assert facts_of(warehouse).filter("cost_center = 'LEGAL'").count() == 2
     rewritten = data_files(warehouse.fact_trips.path) ^ before
     assert {file.parent.name for file in rewritten} == {"event_date=2024-04-30"}
+    plain = warehouse.spark.read.parquet(warehouse.fact_trips.path)
+    assert_same_rows(plain.select(*facts_of(warehouse).columns), facts_of(warehouse))
 
 
 def test_late_trips_are_appended_to_their_day_unless_their_load_is_old(warehouse):
@@ -234,7 +238,7 @@ def test_a_refresh_undoes_a_stopped_one_and_takes_corrected_days(warehouse):
     run_pipeline(warehouse)
     silver, fact = warehouse.silver_trips, warehouse.fact_trips
     versions = warehouse.units.gold.read()
-    with fail_after(Table, "replace_days"), pytest.raises(OSError):
+    with fail_after(Table, "replace_partitions"), pytest.raises(OSError):
         refresh_fact(silver.read(), versions.replace("SALES", "MISTAKE"), fact)
     update_fact(warehouse)
     assert_same_rows(facts_of(warehouse), FACTS)
@@ -263,7 +267,7 @@ def test_layers_refined_load_by_load_equal_those_built_at_once(spark, data_dirs)
 
     for name in REPORTS_ON_STORED_LAYERS:
         report = getattr(jobs, name)(spark, warehouse.root)
-        layers = {file.split("/edition-")[0].split("/")[-2] for file in report.inputFiles()}
+        layers = {file.split("/warehouse-")[1].split("/")[1] for file in report.inputFiles()}
         assert layers and layers <= {"silver", "gold"}
         assert_matches_statement(name, report, data_dirs["awkward"])
 
@@ -296,6 +300,7 @@ def test_the_command_line_compacts_and_rebuilds(warehouse, capsys):
     assert "daily_trips: 4 files became 3" in capsys.readouterr().out
     main(["compact", warehouse.root, "--whole"])
     assert "daily_trips: 3 files became 3" in capsys.readouterr().out
+    assert warehouse.spark.read.parquet(warehouse.fact_trips.path).count() == 6
 
     warehouse.units.gold.replace(warehouse.units.gold.read().limit(0))
     main(["rebuild", warehouse.root])
@@ -329,16 +334,68 @@ def test_the_command_line_runs_single_stages_and_repairs(warehouse, capsys):
 
 
 def test_previews_tell_what_the_next_run_adds_and_ignores(spark, warehouse):
-    run_pipeline(warehouse)
+    assert jobs.ignored_unit_corrections(spark, warehouse.root).isEmpty()
+    foreseen = jobs.trip_load_preview(spark, warehouse.root).groupBy()
+    assert foreseen.sum("new_trips", "orphan_trips").first() == run_pipeline(warehouse)[1:]
+
     lines = ["june,2024-06-01 12:00:00,00220,41.00", "straggler,2024-04-30 10:00:00,0,1.00", ",,,"]
-    drop_trips(warehouse, "2024-06-02", *lines)
+    drop_trips(warehouse, "2024-06-02", *lines, "pioneer,2024-06-02 10:00:00,00300,2.00")
+    drop_extract(warehouse, "2024-06-02", {"00300": "New Site,Plains,IT"})
     correction = "00120,Mill Lane,Valley,LEGAL,2024-05-01"
     drop_file(warehouse.units.landing, "fix.csv", ",".join(warehouse.units.fields), correction)
 
-    preview = jobs.trip_load_preview(spark, warehouse.root, open_from=day("2024-06-01"))
-    assert_same_rows(preview.filter("new_trips > 0").drop("source_file"), [(3, 1, 1, 1, 1, 1, 1)])
+    preview = jobs.trip_load_preview(spark, warehouse.root, day("2024-06-01"), unloaded_only=True)
+    assert_same_rows(preview.drop("source_file"), [(4, 1, 1, 2, 3, 1, 1)])
     ignored = jobs.ignored_unit_corrections(spark, warehouse.root)
     assert_same_rows(ignored.select("unit_code", "changed_columns"), [("00120", "cost_center")])
+    assert run_pipeline(warehouse) == (5 + 2, 5 + 2, 1 + 1)
+
+
+def test_a_trip_doubled_in_silver_fails_the_run_and_never_reaches_the_fact(warehouse, tmp_path):
+    anomalies = tmp_path / "anomalies.csv"
+    anomalies.write_text("anomaly_date,kind,remark\n2024-04-30,day_cut,\n2024-04-30,duplicates,\n")
+    period = ["--anomalies", str(anomalies), "--first=2024-04-30", "--last=2024-05-02"]
+    with pytest.raises(SystemExit, match="2 rows where NOT passed"):
+        main(["run", warehouse.root, *period])
+    bad_items = warehouse.table("control.acceptance_failures")
+    known = [("no_orphans", "stray", 1), ("missing_file", "2024-05-02", 1)]
+    assert_same_rows(bad_items.read(), known)
+    with pytest.raises(SystemExit, match="1 rows"):
+        gate = ["--fail-if", "outcome != 'confirmed'"]
+        main(["job", "anomaly_expectation_check", warehouse.root, *period, *gate])
+
+    silver = warehouse.silver_trips
+    other_day = F.lit(day("2024-06-01"))
+    doubled = silver.read().filter("trip_uuid = 'may'").withColumn("event_date", other_day)
+    silver.append(doubled.union(doubled.replace("may", "unpublished")))
+    with pytest.raises(ReconciliationError, match="may 2 times in silver"):
+        update_fact(warehouse)
+    assert_same_rows(facts_of(warehouse), FACTS)
+    with pytest.raises(SystemExit):
+        main(["validate", warehouse.root])
+    found = [("silver_unique", "may"), ("event_dates", "may"), ("event_dates", "unpublished")]
+    found += [("fact_complete", "unpublished"), ("no_orphans", "stray")]
+    assert_same_rows(bad_items.read().drop("failures"), found)
+
+
+def test_a_withdrawal_survives_stops_and_lets_a_later_copy_take_over(warehouse):
+    run_pipeline(warehouse)
+    lineage = "source_file NOT LIKE '%2024_06_01.csv'"
+    for method in ("append", "replace_partitions", "remove_rows"):
+        with fail_after(Table, method), pytest.raises(OSError):
+            main(["withdraw", warehouse.root, lineage])
+    main(["withdraw", warehouse.root, lineage])
+    assert run_pipeline(warehouse) == (2, 2, 0)
+    heir = ("april", day("2024-06-01"), "FINANCE", "Mill Lane")
+    assert_same_rows(facts_of(warehouse), [heir, FACTS[-1]])
+    tables = (warehouse.bronze_trips, warehouse.table("bronze.withdrawn_trips"))
+    assert [table.read().count() for table in tables] == [2, 5]
+
+
+def test_the_command_line_can_infer_the_types_of_new_columns(warehouse):
+    drop_file(warehouse.trip_landing, "wider.csv", "trip_uuid,tip,project", "tipped,1.50,7")
+    main(["run", warehouse.root, "--infer-types", "project"])
+    assert_same_rows(warehouse.silver_trips.read().select("tip", "project").dropna(), [(1.5, "7")])
 
 
 def test_the_command_line_checks_planned_changes(warehouse, tmp_path):

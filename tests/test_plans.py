@@ -9,16 +9,16 @@ from farebook import jobs
 from farebook.functions.dates import before, on_days
 from farebook.model import UNITS
 from farebook.operators import joins, merge
-from farebook.operators.dedup import keep_first
+from farebook.operators.dedup import drop_copies, keep_first
 from farebook.operators.history import build_history, clean_snapshots
 from farebook.operators.joins import BROADCAST_KEY_LIMIT, fits_broadcast
 from farebook.operators.merge import insert_new, new_rows
 from farebook.operators.ordering import number_rows
-from farebook.operators.trips import first_copies, trip_facts, with_unit_version
+from farebook.operators.trips import FACT_TRIP_COLUMNS, first_copies, trip_facts, with_unit_version
 from farebook.plans.fact import build_fact, refresh_fact
 from farebook.sources.inputs import read_input
 from farebook.sources.scratch import materialize
-from farebook.sources.table import Edition
+from farebook.sources.table import Table
 from tests.support import assert_same_rows, data_files, day, executed_plan
 
 # Makes a few megabytes behave like data that is too large to broadcast or to give to one task.
@@ -86,6 +86,31 @@ def test_copies_are_dropped_before_the_shuffle(skewed_trips):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_only_the_rows_that_have_copies_are_shuffled_whole(spark):
+    rows = materialize(spark.range(110).selectExpr("id % 100 AS id", "md5(string(id % 100)) wide"))
+    distinct = drop_copies(rows, "id")
+    assert_same_rows(distinct, rows.distinct())
+    single, copied = executed_plan(distinct).split("HashAggregate", 1)
+    assert "Exchange hashpartitioning" not in single
+    assert "LeftAnti" in single and "LeftSemi" in copied
+
+
+def test_a_unit_with_very_many_versions_is_matched_by_day(spark, new_table):
+    on = "DATE '2023-01-01' + int(id)"
+    attributes = (f"string(id) AS {name}" for name in UNITS.attributes)
+    versions = spark.range(300).selectExpr(
+        "id AS sk_unit", "'1' AS unit_code", *attributes, f"{on} valid_from", f"{on} valid_to"
+    )
+    known = {"unit_code": "'1'", "event_date": on}
+    columns = (f"{known.get(name, 'id')} AS {name}" for name in FACT_TRIP_COLUMNS)
+    trips = spark.range(0, 300, 100).selectExpr(*columns)
+    fact = new_table("fact", "event_date")
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        build_fact(trips, versions, fact)
+    assert "_day" in executed_plan(write.call_args.args[1])
+    assert_same_rows(fact.read().select("trip_uuid", "sk_unit"), [(0, 0), (100, 100), (200, 200)])
+
+
 def test_a_merge_shuffles_the_batch_once_and_after_dropping_copies(
     configure, new_table, skewed_trips
 ):
@@ -149,9 +174,9 @@ def test_facts_are_shuffled_only_if_the_dimension_is_too_large_to_broadcast(
     silver, fact = new_table("silver", "event_date"), new_table("fact", "event_date")
     silver.replace(first_copies(read_input(spark, data_dirs["awkward"], "daily_trips")))
     versions = read_input(spark, data_dirs["awkward"], "unit_versions")
-    with mock.patch.object(Edition, "write", autospec=True, side_effect=Edition.write) as write:
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
         build_fact(silver.read(), versions, fact)
-    _, written = write.call_args.args
+    written = write.call_args.args[1]
     assert ("Exchange hashpartitioning" in executed_plan(written)) == (limit == 0)
     assert_same_rows(fact.read(), trip_facts(silver.read(), versions))
     assert len(data_files(fact.path)) == len(data_files(silver.path))
@@ -168,13 +193,13 @@ def test_late_trips_become_facts_without_opening_the_older_files_of_their_days(
     build_fact(silver.read(), versions, fact)
     older_files = data_files(silver.path)
     silver.append(trips.filter(~earlier))
-    with mock.patch.object(Edition, "write", autospec=True) as write:
+    with mock.patch.object(Table, "_write", autospec=True) as write:
         refresh_fact(silver.read(), versions, fact)
 
     # Made-up damage, which any attempt to read the files would trip over.
     for file in older_files:
         file.write_text("not a Parquet file")
-    _, written = write.call_args.args
+    written = write.call_args.args[1]
     assert older_files
     assert_same_rows(written, trip_facts(trips.filter(~earlier), versions))
 

@@ -14,7 +14,7 @@ STATED_JOBS = sorted(job_statements())
 def pytest_generate_tests(metafunc):
     if metafunc.function is test_job_matches_its_statement:
         further = metafunc.config.getoption("also_compare_on")
-        metafunc.parametrize("data", ["sample", "awkward", "empty", *further])
+        metafunc.parametrize("data", ["odd", "awkward", "empty", *further])
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,7 @@ def test_job_matches_its_statement(results, data_dirs, name, data):
 
 
 @pytest.mark.parametrize("name", ["spend_by_cost_center"])
-@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("data", ["odd"])
 def test_comparison_notices_wrong_values_and_repeats(results, data_dirs, name, data):
     result = results[name, data].result()
     for wrong in (result.withColumn("trips", result.trips + 1), result.union(result.limit(1))):
@@ -52,14 +52,14 @@ def test_comparison_notices_wrong_values_and_repeats(results, data_dirs, name, d
 
 
 @pytest.mark.parametrize("name", ["gold_unit_history_build"])
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["odd", "awkward"])
 def test_built_versions_have_unique_keys(results, name, data):
     keys = [row.sk_unit for row in results[name, data].result().collect()]
     assert None not in keys and len(set(keys)) == len(keys)
 
 
 @pytest.mark.parametrize("name", ["gold_unit_history_catch_up", "unit_history_apply_snapshot"])
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["odd", "awkward"])
 def test_stored_keys_stay_and_new_keys_lie_above_them(results, data_dirs, name, data):
     rows = results[name, data].result().collect()
     [(highest,)] = query(data_dirs[data], "SELECT max(sk_unit) FROM unit_versions")
@@ -69,7 +69,7 @@ def test_stored_keys_stay_and_new_keys_lie_above_them(results, data_dirs, name,
 
 
 @pytest.mark.parametrize("name", ["gold_fact_trips_build"])
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["odd", "awkward"])
 def test_facts_share_a_key_exactly_when_they_share_a_version(results, data_dirs, name, data):
     keys = {row.trip_uuid: row.sk_unit for row in results[name, data].result().collect()}
     versions = query(
@@ -86,7 +86,7 @@ def test_facts_share_a_key_exactly_when_they_share_a_version(results, data_dirs,
 
 
 @pytest.mark.parametrize("name", ["landing_to_fact_run"])
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["odd", "awkward"])
 def test_each_key_in_a_fact_from_files_stands_for_one_state_of_one_unit(results, name, data):
     facts = results[name, data].result().collect()
     assert all((row.sk_unit is None) == (row.unit_name is None) for row in facts)
@@ -95,7 +95,7 @@ def test_each_key_in_a_fact_from_files_stands_for_one_state_of_one_unit(results,
 
 
 @pytest.mark.parametrize("name", ["trip_table_compaction"])
-@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("data", ["odd", "awkward"])
 def test_compaction_turns_a_file_per_load_into_one(results, data_dirs, name, data):
     loads = query(
         data_dirs[data],

@@ -1,13 +1,17 @@
 """Sinks give the same tables however the stream is cut, stopped or replayed."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from farebook.model import RECORD_ORDER
+from farebook.functions.dates import periods
+from farebook.model import RECORD_ORDER, UNITS
 from farebook.operators import merge
+from farebook.operators.history import clean_snapshots
 from farebook.operators.history_audits import audit_history
 from farebook.operators.ordering import number_rows
 from farebook.operators.trips import first_copies
@@ -16,10 +20,11 @@ from farebook.plans.pipeline import merge_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.inputs import read_input
 from farebook.sources.table import Table
+from farebook.streaming import trip_sinks
 from farebook.streaming.backfill import replay_loads
 from farebook.streaming.runner import drain
 from farebook.streaming.trip_sinks import SilverTripSink
-from tests.support import assert_matches_statement, assert_same_rows, data_files, fail_after
+from tests.support import assert_matches_statement, assert_same_rows, data_files, day, fail_after
 
 
 @pytest.fixture
@@ -32,13 +37,28 @@ def awkward(spark, data_dirs):
     return partial(read_input, spark, data_dirs["awkward"])
 
 
-def feed_roughly(bronze, sink, after_each=lambda: None):
+def metrics_of(sink):
+    return sink.metrics.read().drop("load_date")
+
+
+def versions_of(sink):
+    return sink.versions.read().drop("key_bucket")
+
+
+def spoil(files):
+    """Made-up damage, which any attempt to read the files would trip over."""
+    assert files
+    for file in files:
+        file.write_text("not a Parquet file")
+
+
+def feed_roughly(bronze, sink, after_each=lambda: None, stop_after="append"):
     """Pass three batches that cut through loads; the second stops midway and comes twice more."""
     numbered = number_rows(bronze, "n", RECORD_ORDER, start=0)
     third = F.floor(F.col("n") * 3 / numbered.count())
     batches = [numbered.filter(third == number).drop("n") for number in range(3)]
     sink(batches[0], 0)
-    with fail_after(Table, "append"), pytest.raises(OSError):
+    with fail_after(Table, stop_after), pytest.raises(OSError):
         sink(batches[1], 1)
     for number in (1, 1, 2):
         sink(batches[number], number)
@@ -70,9 +90,9 @@ def test_daily_spend_counts_nothing_twice(warehouse, awkward, data_dirs):
 def test_the_load_monitor_counts_nothing_twice_even_from_the_start(warehouse, awkward, data_dirs):
     sink = LiveTables(warehouse).load_monitor
     feed_roughly(awkward("daily_trips"), sink)
-    assert_matches_statement("stream_load_monitor", sink.metrics.read(), data_dirs["awkward"])
+    assert_matches_statement("stream_load_monitor", metrics_of(sink), data_dirs["awkward"])
     sink(awkward("daily_trips"), 0)
-    assert_matches_statement("stream_load_monitor", sink.metrics.read(), data_dirs["awkward"])
+    assert_matches_statement("stream_load_monitor", metrics_of(sink), data_dirs["awkward"])
 
 
 def test_the_live_dimension_is_sound_after_every_batch(warehouse, awkward, data_dirs):
@@ -83,7 +103,7 @@ def test_the_live_dimension_is_sound_after_every_batch(warehouse, awkward, data_
         assert audit_history(versions, sink.dimension).filter("problem != 'stale_hash'").isEmpty()
 
     feed_roughly(awkward("unit_snapshots"), sink, assert_sound)
-    assert_matches_statement("stream_unit_history", sink.versions.read(), data_dirs["awkward"])
+    assert_matches_statement("stream_unit_history", versions_of(sink), data_dirs["awkward"])
 
 
 def test_the_live_dimension_does_not_depend_on_arrival_order(warehouse, awkward, data_dirs):
@@ -91,7 +111,7 @@ def test_the_live_dimension_does_not_depend_on_arrival_order(warehouse, awkward,
     recent = F.col("ingested_at") >= "2024-01-10"
     sink(awkward("unit_snapshots").filter(recent), 0)
     sink(awkward("unit_snapshots").filter(~recent), 1)
-    assert_matches_statement("stream_unit_history", sink.versions.read(), data_dirs["awkward"])
+    assert_matches_statement("stream_unit_history", versions_of(sink), data_dirs["awkward"])
 
 
 def test_snapshots_that_come_in_order_need_none_of_the_earlier_ones(warehouse, awkward, data_dirs):
@@ -100,7 +120,7 @@ def test_snapshots_that_come_in_order_need_none_of_the_earlier_ones(warehouse, a
     sink(awkward("unit_snapshots").filter(~recent), 0)
     sink.accepted.replace(sink.accepted.read().limit(0))
     sink(awkward("unit_snapshots").filter(recent), 1)
-    assert_matches_statement("stream_unit_history", sink.versions.read(), data_dirs["awkward"])
+    assert_matches_statement("stream_unit_history", versions_of(sink), data_dirs["awkward"])
 
 
 def test_a_run_gets_only_the_rows_appended_since_the_last(new_table, frame, tmp_path):
@@ -123,13 +143,67 @@ def test_silver_is_the_same_when_its_batches_need_the_key_index(warehouse, awkwa
     sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
     replay_loads(awkward("daily_trips"), sink, runs=3)
     assert_same_rows(sink.silver.read(), first_copies(awkward("daily_trips")))
-    assert any("_index" in str(file) for file in data_files(sink.silver.path))
+    assert data_files(sink.silver.derived_path("index-trip_uuid"))
 
 
 def test_silver_resumes_after_a_failed_batch(warehouse, awkward, data_dirs):
     warehouse.bronze_trips.append(awkward("daily_trips"))
-    with fail_after(SilverTripSink, "__call__"), pytest.raises(StreamingQueryException):
+    with fail_after(SilverTripSink, "_merge"), pytest.raises(StreamingQueryException):
         merge_trips(warehouse)
     merge_trips(warehouse)
     silver = warehouse.silver_trips.read()
     assert_matches_statement("silver_trips_merge", silver, data_dirs["awkward"])
+
+
+def test_a_backlog_is_read_once_and_resumes_between_its_loads(warehouse, awkward, tmp_path):
+    bronze, records = warehouse.bronze_trips, awkward("daily_trips")
+    # The later loads are stored first, so that the age of the files would give the wrong order.
+    for period in reversed(periods("ingested_at", [day("2024-01-02"), day("2024-02-01")])):
+        bronze.append(records.filter(period).repartition(2))
+    sink = SilverTripSink(warehouse.silver_trips, warehouse.keyless_trips)
+
+    def watching(owner, name):
+        return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    second_slice_fails = mock.patch.object(trip_sinks.logger, "info", side_effect=[None, OSError])
+    with second_slice_fails, pytest.raises(StreamingQueryException):
+        sink.catch_up(bronze, str(tmp_path), slice_bytes=1)
+    assert 0 < sink.silver.read().count() < first_copies(records).count()
+    with watching(SilverTripSink, "_merge") as merges:
+        with watching(StreamingQuery, "awaitTermination") as run:
+            sink.catch_up(bronze, str(tmp_path), slice_bytes=1)
+    assert merges.call_count == 2
+    assert run.call_args.args[0].recentProgress[0].numInputRows == records.count()
+    assert_same_rows(sink.silver.read(), first_copies(records))
+
+
+def test_a_batch_leaves_the_buckets_of_other_units_alone(warehouse, awkward):
+    sink, rows = LiveTables(warehouse).unit_history, awkward("unit_snapshots")
+    sink(rows, 0)
+    unit, bucket = sink.versions.read().select("unit_code", "key_bucket").first()
+    stored = data_files(sink.versions.path) | data_files(sink.accepted.path)
+    others = {file for file in stored if file.parent.name != f"key_bucket={bucket}"}
+    spoil(others)
+    sink(rows.filter(F.col("unit_code") == unit), 1)
+    assert all(file.exists() for file in others)
+
+
+def test_a_batch_leaves_the_counts_of_other_load_dates_alone(warehouse, awkward):
+    sink, rows = LiveTables(warehouse).load_monitor, awkward("daily_trips")
+    earlier, later = periods("ingested_at", [day("2024-02-01")])
+    sink(rows.filter(earlier), 0)
+    others = data_files(sink.file_counts.path) | data_files(sink.metrics.path)
+    spoil(others)
+    sink(rows.filter(later), 1)
+    assert all(file.exists() for file in others)
+
+
+def test_merged_snapshots_equal_a_full_cleaning_and_a_replay_writes_nothing(warehouse, awkward):
+    sink, rows = LiveTables(warehouse).clean_units, awkward("unit_snapshots")
+    feed_roughly(rows, sink, stop_after="replace_partitions")
+    silver, files = sink.silver.read(), data_files(sink.silver.path)
+    assert_same_rows(silver, clean_snapshots(rows, UNITS).select(*silver.columns))
+    totals = sink.log.read().agg(F.sum("read_rows"), F.sum("inserted_rows")).first()
+    assert totals == (rows.count(), silver.count())
+    sink(rows, 3)
+    assert data_files(sink.silver.path) == files

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farebook.operators.ordering import number_rows
+from farebook.sources.files import Folder
 from farebook.sources.scratch import materialize, scratch_path, scratch_scope
 from farebook.sources.table import SchemaConflict, Table
 from tests.support import assert_same_rows, data_files, day, fail_after
@@ -71,7 +73,7 @@ def test_an_append_does_not_adopt_the_files_of_a_killed_one(new_table, frame):
     table = new_table()
     table.declare("id int")
     # Made up: what a finished task leaves behind when its application is killed before the commit.
-    leftovers = Path(table.edition().location, "_temporary/0/task_202401010000_0001_m_000000")
+    leftovers = Path(table.path, "_temporary/0/task_202401010000_0001_m_000000")
     leftovers.mkdir(parents=True)
     pq.write_table(frame("id int", (1,)).toArrow(), leftovers / "part-00000.parquet")
     table.append(frame("id int", (1,)))
@@ -82,12 +84,13 @@ def test_days_can_be_replaced_emptied_and_appended_to_in_turn(new_table, frame):
     table = new_table(partition_by="day")
     table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)))
     files = data_files(table.path)
-    table.replace_days(table.read().filter("id = 2").withColumn("id", F.lit(4)), [TUESDAY, None])
+    table.replace_partitions(table.read().filter("id = 2").replace(2, 4), [TUESDAY, None])
     assert_same_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
-    assert [file.parent.name for file in data_files(table.path) ^ files] == [f"day={TUESDAY}"]
+    assert [file.parent.name for file in data_files(table.path) - files] == [f"day={TUESDAY}"]
+    assert [file.parent.name for file in data_files(table.path) & files] == [f"day={MONDAY}"]
 
     table.append(frame(DATED, (5, MONDAY), (6, TUESDAY), (7, None)))
-    table.replace_days(frame(DATED, (8, TUESDAY)), [TUESDAY])
+    table.replace_partitions(frame(DATED, (8, TUESDAY)), [TUESDAY])
     assert_same_rows(table.read(), [(1, MONDAY), (5, MONDAY), (7, None), (8, TUESDAY)])
 
 
@@ -95,47 +98,78 @@ def test_a_replacement_of_days_that_stops_midway_is_never_seen(new_table, frame)
     table = new_table(partition_by="day")
     table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY)))
     with fail_after(DataFrameWriter, "parquet"), pytest.raises(OSError):
-        table.replace_days(frame(DATED, (3, MONDAY)), [MONDAY])
+        table.replace_partitions(frame(DATED, (3, MONDAY)), [MONDAY])
     assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
-    table.replace_days(frame(DATED, (4, TUESDAY)), [TUESDAY])
+    table.replace_partitions(frame(DATED, (4, TUESDAY)), [TUESDAY])
     assert_same_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
 
 
-def test_the_files_of_replaced_days_are_not_opened(new_table, frame):
+def test_any_parquet_reader_finds_just_the_current_rows(new_table, frame):
     table = new_table(partition_by="day")
-    table.replace(frame(DATED, (1, MONDAY)))
-    [superseded] = data_files(table.path)
-    table.replace_days(frame(DATED, (2, MONDAY)), [MONDAY])
-    # Made-up damage, which any attempt to read the file would trip over.
-    superseded.write_text("not a Parquet file")
-    assert_same_rows(Table(table.spark, table.path).read(), [(2, MONDAY)])
+    table.replace(frame(DATED, (0, MONDAY)))
+    table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY)))
+    table.replace_partitions(frame(DATED, (3, MONDAY)), [MONDAY])
+    every_file = ds.dataset(list(map(str, data_files(table.path))))
+    assert sorted(every_file.to_table()["id"].to_pylist()) == [2, 3]
+    assert_same_rows(table.spark.read.parquet(table.path), [(3, MONDAY), (2, TUESDAY)])
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 4])
+def test_a_swap_that_stops_midway_is_finished_by_the_next_use(new_table, frame, monkeypatch, moves):
+    table, move, budget = new_table(partition_by="day"), Folder.move_to, iter(range(moves))
+    table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY)))
+
+    def move_until_stopped(folder, path):
+        if next(budget, None) is None:
+            raise OSError("stopped for the test")
+        move(folder, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_until_stopped)
+        table.replace_partitions(frame(DATED, (3, MONDAY)), [MONDAY, TUESDAY])
+    assert_same_rows(new_table().read(), [(3, MONDAY)])
+
+
+def test_removing_rows_rewrites_only_their_files(new_table, frame):
+    table = new_table()
+    table.append(frame("id int", (1,)))
+    untouched = data_files(table.path)
+    table.append(frame("id int", (2,), (3,), (None,)).coalesce(1))
+    table.remove_rows(F.col("id") == 2)
+    assert_same_rows(table.read(), [(1,), (3,), (None,)])
+    assert untouched < data_files(table.path)
+
+
+def test_a_folder_that_spark_alone_has_written_is_a_table(new_table, frame):
+    table = new_table()
+    frame(DATED, (1, MONDAY)).write.parquet(table.path, partitionBy="day")
+    table.append(frame(DATED, (2, TUESDAY)))
+    assert_same_rows(table.read(), [(1, MONDAY), (2, TUESDAY)])
 
 
-def test_superseded_folders_are_exactly_those_that_can_go(new_table, frame):
+def test_superseded_folders_are_exactly_those_that_can_go(new_table, frame, tmp_path):
     table = new_table(partition_by="day")
     table.replace(frame(DATED, (0, MONDAY)))
     table.replace(frame(DATED, (1, MONDAY), (2, TUESDAY), (3, None)))
     with fail_after(DataFrameWriter, "parquet"), pytest.raises(OSError):
-        table.replace_days(frame(DATED, (4, MONDAY)), [MONDAY])
-    table.replace_days(frame(DATED, (5, TUESDAY), (6, None)), [TUESDAY, None])
-    table.replace_days(frame(DATED, (7, TUESDAY)), [TUESDAY])
-    under_way = table.stage(frame(DATED, (8, MONDAY)))
+        table.replace_partitions(frame(DATED, (4, MONDAY)), [MONDAY])
+    table.replace_partitions(frame(DATED, (5, TUESDAY), (6, None)), [TUESDAY, None])
+    table.replace_partitions(frame(DATED, (7, TUESDAY)), [TUESDAY])
 
     for folder in table.superseded():
         shutil.rmtree(folder)
     assert_same_rows(table.read(), [(1, MONDAY), (7, TUESDAY), (6, None)])
-    assert_same_rows(under_way.read(), [(8, MONDAY)])
-    assert len(data_files(table.path)) == 4 and table.superseded() == []
+    assert len(data_files(str(tmp_path))) == 3 and table.superseded() == []
 
 
-def test_the_last_note_counts_and_lapses_with_its_edition(new_table, frame):
+def test_the_last_note_counts_and_lapses_when_the_table_is_replaced(new_table, frame):
     table = new_table()
     table.replace(frame("id int", (1,)))
-    table.edition().leave_note({"batch": 1})
-    table.edition().leave_note({"batch": 2})
-    assert table.edition().note() == {"batch": 2}
+    table.leave_note({"batch": 1})
+    table.leave_note({"batch": 2})
+    assert table.note() == {"batch": 2}
     table.replace(table.read())
-    assert table.edition().note() == {}
+    assert table.note() == {}
 
 
 def test_sql_follows_a_registered_table(spark, frame, tmp_path):
@@ -148,6 +182,24 @@ def test_sql_follows_a_registered_table(spark, frame, tmp_path):
     assert_same_rows(spark.sql("SELECT * FROM followed"), [(1,), (2,)])
     table.replace(frame("id int", (3,)))
     assert_same_rows(spark.sql("SELECT * FROM followed"), [(3,)])
+    table.append(frame("tip string", ("1.50",)))
+    assert_same_rows(spark.sql("SELECT * FROM followed"), [(3, None), (None, "1.50")])
+
+
+def test_the_catalog_lists_exactly_the_partitions_with_rows(spark, frame, tmp_path):
+    table = Table(spark, f"{tmp_path}/dated", "day", catalog_name="default.dated")
+    table.append(frame(DATED, (1, MONDAY), (2, TUESDAY)))
+    Table(spark, table.path).replace_partitions(frame(DATED, (3, None)), [TUESDAY, None])
+    assert_same_rows(table.read(), [(1, MONDAY), (3, None)])
+    assert spark.sql("SHOW PARTITIONS dated").count() == 2
+
+
+def test_someone_elses_table_keeps_its_name(spark, frame, tmp_path):
+    frame("id int", (1,)).write.saveAsTable("theirs")
+    ours = Table(spark, f"{tmp_path}/ours", catalog_name="default.theirs")
+    with pytest.raises(ValueError, match="taken"):
+        ours.append(frame("id int", (2,)))
+    assert_same_rows(spark.table("theirs"), [(1,)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,5 +1,6 @@
 """Point-in-time joins."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -95,6 +96,31 @@ def test_a_fact_sees_only_the_deliveries_known_at_its_time(frame):
     assert owners == [None, "first", "first", "late", "late", "corrected", "corrected"]
 
 
+def test_deliveries_in_any_order_give_what_trying_them_all_gives(frame):
+    draw = random.Random(1)
+
+    def point():
+        return draw.choice("AB"), jan(draw.randint(1, 20)), datetime(2024, 1, draw.randint(1, 20))
+
+    deliveries = [(*point(), number, f"owner {number}") for number in range(40)]
+    facts = [*(point() for _ in range(300)), ("A", None, None), (None, jan(9), datetime.max)]
+
+    def owner_of(code, day, known):
+        own = [row for row in deliveries if day and row[0] == code]
+        usable = (row for row in own if row[1] <= day and row[2] <= known)
+        return max(usable, default=[None])[-1]
+
+    columns = "code string, snapshot_date date, ingested_at timestamp_ntz, record_id int"
+    joined = as_known_join(
+        frame("code string, day date, known timestamp_ntz", *facts),
+        frame(f"{columns}, owner string", *deliveries),
+        Dimension("silver.sites", ("code",), ("owner",), "sk"),
+        "day",
+        "known",
+    )
+    assert_same_rows(joined.drop("snapshot_date"), [(*fact, owner_of(*fact)) for fact in facts])
+
+
 def test_a_row_that_is_sent_again_changes_nothing_unless_it_undoes_a_correction(frame):
     owners = ["first", "first", "corrected", "corrected", "first"]
     loads = [datetime(2024, 2, number) for number in range(1, 6)]
