@@ -31,6 +31,8 @@ MISS_RATE = 1e-6
 _SMALLEST_PARTITION = 16
 _SHINGLES_AT_ONCE = 1 << 15
 _ITEMS_PER_ROW = 1_000
+# A shingle that more items than this have is taken for part of a template.
+_TEMPLATE_ITEMS = 8
 
 _ASCII_MARKS = string.punctuation.encode() + bytes([*range(0x20), 0x7F])
 _MARKS_TO_SPACES = bytes.maketrans(_ASCII_MARKS, b" " * len(_ASCII_MARKS))
@@ -57,24 +59,13 @@ def find_contamination(
     once. The benchmark is joined, so it may be of any size.
     """
     texts = texts_of(docs)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signed = [
-                _sign_item(text.as_py(), shingle_words, min_containment, miss_rate)
-                for text in batch["item_text"]
-            ]
-            partitions = pa.array([partition for partition, _ in signed], pa.int32())
-            keys = pa.array([keys for _, keys in signed], pa.list_(pa.int64()))
-            yield pa.record_batch({"item": batch["item"], "partition": partitions, "keys": keys})
-
     named_items = items.select(
         "item_id", whole_text().alias("item_text"), F.sha2(whole_text(), 256).alias("item")
     )
     item_texts = named_items.select("item", "item_text").distinct()
-    index = materialize(item_texts.mapInArrow(sign, "item string, partition int, keys array<long>"))
+    index = materialize(_sign_items(item_texts, shingle_words, min_containment, miss_rate))
     size = F.size("keys")
-    sizes = index.filter(size > 0).groupBy("partition").agg(F.max(size), F.sum(size)).collect()
+    sizes = index.groupBy("partition").agg(F.max(size), F.sum(size)).collect()
     hashes_needed = {partition: most for partition, most, _ in sizes}
     index = index.select("item", F.explode("keys").alias("key"))
     known = docs.sparkSession.sparkContext.broadcast(KeyFilter(index, sum(row[2] for row in sizes)))
@@ -140,6 +131,38 @@ class KeyFilter:
         return ((found >> (keys.astype(np.uint8) & 7)) & 1).view(bool)
 
 
+def _sign_items(items: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
+    """The ``partition`` and ``keys`` of each ``item`` that has words."""
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (set(_all_shingles(text.as_py(), width)) for text in batch["item_text"])
+            hashes = pa.array([hashes_of(one).view(np.int64) for one in sets], pa.list_(pa.int64()))
+            yield pa.record_batch({"item": batch["item"], "hashes": hashes})
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [
+                _signature(hashes.values.to_numpy(), own.as_py(), threshold, miss_rate)
+                for hashes, own in zip(batch["rarest_first"], batch["own"])
+            ]
+            partitions = pa.array([partition for partition, _ in signed], pa.int32())
+            keys = pa.array([keys for _, keys in signed], pa.list_(pa.int64()))
+            yield pa.record_batch({"item": batch["item"], "partition": partitions, "keys": keys})
+
+    hashed = items.mapInArrow(hash_shingles, "item string, hashes array<long>")
+    hashed = hashed.select("item", F.explode("hashes").alias("hash"))
+    return (
+        splittable_join(hashed, hashed.groupBy("hash").count(), ["hash"])
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("rarest_first"),
+            F.count_if(F.col("count") <= _TEMPLATE_ITEMS).alias("own"),
+        )
+        .mapInArrow(sign, "item string, partition int, keys array<long>")
+    )
+
+
 def _verify(candidates: DataFrame, suspects: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The exact containment of each candidate. A text travels with a bounded group of items."""
     groups = items.count() // _ITEMS_PER_ROW + 1
@@ -193,18 +216,22 @@ def _keys(minima: np.ndarray, partition: int) -> np.ndarray:
     return minima.view(np.int64) ^ partition
 
 
-def _sign_item(text: str, width: int, threshold: float, miss_rate: float) -> tuple[int, np.ndarray]:
-    """An item's partition and keys.
+def _signature(
+    rarest_first: np.ndarray, own: int, threshold: float, miss_rate: float
+) -> tuple[int, np.ndarray]:
+    """The partition and keys of an item, of whose shingles ``own`` are not from a template.
 
-    Under one hash, the item's least shingle is in the document with a chance of ``threshold``, and
+    A template would make every document that has it a candidate for all its items, so it is left
+    unsigned as far as that leaves half the signed shingles in any document that contains the item.
+    Under one hash, the least signed shingle is in such a document with the chance ``present``, and
     then the least of its window with a chance of at least the item's share of their union.
     """
-    hashes = np.unique(hashes_of(_all_shingles(text, width)))
-    if not len(hashes):
-        return 0, np.empty(0, np.int64)
+    absent = (1 - threshold) * len(rarest_first)
+    hashes = rarest_first[: max(1, own, math.ceil(2 * absent))].view(np.uint64)
+    present = 1 - absent / len(hashes)
     partition = ((len(hashes) - 1) // _SMALLEST_PARTITION).bit_length()
     window = 2 * _SMALLEST_PARTITION << partition
-    collision = threshold * len(hashes) / (len(hashes) + window)
+    collision = present * len(hashes) / (len(hashes) + window)
     count = math.ceil(math.log(miss_rate) / math.log1p(-collision))
     minima = np.array([(hashes * factor).min() for factor in _multipliers(count)])
     return partition, _keys(minima, partition)

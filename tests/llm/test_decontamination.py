@@ -2,9 +2,11 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 
+from farebook.llm import decontamination
 from farebook.llm.decontamination import KeyFilter, drop_contaminated, find_contamination
 from farebook.llm.queries import benchmark_leaks
 from tests.llm.corpus import documents, odd_rows, prose, sql_rows
@@ -50,6 +52,17 @@ def test_items_of_all_sizes_are_found_down_to_the_threshold(spark, frame, monkey
     assert_same_rows(found.drop("text_digest"), expected)
 
 
+def test_a_template_alone_makes_no_document_a_candidate(spark, frame):
+    template = "which of the following statements is the most accurate one"
+    items = [(number, f"{template} {prose(number, 8)}") for number in range(50)]
+    docs = [(number, f"{prose(100 + number, 20)} {template}") for number in range(20)]
+    docs.append((20, f"{prose(200, 300)} {items[7][1]}"))
+    with mock.patch.object(decontamination, "_verify", wraps=decontamination._verify) as verify:
+        found = find_contamination(documents(spark, docs), frame(ITEMS, *items))
+    assert_same_rows(found.drop("text_digest"), [(20, 7, 1.0)])
+    assert verify.call_args.args[0].count() == 1
+
+
 def test_odd_rows_and_items_have_defined_results(frame, odd_docs):
     ending = " ".join(prose(5, 50_000).split()[-20:])
     dressed_up = ending.upper().replace(" ", " —\n«")
