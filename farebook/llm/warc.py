@@ -25,6 +25,7 @@ REVISIT_FROM_BYTES = 1_000
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _BATCH_ROWS = 2_000
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n"
 _MANIFEST_SCHEMA = "path string, records long, bytes long"
 
 
@@ -63,6 +64,8 @@ def capture_records(captures: DataFrame, revisit_from: int = REVISIT_FROM_BYTES)
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
         F.when(revisits, _record_id("original")).alias("refers_to"),
+        F.lit("application/http;msgtype=response").alias("content_type"),
+        F.format_string(_HTTP_HEAD, F.length("payload")).alias("http_head"),
     )
     return splittable_join(rows, originals, ["content"]).select(
         _record_id("own").alias("record_id"),
@@ -119,8 +122,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """Stream the archives in a ``path`` column into a chunk table.
 
     Each row also has the ``bytes_so_far`` and the hex SHA-1 ``digest_so_far`` of the payload up to
-    its own end, so the row that ``is_last`` describes the whole payload. HTTP headers are not part
-    of a payload. A file that is not a complete archive fails the job with its name.
+    its own end, so the row that ``is_last`` describes the whole payload. The status line and HTTP
+    headers are in the header's ``http_head``. A file that is not a complete archive fails the job
+    with its name.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,8 @@ HEADER_TYPE = pa.struct(
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "refers_to": pa.string(),
+        "content_type": pa.string(),
+        "http_head": pa.string(),
     }
 )
 CHUNK_SCHEMA = pa.schema(
@@ -96,8 +98,7 @@ def _write_record(file: pa.NativeFile, first: dict, following: Iterator[dict]) -
 
 def _head(record_id: str, header: dict, stored_bytes: int) -> bytes:
     """All that comes before a record's payload."""
-    is_http = header["record_type"] in ("response", "revisit")
-    http = "HTTP/1.1 200 OK\r\n\r\n" if is_http else ""
+    http = (header["http_head"] or "").encode("latin-1")
     date = (header["date"] or datetime.now()).astimezone(timezone.utc)
     url, digest, refers_to = header["url"], header["payload_digest"], header["refers_to"]
     fields = {
@@ -109,11 +110,11 @@ def _head(record_id: str, header: dict, stored_bytes: int) -> bytes:
         "WARC-Payload-Digest": digest and _declared_sha1(digest),
         "WARC-Refers-To": refers_to and f"<{refers_to}>",
         "WARC-Profile": _REVISIT_PROFILE if header["record_type"] == "revisit" else None,
-        "Content-Type": "application/http;msgtype=response" if is_http else None,
+        "Content-Type": header["content_type"],
         "Content-Length": len(http) + stored_bytes,
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return f"WARC/1.1\r\n{lines}\r\n{http}".encode()
+    return f"WARC/1.1\r\n{lines}\r\n".encode() + http
 
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
@@ -121,11 +122,13 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     size = int(fields["content-length"])
     if size < 0:
         raise ValueError("a record has a negative length")
+    http = bytearray()
     if fields.get("content-type", "").startswith("application/http"):
-        while line := stream.readline(min(size, _LONGEST_LINE)):
-            size -= len(line)
+        while line := stream.readline(min(size, _LONGEST_LINE) - len(http)):
+            http += line
             if line in (b"\r\n", b"\n"):
                 break
+    size -= len(http)
     capture_id = fields.get("warc-capture-id")
     header = {
         "record_type": fields["warc-type"],
@@ -135,6 +138,8 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         "payload_bytes": size,
         "payload_digest": _hex_sha1(fields.get("warc-payload-digest", "")),
         "refers_to": fields.get("warc-refers-to"),
+        "content_type": fields.get("content-type"),
+        "http_head": http.decode("latin-1"),
     }
     digest, done = hashlib.sha1(), 0
     for number in count():

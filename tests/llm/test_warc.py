@@ -74,6 +74,7 @@ def test_archives_of_other_writers_can_be_read_and_written_again(spark, tmp_path
     copied = warc.read_chunks(warc.write_archives(chunks, f"{tmp_path}/copy"))
     described = warc.describe_captures(copied).select("url", "payload_digest")
     assert_same_rows(described, 3 * [("http://example.com/", sha1(b"hello"))])
+    assert copied.first().header.http_head == "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
 
 
 def chunk_rows(count, size):
