@@ -149,7 +149,8 @@ def scan_secrets(docs: DataFrame, reach: int = REACH_CHARS) -> DataFrame:
 
     Strong spans are always reported. A weak secret is reported if a partner confirms it, and a weak
     identifier or endpoint if it is the partner of a reported secret. A null text has no spans.
-    Null and repeated ids pass through.
+    Texts of any length are scanned whole. Null and repeated ids pass through, other columns are
+    ignored, and an empty table gives an empty result.
     """
     keyed = docs.select("doc_id", _digest().alias("digest"))
     joined = splittable_join(keyed, _reported(docs, reach), ["digest"])

@@ -53,7 +53,9 @@ def find_contamination(
     their case. A pair at the threshold is overlooked with a chance below ``miss_rate``.
 
     Null and wordless texts match nothing. An item shorter than a shingle matches only documents of
-    just its words, since a phrase of two words is no evidence of a leak.
+    just its words, since a phrase of two words is no evidence of a leak. Texts of any length are
+    searched whole, repeated rows count once, and null ids pass through. Other columns are ignored,
+    and there are no leaks if either table is empty.
 
     Only documents that pass a filter of bounded size are shuffled, and their copies are checked
     once. The benchmark is joined, so it may be of any size.

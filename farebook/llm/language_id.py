@@ -139,7 +139,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     no language. One with only unknown letters gets the first language with score 0, and other ties
-    also go to the first language by name.
+    also go to the first language by name. The score only compares the learned languages. Texts of
+    any length are scored whole. Null and repeated ids pass through, other columns are ignored, and
+    an empty table gives an empty result.
     """
     predicted = docs.select("doc_id", _prediction(docs, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")

@@ -53,7 +53,8 @@ def pack_sequences(
     There is a row per sequence, with a unique ``sequence_id``, its ``size_class``, ``n_tokens``,
     its unpadded ``ids`` as little-endian unsigned 32-bit integers, and its ``pieces``. A null text
     is empty, and rows with null or repeated ids are packed like any other. The same partitions of
-    ``docs`` give the same sequences, and a task that is run again affects no other.
+    ``docs`` give the same sequences, and a task that is run again affects no other. A long text is
+    spread over many sequences. Other columns are ignored, and an empty table gives no sequences.
     """
     if capacity < 1 or classes < 1:
         raise ValueError("capacity and classes must be at least 1")

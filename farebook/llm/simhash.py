@@ -62,7 +62,8 @@ def near_duplicate_groups(
     id that links reach. ``is_first`` marks the rows that give it that name, and ``text_hash`` tells
     rows with the same id apart. Null and wordless texts have fingerprint zero and link like any
     other. Repeated rows are repeated in the result, and null ids come last. Copies are reduced to
-    one fingerprint before anything is compared.
+    one fingerprint before anything is compared. Texts of any length count whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the JSON definition of a byte-level BPE tokenizer; other kinds are refused.
     Counts equal those of the ``tokenizers`` library without added special tokens, and a special
-    string within a text is one token. A null text is empty. Null and repeated ids pass through.
+    string within a text is one token. A null text is empty. Null and repeated ids pass through,
+    other columns are ignored, and an empty table gives an empty result.
     """
     _require_byte_level(json.loads(tokenizer))
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)

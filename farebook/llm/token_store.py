@@ -44,7 +44,8 @@ def write_tokens(
 
     ``tokenizer`` is a JSON definition for the ``tokenizers`` library. Documents are in ascending
     order of ``doc_id``, nulls first, and equal ids in the order of a hash of their texts. Repeated
-    rows are stored again, and a null text is empty. A shard is closed once it has ``shard_tokens``.
+    rows are stored again, and a null text is empty. A shard is closed once it has ``shard_tokens``,
+    and never within a document. Other columns are ignored, and an empty table gives an empty store.
 
     Every attempt of a task writes files of its own. The table ``_manifest/shards`` is committed
     last. It lists the shards of the attempts that succeeded, with the ids that come before each.

@@ -47,6 +47,7 @@ def top_inner_products(
     ties go to the smaller id. Rows with a null id, vector or component take no part. Of rows with
     the same id the greatest vector counts. Shorter vectors end in zeros, and a score beyond 64 bits
     counts as the nearest that fits. ``share_read`` is how far the winner's lists had to be read.
+    Other columns are ignored, and the result is empty if either table is.
 
     A task takes one block of queries and one shard of candidates, both of bounded size.
     """

@@ -68,6 +68,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     path, then ``block`` before ``allow``, then the last list by name. The new columns ``blocked``,
     ``list_name``, ``pattern``, ``action``, ``valid_from`` and ``valid_until`` replace any of those
     names. Every row is kept; one without an entry, a URL or a time is not blocked.
+    So empty lists block nothing, and repeated captures get the same verdict.
 
     Each distinct URL and time is judged once. All joins are on equal keys and can split a hot one.
     """

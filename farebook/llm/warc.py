@@ -35,7 +35,8 @@ def capture_records(captures: DataFrame, revisit_from: int = REVISIT_FROM_BYTES)
     Of equal bodies of at least ``revisit_from`` bytes, that with the largest id is a response, and
     the others are revisits without a payload. A null body is empty, a null URL is ``about:blank``
     and a null id is the smallest. Repeated rows give repeated records. Records are dated by a
-    ``fetched_at`` column if there is one, and otherwise by the time of this call.
+    ``fetched_at`` column if there is one, and otherwise by the time of this call. Other columns are
+    ignored, and no captures give no records.
     """
     payload = F.coalesce(F.col("body").cast("binary"), F.lit(b""))
     now = F.lit(datetime.now(timezone.utc))
