@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept and the data folder. All but the
-last return the columns that they were given. Every stage accepts empty tables, nulls, repeated
-rows and further columns; the operators' docstrings say what becomes of them.
+last return the columns that they were given. Further columns pass through them whatever their
+names, texts of any length are processed whole, and an empty table stays empty.
 """
 
 import argparse
@@ -19,27 +19,42 @@ from farebook.sources.scratch import materialize, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are not clearly in one of them."""
+    """Learn the labelled languages, and drop the texts that are not clearly in one of them.
+
+    Null and letterless texts always go. If no row has a ``lang``, they are the only ones.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of SimHash near duplicates."""
+    """Keep one document, that with the smallest id, of each group of SimHash near duplicates.
+
+    Repeated rows become one, wordless and null texts are one group, and null ids come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop the documents that contain an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and all rows with the same text share its fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets and the credential parts linked to them. Every document stays."""
+    """Mask secrets and the credential parts linked to them. Every document stays.
+
+    A text without secrets, null included, is unchanged, and so is its ``n_chars``.
+    """
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and return each piece with its place and token ids."""
+    """Pack the documents into sequences, and return each piece with its place and token ids.
+
+    A null or empty text is just the end id, and repeated rows are each packed.
+    """
     return packed_pieces(docs)
 
 
