@@ -1,3 +1,3 @@
 """Turn imperfect file drops of business rides into history-aware tables on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

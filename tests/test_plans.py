@@ -103,7 +103,7 @@ def test_a_unit_with_very_many_versions_is_matched_by_day(spark, new_table):
     )
     known = {"unit_code": "'1'", "event_date": on}
     columns = (f"{known.get(name, 'id')} AS {name}" for name in FACT_TRIP_COLUMNS)
-    trips = spark.range(0, 300, 100).selectExpr(*columns)
+    trips = spark.range(0, 300, 100).selectExpr(*columns, "now() AS ingested_at")
     fact = new_table("fact", "event_date")
     with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
         build_fact(trips, versions, fact)
