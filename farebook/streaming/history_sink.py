@@ -101,11 +101,10 @@ class SnapshotMergeSink:
         self.log.declare(_MERGE_LOG)
         by_day = rows.groupBy("snapshot_date")
         read = by_day.agg(F.count("*"), F.count_if(any_null(dimension.required))).collect()
-        valid_days = [day for day, count, rejected in read if count > rejected]
         logger.info("%s: %d new rows discarded", dimension.source, sum(row[2] for row in read))
 
         row = F.struct(*RECORD_ORDER, F.struct(*dimension.attributes).alias("state"))
-        stored = self.silver.read().filter(on_days("snapshot_date", valid_days))
+        stored = self.silver.read().filter(on_days("snapshot_date", (row[0] for row in read)))
         best = clean_snapshots(rows, dimension).select(*grain, row.alias("new"))
         pairs = materialize(best.join(stored.select(*grain, row.alias("old")), grain, "full"))
         self._log_once(self.run_no or batch_id + 1, read, pairs)
