@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import AbstractContextManager
 from datetime import date, datetime
 from pathlib import Path
@@ -122,3 +123,28 @@ def fail_after(owner: object, method: str) -> AbstractContextManager:
         raise OSError("stopped for the test")
 
     return mock.patch.object(owner, method, failing)
+
+
+def run_losing_shuffles(spark, action) -> int:
+    """Run ``action`` while Spark is made to forget the output of each shuffle once.
+
+    Returns the number of shuffles that it had to compute again.
+    """
+    context = spark.sparkContext._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    following, watched, lost, recomputed = context.newShuffleId() + 1, set(), set(), set()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.005).not_done:
+            while tracker.containsShuffle(following):
+                watched.add(following)
+                following += 1
+            for shuffle in filter(tracker.getNumAvailableOutputs, watched):
+                if shuffle in lost:
+                    recomputed.add(shuffle)
+                else:
+                    lost.add(shuffle)
+                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+            watched -= recomputed
+    running.result()
+    return len(recomputed)

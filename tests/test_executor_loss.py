@@ -1,36 +1,9 @@
 """Jobs give the same results when shuffle output vanishes midway, as it does with an executor."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from farebook import jobs
-from tests.support import assert_matches_statement
-
-
-def run_losing_shuffles(spark, action) -> int:
-    """Run ``action`` while Spark is made to forget the output of each shuffle once.
-
-    Returns the number of shuffles that it had to compute again.
-    """
-    context = spark.sparkContext._jsc.sc()
-    tracker = context.env().mapOutputTracker()
-    following, watched, lost, recomputed = context.newShuffleId() + 1, set(), set(), set()
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(action)
-        while wait([running], timeout=0.005).not_done:
-            while tracker.containsShuffle(following):
-                watched.add(following)
-                following += 1
-            for shuffle in filter(tracker.getNumAvailableOutputs, watched):
-                if shuffle in lost:
-                    recomputed.add(shuffle)
-                else:
-                    lost.add(shuffle)
-                    tracker.unregisterAllMapAndMergeOutput(shuffle)
-            watched -= recomputed
-    running.result()
-    return len(recomputed)
+from tests.support import assert_matches_statement, run_losing_shuffles
 
 
 @pytest.mark.parametrize(
