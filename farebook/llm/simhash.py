@@ -1,6 +1,6 @@
 """Group near-duplicate documents by their 64-bit SimHash, with a table of pivot distances.
 
-Every distinct fingerprint gets its Hamming distances to a fixed set of reference fingerprints, the
+Every distinct fingerprint gets its Hamming distances to a fixed set of other fingerprints, called
 pivots. By the triangle inequality, two fingerprints differ in at least as many bits as any of their
 coordinates in that table do. Pairs whose largest coordinate difference is too large are discarded,
 and only the survivors are compared bit by bit.

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from farebook.llm import warc
 from farebook.llm.queries import near_duplicates, stored_token_ids
-from tests.support import assert_same_rows
-from tests.test_executor_loss import run_losing_shuffles
+from tests.support import assert_same_rows, run_losing_shuffles
 
 
 def test_an_archive_that_a_failed_task_began_is_not_listed(spark, configure, tmp_path):
