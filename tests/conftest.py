@@ -43,7 +43,13 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny queries finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-Djdk.lang.Process.launchMechanism=vfork"
+            ),
+            # The default manager starts several processes for each local file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
             ),
             # Checksum files would double the number of small files that the tests write.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
