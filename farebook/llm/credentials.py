@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from farebook.llm.key_filter import set_apart
 from farebook.llm.tasks import texts_of, whole_text
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
@@ -168,16 +169,18 @@ def redact_secrets(docs: DataFrame, reach: int = REACH_CHARS, mask: str = MASK)
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([text and _mask(text, found, mask) for text, found in pairs], pa.string())
 
-    wrapped = docs.select(F.struct("*").alias("row"), _digest().alias("digest"))
+    reported = materialize(_reported(docs, reach))
+    clean, in_doubt = set_apart(docs, F.xxhash64(_digest()), reported.select(F.xxhash64("digest")))
+    wrapped = in_doubt.select(F.struct("*").alias("row"), _digest().alias("digest"))
     has_spans = F.isnotnull("spans")
-    edited = splittable_join(wrapped, materialize(_reported(docs, reach)), ["digest"]).select(
+    edited = splittable_join(wrapped, reported, ["digest"]).select(
         "row", masked(F.when(has_spans, whole_text("row.text")), "spans").alias("text")
     )
     columns = {name: F.col("row")[name] for name in docs.columns}
     for name, changed in (("text", F.col("text")), ("n_chars", F.length("text"))):
         if name in columns:
             columns[name] = F.coalesce(changed.cast(docs.schema[name].dataType), columns[name])
-    return edited.select([column.alias(name) for name, column in columns.items()])
+    return clean.union(edited.select(*columns.values()))
 
 
 def _reported(docs: DataFrame, reach: int) -> DataFrame:

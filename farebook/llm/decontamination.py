@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebook.llm.key_filter import KeyFilter, set_apart
 from farebook.llm.tasks import id_type, ragged_range, texts_of, whole_text
 from farebook.llm.words import hashes_of, shingles, stretches
 from farebook.operators.joins import splittable_join
@@ -31,6 +32,8 @@ MISS_RATE = 1e-6
 _SMALLEST_PARTITION = 16
 _SHINGLES_AT_ONCE = 1 << 15
 _ITEMS_PER_ROW = 1_000
+# A document tries thousands of keys on the filter, so that has to be very sparse.
+_FILTER_BITS_PER_KEY = 256
 # A shingle that more items than this have is taken for part of a template.
 _TEMPLATE_ITEMS = 8
 
@@ -70,7 +73,8 @@ def find_contamination(
     sizes = index.groupBy("partition").agg(F.max(size), F.sum(size)).collect()
     hashes_needed = {partition: most for partition, most, _ in sizes}
     index = index.select("item", F.explode("keys").alias("key"))
-    known = docs.sparkSession.sparkContext.broadcast(KeyFilter(index, sum(row[2] for row in sizes)))
+    filter_bits = _FILTER_BITS_PER_KEY * sum(keys for _, _, keys in sizes)
+    known = docs.sparkSession.sparkContext.broadcast(KeyFilter(index, filter_bits))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,40 +101,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
     found = find_contamination(docs, items, **options)
     leaks = materialize(found.select("text_digest").distinct())
-    return docs.join(leaks, F.sha2(whole_text(), 256) == leaks["text_digest"], "left_anti")
-
-
-class KeyFilter:
-    """A Bloom filter of at most 64 MB over a ``key`` column. When full, it lets more through."""
-
-    _SHIFTS = (0, 8, 16, 24)
-    _BITS_PER_KEY = 256
-    _MOST_BITS = 1 << 29
-
-    def __init__(self, keys: DataFrame, count: int):
-        bits = min(self._MOST_BITS, 1 << (self._BITS_PER_KEY * (count + 1)).bit_length())
-        self._mask = bits - 1
-        places = (F.shiftright("key", shift).bitwiseAND(self._mask) for shift in self._SHIFTS)
-        words = (
-            keys.select(F.explode(F.array(*places)).alias("place"))
-            .groupBy(F.shiftright("place", 6).cast("int").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
-            .toArrow()
-        )
-        table = np.zeros(bits // 64, "<i8")
-        table[words["word"].to_numpy()] = words["bits"].to_numpy()
-        self._bytes = table.view(np.uint8)
-
-    def passing(self, keys: np.ndarray) -> np.ndarray:
-        """The positions of those signed ``keys`` that may be in the filter."""
-        positions = np.flatnonzero(self._is_set(keys))
-        for shift in self._SHIFTS[1:]:
-            positions = positions[self._is_set(keys[positions] >> shift)]
-        return positions
-
-    def _is_set(self, keys: np.ndarray) -> np.ndarray:
-        found = self._bytes.take((keys & self._mask) >> 3)
-        return ((found >> (keys.astype(np.uint8) & 7)) & 1).view(bool)
+    digest = F.sha2(whole_text(), 256)
+    clean, in_doubt = set_apart(docs, F.xxhash64(digest), leaks.select(F.xxhash64("text_digest")))
+    return clean.union(in_doubt.join(leaks, digest == leaks["text_digest"], "left_anti"))
 
 
 def _sign_items(items: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:

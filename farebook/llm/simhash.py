@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebook.llm.key_filter import set_apart
 from farebook.llm.tasks import id_type, texts_of, whole_text
 from farebook.llm.words import hashes_of, shingles, stretches
 from farebook.operators.clusters import connected_components
@@ -108,12 +109,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     )
     text_hash = F.xxhash64(whole_text())
     same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (text_hash == surplus["text_hash"])
-    kept = docs.join(surplus, same, "left_anti")
+    listed = surplus.select(F.xxhash64("doc_id", "text_hash"))
+    single, in_doubt = set_apart(docs, F.xxhash64("doc_id", text_hash), listed)
+    kept = single.union(in_doubt.join(surplus, same, "left_anti"))
     repeated = surplus.filter("is_first")
     if repeated.isEmpty():
         return kept
     once = (
-        docs.join(repeated, same, "left_semi")
+        in_doubt.join(repeated, same, "left_semi")
         .select("doc_id", text_hash.alias("text_hash"), F.struct("*").alias("row"))
         .groupBy("doc_id", "text_hash")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))

@@ -6,8 +6,8 @@ from unittest import mock
 
 import pytest
 
-from farebook.llm import decontamination
-from farebook.llm.decontamination import KeyFilter, drop_contaminated, find_contamination
+from farebook.llm import decontamination, key_filter
+from farebook.llm.decontamination import drop_contaminated, find_contamination
 from farebook.llm.queries import benchmark_leaks
 from tests.llm.corpus import documents, odd_rows, prose, sql_rows
 from tests.support import assert_same_rows
@@ -30,9 +30,9 @@ def all_leaks(docs, items):
     return {leak for leak in shares if leak[2] >= 0.8}
 
 
-@pytest.mark.parametrize("filter_bits", [KeyFilter._MOST_BITS, 64])
+@pytest.mark.parametrize("filter_bits", [key_filter.MOST_BITS, 64])
 def test_items_of_all_sizes_are_found_down_to_the_threshold(spark, frame, monkeypatch, filter_bits):
-    monkeypatch.setattr(KeyFilter, "_MOST_BITS", filter_bits)
+    monkeypatch.setattr(key_filter, "MOST_BITS", filter_bits)
     draw = random.Random(1)
     items = [(size, prose(-size, size)) for size in (5, 9, 14, 20, 21, 39, 54, 104, 404)]
     docs = []
