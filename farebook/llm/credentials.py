@@ -164,18 +164,20 @@ def redact_secrets(docs: DataFrame, reach: int = REACH_CHARS, mask: str = MASK)
     Values that overlap become one mask. An ``n_chars`` column follows the texts that change.
     """
 
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _mask(text, found, mask) for text, found in pairs], pa.string())
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                _mask(text.as_py(), spans.as_py(), mask) if spans.is_valid else None
+                for text, spans in zip(batch["text"], batch["spans"])
+            ]
+            yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
     reported = materialize(_reported(docs, reach))
     clean, in_doubt = set_apart(docs, F.xxhash64(_digest()), reported.select(F.xxhash64("digest")))
     wrapped = in_doubt.select(F.struct("*").alias("row"), _digest().alias("digest"))
-    has_spans = F.isnotnull("spans")
-    edited = splittable_join(wrapped, reported, ["digest"]).select(
-        "row", masked(F.when(has_spans, whole_text("row.text")), "spans").alias("text")
-    )
+    found = splittable_join(wrapped, reported, ["digest"])
+    found = found.select("row", whole_text("row.text").alias("text"), "spans")
+    edited = found.mapInArrow(edit, found.drop("spans").schema.toNullable())
     columns = {name: F.col("row")[name] for name in docs.columns}
     for name, changed in (("text", F.col("text")), ("n_chars", F.length("text"))):
         if name in columns:

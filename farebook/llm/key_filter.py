@@ -1,13 +1,14 @@
-"""A filter of bounded size that keeps the rows which cannot match out of a join's shuffle."""
+"""Filters of bounded size that keep the rows which cannot match out of a join's shuffle."""
+
+from functools import reduce
+from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.llm.tasks import ship_library
-
 MOST_BITS = 1 << 29
+MOST_WORDS = 1 << 21
 
 _SHIFTS = (0, 8, 16, 24)
 
@@ -45,14 +46,28 @@ class KeyFilter:
 
 
 def set_apart(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose hash ``key`` is certainly not in the column of ``keys``, and the others."""
-    ship_library(rows.sparkSession)
-    known = rows.sparkSession.sparkContext.broadcast(KeyFilter(keys.toDF("key"), 32 * keys.count()))
+    """The rows whose hash ``key`` is certainly not in the column of ``keys``, and the others.
+
+    The keys become a blocked Bloom filter: a table of at most ``MOST_WORDS`` numbers, which is
+    broadcast. Each key sets a few bits in one of them.
+    """
+    size = min(MOST_WORDS, keys.count() // 3 + 1)
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 32), F.lit(size))
 
-    @F.arrow_udf("boolean")
-    def may_be_known(hashes: pa.Array) -> pa.Array:
-        passes = np.zeros(len(hashes), bool)
-        passes[known.value.passing(hashes.to_numpy())] = True
-        return pa.array(passes)
+    def bits(hashed: Column) -> Column:
+        one = F.lit(1).cast("long")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _SHIFTS)
+        singles = (F.call_function("shiftleft", one, place) for place in places)
+        return reduce(lambda mask, bit: mask.bitwiseOR(bit), singles)
 
-    return rows.filter(~may_be_known(key)), rows.filter(may_be_known(key))
+    words = F.broadcast(
+        keys.groupBy(word(keys[0]).alias("word")).agg(F.bit_or(bits(keys[0])).alias("bits"))
+    )
+    # Under a name that no column has, the hash is worked out once and not once for each bit.
+    name = f"key_{uuid4().hex}"
+    keyed = rows.withColumn(name, key)
+    lacking = bits(keyed[name]).bitwiseAND(F.bitwise_not(words["bits"]))
+    is_known = (word(keyed[name]) == words["word"]) & (lacking == 0)
+    return tuple(keyed.join(words, is_known, how).drop(name) for how in ("left_anti", "left_semi"))

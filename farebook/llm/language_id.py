@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.llm.tasks import ragged_range, ship_library, whole_text
+from farebook.llm.tasks import id_type, ragged_range, ship_library, texts_of, whole_text
 from farebook.llm.words import stretches
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
@@ -143,8 +143,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     any length are scored whole. Null and repeated ids pass through, other columns are ignored, and
     an empty table gives an empty result.
     """
-    predicted = docs.select("doc_id", _prediction(docs, model).alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _predictions(shared.value, batch["text"])
+            yield found.add_column(0, "doc_id", batch["doc_id"])
+
+    schema = f"doc_id {id_type(docs)}, lang_pred string, score double"
+    return texts_of(docs).mapInArrow(identify, schema)
 
 
 def keep_identified(
@@ -156,18 +163,22 @@ def keep_identified(
     """
     if not model.languages:
         return docs.filter(whole_text().rlike(r"\p{L}"))
-    return docs.filter(_prediction(docs, model)["score"] >= min_score)
-
-
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.predict(text.as_py()) for text in texts], _PREDICTION)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _predictions(shared.value, batch["row"].field("text"))["score"]
+            yield batch.filter(pc.greater_equal(scores, min_score))
+
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(keep, rows.schema).select("row.*")
+
 
-    return predict(whole_text())
+def _predictions(model: LanguageModel, texts: pa.Array) -> pa.RecordBatch:
+    contents = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+    rows = [model.predict(content.decode(errors="replace")) for content in contents]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _PREDICTION))
 
 
 def _count_words(text: str) -> Counter:

@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pytest
+
+from farebook.llm import credentials
 from farebook.llm.credentials import find_parts, link_parts, redact_secrets, scan_secrets
 from farebook.llm.queries import document_secrets
 from tests.llm.corpus import documents, odd_rows, prose
@@ -63,7 +66,10 @@ def test_links_grow_with_the_parts_and_not_with_their_square(spark):
     assert link_parts(find_parts(documents(spark, [(1, dump)]))).count() < 20 * 2_000
 
 
-def test_redaction_masks_values_and_leaves_all_else_alone(spark):
+@pytest.mark.parametrize("full_filter", [False, True])
+def test_redaction_masks_values_and_leaves_all_else_alone(spark, monkeypatch, full_filter):
+    if full_filter:
+        monkeypatch.setattr(credentials, "set_apart", lambda rows, *_: (rows.limit(0), rows))
     long = prose(1, 50_000)
     leaks = {
         f'{long} user=sam token = "{HEX}" é': f'{long} user=[REDACTED] token = "[REDACTED]" é',

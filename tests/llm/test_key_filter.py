@@ -4,13 +4,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebook.llm import key_filter
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
-@pytest.mark.parametrize(("most_bits", "most_in_doubt"), [(key_filter.MOST_BITS, 520), (64, 5_000)])
-def test_every_listed_row_is_in_doubt(spark, monkeypatch, most_bits, most_in_doubt):
-    monkeypatch.setattr(key_filter, "MOST_BITS", most_bits)
+@pytest.mark.parametrize(("words", "most_in_doubt"), [(key_filter.MOST_WORDS, 520), (1, 5_000)])
+def test_every_listed_row_is_in_doubt(spark, monkeypatch, words, most_in_doubt):
+    monkeypatch.setattr(key_filter, "MOST_WORDS", words)
     rows, key = spark.range(5_000), F.xxhash64("id")
     others, in_doubt = key_filter.set_apart(rows, key, rows.filter("id % 10 = 0").select(key))
     assert_same_rows(others.union(in_doubt), rows)
     assert others.filter("id % 10 = 0").isEmpty() and in_doubt.count() <= most_in_doubt
+
+
+def test_the_rows_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).selectExpr("string(id) AS text")
+    key = F.xxhash64("text")
+    for part in key_filter.set_apart(rows, key, rows.limit(5).select(key)):
+        assert "Exchange" not in executed_plan(part).split("BroadcastQueryStage")[0]
