@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from farebook.llm.tasks import ragged_range, text_slices
@@ -15,10 +16,11 @@ from farebook.llm.tasks import ragged_range, text_slices
 # How ids are laid out in the binary columns of the operators' results.
 ID_TYPE = np.dtype("<u4")
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 REMEMBERED_WORDS = 800_000
 REMEMBERED_BYTES = 1 << 25
 _WORDS_PER_CALL = 1_000
+_WORDS_PER_GATHER = 1 << 15
 
 # Normalisers and pre-tokenisers that are known never to look across the cuts of ``_word_starts``.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -98,13 +100,15 @@ class WordwiseEncoder:
         starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
 
-        ids, counts = [np.empty(0, ID_TYPE)], [np.zeros(1, np.int64)]
+        ids, counts = [np.empty(0, ID_TYPE)], np.zeros(len(starts), np.int64)
         for part in text_slices(words, SLICE_BYTES):
-            entries = self._look_up(words[part])
-            firsts = self._bounds[entries]
-            counts.append(self._bounds[entries + 1] - firsts)
-            ids.append(self._ids[ragged_range(firsts, counts[-1])])
-        ids_before = np.cumsum(np.concatenate(counts))
+            found = self._look_up(words[part])
+            for at in range(0, len(found), _WORDS_PER_GATHER):
+                entries = found[at : at + _WORDS_PER_GATHER]
+                lengths = self._bounds[entries + 1] - self._bounds[entries]
+                counts[1 + part.start + at :][: len(entries)] = lengths
+                ids.append(self._ids[ragged_range(self._bounds[entries], lengths)])
+        ids_before = np.cumsum(counts, out=counts)
         return np.concatenate(ids), np.diff(ids_before[np.searchsorted(starts, edges)])
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
@@ -113,18 +117,27 @@ class WordwiseEncoder:
         while len(self._words) > self._remembered_words or self._words.nbytes > REMEMBERED_BYTES:
             kept = len(self._words) // 2
             self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Only the distinct words at hand go into a hash table, and the many remembered probe it.
+        coded = words.dictionary_encode()
+        matches = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(coded.dictionary.take(unknown))
+        pa.default_memory_pool().release_unused()
+        return places[coded.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> None:
         ids, bounds = [self._ids[: self._bounds[-1]]], [self._bounds]
-        for first in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            new = coded.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            new = words[first : first + _WORDS_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
             ids.append(np.array(encoded.ids, ID_TYPE))
             bounds.append(bounds[-1][-1] + np.cumsum(counts))
-        self._words = coded.dictionary
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        return coded.indices.to_numpy()[known:]
 
 
 @lru_cache(maxsize=1)
