@@ -5,9 +5,10 @@ scored by its log frequency in each. Any other word is scored by the mean of its
 that any language has, going down one length at a time. A text gets the mean of its words.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,15 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.llm.tasks import id_type, ragged_range, ship_library, texts_of, whole_text
+from farebook.llm.tasks import (
+    bounded_slices,
+    id_type,
+    ragged_range,
+    ship_library,
+    text_slices,
+    texts_of,
+    whole_text,
+)
 from farebook.llm.words import stretches
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
@@ -26,7 +35,11 @@ SAMPLE_BYTES = 16_000_000
 LONGEST_GRAM = 4
 MIN_SCORE = 0.5
 
+_CHARS_AT_ONCE = 1 << 16
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_LETTER, _MARK = 1, 2
+# The shifts and multipliers of the SplitMix64 finaliser.
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -35,7 +48,8 @@ class LanguageModel:
 
     ``counts`` has ``size`` (0 for words), ``feature``, ``lang`` and ``count``. A feature that a
     language lacks costs it a tenth of the lowest frequency that the sample could show, so only the
-    gain over that penalty is stored, and only where there is one.
+    gain over that penalty is stored, and only where there is one. Features are kept as sorted
+    64-bit hashes, so that the words of many texts are looked up at once.
     """
 
     def __init__(self, counts: pa.Table, longest_gram: int):
@@ -43,12 +57,12 @@ class LanguageModel:
         totals = counts.group_by(["size", "lang"]).aggregate([("count", "sum")])
         by_words = totals.filter(pc.field("size") == 0).sort_by("lang")
         self.languages = by_words["lang"].to_pylist()
-        counts = counts.join(totals, ["size", "lang"]).sort_by(
-            [(name, "ascending") for name in ("size", "feature", "lang")]
-        )
-        keys = pc.binary_join_element_wise(counts["size"].cast("string"), counts["feature"], "")
-        runs = pc.run_end_encode(keys.combine_chunks())
-        self._features, self._bounds = runs.values, np.append(0, runs.run_ends.to_numpy())
+        counts = counts.join(totals, ["size", "lang"])
+        keys = _feature_hashes(counts["feature"]) + counts["size"].to_numpy().astype(np.uint64)
+        order = np.argsort(keys)
+        counts = counts.drop_columns("feature").take(order)
+        self._keys, firsts = np.unique(keys[order], return_index=True)
+        self._bounds = np.append(firsts, len(keys))
         self._language = pc.index_in(counts["lang"], by_words["lang"].combine_chunks()).to_numpy()
         total = counts["count_sum"].to_numpy()
         self._gain = np.log10(counts["count"].to_numpy() / total * 10 * total.max(initial=1))
@@ -58,40 +72,60 @@ class LanguageModel:
 
         Words are not independent, so the mean score counts as often as the root of their number.
         """
-        words, gains = 0, np.zeros(len(self.languages))
-        for stretch in stretches(text):
-            rows, weights = [], []
-            for word, count in _count_words(stretch).items():
-                words += count
-                if (row := self._rows.get(f"0{word}")) is not None:
-                    rows.append(row)
-                    weights.append(count)
-                elif grams := self._back_off(word):
-                    rows += grams
-                    weights += [count / len(grams)] * len(grams)
-            gains += self._weighted_gains(np.array(rows, np.int64), np.array(weights))
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        likelihoods = 10 ** ((gains - gains.max()) / np.sqrt(words))
-        return self.languages[gains.argmax()], float(gains.any() / likelihoods.sum())
-
-    @cached_property
-    def _rows(self) -> dict[str, int]:
-        return {feature: row for row, feature in enumerate(self._features.to_pylist())}
-
-    def _back_off(self, word: str) -> list[int]:
-        spaced = f" {word} "
-        for size in range(self._longest_gram, 0, -1):
-            grams = (f"{size}{spaced[at : at + size]}" for at in range(len(spaced) - size + 1))
-            if known := [row for row in map(self._rows.get, grams) if row is not None]:
-                return known
-        return []
-
-    def _weighted_gains(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self.predict_all([text])[0]
+
+    def predict_all(self, texts: Sequence[str]) -> list[tuple[str, float]]:
+        """``predict`` for each text. None affects the result of another."""
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        words, gains = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
+        pieces = [(row, piece) for row, text in enumerate(texts) for piece in stretches(text)]
+        sizes = np.array([len(piece) + 1 for _, piece in pieces])
+        for part in bounded_slices(sizes, _CHARS_AT_ONCE):
+            rows, contents = zip(*pieces[part])
+            for totals, found in zip((words, gains), self._score(contents)):
+                np.add.at(totals, list(rows), found)
+        behind = gains - gains.max(axis=1, keepdims=True)
+        likelihoods = 10 ** (behind / np.sqrt(words.clip(1))[:, None])
+        scores = gains.any(axis=1) / likelihoods.sum(axis=1)
+        return [
+            (self.languages[best] if count else UNDETERMINED, score)
+            for count, best, score in zip(words, gains.argmax(axis=1), scores.tolist())
+        ]
+
+    def _score(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words of each text, and the sum of their gains in each language."""
+        chars, starts, lengths, owners = _locate_words(texts)
+        gains = np.zeros((len(texts), len(self.languages)))
+        unscored = np.arange(len(starts))
+        for size in (0, *range(self._longest_gram, 0, -1)):
+            if size:
+                grams = (lengths[unscored] + 3 - size).clip(0)
+                words, firsts = unscored.repeat(grams), ragged_range(starts[unscored] - 1, grams)
+                keys = _span_hashes(chars, firsts, np.full(len(firsts), size)) + np.uint64(size)
+            else:
+                words, keys = unscored, _span_hashes(chars, starts, lengths)
+            rows = self._rows_of(keys)
+            words, rows = words[rows >= 0], rows[rows >= 0]
+            known = np.bincount(words, minlength=len(starts))
+            self._add_gains(gains, owners[words], rows, 1 / known[words])
+            unscored = unscored[known[unscored] == 0]
+        return np.bincount(owners, minlength=len(texts)), gains
+
+    def _rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key among the features, or -1."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        rows = np.searchsorted(self._keys, distinct).clip(max=len(self._keys) - 1)
+        return np.where(self._keys[rows] == distinct, rows, -1)[places]
+
+    def _add_gains(
+        self, gains: np.ndarray, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray
+    ) -> None:
         lengths = self._bounds[rows + 1] - self._bounds[rows]
         cells = ragged_range(self._bounds[rows], lengths)
-        weighted = self._gain[cells] * np.repeat(weights, lengths)
-        return np.bincount(self._language[cells], weighted, len(self.languages))
+        places = owners.repeat(lengths) * len(self.languages) + self._language[cells]
+        weighted = self._gain[cells] * weights.repeat(lengths)
+        gains += np.bincount(places, weighted, gains.size).reshape(gains.shape)
 
 
 def fit_languages(
@@ -107,14 +141,14 @@ def fit_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter()
-            for row in batch.to_pylist():
-                for stretch in stretches(row["text"]):
-                    for word, times in _count_words(stretch).items():
-                        counts[row["lang"], word] += times
-            if counts:
-                langs, words = zip(*counts)
-                yield pa.record_batch({"lang": langs, "word": words, "count": [*counts.values()]})
+            counts = defaultdict(Counter)
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                for stretch in stretches(text.as_py()):
+                    counts[lang].update(_WORD.findall(stretch.lower()))
+            for lang, own in counts.items():
+                if own:
+                    langs = pa.repeat(lang, len(own))
+                    yield pa.record_batch({"lang": langs, "word": [*own], "count": [*own.values()]})
 
     words = (
         _sample(labelled, sample_bytes)
@@ -176,13 +210,60 @@ def keep_identified(
 
 
 def _predictions(model: LanguageModel, texts: pa.Array) -> pa.RecordBatch:
-    contents = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
-    rows = [model.predict(content.decode(errors="replace")) for content in contents]
+    contents, rows = texts.cast(pa.large_binary()).fill_null(b""), []
+    for part in text_slices(contents, _CHARS_AT_ONCE):
+        decoded = [content.decode(errors="replace") for content in contents[part].to_pylist()]
+        rows += model.predict_all(decoded)
     return pa.RecordBatch.from_struct_array(pa.array(rows, _PREDICTION))
 
 
-def _count_words(text: str) -> Counter:
-    return Counter(_WORD.findall(text.lower()))
+def _locate_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case code points with spaces around all words; each word's start, length and text."""
+    lowered = [text.lower() for text in texts]
+    chars = _code_points(f" {' '.join(lowered)} ")
+    classes = _character_classes().take(chars)
+    if (is_mark := classes == _MARK).any():
+        # A mark belongs to a word if the character that carries it does.
+        classes = classes[np.maximum.accumulate(np.where(is_mark, 0, np.arange(len(chars))))]
+    in_word = classes == _LETTER
+    starts, ends = (1 + np.flatnonzero(np.diff(in_word))).reshape(-1, 2).T
+    owners = np.searchsorted(np.cumsum([len(text) + 1 for text in lowered]), starts)
+    return np.where(in_word, chars, ord(" ")), starts, ends - starts, owners
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """By code point, whether it is a letter, a mark or neither."""
+    classes = np.zeros(sys.maxunicode + 1, np.uint8)
+    every = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_MARK, r"\p{M}+")):
+        for run in regex.finditer(pattern, every):
+            classes[run.start() : run.end()] = kind
+    return classes
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _feature_hashes(features: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.utf8_length(features).to_numpy().astype(np.int64)
+    hashes = np.empty(len(features), np.uint64)
+    for part in bounded_slices(lengths, _CHARS_AT_ONCE):
+        chars = _code_points("".join(features[part].to_numpy()))
+        hashes[part] = _span_hashes(chars, np.cumsum(lengths[part]) - lengths[part], lengths[part])
+    return hashes
+
+
+def _span_hashes(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each non-empty span, the sum of a hash of every character with its place in the span."""
+    places = ragged_range(starts, lengths)
+    terms = ((places - starts.repeat(lengths)) << 32 | chars.take(places)).view(np.uint64)
+    for shift, multiplier in _MIXING:
+        terms ^= terms >> np.uint64(shift)
+        terms *= np.uint64(multiplier)
+    terms ^= terms >> np.uint64(31)
+    return np.add.reduceat(terms, np.cumsum(lengths) - lengths)
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:

@@ -1,8 +1,13 @@
 """Language identification: its scores by hand, and its accuracy on held-out documents."""
 
+import math
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from farebook.llm.language_id import fit_languages, identify_languages, keep_identified
 from farebook.llm.queries import document_languages
@@ -25,6 +30,54 @@ def model(spark):
     return fit_languages(documents(spark, TRAINING, LABELLED))
 
 
+def words_of(text):
+    return regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())
+
+
+def features_of(word, size):
+    grams = (f" {word} "[at : at + size] for at in range(len(word) + 3 - size))
+    return [gram for gram in grams if gram != " "] if size else [word]
+
+
+def shares_word_by_word(text):
+    """Each language's share of the likelihood, from plain counts of the training texts."""
+    samples = {"en": TRAINING[0][1], "de": TRAINING[2][1]}
+    counts = defaultdict(Counter)
+    for lang, sample in samples.items():
+        for size in range(5):
+            for word in words_of(sample):
+                counts[size, lang].update(features_of(word, size))
+    floor = 0.1 / max(table.total() for table in counts.values())
+    gains = dict.fromkeys(samples, 0.0)
+    for word in words_of(text):
+        for size in (0, 4, 3, 2, 1):
+            tables = {lang: counts[size, lang] for lang in samples}
+            known = [one for one in features_of(word, size) if any(t[one] for t in tables.values())]
+            for lang, table in tables.items():
+                shares = (max(table[one] / table.total(), floor) for one in known)
+                gains[lang] += sum(math.log10(share / floor) / len(known) for share in shares)
+            if known:
+                break
+    if not any(gains.values()):
+        return defaultdict(float)
+    odds = {lang: 10 ** (gain / math.sqrt(len(words_of(text)))) for lang, gain in gains.items()}
+    return {lang: value / sum(odds.values()) for lang, value in odds.items()}
+
+
+FRAGMENTS = ["the", "Katze", "hat", "and", "rst", "k", "x", " ", "\n", "7", "\u0301", "İ", "中", "𝐀"]
+
+
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=6))
+def test_texts_scored_together_get_their_word_by_word_scores(model, texts):
+    predictions = model.predict_all(texts)
+    assert predictions == [model.predict(text) for text in texts]
+    for text, (lang, score) in zip(texts, predictions):
+        shares = shares_word_by_word(text)
+        assert (lang == "und") == (not words_of(text))
+        assert [shares[lang], max(shares.values())] == pytest.approx([score, score])
+
+
 def test_only_languages_with_words_are_learned(model):
     assert model.languages == ["de", "en"]
 
