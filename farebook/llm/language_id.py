@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.llm.tasks import (
+    TASK_BYTES,
     bounded_slices,
     id_type,
     ragged_range,
     ship_library,
+    spread,
     text_slices,
     texts_of,
     whole_text,
@@ -205,7 +207,7 @@ def keep_identified(
             scores = _predictions(shared.value, batch["row"].field("text"))["score"]
             yield batch.filter(pc.greater_equal(scores, min_score))
 
-    rows = docs.select(F.struct("*").alias("row"))
+    rows = spread(docs, "text").select(F.struct("*").alias("row"))
     return rows.mapInArrow(keep, rows.schema).select("row.*")
 
 
@@ -275,7 +277,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     totals = materialize(
         rows.groupBy("lang").agg(F.sum("bytes").alias("total"), F.min("draw").alias("first_draw"))
     )
-    share = sample_bytes // max(1, totals.count())
+    languages, labelled_bytes = totals.agg(F.count("*"), F.sum("total")).first()
+    share = sample_bytes // max(1, languages)
     order = Window.partitionBy("lang").orderBy(F.col("bytes") > share, "draw")
     return (
         splittable_join(rows, totals, ["lang"], "inner")
@@ -284,4 +287,5 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
         .withColumn("taken", F.sum("bytes").over(order))
         .filter((F.col("taken") <= share) | (F.col("taken") == F.col("bytes")))
         .select("lang", "text")
+        .repartition(min(sample_bytes, labelled_bytes or 0) // TASK_BYTES + 1)
     )

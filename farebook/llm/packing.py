@@ -2,7 +2,7 @@
 
 A piece longer than 1/(k+1) and at most 1/k of a sequence is in class k, and a sequence of class k
 takes exactly k such pieces. No class needs to know about another, or about other tasks, so every
-task packs its own documents in one pass with one open sequence per class, and nothing is shuffled.
+task packs its own documents in one pass with one open sequence per class, and no ids are shuffled.
 """
 
 from collections.abc import Iterable, Iterator

@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from farebook.sources.files import Folder
 from farebook.sources.scratch import application_folder
 
+# The fewest stored bytes of text that are worth a Python task of their own.
+TASK_BYTES = 1 << 21
+
+# Parquet's usual row group, which is the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 1 << 27
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
 
@@ -45,7 +50,20 @@ def whole_text(name: str = "text") -> Column:
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the ``whole_text`` of documents, ready for a Python task."""
     ship_library(docs.sparkSession)
-    return docs.select("doc_id", whole_text().alias("text"))
+    return spread(docs, "doc_id", "text").select("doc_id", whole_text().alias("text"))
+
+
+def spread(docs: DataFrame, *order: str) -> DataFrame:
+    """Deal documents out to all cores if their files would leave at least half of those idle.
+
+    Python spends far longer on a text than a shuffle does. A corpus with files or row groups enough
+    for the cluster is never shuffled. Dealt rows reach every attempt of a task in ``order``.
+    """
+    stored_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, stored_bytes // TASK_BYTES)
+    if stored_bytes // _ROW_GROUP_BYTES < tasks // 2 and 0 < len(docs.inputFiles()) <= tasks // 2:
+        return docs.repartition(tasks).sortWithinPartitions(*order)
+    return docs
 
 
 def id_type(rows: DataFrame, name: str = "doc_id") -> str:
