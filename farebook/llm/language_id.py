@@ -3,6 +3,9 @@
 This is the HeLI method (Jauhiainen, Lindén and Jauhiainen, 2016). A word that any language has is
 scored by its log frequency in each. Any other word is scored by the mean of its longest n-grams
 that any language has, going down one length at a time. A text gets the mean of its words.
+
+Some language always comes out best, even for a text in none of them. Such a text is recognised by
+having far fewer known words than texts in that language usually have.
 """
 
 import sys
@@ -37,6 +40,8 @@ SAMPLE_BYTES = 16_000_000
 LONGEST_GRAM = 4
 MIN_SCORE = 0.5
 
+# Every text is credited with this many known words, so that a few rare ones do not count against it.
+_WORDS_ON_TRUST = 8
 _CHARS_AT_ONCE = 1 << 16
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _LETTER, _MARK = 1, 2
@@ -48,17 +53,19 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 class LanguageModel:
     """Log frequencies of words, and of the n-grams of words between spaces, in each language.
 
-    ``counts`` has ``size`` (0 for words), ``feature``, ``lang`` and ``count``. A feature that a
-    language lacks costs it a tenth of the lowest frequency that the sample could show, so only the
-    gain over that penalty is stored, and only where there is one. Features are kept as sorted
-    64-bit hashes, so that the words of many texts are looked up at once.
+    ``counts`` has ``size`` (0 for words), ``feature``, ``lang``, ``count``, and how much of the
+    count is from words that are ``shared`` by several texts. A feature that a language lacks costs
+    it a tenth of the lowest frequency that the sample could show, so only the gain over that
+    penalty is stored, and only where there is one. Features are kept as sorted 64-bit hashes, so
+    that the words of many texts are looked up at once.
     """
 
     def __init__(self, counts: pa.Table, longest_gram: int):
         self._longest_gram = longest_gram
-        totals = counts.group_by(["size", "lang"]).aggregate([("count", "sum")])
+        totals = counts.group_by(["size", "lang"]).aggregate([("count", "sum"), ("shared", "sum")])
         by_words = totals.filter(pc.field("size") == 0).sort_by("lang")
         self.languages = by_words["lang"].to_pylist()
+        self._usually_known = by_words["shared_sum"].to_numpy() / by_words["count_sum"].to_numpy()
         counts = counts.join(totals, ["size", "lang"])
         keys = _feature_hashes(counts["feature"]) + counts["size"].to_numpy().astype(np.uint64)
         order = np.argsort(keys)
@@ -73,6 +80,7 @@ class LanguageModel:
         """The best language, and its share of the likelihood of all.
 
         Words are not independent, so the mean score counts as often as the root of their number.
+        Below half of the known words that are usual in the language, the share falls with them.
         """
         return self.predict_all([text])[0]
 
@@ -80,39 +88,47 @@ class LanguageModel:
         """``predict`` for each text. None affects the result of another."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        words, gains = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
+        words, known = np.zeros((2, len(texts)))
+        gains = np.zeros((len(texts), len(self.languages)))
         pieces = [(row, piece) for row, text in enumerate(texts) for piece in stretches(text)]
         sizes = np.array([len(piece) + 1 for _, piece in pieces])
         for part in bounded_slices(sizes, _CHARS_AT_ONCE):
             rows, contents = zip(*pieces[part])
-            for totals, found in zip((words, gains), self._score(contents)):
+            for totals, found in zip((words, known, gains), self._score(contents)):
                 np.add.at(totals, list(rows), found)
         behind = gains - gains.max(axis=1, keepdims=True)
         likelihoods = 10 ** (behind / np.sqrt(words.clip(1))[:, None])
-        scores = gains.any(axis=1) / likelihoods.sum(axis=1)
+        winners = gains.argmax(axis=1)
+        enough = words * self._usually_known[winners] / 2
+        familiarity = ((known + _WORDS_ON_TRUST) / (enough + _WORDS_ON_TRUST)).clip(max=1)
+        scores = familiarity * gains.any(axis=1) / likelihoods.sum(axis=1)
         return [
             (self.languages[best] if count else UNDETERMINED, score)
-            for count, best, score in zip(words, gains.argmax(axis=1), scores.tolist())
+            for count, best, score in zip(words, winners, scores.tolist())
         ]
 
-    def _score(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words of each text, and the sum of their gains in each language."""
+    def _score(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of words and of known words, and their gains in each language."""
         chars, starts, lengths, owners = _locate_words(texts)
         gains = np.zeros((len(texts), len(self.languages)))
-        unscored = np.arange(len(starts))
-        for size in (0, *range(self._longest_gram, 0, -1)):
-            if size:
-                grams = (lengths[unscored] + 3 - size).clip(0)
-                words, firsts = unscored.repeat(grams), ragged_range(starts[unscored] - 1, grams)
-                keys = _span_hashes(chars, firsts, np.full(len(firsts), size)) + np.uint64(size)
-            else:
-                words, keys = unscored, _span_hashes(chars, starts, lengths)
+
+        def add_means(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            """Score words by their known features, and tell for all words whether they had none."""
             rows = self._rows_of(keys)
             words, rows = words[rows >= 0], rows[rows >= 0]
-            known = np.bincount(words, minlength=len(starts))
-            self._add_gains(gains, owners[words], rows, 1 / known[words])
-            unscored = unscored[known[unscored] == 0]
-        return np.bincount(owners, minlength=len(texts)), gains
+            features = np.bincount(words, minlength=len(starts))
+            self._add_gains(gains, owners[words], rows, 1 / features[words])
+            return features == 0
+
+        is_unseen = add_means(np.arange(len(starts)), _span_hashes(chars, starts, lengths))
+        unscored = np.flatnonzero(is_unseen)
+        for size in range(self._longest_gram, 0, -1):
+            grams = (lengths[unscored] + 3 - size).clip(0)
+            firsts = ragged_range(starts[unscored] - 1, grams)
+            keys = _span_hashes(chars, firsts, np.full(len(firsts), size)) + np.uint64(size)
+            unscored = unscored[add_means(unscored.repeat(grams), keys)[unscored]]
+        known = np.bincount(owners[~is_unseen], minlength=len(texts))
+        return np.bincount(owners, minlength=len(texts)), known, gains
 
     def _rows_of(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the features, or -1."""
@@ -143,20 +159,24 @@ def fit_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = defaultdict(Counter)
+            counts, texts = defaultdict(Counter), defaultdict(Counter)
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                for stretch in stretches(text.as_py()):
-                    counts[lang].update(_WORD.findall(stretch.lower()))
+                distinct = set()
+                for found in (_WORD.findall(part.lower()) for part in stretches(text.as_py())):
+                    counts[lang].update(found)
+                    distinct.update(found)
+                texts[lang].update(distinct)
             for lang, own in counts.items():
                 if own:
+                    figures = {"count": [*own.values()], "texts": [*map(texts[lang].get, own)]}
                     langs = pa.repeat(lang, len(own))
-                    yield pa.record_batch({"lang": langs, "word": [*own], "count": [*own.values()]})
+                    yield pa.record_batch({"lang": langs, "word": [*own], **figures})
 
     words = (
         _sample(labelled, sample_bytes)
-        .mapInArrow(count, "lang string, word string, count long")
+        .mapInArrow(count, "lang string, word string, count long, texts long")
         .groupBy("lang", "word")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.expr("if(sum(texts) > 1, sum(count), 0) AS shared"))
     )
     grams = F.expr("regexp_extract_all(concat(' ', word, ' '), concat('(?=(.{', size, '}))'))")
     of_size = F.when(F.col("size") > 0, grams).otherwise(F.array("word"))
@@ -165,7 +185,7 @@ def fit_languages(
         .withColumn("feature", F.explode(of_size))
         .filter("feature != ' '")
         .groupBy("size", "feature", "lang")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.sum("shared").alias("shared"))
     )
     return LanguageModel(features.toArrow(), longest_gram)
 
@@ -175,9 +195,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     no language. One with only unknown letters gets the first language with score 0, and other ties
-    also go to the first language by name. The score only compares the learned languages. Texts of
-    any length are scored whole. Null and repeated ids pass through, other columns are ignored, and
-    an empty table gives an empty result.
+    also go to the first language by name. A text in another language gets the nearest learned one,
+    with a score that falls as its unknown words mount up. Texts of any length are scored whole.
+    Null and repeated ids pass through, other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

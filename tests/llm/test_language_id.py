@@ -1,6 +1,8 @@
 """Language identification: its scores by hand, and its accuracy on held-out documents."""
 
+import base64
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farebook.llm.language_id import fit_languages, identify_languages, keep_identified
-from farebook.llm.queries import document_languages
+from farebook.llm.queries import document_languages, read_table
 from tests.llm.corpus import documents, odd_rows, prose, sql_rows
 from tests.support import assert_same_rows
 
@@ -130,6 +132,29 @@ def test_the_sample_is_bounded_and_leaves_no_language_out(spark):
     assert small.predict("Ωμέγα")[0] == "rare"
 
 
+def test_texts_in_no_learned_language_go_and_unseen_documents_stay(spark, data_dirs):
+    docs = read_table(spark, data_dirs["sample"], "documents")
+    learned = fit_languages(docs.filter("doc_id % 2 = 0"))
+    unseen = docs.filter("doc_id % 2 = 1")
+    assert keep_identified(unseen, learned).count() == unseen.count()
+
+    # Made up for the test: an invented language, an encoded attachment, and two rare words.
+    attachment = base64.encodebytes(random.Random(1).randbytes(3_000)).decode()
+    strange = documents(spark, [(1, prose(1, 400)), (2, attachment), (3, "Whithering thwarting")])
+    assert [row.doc_id for row in keep_identified(strange, learned).collect()] == [3]
+
+
+def test_a_language_whose_words_never_recur_is_not_taken_for_another(spark):
+    draw = random.Random(1)
+
+    def clauses(count):
+        return "。".join("".join(draw.choices("天地玄黄宇宙洪荒日月", k=12)) for _ in range(count))
+
+    rows = [(doc_id, clauses(20), "zh") for doc_id in range(20)]
+    learned = fit_languages(documents(spark, [*TRAINING, *rows], LABELLED))
+    assert learned.predict(clauses(500)) == ("zh", pytest.approx(1))
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dirs):
     labels = dict(sql_rows(data_dirs["sample"], "documents", "SELECT doc_id, lang FROM documents"))
     rows = document_languages(spark, data_dirs["sample"]).collect()
