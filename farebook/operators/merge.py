@@ -61,8 +61,8 @@ def new_rows(
     stored = table.read().select(*keys)
     wanted = batch if raw is None else raw.dropna(subset=keys)
     too_many_to_broadcast = batch_rows is not None and batch_rows > BROADCAST_KEY_LIMIT
-    if too_many_to_broadcast and stored.count() > INDEX_FROM_BATCHES * batch_rows:
-        stored = KeyIndex(table, keys).matches(wanted, batch_rows)
+    if too_many_to_broadcast and (stored_rows := stored.count()) > INDEX_FROM_BATCHES * batch_rows:
+        stored = KeyIndex(table, keys).matches(wanted, batch_rows, stored_rows)
     else:
         stored = narrow_to_keys(stored, wanted, keys, batch_rows)
     return keyed_join(batch, stored, keys, "left_anti")

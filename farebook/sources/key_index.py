@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from farebook.streaming.runner import drain
 BATCH_KEYS_PER_BUCKET = 2_000_000
 
 # The stored keys that a bucket starts out with, at most.
-_STORED_KEYS_PER_BUCKET = 20_000_000
+STORED_KEYS_PER_BUCKET = 20_000_000
+
+# Every append adds a file to each bucket. After this many, the index is built again.
+MOST_APPENDS = 64
 
 # Spark's default limit.
 _MOST_BUCKETS = 100_000
@@ -27,20 +31,27 @@ class KeyIndex:
 
     A plain join shuffles the whole history for every batch. Here each stored key is shuffled once,
     into its bucket, and from then on only batches move. The index follows the table's files as a
-    stream, so it is complete whoever wrote them and whatever failed meanwhile. It lapses when rows
-    are removed or the whole table is compacted, and is then built again with buckets for its new
-    size.
+    stream, so it is complete whoever wrote them and whatever failed meanwhile.
+
+    It is built again, with buckets for the table's present size, when rows were removed, when it
+    needs over twice the buckets that it has, and after ``MOST_APPENDS``.
     """
 
     def __init__(self, table: Table, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        self._path = table.derived_path(f"index-{'-'.join(keys)}")
-        self._name = f"default.farebook_keys_{hashlib.sha256(self._path.encode()).hexdigest()[:16]}"
 
-    def matches(self, batch: DataFrame, batch_rows: int) -> DataFrame:
-        """The stored keys that may occur in ``batch``, which has at most ``batch_rows`` rows."""
-        buckets = self._bucket_count(batch_rows)
+    @property
+    def _path(self) -> str:
+        return self.table.derived_path(f"index-{'-'.join(self.keys)}")
+
+    @property
+    def _name(self) -> str:
+        return f"default.farebook_keys_{hashlib.sha256(self._path.encode()).hexdigest()[:16]}"
+
+    def matches(self, batch: DataFrame, batch_rows: int, stored_rows: int) -> DataFrame:
+        """The keys among the ``stored_rows`` that may occur in a batch of up to ``batch_rows``."""
+        buckets = self._open(self._buckets_for(batch_rows, stored_rows))
         self._catch_up(buckets)
         wanted = self._hashed(batch).select("key_hash")
         # Hashing the batch saves sorting the history, but needs each bucket's part in memory.
@@ -49,17 +60,25 @@ class KeyIndex:
         stored = self.table.spark.table(self._name)
         return stored.join(wanted, "key_hash", "left_semi").select(*self.keys)
 
-    def _bucket_count(self, batch_rows: int) -> int:
-        """The number that the index was created with, which leaves room for larger batches."""
+    def _buckets_for(self, batch_rows: int, stored_rows: int) -> int:
+        """The number of buckets for a new index, which leaves room for larger batches."""
+        buckets = max(
+            ceil(2 * batch_rows / BATCH_KEYS_PER_BUCKET),
+            ceil(stored_rows / STORED_KEYS_PER_BUCKET),
+            int(self.table.spark.conf.get("spark.sql.shuffle.partitions")),
+        )
+        return min(buckets, _MOST_BUCKETS)
+
+    def _open(self, wanted_buckets: int) -> int:
+        """Start the index if it is absent, outgrown or fragmented, and return its buckets."""
         folder = Folder(self.table.spark, self._path)
-        if not folder.names("buckets"):
-            buckets = max(
-                ceil(2 * batch_rows / BATCH_KEYS_PER_BUCKET),
-                ceil(self.table.read().count() / _STORED_KEYS_PER_BUCKET),
-                int(self.table.spark.conf.get("spark.sql.shuffle.partitions")),
-            )
-            folder.write_text("buckets", str(min(buckets, _MOST_BUCKETS)))
-        return int(folder.read_text("buckets"))
+        if folder.names("buckets"):
+            buckets = int(folder.read_text("buckets"))
+            if wanted_buckets <= 2 * buckets and len(folder.names("append-*")) < MOST_APPENDS:
+                return buckets
+            self.table.outdate_derived()
+        Folder(self.table.spark, self._path).write_text("buckets", str(wanted_buckets))
+        return wanted_buckets
 
     def _catch_up(self, buckets: int) -> None:
         spark = self.table.spark
@@ -72,6 +91,7 @@ class KeyIndex:
 
         def add(keys: DataFrame, _batch_id: int) -> None:
             keys.repartition(buckets, "key_hash").write.insertInto(self._name)
+            Folder(spark, self._path).write_text(f"append-{uuid4().hex}", "")
 
         drain(appended, f"{self._path}/progress", add)
         spark.catalog.refreshTable(self._name)

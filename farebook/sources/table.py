@@ -34,7 +34,7 @@ class TableNote(NamedTuple):
     """What a writer leaves for later runs, as one row of a JSON control table.
 
     The ``columns`` spare a session without a metastore from merging the schemas of all files.
-    A ``generation`` lasts until rows are removed.
+    A ``generation`` lasts until rows are removed or the data derived from them is outdated.
     """
 
     columns: str
@@ -173,6 +173,10 @@ class Table:
         """A place for data derived from the rows, which changes whenever rows are removed."""
         return f"{self._staging.path}/derived-{self._required_note().generation}/{label}"
 
+    def outdate_derived(self) -> None:
+        """Move every ``derived_path`` on, so that what lay there counts as ``superseded``."""
+        self._save(_renewed(self._required_note()))
+
     def superseded(self) -> list[str]:
         """The folders beside the table that nothing will read again."""
         derived = Folder(self.spark, self._staging.path).names("derived-*")

@@ -8,6 +8,7 @@ from farebook.operators.dedup import keep_latest
 from farebook.operators.joins import BROADCAST_KEY_LIMIT
 from farebook.operators.layout import compact_fragmented_days
 from farebook.operators.merge import insert_new, unseen_rows, upsert
+from farebook.sources import key_index
 from tests.support import assert_same_rows, data_files, day
 
 MONDAY, TUESDAY, FRIDAY = day("2024-01-01"), day("2024-01-02"), day("2024-01-05")
@@ -52,6 +53,22 @@ def test_the_key_index_stays_complete_when_days_are_compacted(new_table, frame,
     assert_same_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize("limit", [("MOST_APPENDS", 2), ("STORED_KEYS_PER_BUCKET", 1)])
+def test_a_fragmented_or_outgrown_index_is_built_again(
+    new_table, frame, configure, monkeypatch, limit
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(merge, "BROADCAST_KEY_LIMIT", 0)
+    monkeypatch.setattr(merge, "INDEX_FROM_BATCHES", 0)
+    monkeypatch.setattr(key_index, *limit)
+    table, rows, lapsed = new_table(), [(key, 1, MONDAY) for key in "abcde"], []
+    for count in range(1, 6):
+        insert_new(frame(ROW, *rows[:count]), table, ["id"], count)
+        lapsed.append(len(table.superseded()))
+    assert lapsed == [0, 0, 0, 1, 1]
+    assert_same_rows(table.read(), rows)
+
+
 def test_an_upsert_moves_rows_between_days_and_is_idempotent(new_table, frame):
     table = new_table(partition_by="day")
     untouched = [("same", 1, FRIDAY), ("stays", 1, MONDAY)]
