@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farebook.llm.key_filter import set_apart
+from farebook.llm.selection import set_apart
 from farebook.llm.tasks import texts_of, whole_text
 from farebook.operators.joins import splittable_join
 from farebook.sources.scratch import materialize
@@ -173,8 +173,8 @@ def redact_secrets(docs: DataFrame, reach: int = REACH_CHARS, mask: str = MASK)
             yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
     reported = materialize(_reported(docs, reach))
-    clean, in_doubt = set_apart(docs, F.xxhash64(_digest()), reported.select(F.xxhash64("digest")))
-    wrapped = in_doubt.select(F.struct("*").alias("row"), _digest().alias("digest"))
+    clean, affected = set_apart(docs, F.xxhash64(_digest()), reported.select(F.xxhash64("digest")))
+    wrapped = affected.select(F.struct("*").alias("row"), _digest().alias("digest"))
     found = splittable_join(wrapped, reported, ["digest"])
     found = found.select("row", whole_text("row.text").alias("text"), "spans")
     edited = found.mapInArrow(edit, found.drop("spans").schema.toNullable())

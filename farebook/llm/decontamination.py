@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebook.llm.key_filter import KeyFilter, set_apart
+from farebook.llm.key_filter import KeyFilter
+from farebook.llm.selection import set_apart
 from farebook.llm.tasks import id_type, ragged_range, texts_of, whole_text
 from farebook.llm.words import hashes_of, shingles, stretches
 from farebook.operators.joins import splittable_join
@@ -101,9 +102,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds no item."""
     found = find_contamination(docs, items, **options)
     leaks = materialize(found.select("text_digest").distinct())
-    digest = F.sha2(whole_text(), 256)
-    clean, in_doubt = set_apart(docs, F.xxhash64(digest), leaks.select(F.xxhash64("text_digest")))
-    return clean.union(in_doubt.join(leaks, digest == leaks["text_digest"], "left_anti"))
+    clean, _ = set_apart(docs, F.sha2(whole_text(), 256), leaks)
+    return clean
 
 
 def _sign_items(items: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:

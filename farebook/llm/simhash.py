@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebook.llm.key_filter import set_apart
+from farebook.llm.selection import set_apart
 from farebook.llm.tasks import id_type, texts_of, whole_text
 from farebook.llm.words import hashes_of, shingles, stretches
 from farebook.operators.clusters import connected_components
@@ -106,22 +106,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
         .groupBy("doc_id", "text_hash", "is_first")
         .count()
         .filter("NOT is_first OR count > 1")
+        .select(F.concat_ws("/", "text_hash", "doc_id").alias("key"), "is_first")
     )
-    text_hash = F.xxhash64(whole_text())
-    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (text_hash == surplus["text_hash"])
-    listed = surplus.select(F.xxhash64("doc_id", "text_hash"))
-    single, in_doubt = set_apart(docs, F.xxhash64("doc_id", text_hash), listed)
-    kept = single.union(in_doubt.join(surplus, same, "left_anti"))
-    repeated = surplus.filter("is_first")
-    if repeated.isEmpty():
-        return kept
+    key = F.concat_ws("/", F.xxhash64(whole_text()), "doc_id")
+    single, _ = set_apart(docs, key, surplus.select("key"))
+    repeated_firsts = surplus.filter("is_first").select("key")
+    if repeated_firsts.isEmpty():
+        return single
+    _, repeats = set_apart(docs, key, repeated_firsts)
     once = (
-        in_doubt.join(repeated, same, "left_semi")
-        .select("doc_id", text_hash.alias("text_hash"), F.struct("*").alias("row"))
-        .groupBy("doc_id", "text_hash")
+        repeats.select(key.alias("key"), F.struct("*").alias("row"))
+        .groupBy("key")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
     )
-    return kept.union(once.select("row.*"))
+    return single.union(once.select("row.*"))
 
 
 def link_fingerprints(
@@ -134,8 +132,7 @@ def link_fingerprints(
     if not 0 <= max_distance < 64 or cell_rows < 2**max_distance:
         raise ValueError("cell_rows must be at least 2 to the power of max_distance")
     signed = np.array(PIVOTS, np.uint64).view(np.int64).tolist()
-    distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in signed)
-    table = fingerprints.selectExpr("fingerprint", f"array({distances}) AS distances")
+    distances = [F.expr(f"tinyint(bit_count(fingerprint ^ {pivot}L))") for pivot in signed]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_cell = []
@@ -150,21 +147,23 @@ def link_fingerprints(
             yield pa.record_batch({"node": prints[led], "other": prints[leaders[led]]})
             open_cell = [rows[int(np.searchsorted(cells, cells[-1])) :]]
 
+    # The distances outweigh their fingerprint several times, so they are added after all shuffles.
     return (
-        _bounded_cells(table, max_distance + 1, cell_rows)
+        _bounded_cells(fingerprints.select("fingerprint"), max_distance + 1, cell_rows)
         .repartition(*_CELL)
-        .sortWithinPartitions(*_CELL, F.col("distances")[0])
+        .sortWithinPartitions(*_CELL, distances[0])
+        .withColumn("distances", F.array(*distances))
         .mapInArrow(link, "node long, other long")
     )
 
 
-def _bounded_cells(table: DataFrame, ways: int, cell_rows: int) -> DataFrame:
+def _bounded_cells(prints: DataFrame, ways: int, cell_rows: int) -> DataFrame:
     """Copy rows into cells, whose fingerprints are all ``masked`` under the bits of ``mask``.
 
     A crowded cell is split in the same way again, on the bits that still vary within it.
     """
     groups = np.array([np.bitwise_or.reduce(_SINGLE_BITS[way::ways]) for way in range(ways)])
-    rows = _split(table.withColumn("varying", F.lit(-1).cast("long")), F.lit(groups))
+    rows = _split(prints.withColumn("varying", F.lit(-1).cast("long")), F.lit(groups))
     varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     settled = []
     while True:
@@ -198,7 +197,6 @@ def _split(rows: DataFrame, groups: Column) -> DataFrame:
         mask.alias("mask"),
         mask.bitwiseAND(F.col("fingerprint")).alias("masked"),
         "fingerprint",
-        "distances",
     )
 
 

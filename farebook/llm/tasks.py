@@ -11,6 +11,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,14 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def read_rows(uri: str, wanted: pc.Expression) -> pa.Table:
+    """Read the ``wanted`` rows of a small Parquet folder on shared storage from within a task."""
+    file_system, path = _locate(uri)
+    return pq.read_table(
+        path, filesystem=file_system, filters=wanted, partitioning=None, use_threads=False
+    )
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Translate an address as Hadoop prints it, which is without escapes, for Arrow."""
     if uri.startswith(("file:", "/")):

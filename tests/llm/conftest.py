@@ -25,3 +25,9 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "no_broadcast"])
+def with_and_without_broadcasts(request, configure):
+    """Runs a test a second time, on the path that tables too large to broadcast take."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": request.param})

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect. The corpus and its credential are made up for the tests."""
 
+import pytest
+
 from corpus_pipeline import STAGES, run
 from farebook.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
@@ -15,6 +17,7 @@ def write_folder(spark, frame, folder, rows):
     return str(folder)
 
 
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, frame, tmp_path):
     planted = [
         (20, prose(5, 50_000) + " with a footer"),

@@ -66,9 +66,9 @@ def test_links_grow_with_the_parts_and_not_with_their_square(spark):
     assert link_parts(find_parts(documents(spark, [(1, dump)]))).count() < 20 * 2_000
 
 
-@pytest.mark.parametrize("full_filter", [False, True])
-def test_redaction_masks_values_and_leaves_all_else_alone(spark, monkeypatch, full_filter):
-    if full_filter:
+@pytest.mark.parametrize("all_keys_collide", [False, True])
+def test_redaction_masks_values_and_leaves_all_else_alone(spark, monkeypatch, all_keys_collide):
+    if all_keys_collide:
         monkeypatch.setattr(credentials, "set_apart", lambda rows, *_: (rows.limit(0), rows))
     long = prose(1, 50_000)
     leaks = {

@@ -1,24 +1,15 @@
-"""The filter parts rows without losing any, however full it is."""
+"""The filter lets all of its keys through, however full it is."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebook.llm import key_filter
-from tests.support import assert_same_rows, executed_plan
+from farebook.llm.key_filter import KeyFilter
 
 
-@pytest.mark.parametrize(("words", "most_in_doubt"), [(key_filter.MOST_WORDS, 520), (1, 5_000)])
-def test_every_listed_row_is_in_doubt(spark, monkeypatch, words, most_in_doubt):
-    monkeypatch.setattr(key_filter, "MOST_WORDS", words)
-    rows, key = spark.range(5_000), F.xxhash64("id")
-    others, in_doubt = key_filter.set_apart(rows, key, rows.filter("id % 10 = 0").select(key))
-    assert_same_rows(others.union(in_doubt), rows)
-    assert others.filter("id % 10 = 0").isEmpty() and in_doubt.count() <= most_in_doubt
-
-
-def test_the_rows_are_not_shuffled(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(100).selectExpr("string(id) AS text")
-    key = F.xxhash64("text")
-    for part in key_filter.set_apart(rows, key, rows.limit(5).select(key)):
-        assert "Exchange" not in executed_plan(part).split("BroadcastQueryStage")[0]
+@pytest.mark.parametrize(("bits", "most_passing"), [(1 << 14, 520), (64, 5_000)])
+def test_every_listed_key_passes(spark, bits, most_passing):
+    rows = spark.range(5_000).withColumn("key", F.xxhash64("id"))
+    keys = np.array([row.key for row in rows.collect()])
+    passing = KeyFilter(rows.filter("id % 10 = 0"), bits).passing(keys)
+    assert set(range(0, 5_000, 10)) <= set(passing) and len(passing) <= most_passing
