@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from farebook.llm.tasks import ragged_range, text_slices
+from farebook.llm.tasks import ragged_range, release_memory, text_slices
 
 # How ids are laid out in the binary columns of the operators' results.
 ID_TYPE = np.dtype("<u4")
@@ -63,6 +63,7 @@ def encode_documents(
 
     No special tokens are added, except that every document ends in ``end_id``.
     """
+    release_memory()
     encoder = _encoder(definition)
     for batch in batches:
         for part in text_slices(batch["text"], SLICE_BYTES):
@@ -125,7 +126,7 @@ class WordwiseEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         self._learn(coded.dictionary.take(unknown))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return places[coded.indices.to_numpy()]
 
     def _learn(self, words: pa.Array) -> None:

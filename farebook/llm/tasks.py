@@ -1,6 +1,8 @@
 """What the operators' Python tasks share: their code, bounded batches and shared files."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
@@ -94,6 +96,13 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would hoard it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def one_file_per_task(files: DataFrame) -> DataFrame:
     """Spread a stored list of files, whose few bytes say nothing about the work of reading them."""
     ship_library(files.sparkSession)
