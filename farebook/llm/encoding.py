@@ -42,6 +42,11 @@ _WORDWISE_SETUPS = (
     ),
 )
 
+# Words that these set-ups neither split nor recompose: Latin-1 or Cyrillic letters after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
+# Byte-level vocabularies spell the bytes that do not print with the characters from 256 on.
+_STAND_INS = {byte: 256 + at for at, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 _BYTES = np.arange(256)
 _STOPS = ".,;:!?"
 _IS_STOP = np.isin(_BYTES, list(_STOPS.encode()))
@@ -124,22 +129,37 @@ class WordwiseEncoder:
         places = np.full(len(coded.dictionary), -1, np.int32)
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(coded.dictionary.take(unknown))
+        is_plain = pc.match_substring_regex(coded.dictionary.take(unknown), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._wordwise
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        places[np.append(plain, others)] = len(self._words) + np.arange(len(unknown))
+        self._learn(coded.dictionary.take(plain), coded.dictionary.take(others))
         release_memory()
         return places[coded.indices.to_numpy()]
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, plain: pa.Array, others: pa.Array) -> None:
         ids, bounds = [self._ids[: self._bounds[-1]]], [self._bounds]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            new = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            bounds.append(bounds[-1][-1] + np.cumsum(counts))
-        self._words = pa.concat_arrays([self._words, words])
+        for words, encode in ((plain, self._encode_plain), (others, self._encode_any)):
+            for first in range(0, len(words), _WORDS_PER_CALL):
+                new_ids, counts = encode(words[first : first + _WORDS_PER_CALL].to_pylist())
+                ids.append(np.array(new_ids, ID_TYPE))
+                bounds.append(bounds[-1][-1] + np.cumsum(counts))
+        self._words = pa.concat_arrays([self._words, plain, others])
         self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
 
+    def _encode_any(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+
+    def _encode_plain(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Hand words straight to the model, since the steps before it take most of the time."""
+        lines = "\n".join(words)
+        if self._tokenizer.normalizer is not None:
+            lines = lines.replace(" ", "").lower()
+        spelled = lines.encode().decode("latin-1").translate(_STAND_INS)
+        tokens = [*map(self._tokenizer.model.tokenize, spelled.split("\n".translate(_STAND_INS)))]
+        return [token.id for own in tokens for token in own], np.array([*map(len, tokens)])
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordwiseEncoder:
@@ -147,14 +167,15 @@ def _encoder(definition: str) -> WordwiseEncoder:
 
 
 def _is_wordwise(definition: dict) -> bool:
-    def is_never_cut(token: dict) -> bool:
+    def is_never_missed(token: dict) -> bool:
         looks_around = any(token[key] for key in ("lstrip", "rstrip", "single_word", "normalized"))
-        return not looks_around and set(token["content"]).isdisjoint(f" \n{_STOPS}")
+        text = token["content"]
+        return not (looks_around or text.isalpha()) and set(text).isdisjoint(f" \n{_STOPS}")
 
     return (
         (definition["normalizer"], definition["pre_tokenizer"]) in _WORDWISE_SETUPS
         and not definition["model"].get("dropout")
-        and all(map(is_never_cut, definition["added_tokens"]))
+        and all(map(is_never_missed, definition["added_tokens"]))
     )
 
 

@@ -37,6 +37,17 @@ def test_every_neighbourhood_of_a_cut_gets_the_librarys_ids(encoders):
     assert_same_ids(*encoders, [f"x{left}{cut}{right}y" for left, cut, right in around])
 
 
+def test_words_with_any_european_letter_get_the_librarys_ids(encoders):
+    letters = map(chr, range(0x20, 0x530))
+    assert_same_ids(*encoders, [f"{one}abc abc{one}def {one * 4} end" for one in letters])
+
+
+def test_an_added_token_of_letters_is_found_inside_words(byte_tokenizer):
+    library = Tokenizer.from_str(byte_tokenizer)
+    library.add_special_tokens(["STOP"])
+    assert_same_ids(WordwiseEncoder(library.to_str()), library, ["a nonSTOPtrain came"])
+
+
 def test_a_text_longer_than_a_slice_is_encoded_whole(encoders, monkeypatch):
     monkeypatch.setattr("farebook.llm.encoding.SLICE_BYTES", 500)
     assert_same_ids(*encoders, ["", prose(1, 2_000), "z" * 900, ""])
