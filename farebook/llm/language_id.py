@@ -40,7 +40,7 @@ SAMPLE_BYTES = 16_000_000
 LONGEST_GRAM = 4
 MIN_SCORE = 0.5
 
-# Every text is credited with this many known words, so that a few rare ones do not count against it.
+# Every text is credited with this many known words, so a few rare ones do not count against it.
 _WORDS_ON_TRUST = 8
 _CHARS_AT_ONCE = 1 << 16
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
