@@ -12,11 +12,11 @@ from farebook.jobs.common import read_history, read_trips
 from farebook.model import COST_CENTERS, OPEN_PERIOD_START, STAFF, TRIP_KEY, UNITS
 from farebook.operators.days import rows_per_day
 from farebook.operators.dedup import keep_first
-from farebook.operators.merge import insert_new
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
-from farebook.operators.trips import FACT_UNIT_COLUMNS, first_copies, with_event_date
+from farebook.operators.trips import FACT_UNIT_COLUMNS, with_event_date
 from farebook.plans.fact import build_fact, refresh_fact
 from farebook.plans.reconciliation import ReconciliationError, doubled_trips, reconcile
+from farebook.plans.silver import insert_trips, replace_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input, small_frame
@@ -88,8 +88,7 @@ def fact_publish_gate(
     bronze = read_input(spark, data_dir, "daily_trips")
     _update_fact_inputs(warehouse, bronze, read_input(spark, data_dir, "unit_snapshots"))
     leaky = warehouse.table("silver.trips_per_load", partition_by="event_date")
-    per_load = keep_first(bronze.dropna(subset=TRIP_KEY), [*TRIP_KEY, "ingested_at"], ["record_id"])
-    leaky.replace(with_event_date(per_load))
+    replace_trips(bronze, leaky, _first_copies_per_load)
     sound, versions = warehouse.silver_trips.read(), warehouse.units.gold.read()
     stored = read_input(spark, data_dir, "unit_versions")
     attempts = [(sound, versions), (leaky.read(), versions), (sound, stored)]
@@ -140,6 +139,11 @@ def trips_with_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _first_copies_per_load(bronze: DataFrame) -> DataFrame:
+    per_load = keep_first(bronze.dropna(subset=TRIP_KEY), [*TRIP_KEY, "ingested_at"], ["record_id"])
+    return with_event_date(per_load)
+
+
 def _attempt(warehouse: Warehouse, number: int, trips: DataFrame, versions: DataFrame) -> tuple:
     """Try to publish the fact of ``trips``, and return the figures that decided on it."""
     figures = []
@@ -165,8 +169,7 @@ def _update_fact_inputs(warehouse: Warehouse, new_records: DataFrame, snapshots:
     """Merge trip records into silver, and bring the dimension in line with all snapshot rows."""
 
     def trips() -> None:
-        firsts = first_copies(new_records)
-        insert_new(firsts, warehouse.silver_trips, TRIP_KEY, new_records.count(), raw=new_records)
+        insert_trips(new_records, warehouse.silver_trips, new_records.count())
 
     def units() -> None:
         warehouse.units.clean(snapshots)

@@ -1,6 +1,7 @@
 """Replay-safe merges of a batch into a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from farebook.operators.joins import (
     narrow_to_keys,
     splittable_join,
 )
+from farebook.operators.sieve import KeySieve, key_hash
 from farebook.sources.key_index import KeyIndex
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
@@ -21,6 +23,20 @@ from farebook.sources.table import Table
 # An index of a table's keys pays off once the table is this many times the size of a batch.
 INDEX_FROM_BATCHES = 4
 
+# Drops stored keys that are known not to matter for a batch.
+Narrow = Callable[[DataFrame], DataFrame]
+
+
+class ScreenedBatch(NamedTuple):
+    """Records that are ``clear`` are certainly new, and alone with their key.
+
+    The ``contested`` ones must be compared with each other, and with what ``narrow`` leaves.
+    """
+
+    clear: DataFrame
+    contested: DataFrame
+    narrow: Narrow | None = None
+
 
 def unseen_rows(
     batch: DataFrame, table: Table, keys: Sequence[str], among: Column | None = None
@@ -45,6 +61,7 @@ def new_rows(
     keys: Sequence[str],
     batch_rows: int | None = None,
     raw: DataFrame | None = None,
+    narrow: Narrow | None = None,
 ) -> DataFrame:
     """The rows of ``batch`` whose key the table lacks, where both have unique, non-null keys.
 
@@ -54,18 +71,42 @@ def new_rows(
     looked up in a ``KeyIndex``.
 
     Taking those keys from the ``raw`` rows behind the batch spares deduplicating it a second time.
-    The bound must then hold for the raw rows that have a key.
+    The bound must then hold for the raw rows that have a key. A batch that has been through
+    ``screen_batch`` needs neither, and brings the means to ``narrow`` the history instead.
     """
     if not table.has_files():
         return batch
-    stored = table.read().select(*keys)
     wanted = batch if raw is None else raw.dropna(subset=keys)
-    too_many_to_broadcast = batch_rows is not None and batch_rows > BROADCAST_KEY_LIMIT
-    if too_many_to_broadcast and (stored_rows := stored.count()) > INDEX_FROM_BATCHES * batch_rows:
-        stored = KeyIndex(table, keys).matches(wanted, batch_rows, stored_rows)
-    else:
-        stored = narrow_to_keys(stored, wanted, keys, batch_rows)
-    return keyed_join(batch, stored, keys, "left_anti")
+    stored = _stored_keys(wanted, table, keys, batch_rows)
+    return keyed_join(batch, narrow(stored) if narrow else stored, keys, "left_anti")
+
+
+def screen_batch(
+    records: DataFrame, table: Table, keys: Sequence[str], batch_rows: int
+) -> ScreenedBatch:
+    """Sort up to ``batch_rows`` records out by their non-null keys, without moving a whole row.
+
+    Records whose key is certainly stored are dropped, so a replay costs little more than its keys.
+    """
+    if not table.has_files():
+        repeated = KeySieve.of_repeats(records, keys)
+        return ScreenedBatch(repeated.passed(records), repeated.caught(records))
+    offered = records.select(*keys, F.lit(False).alias("_stored"))
+    stored = _stored_keys(records, table, keys, batch_rows).withColumn("_stored", F.lit(True))
+    tally = materialize(
+        offered.unionByName(stored)
+        .groupBy(*keys)
+        .agg(F.count_if(~F.col("_stored")).alias("_copies"), F.max("_stored").alias("_stored"))
+        .filter("_copies > 0")
+        .select(key_hash(keys), "_copies", "_stored")
+    )
+    unseen = KeySieve(tally.filter("NOT _stored"), keys)
+    rivalled = KeySieve(tally.filter("_stored OR _copies > 1"), keys)
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return rivalled.caught(unseen.caught(rows))
+
+    return ScreenedBatch(rivalled.passed(records), narrow(records), narrow)
 
 
 def insert_new(
@@ -74,9 +115,10 @@ def insert_new(
     keys: Sequence[str],
     batch_rows: int | None = None,
     raw: DataFrame | None = None,
+    narrow: Narrow | None = None,
 ) -> None:
     """The insert-only merge: append the ``new_rows``, and leave stored rows as they are."""
-    table.append(new_rows(batch, table, keys, batch_rows, raw))
+    table.append(new_rows(batch, table, keys, batch_rows, raw, narrow))
 
 
 def upsert(
@@ -105,3 +147,14 @@ def upsert(
     rows = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
     table.replace_partitions(rows, days)
     return changes.select(*keys, "merge_action", "previous_day")
+
+
+def _stored_keys(
+    wanted: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None
+) -> DataFrame:
+    """The table's keys, without those that are cheaply known not to be ``wanted``."""
+    stored = table.read().select(*keys)
+    too_many_to_broadcast = batch_rows is not None and batch_rows > BROADCAST_KEY_LIMIT
+    if too_many_to_broadcast and (stored_rows := stored.count()) > INDEX_FROM_BATCHES * batch_rows:
+        return KeyIndex(table, keys).matches(wanted, batch_rows, stored_rows)
+    return narrow_to_keys(stored, wanted, keys, batch_rows)

@@ -9,6 +9,7 @@ from farebook.functions.money import is_finite
 from farebook.functions.text import is_blank
 from farebook.model import RECORD_ORDER, TRIP_KEY, UNITS
 from farebook.operators.dedup import keep_first, keep_latest
+from farebook.operators.grid import on_grid
 from farebook.operators.temporal import Lookup, point_in_time_join, stored_versions_join
 
 FACT_TRIP_COLUMNS = (
@@ -52,15 +53,20 @@ def with_unit_version(
     return point_in_time_join(rows.drop(*columns), "event_date", lookup, hot_keys=hot_keys)
 
 
-def trip_facts(trips: DataFrame, versions: DataFrame, crowded: bool = False) -> DataFrame:
+def trip_facts(
+    trips: DataFrame, versions: DataFrame, crowded: bool = False, by_period: bool = False
+) -> DataFrame:
     """Each trip with the cost centre, name and region that its unit had on the day.
 
     Say so if some units are ``crowded`` with versions. The rows are the same, but come sooner.
+    Facts that are joined ``by_period`` can be written by day without a further shuffle.
     """
     join = stored_versions_join if crowded else point_in_time_join
     lookup = Lookup(versions, UNITS.keys, FACT_UNIT_COLUMNS)
-    attributed = join(trips.select(*FACT_TRIP_COLUMNS), "event_date", lookup)
-    return attributed.select(*FACT_TRIP_COLUMNS, *FACT_UNIT_COLUMNS)
+    trips = trips.select(*FACT_TRIP_COLUMNS)
+    if by_period:
+        trips, lookup = on_grid(trips, "event_date", lookup, *TRIP_KEY)
+    return join(trips, "event_date", lookup).select(*FACT_TRIP_COLUMNS, *FACT_UNIT_COLUMNS)
 
 
 def trip_violations() -> dict[str, Column]:

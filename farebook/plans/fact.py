@@ -4,7 +4,8 @@ After each complete update the fact notes what it was built from: a digest of th
 time of the last load of trips. Without that note a refresh is just as right, but does more work.
 
 Trips are expected to come from a table partitioned by day. If the dimension is small enough to
-broadcast, they keep that arrangement and become facts without any shuffle.
+broadcast, they keep that arrangement and become facts without any shuffle. Otherwise large numbers
+of them are shuffled once, for the join and the write together.
 """
 
 from collections.abc import Callable, Collection
@@ -19,6 +20,7 @@ from farebook.functions.dates import on_days
 from farebook.model import TRIP_KEY, UNITS
 from farebook.operators.days import Digest, day_checksums, first_difference, rows_per_day
 from farebook.operators.joins import fits_broadcast, narrow_to_keys
+from farebook.operators.sieve import is_large
 from farebook.operators.temporal import crowded_keys
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
 from farebook.session import side_by_side
@@ -63,6 +65,19 @@ class _Lookup(NamedTuple):
     def facts_of(self, trips: DataFrame) -> DataFrame:
         return trip_facts(trips, self.versions, self.is_crowded)
 
+    def to_write(self, trips: DataFrame) -> DataFrame:
+        """The ``facts_of`` the trips, arranged by day."""
+        if self.is_broadcast:
+            return self.facts_of(trips)
+        if not self.is_crowded and is_large(trips.count()):
+            return trip_facts(trips, self.versions, by_period=True)
+        return self.facts_of(trips).hint("rebalance", "event_date")
+
+
+def arranged_facts(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """The facts of trips that are stored by day, ready to be written by day."""
+    return _lookup(versions).to_write(trips)
+
 
 def build_fact(
     trips: DataFrame, versions: DataFrame, fact: Table, gate: Gate | None = None
@@ -70,8 +85,8 @@ def build_fact(
     """Replace the fact in full, unless ``gate`` objects to the trips or the staged facts."""
 
     def write() -> None:
-        lookup = _lookup(versions)
-        fact.replace(lookup.facts_of(trips), lookup.is_broadcast, gate and partial(gate, trips))
+        facts = arranged_facts(trips, versions)
+        fact.replace(facts, arranged=True, check=gate and partial(gate, trips))
 
     _, digest, (last_load,) = side_by_side(
         trips.sparkSession, write, lambda: _digest(versions), trips.agg(_last_load()).first
@@ -133,9 +148,9 @@ def refresh_fact(
         # If the update stops midway, the next refresh must take nothing for granted.
         fact.leave_note({})
     if rewritten:
-        fact.replace_partitions(lookup.facts_of(whole_days), rewritten, lookup.is_broadcast)
+        fact.replace_partitions(lookup.to_write(whole_days), rewritten, arranged=True)
     if extended:
-        fact.append(lookup.facts_of(additions), lookup.is_broadcast)
+        fact.append(lookup.to_write(additions), arranged=True)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
         fact.leave_note(_Basis(digest, last_load)._asdict())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebook.functions.money import as_money, money_total
 from farebook.model import TRIP_KEY
 from farebook.operators.audits import duplicate_keys, row_differences
+from farebook.operators.sieve import possible_repeats
 from farebook.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ class FactCounts(NamedTuple):
 def doubled_trips(trips: DataFrame, facts: DataFrame) -> DataFrame:
     """The ids that are repeated in a ``layer``, 'silver' or 'fact', with their ``copies``."""
     ids = trips.select(F.lit("silver").alias("layer"), *TRIP_KEY)
-    return duplicate_keys(ids.union(facts.select(F.lit("fact"), *TRIP_KEY)), ids.columns)
+    ids = ids.union(facts.select(F.lit("fact"), *TRIP_KEY))
+    return duplicate_keys(possible_repeats(ids, ids.columns, trips.count()), ids.columns)
 
 
 def require_unique_trips(trips: DataFrame, facts: DataFrame) -> None:

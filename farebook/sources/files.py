@@ -103,6 +103,11 @@ class Folder:
         return self._hadoop.sequence_of(self._hadoop.paths_of(statuses)).mkString("\0")
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, unless the session names a codec. Spark's default hardly shrinks random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds ``rows`` to a folder, and nothing else.
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.sources.files import Folder
+from farebook.sources.files import Folder, parquet_codec
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(spark))
     return spark.read.schema(rows.schema).parquet(path)
 
 

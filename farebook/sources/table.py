@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebook.sources.files import Folder, appender
+from farebook.sources.files import Folder, appender, parquet_codec
 from farebook.sources.scratch import scratch_path
 from farebook.sources.staging import Staging
 
@@ -101,6 +101,10 @@ class Table:
         if not self.exists():
             self._create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged by partition, to be written together with others that already are."""
+        return _balanced(rows, self.partition_by, arranged=False)
+
     def append(self, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
         note = self._widen(rows.schema)
@@ -192,7 +196,8 @@ class Table:
         return reader.schema(schema).parquet(self.path).to(schema)
 
     def _write(self, rows: DataFrame, location: str, partition_by: str | None) -> None:
-        appender(rows).parquet(location, partitionBy=partition_by)
+        codec = parquet_codec(self.spark)
+        appender(rows).parquet(location, partitionBy=partition_by, compression=codec)
 
     def _stage(
         self, rows: DataFrame, note: TableNote, arranged: bool, check: Check | None = None
