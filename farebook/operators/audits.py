@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from farebook.functions.dates import after_day_cut, file_date
-from farebook.functions.rows import any_null
+from farebook.functions.rows import any_null, row_hash
 from farebook.functions.text import bare_code
 from farebook.operators.days import calendar
 from farebook.operators.joins import splittable_join
+from farebook.operators.sieve import KeySieve, is_large
 from farebook.sources.scratch import materialize
 
 
@@ -72,17 +74,26 @@ def misfiled_rows(rows: DataFrame, path: str, moment: str) -> DataFrame:
 def row_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row that counts the rows of two states, and those that each has more often.
 
-    Whole rows are compared, null equalling null. One shuffle serves both directions.
+    Whole rows are compared, null equalling null. One shuffle serves both directions. Large states
+    are first matched row by row on a 64-bit hash of all columns, and only the rows that this leaves
+    over are shuffled whole.
     """
     both = first.withColumn("_is_first", F.lit(True)).unionByName(
         second.withColumn("_is_first", F.lit(False))
     )
+    rows_first, rows_second = first.count(), second.count()
+    # A hash does not tell where the nulls are within a nested value.
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in both.schema)
+    if is_flat and is_large(max(rows_first, rows_second)):
+        both = both.withColumn("_row", row_hash(first.columns))
+        surplus = both.groupBy("_row").agg(F.expr("sum(if(_is_first, 1, -1)) AS _surplus"))
+        both = KeySieve.of_keys(surplus.filter("_surplus != 0"), ["_row"]).caught(both)
     tallies = both.groupBy(*first.columns).agg(
         F.count_if("_is_first").alias("_first"), F.count_if(~F.col("_is_first")).alias("_second")
     )
     return tallies.selectExpr(
-        "coalesce(sum(_first), 0) AS rows_first",
-        "coalesce(sum(_second), 0) AS rows_second",
+        f"{rows_first}L AS rows_first",
+        f"{rows_second}L AS rows_second",
         "coalesce(sum(greatest(_first - _second, 0)), 0) AS only_first",
         "coalesce(sum(greatest(_second - _first, 0)), 0) AS only_second",
     )

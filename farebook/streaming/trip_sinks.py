@@ -17,6 +17,7 @@ from farebook.operators.merge import insert_new, new_rows, unseen_rows
 from farebook.operators.temporal import as_known_join
 from farebook.operators.trips import first_copies, with_event_date
 from farebook.operators.validation import split_required
+from farebook.plans.silver import insert_trips
 from farebook.session import side_by_side
 from farebook.sources.files import Folder
 from farebook.sources.scratch import materialize
@@ -43,7 +44,7 @@ class SilverTripSink:
         """Merge the rows that are new in ``bronze``, a slice of whole loads at a time.
 
         The stream is read once, and only for the keys and loads in each new file. Whole rows are
-        then read once for silver, and for the rejects only from the files that have any. A restart
+        then read for silver, and for the rejects only from the files that have any. A restart
         skips the slices that were finished.
         """
         file = F.col("_metadata.file_name")
@@ -71,7 +72,7 @@ class SilverTripSink:
         keyed, keyless = sum(one.keyed for one in tallies), sum(one.keyless for one in tallies)
 
         def insert() -> None:
-            insert_new(first_copies(records), self.silver, TRIP_KEY, keyed, raw=records)
+            insert_trips(records, self.silver, keyed)
 
         def set_aside() -> None:
             rejected = split_required(with_keyless, TRIP_KEY).rejected

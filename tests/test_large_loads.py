@@ -139,3 +139,19 @@ def test_tables_are_compressed_as_the_session_says_or_else_with_zstd(spark, conf
 
 def test_the_gate_counts_exactly_behind_a_coarse_sieve(spark, data_dirs, coarse_sieve):
     assert_job_is_right(spark, "fact_publish_gate", data_dirs["awkward"])
+
+
+def test_a_replay_shuffles_only_ids(spark, tmp_path, records):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        warehouse.bronze_trips.append(records)
+        with shuffling_under(spark, 400):
+            pipeline.merge_trips(warehouse)
+    assert_same_rows(warehouse.silver_trips.read(), first_copies(records))
+
+
+def test_only_rows_that_differ_are_shuffled_to_be_compared(spark, records):
+    changed = records.replace(7.0, None, "fare_value").union(records.filter("record_id < 2"))
+    with shuffling_under(spark, 60):
+        found = audits.row_differences(records, changed).first()
+    assert tuple(found) == (TRIPS + 30, TRIPS + 32, 1, 3)
