@@ -8,7 +8,9 @@ from farebook.model import TRIP_KEY
 from farebook.operators.days import distinct_days
 from farebook.operators.joins import splittable_join
 from farebook.operators.merge import unseen_rows
+from farebook.operators.sieve import KeySieve
 from farebook.operators.trips import first_copies, trip_facts, with_unit_version
+from farebook.plans.fact import arranged_facts
 from farebook.plans.reconciliation import require_same_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.sources.scratch import materialize
@@ -30,16 +32,18 @@ def withdraw_trips(warehouse: Warehouse, lineage: Column) -> DataFrame:
     quarantine.append(unseen_rows(bronze.read().filter(lineage), quarantine, ["record_id"]))
 
     lost = materialize(silver.read().filter(lineage))
-    copies = splittable_join(bronze.read().filter(~withdrawn), lost, TRIP_KEY, "left_semi")
-    heirs = materialize(first_copies(copies))
-    trips = silver.read().filter(~withdrawn).unionByName(heirs, allowMissingColumns=True)
+    candidates = KeySieve.of_keys(lost, TRIP_KEY).caught(bronze.read().filter(~withdrawn))
+    heirs = materialize(first_copies(splittable_join(candidates, lost, TRIP_KEY, "left_semi")))
+    staying = silver.read().filter(~withdrawn)
+    trips = staying.unionByName(silver.gathered(heirs), allowMissingColumns=True)
     versions = warehouse.units.gold.read()
     old, new = trip_facts(lost, versions), trip_facts(heirs, versions)
 
     days = distinct_days(old.subtract(new).union(new.subtract(old)), "event_date")
-    fact.replace_partitions(trip_facts(trips.filter(on_days("event_date", days)), versions), days)
+    facts = arranged_facts(trips.filter(on_days("event_date", days)), versions)
+    fact.replace_partitions(facts, days, arranged=True)
     days = distinct_days(lost.select("event_date").union(heirs.select("event_date")), "event_date")
-    silver.replace_partitions(trips.filter(on_days("event_date", days)), days)
+    silver.replace_partitions(trips.filter(on_days("event_date", days)), days, arranged=True)
     for table in (warehouse.keyless_trips, bronze):
         if table.exists():
             table.remove_rows(lineage)

@@ -155,3 +155,22 @@ def test_only_rows_that_differ_are_shuffled_to_be_compared(spark, records):
     with shuffling_under(spark, 60):
         found = audits.row_differences(records, changed).first()
     assert tuple(found) == (TRIPS + 30, TRIPS + 32, 1, 3)
+
+
+@pytest.fixture
+def built(spark, tmp_path, records, versions):
+    """A warehouse with all records in bronze, silver and the fact."""
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.bronze_trips.append(records)
+    warehouse.units.gold.append(versions)
+    warehouse.silver_trips.append(first_copies(records))
+    warehouse.fact_trips.append(trip_facts(warehouse.silver_trips.read(), versions))
+    return warehouse
+
+
+def test_a_withdrawal_shuffles_the_staying_trips_only_for_the_join(spark, built, records, versions):
+    with shuffling_under(spark, 1700):
+        rollback.withdraw_trips(built, F.col("record_id") < 40)
+    trips = first_copies(records.filter("record_id >= 40"))
+    assert_same_rows(built.silver_trips.read(), trips)
+    assert_same_rows(built.fact_trips.read(), trip_facts(trips, versions))
