@@ -110,6 +110,7 @@ def refresh_fact(
     A day that only lacks recently loaded trips gets those appended, so a few late trips never
     cause a large day to be read whole or written again. All other stale days are rewritten.
     Before that, ``gate`` sees the facts to be written and all trips that may share an id with them.
+    A large update is staged for that, so that its trips are joined only once.
     """
     fact.declare(trip_facts(trips, versions).schema)
     basis = _Basis(**fact.note())
@@ -139,18 +140,25 @@ def refresh_fact(
     first_file = min((silver[day].first_recent_file for day in extended), default=0)
     is_added = on_days("event_date", extended) & (_file_time() >= first_file) & is_recent
     additions = trips.filter(is_added)
-    if stale and gate:
-        incoming = whole_days.union(additions)
-        count = sum(silver[day].recent_trips for day in extended)
-        count += sum(silver.get(day, _SilverDay()).trips for day in rewritten)
-        gate(narrow_to_keys(trips, incoming, TRIP_KEY, count), lookup.facts_of(incoming))
-    if stale:
+    incoming = whole_days.union(additions)
+    count = sum(silver[day].recent_trips for day in extended)
+    count += sum(silver.get(day, _SilverDay()).trips for day in rewritten)
+
+    def admit(new_facts: DataFrame) -> None:
+        if gate:
+            gate(narrow_to_keys(trips, incoming, TRIP_KEY, count), new_facts)
         # If the update stops midway, the next refresh must take nothing for granted.
         fact.leave_note({})
-    if rewritten:
-        fact.replace_partitions(lookup.to_write(whole_days), rewritten, arranged=True)
-    if extended:
-        fact.append(lookup.to_write(additions), arranged=True)
+
+    if stale and is_large(count):
+        staged = lookup.to_write(incoming)
+        fact.replace_partitions(staged, rewritten, arranged=True, check=admit, extended=extended)
+    elif stale:
+        admit(lookup.facts_of(incoming))
+        if rewritten:
+            fact.replace_partitions(lookup.to_write(whole_days), rewritten, arranged=True)
+        if extended:
+            fact.append(lookup.to_write(additions), arranged=True)
     if stale or doubted_from:
         last_load = max((day.last_load for day in silver.values()), default=None)
         fact.leave_note(_Basis(digest, last_load)._asdict())

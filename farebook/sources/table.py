@@ -137,18 +137,26 @@ class Table:
         arranged: bool = False,
         check: Check | None = None,
         same_rows: bool = False,
+        extended: Collection[date | int | None] = (),
     ) -> None:
         """Make ``rows``, which all lie in the partitions ``values``, their whole content.
 
         All other partitions keep their files, and one of ``values`` without rows is dropped.
+        Further rows may lie in the ``extended`` partitions, which gain them in the same step.
         """
         note = self._widen(rows.schema)
-        if values:
-            spelled = (_NULL_PARTITION if value is None else value for value in values)
-            names = {f"{note.partition_by}={value}" for value in spelled}
+        if values or extended:
+            names = _folder_names(note, values)
             present = names.intersection(Folder(self.spark, self.path).names())
             staged = self._stage(rows, note, arranged, check)
-            self._swap(staged, present, names, note if same_rows else _renewed(note))
+            added = {
+                f"{folder}/{file}"
+                for folder in _folder_names(note, extended)
+                for file in Folder(self.spark, f"{staged}/{folder}").names("part-*")
+            }
+            # Read again, since the check may have left a note.
+            note, keeps_rows = self._required_note(), same_rows or not values
+            self._swap(staged, present, names | added, note if keeps_rows else _renewed(note))
 
     def remove_rows(self, condition: Column) -> None:
         """Take rows out of an unpartitioned table, rewriting only the files that hold any."""
@@ -305,6 +313,11 @@ def _balanced(rows: DataFrame, partition_by: str | None, arranged: bool) -> Data
     return rows.hint("rebalance", partition_by) if partition_by and not arranged else rows
 
 
+def _folder_names(note: TableNote, values: Collection[date | int | None]) -> set[str]:
+    spelled = (_NULL_PARTITION if value is None else value for value in values)
+    return {f"{note.partition_by}={value}" for value in spelled}
+
+
 def _schema_of(note: TableNote) -> StructType:
     return StructType.fromJson(json.loads(note.columns))
 

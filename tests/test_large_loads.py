@@ -174,3 +174,21 @@ def test_a_withdrawal_shuffles_the_staying_trips_only_for_the_join(spark, built,
     trips = first_copies(records.filter("record_id >= 40"))
     assert_same_rows(built.silver_trips.read(), trips)
     assert_same_rows(built.fact_trips.read(), trip_facts(trips, versions))
+
+
+def test_a_checked_refresh_joins_its_trips_once(spark, new_table, records, versions):
+    trips, facts = new_table("trips", "event_date"), new_table("facts", "event_date")
+    slim = first_copies(records).withColumn("employee_id", F.lit("W1"))
+    trips.append(slim.filter("record_id < 1500"))
+    fact.build_fact(trips.read(), versions, facts)
+    trips.append(slim.filter("record_id >= 1500"))
+    files = data_files(facts.path)
+    with pytest.raises(reconciliation.ReconciliationError):
+        doubled = versions.union(versions)
+        fact.refresh_fact(trips.read(), doubled, facts, gate=reconciliation.require_unique_trips)
+    assert data_files(facts.path) == files
+
+    with shuffling_under(spark, 125):
+        fact.refresh_fact(trips.read(), versions, facts, gate=reconciliation.require_unique_trips)
+    assert files < data_files(facts.path)
+    assert_same_rows(facts.read(), trip_facts(slim, versions))
