@@ -192,3 +192,17 @@ def test_a_checked_refresh_joins_its_trips_once(spark, new_table, records, versi
         fact.refresh_fact(trips.read(), versions, facts, gate=reconciliation.require_unique_trips)
     assert files < data_files(facts.path)
     assert_same_rows(facts.read(), trip_facts(slim, versions))
+
+
+def test_names_and_folders_agree_when_days_are_replaced_and_extended_at_once(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("gold.numbers", partition_by="day")
+    rows = spark.range(12).selectExpr("id", "int(nullif(id % 3, 0)) AS day")
+    table.append(rows.filter("id < 6"))
+    assert spark.table(table.catalog_name).count() == 6
+    table.replace_partitions(rows.filter("id >= 6"), [1], extended=[None, 2])
+    for seen in (spark.table(table.catalog_name), spark.read.parquet(table.path)):
+        assert_same_rows(seen, rows.filter("id NOT IN (1, 4)"))
+
+
+def test_two_large_loads_are_published_without_superseded_rows(spark, data_dirs, coarse_sieve):
+    assert_job_is_right(spark, "warehouse_catalog_publish", data_dirs["awkward"])
