@@ -1,6 +1,7 @@
 """The last stage of a run: validate the stored tables and the list of expected anomalies."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -17,6 +18,7 @@ from farebook.operators.audits import (
     missing_days,
 )
 from farebook.operators.joins import splittable_join
+from farebook.operators.sieve import possible_repeats
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import INPUT_SCHEMAS, small_frame
@@ -49,8 +51,8 @@ def validate(
     misdated = trips.filter(~F.equal_null("event_date", F.to_date("pickup_datetime")))
     lost = splittable_join(trips.select(*TRIP_KEY), facts.select(*TRIP_KEY), TRIP_KEY, "left_anti")
     checks = {
-        "silver_unique": (trip_count, _items(duplicate_keys(trips, TRIP_KEY), failures=surplus)),
-        "fact_unique": (fact_count, _items(duplicate_keys(facts, TRIP_KEY), failures=surplus)),
+        "silver_unique": (trip_count, _items(_repeats(trips, trip_count), failures=surplus)),
+        "fact_unique": (fact_count, _items(_repeats(facts, fact_count), failures=surplus)),
         "event_dates": (trip_count, _items(misdated)),
         "fact_complete": (trip_count, _items(lost)),
         "no_orphans": (fact_count, _items(facts.filter("sk_unit IS NULL"))),
@@ -90,7 +92,7 @@ def read_anomalies(spark: SparkSession, path: str) -> DataFrame:
 
 def check_anomalies(bronze: DataFrame, reported: DataFrame, first: date, last: date) -> DataFrame:
     """The ``check_expectations`` of each kind and date that bronze shows or people reported."""
-    repeats = duplicate_keys(bronze, ["source_file", "trip_uuid"])
+    repeats = _repeats(bronze, bronze.count(), ["source_file", "trip_uuid"])
     misfiled = misfiled_rows(bronze, "source_file", "pickup_datetime")
     found = (
         days_without_file(bronze, first, last),
@@ -116,6 +118,10 @@ def days_without_file(bronze: DataFrame, first: date, last: date) -> DataFrame:
     return missing_days(filed, "day", first, last)
 
 
+def _repeats(rows: DataFrame, row_count: int, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    return duplicate_keys(possible_repeats(rows, keys, row_count), keys)
+
+
 def _items(rows: DataFrame, item: str = "trip_uuid", failures: Column | int = 1) -> DataFrame:
     return rows.select(
         F.col(item).cast("string").alias("item"), F.lit(failures).cast("bigint").alias("failures")

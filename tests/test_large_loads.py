@@ -206,3 +206,10 @@ def test_names_and_folders_agree_when_days_are_replaced_and_extended_at_once(spa
 
 def test_two_large_loads_are_published_without_superseded_rows(spark, data_dirs, coarse_sieve):
     assert_job_is_right(spark, "warehouse_catalog_publish", data_dirs["awkward"])
+
+
+def test_validation_shuffles_ids_only_to_pair_trips_with_facts(spark, built):
+    built.silver_trips.append(materialize(built.silver_trips.read().filter("record_id < 3")))
+    with shuffling_under(spark, 400):
+        failures = dict(acceptance.validate(built).select("check_name", "failures").collect())
+    assert [failures[name] for name in ("silver_unique", "fact_unique")] == [3, 0]
