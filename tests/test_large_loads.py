@@ -213,3 +213,11 @@ def test_validation_shuffles_ids_only_to_pair_trips_with_facts(spark, built):
     with shuffling_under(spark, 400):
         failures = dict(acceptance.validate(built).select("check_name", "failures").collect())
     assert [failures[name] for name in ("silver_unique", "fact_unique")] == [3, 0]
+
+
+def test_a_large_increment_is_merged_without_shuffling_its_new_trips(spark, new_table, records):
+    table = new_table(partition_by="event_date")
+    table.append(first_copies(records.filter("record_id < 20")))
+    with shuffling_under(spark, 300):
+        silver.insert_trips(records.filter("record_id >= 10"), table, TRIPS + 20)
+    assert_same_rows(table.read(), first_copies(records))
