@@ -221,3 +221,11 @@ def test_a_large_increment_is_merged_without_shuffling_its_new_trips(spark, new_
     with shuffling_under(spark, 300):
         silver.insert_trips(records.filter("record_id >= 10"), table, TRIPS + 20)
     assert_same_rows(table.read(), first_copies(records))
+
+
+def test_a_build_shuffles_each_side_once_if_it_cannot_broadcast(new_table, records, versions):
+    trips, facts = materialize(first_copies(records)), new_table(partition_by="event_date")
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        fact.build_fact(trips, versions, facts)
+    assert executed_plan(write.call_args.args[1]).count("Exchange ") == 2
+    assert_same_rows(facts.read(), trip_facts(trips, versions))
