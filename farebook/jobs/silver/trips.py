@@ -11,6 +11,7 @@ from farebook.operators.dedup import drop_copies
 from farebook.operators.merge import upsert
 from farebook.operators.trips import first_copies, latest_copies, trip_violations
 from farebook.operators.validation import split_by_rules
+from farebook.plans.silver import replace_trips
 from farebook.plans.warehouse import Warehouse
 from farebook.session import side_by_side
 from farebook.sources.inputs import read_input
@@ -69,7 +70,7 @@ def trip_corrections_upsert(
     bronze = read_input(spark, data_dir, "daily_trips")
     earlier = before("ingested_at", cutoff)
     silver = Warehouse(spark).silver_trips
-    silver.replace(first_copies(bronze.filter(earlier)))
+    replace_trips(bronze.filter(earlier), silver, first_copies)
     changes = upsert(latest_copies(bronze.filter(~earlier)), silver, TRIP_KEY, TRIP_DETAILS)
     return (
         silver.read()

@@ -15,7 +15,7 @@ from farebook.operators.joins import (
     narrow_to_keys,
     splittable_join,
 )
-from farebook.operators.sieve import KeySieve, key_hash
+from farebook.operators.sieve import KeySieve, is_large, key_hash
 from farebook.sources.key_index import KeyIndex
 from farebook.sources.scratch import materialize
 from farebook.sources.table import Table
@@ -143,9 +143,15 @@ def upsert(
     )
     updates = changes.filter("merge_action = 'updated'")
     days = distinct_days(changes.select(day).union(updates.select("previous_day")), day)
-    staying = stored.filter(on_days(day, days)).join(updates.select(*keys), list(keys), "left_anti")
-    rows = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
-    table.replace_partitions(rows, days)
+    affected = stored.filter(on_days(day, days))
+    in_place, doubted = affected.limit(0), affected
+    if is_large(affected.count()):
+        updated = KeySieve.of_keys(updates, keys)
+        in_place, doubted = updated.passed(affected), updated.caught(affected)
+    staying = doubted.join(updates.select(*keys), list(keys), "left_anti")
+    moving = staying.unionByName(changes.select(*batch.columns), allowMissingColumns=True)
+    rows = table.gathered(moving).unionByName(in_place, allowMissingColumns=True)
+    table.replace_partitions(rows, days, arranged=True)
     return changes.select(*keys, "merge_action", "previous_day")
 
 

@@ -229,3 +229,12 @@ def test_a_build_shuffles_each_side_once_if_it_cannot_broadcast(new_table, recor
         fact.build_fact(trips, versions, facts)
     assert executed_plan(write.call_args.args[1]).count("Exchange ") == 2
     assert_same_rows(facts.read(), trip_facts(trips, versions))
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, new_table, records):
+    table = new_table(partition_by="event_date")
+    table.append(first_copies(records))
+    corrections = materialize(first_copies(records.filter(f"record_id >= {TRIPS}")))
+    with shuffling_under(spark, 300):
+        merge.upsert(corrections, table, ["trip_uuid"], ["fare_value"])
+    assert_same_rows(table.read(), first_copies(records.filter("record_id >= 30")))
