@@ -1,10 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebook.operators.sieve import KeySieve, key_hash
+from farebook.sources.scratch import materialize
+
 # The most key hashes, of eight bytes each, that ``narrow_to_keys`` sends to every executor.
 BROADCAST_KEY_LIMIT = 4_000_000
 
@@ -14,6 +18,12 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # What a field takes in memory besides its text: its slot, padding and a share of the row's header.
 _FIELD_BYTES = 16
 
+# The share of a broadcast that ``busiest_keys`` fills. The rest is for keys caught by chance.
+_BUSY_SHARE = 0.98
+
+# Keys are ranked in this many steps for each doubling of their use, and ties in as many more.
+_RANK_STEPS = 8
+
 
 def keyed_join(
     rows: DataFrame,
@@ -66,11 +76,41 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     Its rows are measured, since long and repetitive text can hide in a small file. Nothing fits in
     a session that has switched broadcasts off.
     """
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _may_broadcast(lookup):
         return False
-    texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    sizes = lookup.agg(F.count("*") * _FIELD_BYTES * len(lookup.columns), *texts).first()
-    return sum(size or 0 for size in sizes) <= BROADCAST_BYTE_LIMIT
+    (size,) = lookup.agg(F.sum(_row_bytes(lookup))).first()
+    return (size or 0) <= BROADCAST_BYTE_LIMIT
+
+
+def busiest_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> KeySieve | None:
+    """A sieve for the part of ``lookup`` that serves the most ``rows`` and fits a broadcast.
+
+    It treats a key alike on both sides, so what it catches and what it passes can be joined apart.
+    There is none if nothing fits.
+    """
+    if not _may_broadcast(lookup):
+        return None
+    uses = rows.select(key_hash(keys), F.lit(1).alias("_uses"), F.lit(0).alias("_bytes"))
+    sizes = lookup.select(key_hash(keys), F.lit(0), _row_bytes(lookup))
+    worth = F.floor(F.log2(F.col("_uses") / F.col("_bytes")) * _RANK_STEPS)
+    # A key takes two fields of the sieve, even if the lookup lacks it.
+    key_bytes = F.sum("_bytes") + 2 * _FIELD_BYTES
+    rank = worth * _RANK_STEPS + F.pmod("_hash", F.lit(_RANK_STEPS))
+    ranked = materialize(
+        uses.union(sizes)
+        .groupBy("_hash")
+        .agg(F.sum("_uses").alias("_uses"), key_bytes.alias("_bytes"))
+        .filter("_uses > 0")
+        .select("_hash", "_bytes", rank.alias("_rank"))
+    )
+    by_rank = dict(ranked.groupBy("_rank").sum("_bytes").collect())
+    best_first = sorted(by_rank, reverse=True)
+    totals = zip(best_first, accumulate(map(by_rank.get, best_first)))
+    fitting = [one for one, total in totals if total <= _BUSY_SHARE * BROADCAST_BYTE_LIMIT]
+    if not fitting:
+        return None
+    busy = KeySieve(ranked.filter(F.col("_rank") >= fitting[-1]), keys)
+    return busy if fits_broadcast(busy.caught(lookup)) else None
 
 
 def narrow_to_keys(
@@ -86,3 +126,12 @@ def narrow_to_keys(
     key_hash = F.xxhash64(*keys)
     hashes = F.broadcast(batch.select(key_hash.alias("_batch_hash")))
     return stored.join(hashes, key_hash == F.col("_batch_hash"), "left_semi")
+
+
+def _may_broadcast(lookup: DataFrame) -> bool:
+    return not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _row_bytes(lookup: DataFrame) -> Column:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    return sum(texts, F.lit(_FIELD_BYTES * len(lookup.columns)).cast("bigint"))

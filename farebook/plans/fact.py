@@ -4,8 +4,8 @@ After each complete update the fact notes what it was built from: a digest of th
 time of the last load of trips. Without that note a refresh is just as right, but does more work.
 
 Trips are expected to come from a table partitioned by day. If the dimension is small enough to
-broadcast, they keep that arrangement and become facts without any shuffle. Otherwise large numbers
-of them are shuffled once, for the join and the write together.
+broadcast, they keep that arrangement and become facts without any shuffle. Of a larger dimension,
+the busiest units are broadcast. The other trips are shuffled once, for the join and the write.
 """
 
 from collections.abc import Callable, Collection
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farebook.functions.dates import on_days
 from farebook.model import TRIP_KEY, UNITS
 from farebook.operators.days import Digest, day_checksums, first_difference, rows_per_day
-from farebook.operators.joins import fits_broadcast, narrow_to_keys
+from farebook.operators.joins import busiest_keys, fits_broadcast, narrow_to_keys
 from farebook.operators.sieve import is_large
 from farebook.operators.temporal import crowded_keys
 from farebook.operators.trips import FACT_UNIT_COLUMNS, trip_facts, with_unit_version
@@ -69,9 +69,14 @@ class _Lookup(NamedTuple):
         """The ``facts_of`` the trips, arranged by day."""
         if self.is_broadcast:
             return self.facts_of(trips)
-        if not self.is_crowded and is_large(trips.count()):
+        if self.is_crowded or not is_large(trips.count()):
+            return self.facts_of(trips).hint("rebalance", "event_date")
+        busy = busiest_keys(trips, self.versions, UNITS.keys)
+        if busy is None:
             return trip_facts(trips, self.versions, by_period=True)
-        return self.facts_of(trips).hint("rebalance", "event_date")
+        in_place = trip_facts(busy.caught(trips), F.broadcast(busy.caught(self.versions)))
+        moved = trip_facts(busy.passed(trips), busy.passed(self.versions), by_period=True)
+        return moved.union(in_place)
 
 
 def arranged_facts(trips: DataFrame, versions: DataFrame) -> DataFrame:

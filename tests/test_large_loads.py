@@ -238,3 +238,28 @@ def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, new_table, records
     with shuffling_under(spark, 300):
         merge.upsert(corrections, table, ["trip_uuid"], ["fare_value"])
     assert_same_rows(table.read(), first_copies(records.filter("record_id >= 30")))
+
+
+@pytest.fixture
+def small_broadcasts(monkeypatch, configure):
+    """Leaves room in a broadcast for about half of the ``versions``."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 3000)
+
+
+def test_trips_of_the_busiest_units_are_not_shuffled(
+    spark, new_table, records, versions, small_broadcasts
+):
+    trips, facts = materialize(first_copies(records)), new_table(partition_by="event_date")
+    overlapping = versions.union(versions.filter("sk_unit < 3"))
+    assert not joins.fits_broadcast(overlapping)
+    with shuffling_under(spark, 600):
+        fact.build_fact(trips, overlapping, facts)
+    assert_same_rows(facts.read(), trip_facts(trips, overlapping))
+
+
+def test_keys_caught_by_chance_never_overfill_a_broadcast(spark, monkeypatch, small_broadcasts):
+    rows, lookup = spark.range(50), spark.range(5000)
+    assert_same_rows(joins.busiest_keys(rows, lookup, ["id"]).caught(lookup), rows)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    assert joins.busiest_keys(rows, lookup, ["id"]) is None
