@@ -86,6 +86,7 @@ def screen_batch(
 ) -> ScreenedBatch:
     """Sort up to ``batch_rows`` records out by their non-null keys, without moving a whole row.
 
+    Hashes are compared first, and the keys themselves only where a hash is not alone.
     Records whose key is certainly stored are dropped, so a replay costs little more than its keys.
     """
     if not table.has_files():
@@ -93,15 +94,9 @@ def screen_batch(
         return ScreenedBatch(repeated.passed(records), repeated.caught(records))
     offered = records.select(*keys, F.lit(False).alias("_stored"))
     stored = _stored_keys(records, table, keys, batch_rows).withColumn("_stored", F.lit(True))
-    tally = materialize(
-        offered.unionByName(stored)
-        .groupBy(*keys)
-        .agg(F.count_if(~F.col("_stored")).alias("_copies"), F.max("_stored").alias("_stored"))
-        .filter("_copies > 0")
-        .select(key_hash(keys), "_copies", "_stored")
-    )
-    unseen = KeySieve(tally.filter("NOT _stored"), keys)
-    rivalled = KeySieve(tally.filter("_stored OR _copies > 1"), keys)
+    both = offered.unionByName(stored)
+    rivalled = KeySieve(_offers(both, key_hash(keys)).filter("_stored OR _copies > 1"), keys)
+    unseen = KeySieve.of_keys(_offers(rivalled.caught(both), *keys).filter("NOT _stored"), keys)
 
     def narrow(rows: DataFrame) -> DataFrame:
         return rivalled.caught(unseen.caught(rows))
@@ -155,6 +150,15 @@ def upsert(
     return changes.select(*keys, "merge_action", "previous_day")
 
 
+def _offers(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """For each group that is offered, its ``_copies`` and whether it is ``_stored`` as well."""
+    return (
+        rows.groupBy(*by)
+        .agg(F.count_if(~F.col("_stored")).alias("_copies"), F.max("_stored").alias("_stored"))
+        .filter("_copies > 0")
+    )
+
+
 def _stored_keys(
     wanted: DataFrame, table: Table, keys: Sequence[str], batch_rows: int | None
 ) -> DataFrame:

@@ -263,3 +263,13 @@ def test_keys_caught_by_chance_never_overfill_a_broadcast(spark, monkeypatch, sm
     assert_same_rows(joins.busiest_keys(rows, lookup, ["id"]).caught(lookup), rows)
     monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
     assert joins.busiest_keys(rows, lookup, ["id"]) is None
+
+
+def test_an_increment_shuffles_only_the_ids_that_may_clash(spark, monkeypatch, new_table, records):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_LIMIT", 0)
+    table = new_table(partition_by="event_date")
+    table.append(first_copies(records.filter("record_id < 1500")))
+    increment = records.filter("record_id >= 1490").union(records.filter("record_id = 2000"))
+    with shuffling_under(spark, 70):
+        silver.insert_trips(increment, table, TRIPS)
+    assert_same_rows(table.read(), first_copies(records))
