@@ -13,6 +13,9 @@ LARGE_FROM_ROWS = 200_000
 # The most words of 64 bits that a sieve sends to every executor.
 SIEVE_WORDS = 2**20
 
+# The bits that a key sets in its word. With one, four million keys would catch 6% of all others.
+_BITS_PER_KEY = 3
+
 
 def is_large(rows: int) -> bool:
     """Whether this many rows are worth keeping out of a shuffle."""
@@ -25,7 +28,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 class KeySieve:
-    """A bitmap of bounded size, with one bit set for each ``key_hash`` in ``hashes``.
+    """A bitmap of bounded size, with a few bits set for each ``key_hash`` in ``hashes``.
 
     It catches every row that has one of those keys, and by chance some others, so an exact step
     must follow. The more keys it holds, the more rows that step gets: at worst, all of them.
@@ -33,7 +36,7 @@ class KeySieve:
 
     def __init__(self, hashes: DataFrame, keys: Sequence[str]):
         self._keys = keys
-        words = hashes.groupBy(_word().alias("_word")).agg(F.bit_or(_bit()).alias("_bits"))
+        words = hashes.groupBy(_word().alias("_word")).agg(F.bit_or(_mask()).alias("_bits"))
         self._words = materialize(words)
         self._is_empty = self._words.isEmpty()
 
@@ -56,7 +59,7 @@ class KeySieve:
         return rows if self._is_empty else self._sifted(rows, False)
 
     def _sifted(self, rows: DataFrame, is_caught: bool) -> DataFrame:
-        is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit()) != 0
+        is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(_mask()) == _mask()
         return (
             rows.select("*", key_hash(self._keys))
             .join(F.broadcast(self._words), _word() == F.col("_word"), "left")
@@ -71,8 +74,9 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str], row_count: int) -> Da
 
 
 def _word() -> Column:
-    return F.pmod(F.shiftright("_hash", 6), F.lit(SIEVE_WORDS))
+    return F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(SIEVE_WORDS))
 
 
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(_hash & 63))")
+def _mask() -> Column:
+    places = (f"int(shiftright(_hash, {6 * index}) & 63)" for index in range(_BITS_PER_KEY))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

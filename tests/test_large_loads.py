@@ -273,3 +273,10 @@ def test_an_increment_shuffles_only_the_ids_that_may_clash(spark, monkeypatch, n
     with shuffling_under(spark, 70):
         silver.insert_trips(increment, table, TRIPS)
     assert_same_rows(table.read(), first_copies(records))
+
+
+def test_a_sieve_with_several_keys_per_word_catches_few_others(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 256)
+    caught = sieve.KeySieve.of_keys(spark.range(1000), ["id"]).caught(spark.range(51_000))
+    assert caught.filter("id < 1000").count() == 1000
+    assert caught.filter("id >= 1000").count() < 500
